@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plaudit import schemas
 from plaudit.jobs.results import batch_results
+from plaudit.jobs.scoring import ResultStore
 from plaudit.operators import documents, shares
 from plaudit.session import materialize
 from plaudit.sinks.search_index import REFUSALS, SearchIndex
@@ -48,6 +49,13 @@ def deliver_results(results: DataFrame, index: SearchIndex, refusals: SegmentFol
     return read_paths(results.sparkSession, [refusals.append(refused, label).path], REFUSALS)
 
 
+def deliver_stored_batch(store: ResultStore, index: SearchIndex, refusals: SegmentFolder, batch: tuple[str, int]) -> None:
+    """Deliver one micro-batch of the result store. A comment's place in the topic is its id."""
+    document_id = F.concat_ws(":", "topic", "partition_no", "record_offset")
+    results = store.results.read_batch(batch).withColumn("document_id", document_id)
+    deliver_results(results, index, refusals, label="-".join(map(str, batch)))
+
+
 def deliver_batches(scored: DataFrame, index: SearchIndex, refusals: SegmentFolder) -> DataFrame:
     """Deliver the results of archived batches, and count per batch what was taken and refused."""
     document_id = F.concat_ws(":", "batch_no", "result_id")

@@ -21,6 +21,8 @@ from plaudit.sinks.tables import BatchTable
 _ORIGIN = """
     stream_id string, batch_id bigint, topic string, partition_no bigint, record_offset bigint,
     appended_at timestamp"""
+_RESULTS = f"{_ORIGIN}, {schemas.RESULT}, event_time timestamp, model_version int"
+_REJECTS = f"{_ORIGIN}, status string, record_value binary"
 _BATCH = ["stream_id", "batch_id"]
 
 
@@ -31,13 +33,25 @@ class ResultStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.results = BatchTable(spark, f"{path}/results", f"{_ORIGIN}, {schemas.RESULT}, model_version int", _BATCH)
-        self.rejects = BatchTable(spark, f"{path}/rejects", f"{_ORIGIN}, status string, record_value binary", _BATCH)
+        self.results = BatchTable(spark, f"{path}/results", _RESULTS, _BATCH)
+        self.rejects = BatchTable(spark, f"{path}/rejects", _REJECTS, _BATCH)
 
     def comments(self) -> DataFrame:
         """The stored comments with their topic position, micro-batch and shares."""
         return self.results.read().select("partition_no", "record_offset", "batch_id", *schemas.RESULT_COLUMNS)
 
+    def as_scored_comments(self) -> DataFrame:
+        """The stored comments in the form that the share and term operators take."""
+        return self.results.read().select(
+            F.xxhash64("stream_id", "topic", "partition_no", "record_offset").alias("result_id"),
+            F.col("batch_id").alias("batch_no"),
+            F.col("event_time").alias("created_at"),
+            "video_id",
+            "video_title",
+            "comment",
+            "prediction",
+        )
+
     def score_batch(self, records: DataFrame, release: Release, batch: tuple[str, int]) -> None:
         """Parse and score one batch, and store each comment with its video's shares in that batch.
 
@@ -52,6 +66,7 @@ class ResultStore:
             F.when(F.col("status") != ACCEPTED, F.col("record_value")).alias("record_value"),
             "video_id",
             iso_seconds("created_at").alias("created_at"),
+            F.col("created_at").alias("event_time"),
             "video_title",
             "comment",
             "prediction",
@@ -71,6 +86,6 @@ def replay_since(records: DataFrame, start: Column, release: Release, store: Res
 
     They are stored under a stream id of their own, so no other run's results are overwritten.
     """
-    stream_id = f"replay-{new_label()}"
-    store.score_batch(spread(offsets.from_time(records, start)), release, (stream_id, 0))
-    return store.results.read().where(F.col("stream_id") == stream_id)
+    batch = (f"replay-{new_label()}", 0)
+    store.score_batch(spread(offsets.from_time(records, start)), release, batch)
+    return store.results.read_batch(batch)

@@ -78,6 +78,11 @@ class BatchTable(_Table):
         """Whether :meth:`write_batch` has finished for this batch."""
         return filesystem.exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
 
+    def read_batch(self, batch: Sequence[object]) -> DataFrame:
+        """The rows of one stored batch, without listing the others."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(self._folder(batch)).select(*self.types)
+
     def read(self) -> DataFrame:
         """All stored rows. A filter on the keys reads only those batches."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.types)

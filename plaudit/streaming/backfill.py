@@ -42,9 +42,13 @@ def deliver(numbered: DataFrame, folder: str) -> Iterator[Segment]:
 
     All instalments are written in a single pass and wait under a hidden name for their turn.
     """
-    spark = numbered.sparkSession
     waiting = f"{folder}/_waiting/{new_label()}"
     spread(numbered).write.parquet(waiting, partitionBy="instalment")
+    return release(numbered.sparkSession, waiting, folder)
+
+
+def release(spark: SparkSession, waiting: str, folder: str) -> Iterator[Segment]:
+    """Move the subfolders ``instalment=<number>`` of ``waiting`` into a landing folder, one per step."""
     for name in sorted(filesystem.list_names(spark, waiting), key=lambda name: int(name.partition("=")[2])):
         yield SegmentFolder(spark, folder).adopt(f"{waiting}/{name}")
 
