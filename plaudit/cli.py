@@ -43,7 +43,8 @@ from plaudit.streaming.hourly import HourlyShares
 from plaudit.streaming.ingest import start_ingest, start_ingest_once
 from plaudit.streaming.matching import ChartMatches
 from plaudit.streaming.scoring import start_scoring
-from plaudit.streaming.totals import RunningShares, SlidingShares
+from plaudit.streaming.sliding import SlidingShares
+from plaudit.streaming.totals import RunningShares
 
 Option = tuple[str, dict]
 Action = Callable[[SparkSession, Namespace], None]

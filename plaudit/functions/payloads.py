@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_seal"
+
+# A field name that no sender can know. It never appears in a result.
+_SEAL = f"_{secrets.token_hex(8)}"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -20,16 +23,12 @@ def _single_object(text: Column, shape: str) -> Column:
     """Parse ``text`` as ``shape``; null unless the whole text is exactly one JSON object.
 
     Spark's parser stops after the first value, so it would accept ``{"a": 1} junk``. The text
-    is therefore parsed as the first element of an array that ends in a seal, the text's own
-    hash. The seal comes out as the second element only if nothing followed the object.
+    is therefore parsed as the first element of an array that ends in a seal. The seal comes out
+    as the second element only if nothing followed the object.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, f"array<{shape}>", _STRICT)
-    checked = F.transform(
-        F.array(parsed), lambda both: F.when(F.get(both, 1)[_SEAL].cast("string") == seal, F.get(both, 0))
-    )
-    return checked[0]
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":""}}]')), f"array<{shape}>", _STRICT)
+    # Passing the result through a lambda lets it be used twice but parsed once.
+    return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)[_SEAL].isNotNull(), F.get(pair, 0)))[0]
 
 
 def object_fields(text: Column, *names: str) -> Column:

@@ -9,7 +9,8 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_DATE_AND_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_TO_THE_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 # The first second of year 1 and the last of year 9999.
@@ -54,11 +55,17 @@ def parse_iso(text: Column) -> Column:
     The patterns come first because Spark's cast alone also accepts text such as ``2024``,
     or ``10:15`` on the current day. It does not accept an offset straight after the minutes.
     """
-    zoned = F.when(text.rlike(rf"{_DATE_AND_TIME}{_OFFSET}\z"), text).when(
-        text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))
+
+    def has_form(after_minutes: str) -> Column:
+        return text.rlike(rf"\A{_TO_THE_MINUTE}{after_minutes}\z")
+
+    return (
+        F.when(has_form(_SECONDS + _OFFSET), text)
+        .when(has_form(_SECONDS), F.concat(text, F.lit("Z")))
+        .when(has_form(_OFFSET), F.regexp_replace(text, _TO_THE_MINUTE, "$0:00"))
+        .when(has_form(""), F.concat(text, F.lit(":00Z")))
+        .try_cast("timestamp")
     )
-    missing_seconds = F.when(F.substring(text, 17, 1) == ":", "").otherwise(":00")
-    return F.overlay(zoned, missing_seconds, 17, 0).try_cast("timestamp")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plaudit import schemas
 from plaudit.functions import ratios
-from plaudit.operators.collect import THREADS_PER_VIDEO, flatten_comments, flatten_videos, succeeded
+from plaudit.operators.collect import flatten_comments, flatten_videos, succeeded
 from plaudit.operators.merging import add, merged_rows
 from plaudit.operators.scaling import top_per_group
 from plaudit.operators.shares import with_video
@@ -83,16 +83,18 @@ class CommentCatalog:
         return self._table.read()
 
     def merge(self, responses: DataFrame) -> None:
-        """Add thread responses. The ids saved with each load tell which responses are new."""
+        """Add thread responses. The ids saved with each load tell which responses are new.
+
+        Partitioning by response lets each task drop a comment's repeats within a response itself.
+        """
         known = self._table.read_side("responses", "response_id bigint")
-        unseen = with_video(succeeded(responses)).join(known, "response_id", "left_anti").dropDuplicates(["response_id"])
-        without_repeats = unseen.withColumn("threads", F.array_distinct(F.slice("threads", 1, THREADS_PER_VIDEO)))
+        unseen = with_video(succeeded(responses)).join(known, "response_id", "left_anti")
         comments = (
-            flatten_comments(without_repeats, limit=None)
+            flatten_comments(unseen.repartition("response_id"))
             .dropna(subset=["published_at", "comment"])
             .groupBy(self._table.keys)
             .agg(
-                F.count("*").alias("responses"),
+                F.count_distinct("response_id").alias("responses"),
                 F.min("response_id").alias("first_response_id"),
                 F.max("response_id").alias("last_response_id"),
             )

@@ -24,16 +24,16 @@ def export_documents(scored: DataFrame, folder: str) -> DataFrame:
     spark = scored.sparkSession
     output = SegmentFolder(spark, folder, "text")
     exported = read_paths(spark, [f"{export.path}/_ledger/batches" for export in output.segments()], "batch_no bigint")
-    results = batch_results(scored.join(exported, "batch_no", "left_anti"))
-    fresh = materialize(results.select("batch_no", "result_id", documents.document()))
+    fresh = scored.join(exported, "batch_no", "left_anti")
+    lines = batch_results(fresh).select("result_id", documents.document())
 
     def write(path: str, _number: int) -> None:
-        fresh.select("document").write.text(path)
+        lines.select("document").write.text(path)
         fresh.select("batch_no").distinct().write.parquet(f"{path}/_ledger/batches")
 
     if not fresh.isEmpty():
         output.publish(new_label(), write)
-    return fresh.drop("batch_no")
+    return lines
 
 
 def deliver_results(results: DataFrame, index: SearchIndex, refusals: SegmentFolder, label: str | None = None) -> DataFrame:

@@ -57,6 +57,9 @@ class ResultStore:
 
         What a table already holds of this batch stays as it is, even if the model has changed.
         """
+        lacking = [table for table in (self.results, self.rejects) if not table.holds_batch(batch)]
+        if not lacking:
+            return
         scored = release.model.score(parse_topic(records)).select(
             "topic",
             "partition_no",
@@ -72,13 +75,9 @@ class ResultStore:
             "prediction",
             F.lit(release.version).alias("model_version"),
         )
-
-        def store_results() -> None:
-            self.results.write_batch(with_shares(accepted(scored)), batch)
-
-        writes = {self.results: store_results, self.rejects: partial(self.rejects.write_batch, rejected(scored), batch)}
         with cached(scored):
-            in_parallel(records.sparkSession, [write for table, write in writes.items() if not table.holds_batch(batch)])
+            outputs = {self.results: with_shares(accepted(scored)), self.rejects: rejected(scored)}
+            in_parallel(scored.sparkSession, [partial(table.write_batch, outputs[table], batch) for table in lacking])
 
 
 def replay_since(records: DataFrame, start: Column, release: Release, store: ResultStore) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from plaudit.functions.times import utc_date
 from plaudit.model import features
 from plaudit.model.classifier import SentimentModel
-from plaudit.operators.scaling import top_per_group
+from plaudit.operators.scaling import top_per_group, with_costly_column
 
 
 def _with_effect(hashed_tokens: DataFrame, model: SentimentModel) -> DataFrame:
@@ -19,20 +21,27 @@ def _with_effect(hashed_tokens: DataFrame, model: SentimentModel) -> DataFrame:
     return hashed_tokens.join(F.broadcast(effects), "bucket", "left").fillna({"effect": 0.0})
 
 
+def _token_counts(comments: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """One row per distinct kept ``token`` of a comment; a comment without any keeps a row with 0 ``occurrences``.
+
+    Equal tokens form a run once sorted, so a token's count is the distance between two ends of runs.
+    """
+    ends = F.array_compact(F.transform("_sorted", lambda word, at: F.when(~word.eqNullSafe(F.get("_sorted", at + 1)), at)))
+    runs = F.transform(
+        "_ends", lambda end, run: F.struct(F.get("_sorted", end), end - F.coalesce(F.get("_ends", run - 1), F.lit(-1)))
+    )
+    ordered = with_costly_column(comments, "_sorted", F.sort_array(features.kept_tokens("comment", stop_words)))
+    counted = with_costly_column(ordered, "_ends", ends).select("*", F.inline_outer(runs).alias("token", "occurrences"))
+    return counted.fillna({"token": "", "occurrences": 0})
+
+
 def strongest_tokens(comments: DataFrame, model: SentimentModel, key: str = "result_id") -> DataFrame:
     """Each comment's margin, and the tokens that push it most in either direction.
 
-    ``key`` identifies a comment. Whole comments are partitioned by it first, so both groupings
-    below happen in place and the far more numerous token rows are never shuffled.
+    ``key`` identifies a comment. Repeats are counted within the row, and each task reduces its
+    token rows to one row per comment before anything is shuffled.
     """
-    kept = F.explode_outer(features.kept_tokens("comment", model.stop_words)).alias("word")
-    counted = (
-        comments.select(key, "comment")
-        .repartition(key)
-        .select(key, kept)
-        .groupBy(key, F.coalesce("word", F.lit("")).alias("token"))
-        .agg(F.count("word").alias("occurrences"))
-    )
+    counted = _token_counts(comments, model.stop_words).select(key, "token", "occurrences")
     push = F.col("occurrences") * F.col("effect")
     extremes = (
         _with_effect(features.with_bucket(counted), model)

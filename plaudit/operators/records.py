@@ -21,9 +21,9 @@ def parse_records(rows: DataFrame, text: Column) -> DataFrame:
     """
     record = F.col("_record")
     sent_time = record["created_at"]
-    created_at = F.when(
-        sent_time.rlike(r"\A-?\d+\z"), times.from_epoch_seconds(payloads.integer_field(text, "created_at"))
-    ).otherwise(times.parse_iso(sent_time))
+    # Only the rare times that look like integers are parsed again, to tell 17 from "17".
+    epoch_seconds = F.when(sent_time.rlike(r"\A-?\d+\z"), payloads.integer_field(text, "created_at"))
+    created_at = F.coalesce(times.parse_iso(sent_time), times.from_epoch_seconds(epoch_seconds))
     status = (
         F.when(record.isNull(), "malformed")
         .when(record["comment"].isNull(), "no_comment")

@@ -16,11 +16,21 @@ BROADCAST_BYTES = 64 * 2**20
 HOT_GROUPS = 10_000
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Use every core for text work on an input with few splits. Large inputs are not shuffled."""
+def spread(rows: DataFrame, mix: bool = False) -> DataFrame:
+    """Let every core share the text work on a small input. A large input is never shuffled.
+
+    Spark cuts files by bytes, but a split that holds no Parquet row group is empty. So when there
+    are about as many splits as cores, their rows are counted, which reads only the footers. With
+    ``mix`` a small input is always dealt out afresh, so that any subset of it is spread as well.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    splits = rows.rdd.getNumPartitions()
+    if splits > 2 * cores:
         return rows
+    if splits > cores / 2 and not mix:
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        if max(sizes, default=0) <= 2 * sum(sizes) / cores:
+            return rows
     return rows.repartition(cores)
 
 

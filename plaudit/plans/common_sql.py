@@ -39,8 +39,8 @@ def json_object(text: str) -> str:
 POSITIVES = "count(*) FILTER (prediction = 1)"
 NEGATIVES = "count(*) FILTER (prediction = 0)"
 COUNTS = f"{POSITIVES} AS positive_comments, {NEGATIVES} AS negative_comments"
-POSITIVE_SHARE = f"{POSITIVES} / count(*) * 100 AS percentuale_positivi"
-SHARES = f"{COUNTS}, {POSITIVE_SHARE}, {NEGATIVES} / count(*) * 100 AS percentuale_negativi"
+POSITIVE_SHARE = f"{POSITIVES} / nullif(count(*), 0) * 100 AS percentuale_positivi"
+SHARES = f"{COUNTS}, {POSITIVE_SHARE}, {NEGATIVES} / nullif(count(*), 0) * 100 AS percentuale_negativi"
 
 # The same four figures on every row, over a window named ``grp``.
 WINDOWED_SHARES = f"""

@@ -34,8 +34,7 @@ def score_with_saved_model(spark: SparkSession, archive: str) -> DataFrame:
 
 def explain_predictions(spark: SparkSession, archive: str) -> DataFrame:
     """For each stored comment, the tokens that push the saved model most in either direction."""
-    comments = read_table(spark, archive, "scored_comments").where(F.col("comment").isNotNull())
-    return explain.strongest_tokens(comments, inputs.saved_model(spark, archive))
+    return explain.strongest_tokens(inputs.comment_texts(spark, archive), inputs.saved_model(spark, archive))
 
 
 def influential_tokens(spark: SparkSession, archive: str) -> DataFrame:

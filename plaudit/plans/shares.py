@@ -20,7 +20,7 @@ from plaudit.streaming import backfill
 from plaudit.streaming.bursts import CommentBursts
 from plaudit.streaming.dashboard import Dashboard
 from plaudit.streaming.hourly import HourlyShares
-from plaudit.streaming.totals import SlidingShares
+from plaudit.streaming.sliding import SlidingShares
 
 
 def _scored(spark: SparkSession, archive: str) -> DataFrame:

@@ -6,6 +6,8 @@ doubled quote is one quote, a backslash is plain text, and a quoted field may sp
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,11 @@ FIELDS = ("id", *ANNOTATIONS, "comment")
 _TEXT_FIELDS = ", ".join(f"{name} string" for name in FIELDS)
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
-# A record runs up to the next LF or CRLF outside quotes. Only a field's first character opens them.
-_QUOTED_FIELD = r'(?<![^,\n])"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:{_QUOTED_FIELD}|[^"\r\n]++|"|\r(?!\n))++'
+
+def _record_pattern(separator: str) -> str:
+    """A record runs up to the next LF or CRLF outside quotes. Only a field's first character opens them."""
+    quoted_field = rf'(?<![^{re.escape(separator)}\n])"(?:[^"]++|"")*+"'
+    return rf'(?:{quoted_field}|[^"\r\n]++|"|\r(?!\n))++'
 
 
 def _typed(name: str, text: Column) -> Column:
@@ -29,24 +33,30 @@ def _typed(name: str, text: Column) -> Column:
     return F.nullif(text, F.lit("")).alias(name)
 
 
+def parse_training_files(files: DataFrame, separator: str = ",") -> DataFrame:
+    """The typed records of the files in the column ``content``, after the file's other columns.
+
+    A task only cuts its files into records. The records are then dealt out evenly, so
+    one large file does not keep a single task busy with all the parsing.
+    """
+    origin = [name for name in files.columns if name != "content"]
+    records = F.regexp_extract_all("content", F.lit(_record_pattern(separator)), 0)
+    lines = spread(files).select(*origin, F.posexplode(records).alias("position", "line"))
+    below_header = lines.where(F.col("position") > 0).hint("rebalance")
+    fields = F.from_csv("line", _TEXT_FIELDS, {"sep": separator, "escape": '"'})
+    parsed = with_costly_column(below_header, "record", fields)
+    return parsed.select(*origin, *(_typed(name, F.col("record")[name]) for name in FIELDS))
+
+
 def read_training_csv(spark: SparkSession, path: str, separator: str = ",", multi_line: bool = True) -> DataFrame:
     """The typed records of the CSV files under ``path``, each with the ``file`` it came from.
 
-    Pass ``multi_line=False`` when no field spans lines: Spark can then split large files.
+    Files are read whole, because Spark's own multi-line mode rewrites the line ends inside quoted
+    fields. Pass ``multi_line=False`` if no field spans lines: files of any size are then split.
     """
-    records = spark.read.csv(
-        path, _TEXT_FIELDS, sep=separator, header=True, escape='"', multiLine=multi_line, recursiveFileLookup=True
-    )
-    return records.select(
-        F.col("_metadata.file_path").alias("file"), *(_typed(name, F.col(name)) for name in FIELDS)
-    )
-
-
-def parse_training_files(files: DataFrame) -> DataFrame:
-    """The typed records of comma-separated files held as ``(file_id, content)`` rows."""
-    lines = files.select(
-        "file_id", F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("position", "line")
-    )
-    below_header = spread(lines.where(F.col("position") > 0))
-    parsed = with_costly_column(below_header, "record", F.from_csv("line", _TEXT_FIELDS, {"escape": '"'}))
-    return parsed.select("file_id", *(_typed(name, F.col("record")[name]) for name in FIELDS))
+    reader, file = spark.read.option("recursiveFileLookup", "true"), F.col("_metadata.file_path").alias("file")
+    if multi_line:
+        contents = reader.text(path, wholetext=True).select(file, F.col("value").alias("content"))
+        return parse_training_files(contents, separator)
+    records = reader.csv(path, _TEXT_FIELDS, sep=separator, header=True, escape='"')
+    return records.select(file, *(_typed(name, F.col(name)) for name in FIELDS))

@@ -43,7 +43,7 @@ def deliver(numbered: DataFrame, folder: str) -> Iterator[Segment]:
     All instalments are written in a single pass and wait under a hidden name for their turn.
     """
     waiting = f"{folder}/_waiting/{new_label()}"
-    spread(numbered).write.parquet(waiting, partitionBy="instalment")
+    spread(numbered, mix=True).write.parquet(waiting, partitionBy="instalment")
     return release(numbered.sparkSession, waiting, folder)
 
 

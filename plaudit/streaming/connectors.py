@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.operators import lines
-from plaudit.session import cached, in_parallel
-from plaudit.sinks.segments import SegmentFolder
+from plaudit.sinks.segments import SegmentFolder, read_paths
 from plaudit.sources.landing import read_lines
 from plaudit.sources.topics import Topic
 from plaudit.streaming import runner
@@ -55,8 +52,7 @@ def start_topic_to_lines(
     )
 
     def write(rows: DataFrame, batch: runner.Batch) -> None:
-        with cached(rows):
-            write_lines = partial(output.append, rows.where(written).select("line_text"), batch.label)
-            in_parallel(rows.sparkSession, [write_lines, partial(receipts.append, rows, batch.label)])
+        recorded = read_paths(rows.sparkSession, [receipts.append(rows, batch.label).path], LINE_RECEIPTS)
+        output.append(recorded.where(written).select("line_text"), batch.label)
 
     return runner.start(unwrapped, write, checkpoint, every)

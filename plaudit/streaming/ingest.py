@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.operators.ingest import EventTime, keep_method, posted_records, with_events
 from plaudit.operators.scaling import time_span
-from plaudit.session import cached, in_parallel
+from plaudit.session import cached
 from plaudit.sinks.segments import SegmentFolder
 from plaudit.sources.topics import Topic
 from plaudit.streaming import runner
@@ -35,9 +33,8 @@ def start_ingest(
 
     def forward(rows: DataFrame, batch: runner.Batch) -> None:
         with cached(rows):
-            publish = partial(topic.append, rows.where(~unreadable), batch.label)
-            set_aside = partial(quarantine.append, rows.where(unreadable).drop("record_value"), batch.label)
-            in_parallel(rows.sparkSession, [publish, set_aside])
+            topic.append(rows.where(~unreadable), batch.label)
+            quarantine.append(rows.where(unreadable).drop("record_value"), batch.label)
 
     return runner.start(events, forward, checkpoint, every)
 

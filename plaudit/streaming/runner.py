@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit import filesystem
+from plaudit.sinks.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
 
@@ -62,17 +63,25 @@ def start(
 
 
 def start_aggregation(
-    totals: DataFrame, handle: Handler, checkpoint: str, every: str | None = None, state_partitions: int | None = None
+    totals: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """:func:`start` for a streaming aggregation; ``handle`` receives the groups that changed.
+    """Run a streaming aggregation, upserting the groups that each micro-batch changed into ``table``.
 
     The number of state partitions is fixed when the checkpoint is created. It defaults to the
     cluster's cores at that moment.
     """
+
+    def store(changed: DataFrame, batch: Batch) -> None:
+        if table.holds(batch.label):
+            # State advances only when a batch is evaluated, so a replayed one cannot just be skipped.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch.label)
+
     spark = totals.sparkSession
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     with _settings(spark, {**_STATE_STORE, "spark.sql.shuffle.partitions": str(partitions)}):
-        return start(totals, handle, checkpoint, every, "update")
+        return start(totals, store, checkpoint, every, "update")
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Shares that Spark's state store keeps up to date: running totals and sliding windows.
+"""Running shares, which Spark's state store keeps up to date.
 
 Tasks count their own rows before the shuffle, so a popular video reaches its state partition as
 a few rows. Each micro-batch upserts only the groups that changed.
@@ -6,7 +6,7 @@ a few rows. Each micro-batch upserts only the groups that changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,6 @@ from plaudit import schemas
 from plaudit.functions import ratios
 from plaudit.model.classifier import SentimentModel
 from plaudit.operators.records import accepted, parse_topic
-from plaudit.operators.shares import DASHBOARD_MINUTES, with_video_and_time
 from plaudit.sinks.tables import KeyedTable
 from plaudit.sources.topics import Topic
 from plaudit.streaming import runner
@@ -42,49 +41,4 @@ class RunningShares:
             .agg(F.max("appended_at").alias("last_appended_at"), *ratios.count_predictions())
             .select("video_id", "last_appended_at", *ratios.share_columns())
         )
-        return runner.start_aggregation(
-            totals, lambda rows, batch: self.table.upsert(rows, batch.label), checkpoint, every, state_partitions
-        )
-
-
-class SlidingShares:
-    """Each video's shares in windows of ``minutes`` that start at every whole minute."""
-
-    def __init__(self, spark: SparkSession, path: str, minutes: int = DASHBOARD_MINUTES) -> None:
-        schema = f"""
-            video_id string, window_start timestamp, window_end timestamp,
-            {schemas.COUNTS}, percentuale_positivi double"""
-        self.table = KeyedTable(spark, path, schema, ["video_id", "window_start"])
-        self.minutes = minutes
-
-    def start(
-        self,
-        scored: DataFrame,
-        checkpoint: str,
-        every: str | None = None,
-        state_partitions: int | None = None,
-        max_lateness: str | None = None,
-    ) -> StreamingQuery:
-        """Count a stream of scored comments into the table.
-
-        By default no row is too late, so every window stays in the state store. A
-        ``max_lateness`` such as ``"3 days"`` lets Spark drop older state and older rows.
-        """
-        comments = with_video_and_time(scored)
-        if max_lateness:
-            comments = comments.withWatermark("created_at", max_lateness)
-        windows = (
-            comments.groupBy("video_id", F.window("created_at", f"{self.minutes} minutes", "1 minute"))
-            .agg(*ratios.count_predictions())
-            .select(
-                "video_id",
-                F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"),
-                ratios.POSITIVE,
-                ratios.NEGATIVE,
-                ratios.positive_share(),
-            )
-        )
-        return runner.start_aggregation(
-            windows, lambda rows, batch: self.table.upsert(rows, batch.label), checkpoint, every, state_partitions
-        )
+        return runner.start_aggregation(totals, self.table, checkpoint, every, state_partitions)
