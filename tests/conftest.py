@@ -6,7 +6,10 @@ from pathlib import Path
 import pytest
 
 import plaudit
+from plaudit.model.classifier import SentimentModel
 from plaudit.session import build_session
+from tests import awkward
+from tests.rows import frame, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +36,19 @@ def archive():
 @pytest.fixture(scope="session")
 def small_archive():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_archive(spark, tmp_path_factory):
+    return write_archive(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_archive(spark, tmp_path_factory):
+    return write_archive(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def model(spark):
+    """Predicts 1 for "bello" and 0 for "brutto" and for unknown words."""
+    return SentimentModel.from_table(frame(spark, awkward.WEIGHTS, "model_weights"), ["non", "mi"])
