@@ -29,8 +29,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # One string for the whole listing, since a call into the JVM per entry is slow in large folders.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (entry.rpartition("/")[2] for entry in listing.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
 def publish(spark: SparkSession, source: str, target: str) -> None:

@@ -13,6 +13,10 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A field name that no sender can know. It never appears in a result.
 _SEAL = f"_{secrets.token_hex(8)}"
 
+# JSON text up to and including the next fraction of only zeros that is outside a string.
+_ZERO_FRACTION = r"\.0++(?![\deE])"
+_UP_TO_ZERO_FRACTION = rf'\G(?:"(?:[^"\\]++|\\.)*+"|[^".]++|(?!{_ZERO_FRACTION})\.)*+{_ZERO_FRACTION}'
+
 
 def decode_utf8(value: Column) -> Column:
     """Bytes as text, or null if they are not UTF-8."""
@@ -24,11 +28,19 @@ def _single_object(text: Column, shape: str) -> Column:
 
     Spark's parser stops after the first value, so it would accept ``{"a": 1} junk``. The text
     is therefore parsed as the first element of an array that ends in a seal. The seal comes out
-    as the second element only if nothing followed the object.
+    as the second element only if nothing followed the object. The parser may also skip a damaged
+    field and carry on, which only a struct's corrupt-record column reveals.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":""}}]')), f"array<{shape}>", _STRICT)
-    # Passing the result through a lambda lets it be used twice but parsed once.
-    return F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)[_SEAL].isNotNull(), F.get(pair, 0)))[0]
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    options = {**_STRICT, "columnNameOfCorruptRecord": "damage"}
+    parsed = F.from_json(sealed, f"pair array<{shape}>, damage string", options)
+
+    def unseal(result: Column) -> Column:
+        intact = result["damage"].isNull() & F.get(result["pair"], 1)[_SEAL].isNotNull()
+        return F.when(intact, F.get(result["pair"], 0))
+
+    # Passing the result through a lambda lets it be used several times but parsed once.
+    return F.transform(F.array(parsed), unseal)[0]
 
 
 def object_fields(text: Column, *names: str) -> Column:
@@ -42,8 +54,12 @@ def object_fields(text: Column, *names: str) -> Column:
 
 
 def object_map(text: Column) -> Column:
-    """Every top-level field as ``map<string, variant>``, or null if not one JSON object."""
-    return _single_object(text, "map<string, variant>")
+    """Every top-level field as ``map<string, variant>``, or null if not one JSON object.
+
+    A variant would print 29.0 back as the integer 29. Given an exponent, it stays a float.
+    """
+    marked = F.when(text.contains(".0"), F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$0e0")).otherwise(text)
+    return _single_object(marked, "map<string, variant>")
 
 
 def integer_field(text: Column, name: str) -> Column:

@@ -31,6 +31,11 @@ class ConsumerGroup:
         """Per partition: records, null values, bytes, first and next offset, and gaps."""
         return account_for(self.output(), self.positions())
 
+    def catch_up(self, records: DataFrame) -> None:
+        """:meth:`consume` until a further run finds nothing to read."""
+        while self.consume(records):
+            pass
+
     def consume(self, records: DataFrame, portion: float = 1.0) -> bool:
         """Copy the unread records, or only the first ``portion`` of each partition's unread offsets.
 

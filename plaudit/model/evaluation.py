@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,21 +58,14 @@ def confusion_by_slice(scored: DataFrame, by: Sequence[str] = ("subjective", "ne
 def roc_curve(scored: DataFrame) -> DataFrame:
     """One point per distinct margin, from the greatest down, and the exact area under the curve.
 
-    Nearly every text has its own margin, so the running counts are taken in blocks between
-    approximate quantiles. The quantiles only balance the work and do not affect the result.
+    Nearly every text has its own margin, so the running counts are taken across many tasks.
     """
     ones, zeros = F.col("ones"), F.col("zeros")
-    margins = materialize(
-        scored.groupBy("margin").agg(
-            F.count_if(F.col("positive") == 1).alias("ones"), F.count_if(F.col("positive") == 0).alias("zeros")
-        )
+    margins = scored.groupBy("margin").agg(
+        F.count_if(F.col("positive") == 1).alias("ones"), F.count_if(F.col("positive") == 0).alias("zeros")
     )
-    blocks = 4 * scored.sparkSession.sparkContext.defaultParallelism
-    cuts = margins.approxQuantile("margin", [step / blocks for step in range(1, blocks)], 0.25 / blocks)
-    splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
-    blocked = Bucketizer(splits=splits, inputCol="margin", outputCol="quantile").transform(margins)
     above = {"points_above": F.lit(1), "ones_above": ones, "zeros_above": zeros}
-    points = materialize(with_preceding(blocked, [], [F.desc("margin")], -F.col("quantile").cast("int"), sums=above))
+    points = with_preceding(margins, [], [F.desc("margin")], sums=above)
 
     won_pairs = F.sum(zeros * (F.col("ones_above") + ones / 2))
     all_ones, all_zeros, won = points.agg(F.sum(ones), F.sum(zeros), won_pairs).first()
@@ -101,32 +93,37 @@ def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
-def label_quality(labelled: DataFrame) -> DataFrame:
-    """Per annotation: class balance, missing and illegal values, and ids labelled both ways.
+def _conflicting_ids(labelled: DataFrame) -> Column:
+    """A struct with, for each annotation, the number of ids that have both a 0 and a 1.
 
-    All annotations are tallied side by side in one scan, first per id and then overall.
+    Only two bit sets per id are shuffled: the annotations seen as 0 and those seen as 1.
     """
-    has_text = F.col("comment").isNotNull()
-    tallies, reports = [], []
-    for name in ANNOTATIONS:
+    bits = {name: 1 << position for position, name in enumerate(ANNOTATIONS)}
+
+    def seen(value: int) -> Column:
+        return F.bit_or(sum(F.when(F.col(name) == value, bit).otherwise(0) for name, bit in bits.items()))
+
+    ids = labelled.where(F.col("id").isNotNull()).groupBy("id").agg(seen(0).bitwiseAND(seen(1)).alias("both"))
+    counts = (F.count_if(F.col("both").bitwiseAND(bit) > 0).alias(name) for name, bit in bits.items())
+    return ids.agg(F.struct(*counts)).scalar()
+
+
+def label_quality(labelled: DataFrame) -> DataFrame:
+    """Per annotation: class balance, missing and illegal values, and ids labelled both ways."""
+
+    def tally(name: str) -> Column:
         value = F.col(name)
-        kinds = {
-            "ones": value == 1,
-            "zeros": value == 0,
-            "missing": value.isNull(),
-            "illegal": ~value.isin(0, 1),
-            "usable_ones": (value == 1) & has_text,
-            "usable_zeros": (value == 0) & has_text,
-        }
-        tallies += [F.count_if(condition).alias(f"{name}_{kind}") for kind, condition in kinds.items()]
-        total = {kind: F.zeroifnull(F.sum(f"{name}_{kind}")) for kind in kinds}
-        reports.append(
-            F.struct(
-                F.lit(name).alias("annotation"),
-                *(total[kind].alias(kind) for kind in ("ones", "zeros", "missing", "illegal")),
-                (total["usable_ones"] + total["usable_zeros"]).alias("usable_rows"),
-                ((total["usable_ones"] > 0) & (total["usable_zeros"] > 0)).alias("trainable"),
-                F.count(F.when(F.least(f"{name}_ones", f"{name}_zeros") > 0, F.col("id"))).alias("conflicting_ids"),
-            )
-        )
-    return labelled.groupBy("id").agg(*tallies).agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+        usable_ones, usable_zeros = (F.count_if((value == label) & F.col("comment").isNotNull()) for label in (1, 0))
+        return F.struct(
+            F.lit(name).alias("annotation"),
+            F.count_if(value == 1).alias("ones"),
+            F.count_if(value == 0).alias("zeros"),
+            F.count_if(value.isNull()).alias("missing"),
+            F.count_if(~value.isin(0, 1)).alias("illegal"),
+            (usable_ones + usable_zeros).alias("usable_rows"),
+            ((usable_ones > 0) & (usable_zeros > 0)).alias("trainable"),
+        ).alias(name)
+
+    tallies = labelled.agg(*map(tally, ANNOTATIONS)).withColumn("conflicts", _conflicting_ids(labelled))
+    reports = (F.col(name).withField("conflicting_ids", F.col("conflicts")[name]) for name in ANNOTATIONS)
+    return tallies.select(F.inline(F.array(*reports)))

@@ -10,13 +10,14 @@ import logging
 from collections.abc import Collection, Sequence
 from decimal import Decimal
 from functools import partial, reduce
-from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from plaudit.functions.text import tokens
 from plaudit.model import evaluation
+from plaudit.model.classifier import SentimentModel
 from plaudit.model.features import with_term_counts
 from plaudit.model.training import Examples, fit, usable
 from plaudit.session import in_parallel
@@ -78,7 +79,7 @@ def negation_comparison(labelled: DataFrame, stop_words: Collection[str], negati
     """
     rows = usable(labelled).select("id", "comment", "positive")
 
-    def train(words: Collection[str]):
+    def train(words: Collection[str]) -> SentimentModel:
         return fit(Examples.prepare(rows.where(~is_held_out()), words), allow_one_class=True).model
 
     stop_lists = {
@@ -111,34 +112,36 @@ def cross_validate(
 
     Idf and weights are both fitted without the fold. Ties go to the greater penalty.
     """
-    spark = labelled.sparkSession
     folded = usable(labelled).select("comment", "positive", (_split_digit() % folds).alias("fold"))
     examples = Examples.prepare(folded, stop_words)
     total = examples.rows.count()
 
-    def measure(penalty: Decimal, fold: int) -> Row:
+    def measure(penalty: Decimal, fold: int) -> DataFrame:
         inside = F.col("fold") == fold
         model = fit(examples.where(~inside), penalty=float(penalty), allow_one_class=True).model
-        scored = model.with_margin(examples.rows.where(inside), "margin")
-        return scored.agg(F.count("*").alias("rows"), evaluation.log_loss("margin").alias("loss")).first()
-
-    trials = [(penalty, fold) for penalty in penalties for fold in range(folds)]
-    results = dict(zip(trials, in_parallel(spark, [partial(measure, *trial) for trial in trials], 12), strict=True))
-    filled = [fold for fold in range(folds) if results[penalties[0], fold].rows]
-    means = {penalty: fmean(results[penalty, fold].loss for fold in filled) for penalty in penalties if filled}
-    chosen = min(penalties, key=lambda penalty: (means.get(penalty, 0.0), -penalty))
-    scale = max(3, *(-penalty.as_tuple().exponent for penalty in penalties))
-    digits = scale + max(1, *(penalty.adjusted() + 1 for penalty in penalties))
-    return spark.createDataFrame(
-        [
-            (penalty, fold, total - result.rows, result.rows, result.loss, means.get(penalty), penalty == chosen)
-            for (penalty, fold), result in results.items()
-        ],
-        f"penalty decimal({digits},{scale}), fold int, train_rows bigint, test_rows bigint, "
-        "log_loss double, mean_log_loss double, chosen boolean",
+        return model.with_margin(examples.rows.where(inside), "margin").agg(
+            F.lit(penalty).cast(_decimal_type(penalties)).alias("penalty"),
+            F.lit(fold).alias("fold"),
+            (total - F.count("*")).alias("train_rows"),
+            F.count("*").alias("test_rows"),
+            evaluation.log_loss("margin").alias("log_loss"),
+        )
+
+    trials = [partial(measure, penalty, fold) for penalty in penalties for fold in range(folds)]
+    standing = F.rank().over(Window.orderBy("mean_log_loss", F.desc("penalty")))
+    return (
+        reduce(DataFrame.union, in_parallel(labelled.sparkSession, trials))
+        .withColumn("mean_log_loss", F.avg("log_loss").over(Window.partitionBy("penalty")))
+        .withColumn("chosen", standing == 1)
     )
 
 
+def _decimal_type(values: Sequence[Decimal]) -> DecimalType:
+    """The narrowest type with a digit before the point that holds all the values."""
+    scale = max(0, *(-value.as_tuple().exponent for value in values))
+    return DecimalType(scale + max(1, *(value.adjusted() + 1 for value in values)), scale)
+
+
 def with_four_way_polarity(
     comments: DataFrame, labelled: DataFrame, stop_words: Collection[str], penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:

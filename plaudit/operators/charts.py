@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from plaudit.functions import ratios
 from plaudit.functions.ratios import NEGATIVE, POSITIVE
-from plaudit.functions.times import HOUR, period_number
 from plaudit.operators.collect import VIDEOS_PER_CHART, succeeded
 from plaudit.operators.scaling import attach_group_figures, with_preceding
 from plaudit.session import materialize
@@ -25,13 +24,8 @@ def movements(charts: DataFrame, videos_per_chart: int = VIDEOS_PER_CHART) -> Da
         .dropna(subset=["region_code", "fetched_at"])
         .select("chart_id", "region_code", "fetched_at", F.slice("entries.id", 1, videos_per_chart).alias("ids"))
     )
-    paired = with_preceding(
-        ranked,
-        keys=["region_code"],
-        order=["fetched_at", "chart_id"],
-        block=period_number("fetched_at", HOUR),
-        maxima={"previous": F.struct("fetched_at", "chart_id", "ids")},
-    )
+    order = ["fetched_at", "chart_id"]
+    paired = with_preceding(ranked, ["region_code"], order, maxima={"previous": F.struct(*order, "ids")})
     either = F.array_union(F.coalesce("ids", no_videos), F.coalesce("previous.ids", no_videos))
     now, before = (
         F.nullifzero(F.array_position(ids, F.col("video_id"))).cast("int") for ids in ("ids", "previous.ids")
@@ -79,8 +73,10 @@ def shares_by_region(scored: DataFrame) -> DataFrame:
 
 def shares_by_position(scored: DataFrame) -> DataFrame:
     """The share at each chart position, pooled over comments and averaged over charts."""
-    # A chart has one video at a position, so this is one row per chart and position.
-    entries = scored.groupBy("chart_pos", "chart_id", "video_id").agg(*ratios.count_predictions())
+    # A chart has one video at a position. Grouping by it too would reuse the partitioning of the
+    # collector's join, and Spark would then no longer split that join's hot keys.
+    video = F.first("video_id").alias("video_id")
+    entries = scored.groupBy("chart_pos", "chart_id").agg(video, *ratios.count_predictions())
     positions = entries.groupBy("chart_pos").agg(
         F.count("*").alias("charts"),
         F.count_distinct("video_id").alias("videos"),

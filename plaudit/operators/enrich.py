@@ -29,8 +29,13 @@ def with_model_verdict(messages: DataFrame, model: SentimentModel, doubt: float
 
 
 def daily_sentiment_by_country(enriched: DataFrame) -> DataFrame:
-    """The polarities and mean score of enriched messages, by UTC day and country."""
-    return enriched.groupBy(utc_date("received_at").alias("message_day"), country_or_unknown()).agg(
-        *(F.count_if(F.col("polarity") == name).alias(f"{name}_messages") for name in ("positive", "negative", "neutral")),
-        F.avg("sentiment_score").alias("mean_score"),
+    """The polarities and mean score of enriched messages by UTC day and country. Repeats count once."""
+    day = utc_date("received_at").alias("message_day")
+    messages = enriched.select("message_id", day, country_or_unknown(), "sentiment_score").distinct()
+    score = F.col("sentiment_score")
+    return messages.groupBy("message_day", "country_code").agg(
+        F.count_if(score > 0).alias("positive_messages"),
+        F.count_if(score < 0).alias("negative_messages"),
+        F.count_if(score == 0).alias("neutral_messages"),
+        F.avg(score).alias("mean_score"),
     )

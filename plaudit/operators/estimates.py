@@ -18,6 +18,13 @@ _HLL_PRECISION = 14
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 1000
 
+# Sketches are merged in this many lanes first, so no task has to merge those of all other tasks.
+_MERGE_LANES = 1024
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
+
 
 def distinct_per_day(comments: DataFrame) -> DataFrame:
     """Estimated distinct videos, texts and terms for each UTC day and for the period ``all``.
@@ -37,13 +44,13 @@ def distinct_per_day(comments: DataFrame) -> DataFrame:
         "distinct_texts": F.when(once_per_comment, F.col("text")),
         "distinct_terms": _fingerprint(F.col("term")),
     }
-    days = spelled_out.groupBy("day").agg(
+    lanes = spelled_out.groupBy("day", _lane()).agg(
         F.count_if(once_per_comment).alias("comments"),
         *(F.hll_sketch_agg(value, _HLL_PRECISION).alias(name) for name, value in values.items()),
     )
-    overall = days.agg(
-        F.zeroifnull(F.sum("comments")).alias("comments"), *(F.hll_union_agg(name, True).alias(name) for name in values)
-    )
+    merged = [F.zeroifnull(F.sum("comments")).alias("comments"), *(F.hll_union_agg(name).alias(name) for name in values)]
+    days = lanes.groupBy("day").agg(*merged)
+    overall = days.agg(*merged)
     return days.unionByName(overall, allowMissingColumns=True).select(
         F.coalesce(F.col("day").cast("string"), F.lit("all")).alias("period"),
         "comments",
@@ -64,12 +71,16 @@ def frequent_terms(scored: DataFrame, support: float = 0.002) -> DataFrame:
     above ``support`` and none below half of it.
     """
     candidates, tracked = math.ceil(2 / support), math.ceil(12 / support)
-    sketch = F.call_function("approx_top_k", F.col("term"), F.lit(candidates), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    leading = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(candidates))
     return (
         held_terms(scored)
+        .groupBy("prediction", _lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("pairs"))
         .groupBy("prediction")
-        .agg(sketch.alias("leading"), F.count("*").alias("pairs"))
-        .select("prediction", "pairs", F.inline("leading").alias("term", "estimated_comments"))
+        .agg(merged.alias("sketch"), F.sum("pairs").alias("pairs"))
+        .select("prediction", "pairs", F.inline(leading).alias("term", "estimated_comments"))
         .where(F.col("estimated_comments") >= F.col("pairs") * (0.75 * support))
         .drop("pairs")
     )

@@ -62,8 +62,9 @@ def field_profile(records: DataFrame) -> DataFrame:
         F.map_entries("_fields"),
         lambda field: F.struct(field["key"].alias("field_name"), payloads.json_type(field["value"]).alias("json_type")),
     )
+    decoded = records.withColumn("_text", payloads.decode_utf8(F.col("record_value")))
     return (
-        with_costly_column(records, "_fields", payloads.object_map(payloads.decode_utf8(F.col("record_value"))))
+        with_costly_column(decoded, "_fields", payloads.object_map(F.col("_text")))
         .select("appended_at", F.inline(F.array_distinct(typed_names)))
         .groupBy("field_name", "json_type")
         .agg(

@@ -99,15 +99,19 @@ def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
+    block: Column | None = None,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add sums and maxima over the earlier rows of each group without sorting it in one task.
 
-    ``block`` cuts a group into runs and must never fall along ``order``. Every run is scanned
-    by its own task, and only one summary row per run goes through the group-wide window. The
-    first row of a group gets sums of 0 and null maxima. Keys and blocks must not be null.
+    A group is cut into runs. Every run is scanned by its own task, and only one summary row per
+    run goes through the group-wide window. The first row of a group gets sums of 0 and null
+    maxima. Keys must not be null, and ``order`` must have no ties within a group.
+
+    By default the runs are the even ranges of a distributed sort, saved so that they cannot shift
+    when a task is retried. Pass ``block``, which must never fall along ``order``, if a cheaper
+    cut with bounded runs is known.
     """
     sums, maxima = sums or {}, maxima or {}
     aggregates = {name: F.sum(value) for name, value in sums.items()}
@@ -116,7 +120,10 @@ def with_preceding(
     earlier_rows = Window.partitionBy(*run).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     earlier_runs = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
 
-    blocked = rows.withColumn("_block", block)
+    if block is None:
+        blocked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+    else:
+        blocked = rows.withColumn("_block", block)
     summaries = blocked.groupBy(*run).agg(*(value.alias(name) for name, value in aggregates.items()))
     carried = summaries.select(
         *run,

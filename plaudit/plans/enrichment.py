@@ -29,7 +29,7 @@ def enrich_messages_to_files(spark: SparkSession, archive: str) -> DataFrame:
 
 def message_sentiment_by_country(spark: SparkSession, archive: str) -> DataFrame:
     """The messages' word-list sentiment by day and sender's country, each message counted once."""
-    messages = read_table(spark, archive, "inbound_messages").distinct()
+    messages = read_texts(spark, archive, "inbound_messages")
     enriched = enrich.enrich(messages, inputs.word_list(spark, archive), inputs.locator(spark, archive))
     return enrich.daily_sentiment_by_country(enriched)
 

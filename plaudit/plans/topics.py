@@ -40,11 +40,11 @@ def approx_topic_delay_percentiles(spark: SparkSession, archive: str) -> DataFra
 
 
 def replay_topic_as_group(spark: SparkSession, archive: str) -> DataFrame:
-    """Consume all topics as a new group, in two sittings, and account for every partition."""
+    """Consume all topics as a new group, stopping halfway and resuming, and account for every partition."""
     group = ConsumerGroup(spark, scratch_folder(spark, "groups"), "replay")
     log = read_table(spark, archive, "topic_records")
     group.consume(log, portion=0.5)
-    group.consume(log)
+    group.catch_up(log)
     return group.report()
 
 

@@ -71,7 +71,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 12) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     The threads inherit the caller's job group, so cancelling the caller cancels them too.

@@ -68,12 +68,3 @@ def run_after_each(deliveries: Iterator[object], start_stream: Callable[[], Stre
     """Run a stream to its end after every delivery."""
     for _ in deliveries:
         start_stream().awaitTermination()
-
-
-def catch_up(stream: StreamingQuery) -> None:
-    """Wait until a running stream has processed everything that was delivered before this call.
-
-    One wait is not enough: it can be ended by a poll that listed the folder just before the delivery.
-    """
-    stream.processAllAvailable()
-    stream.processAllAvailable()

@@ -45,6 +45,7 @@ BODIES = [
     comment_json(created_at="2024-03-25T02:30:00.987654321+02:00"),
     comment_json(created_at="2024-03-10T02:30:00"),
     comment_json(created_at="2024-02-30T00:00:00Z"),
+    comment_json(created_at="1582-10-10T00:00:00Z"),
     comment_json(created_at="ieri"),
     comment_json(created_at=None),
     comment_json(host="x", Host="y", likes=2.5, tags=[], pinned=True, lang=None, meta={"host": 1}, **{"@version": "2"}),

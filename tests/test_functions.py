@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from fractions import Fraction
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,6 +55,27 @@ def test_only_a_single_strict_object_is_read(spark):
         assert_maps(spark, lambda value, parse=parse: parse(value).isNotNull(), cases)
 
 
+def test_damaged_json_is_judged_as_python_judges_it(spark):
+    random = Random(7)
+    whole = comment_json(comment='è "x" \\', likes=-1.5e3, tags=[True, None], meta={"a": {}})
+
+    def damage(body):
+        start = random.randrange(len(body) + 1)
+        insertion = "".join(random.choices('{}[]",:\\ \t\nu0e-.', k=random.randint(0, 2)))
+        return body[:start] + insertion + body[start + random.choice([0, 1, 3, 10, 999]) :]
+
+    def is_object(body):
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    bodies = [damage(random.choice([whole, damage(whole)])) for _ in range(20_000)]
+    for parse in (payloads.object_map, lambda value: payloads.object_fields(value, "comment", "videoId", "meta")):
+        verdicts = apply(spark, lambda value, parse=parse: parse(value).isNotNull(), bodies)
+        assert [body for body, verdict in zip(bodies, verdicts) if verdict != is_object(body)] == []
+
+
 def test_record_times(spark):
     noon = datetime(2024, 3, 25, 12)
     cases = {
@@ -100,6 +122,12 @@ def test_events_keep_every_field_but_the_transport_ones(spark, bodies):
         assert events == [body | stamp for body in kept]
 
 
+def test_events_keep_whole_floats_apart_from_integers(spark):
+    body = '{"a":29.0,"b":"1.0 \\" 2.0","c":[-0.0,3,1.05,{"d":7.0}]}'
+    (event,) = records(with_events(frame(spark, [request(1, body)], "http_requests"), "published"))
+    assert event["record_value"] == body
+
+
 def test_ipv4_numbers(spark):
     cases = {"0.0.0.0": 0, "1.2.3.4": 0x01020304, "010.001.0.0": 0x0A010000, "255.255.255.255": 2**32 - 1}
     cases |= dict.fromkeys([None, "", "1.2.3", "1.2.3.4.5", "1.2.3.256", "1.2.3.4\n", "1.2.3.+4", "0001.2.3.4", "::1"])
