@@ -24,16 +24,17 @@ from plaudit.jobs.scoring import ResultStore, replay_since
 from plaudit.jobs.training import run_training
 from plaudit.model.features import stop_list
 from plaudit.model.registry import ModelRegistry
-from plaudit.operators import collect, lines
+from plaudit.operators import collect
 from plaudit.operators.geo import Locator
 from plaudit.operators.lexicon import WordList
+from plaudit.operators.lines import LOG_TYPE
 from plaudit.plans import inputs
 from plaudit.plans.catalogue import PLANS
 from plaudit.session import build_session
 from plaudit.sinks.search_index import open_index
 from plaudit.sinks.segments import SegmentFolder
 from plaudit.sources import landing
-from plaudit.sources.topics import open_topic
+from plaudit.sources.topics import Topic, open_topic
 from plaudit.sources.training_csv import read_training_csv
 from plaudit.streaming import connectors, runner
 from plaudit.streaming.bursts import CommentBursts
@@ -68,6 +69,11 @@ def _required(name: str, text: str, **settings: object) -> Option:
     return _option(name, text, required=True, **settings)
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 _FORMAT = _option("--format", "format of the input files", choices=["parquet", "json"], default="parquet")
 _OUTPUT = _required("--output", "folder to write to")
 _TOPIC = _required("--topic", "kafka://host:port/name, or the folder of a topic")
@@ -90,6 +96,13 @@ _STREAM = (
     _required("--checkpoint", "shared folder for the stream's position"),
     _option("--every", "trigger interval such as '60 seconds' (default: process what is there and stop)"),
     _option("--restarts", "how often to restart after a failure", type=int, default=3),
+    _option(
+        "--read-option",
+        "option for Spark's source, such as maxBytesPerTrigger=10g; may be repeated",
+        type=_key_and_value,
+        action="append",
+        metavar="KEY=VALUE",
+    ),
 )
 
 
@@ -97,8 +110,16 @@ def _run_stream(args: Namespace, start: Callable[[str, str | None], StreamingQue
     runner.supervise(lambda: start(args.checkpoint, args.every), args.restarts)
 
 
+def _read_options(args: Namespace) -> dict[str, str]:
+    return dict(getattr(args, "read_option", None) or ())
+
+
+def _topic(spark: SparkSession, args: Namespace) -> Topic:
+    return open_topic(spark, args.topic, **_read_options(args))
+
+
 def _scored(spark: SparkSession, args: Namespace, stream: bool = False) -> DataFrame:
-    return landing.read_folder(spark, args.scored, schemas.SCORED_COMMENTS, args.format, stream)
+    return landing.read_folder(spark, args.scored, schemas.SCORED_COMMENTS, args.format, stream, **_read_options(args))
 
 
 @_command(
@@ -129,15 +150,15 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
 )
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Forward POST requests to the comment topic."""
-    requests = landing.read_requests(spark, args.requests, args.format)
-    topic, quarantine = open_topic(spark, args.topic), SegmentFolder(spark, args.quarantine)
+    requests = landing.read_requests(spark, args.requests, args.format, **_read_options(args))
+    topic, quarantine = _topic(spark, args), SegmentFolder(spark, args.quarantine)
     _run_stream(args, partial(start_ingest, requests, topic, quarantine, event_time=args.event_time))
 
 
 @_command("ingest-once", _REQUESTS, _FORMAT, _OUTPUT, *_STREAM)
 def _ingest_once(spark: SparkSession, args: Namespace) -> None:
     """Store each POST request once, however often it is delivered."""
-    requests = landing.read_requests(spark, args.requests, args.format)
+    requests = landing.read_requests(spark, args.requests, args.format, **_read_options(args))
     _run_stream(args, partial(start_ingest_once, requests, SegmentFolder(spark, args.output)))
 
 
@@ -179,7 +200,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     if args.index:
         refusals = SegmentFolder(spark, f"{args.output}/refused-documents")
         deliver = partial(export.deliver_stored_batch, store, open_index(spark, args.index), refusals)
-    topic, registry = open_topic(spark, args.topic), ModelRegistry(spark, args.models)
+    topic, registry = _topic(spark, args), ModelRegistry(spark, args.models)
     _run_stream(args, partial(start_scoring, topic, registry.latest, store, start=args.start, after_batch=deliver))
 
 
@@ -204,14 +225,14 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
     """Score the comment topic again from a point in time, beside the existing results."""
     since = args.since if args.since.tzinfo else args.since.replace(tzinfo=timezone.utc)
     release, store = ModelRegistry(spark, args.models).latest(), ResultStore(spark, args.output)
-    print(f"rebuilt {replay_since(open_topic(spark, args.topic).read(), F.lit(since), release, store).count()} rows")
+    print(f"rebuilt {replay_since(_topic(spark, args).read(), F.lit(since), release, store).count()} rows")
 
 
 @_command("consume", _TOPIC, _required("--group", "name of the consumer group"), _OUTPUT)
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Copy the records that a group has not read yet, and save its positions."""
     group = ConsumerGroup(spark, args.output, args.group)
-    group.consume(open_topic(spark, args.topic).read())
+    group.consume(_topic(spark, args).read())
     group.positions().show()
 
 
@@ -228,7 +249,7 @@ def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Add sentiment and location to messages, and append them to JSON-lines files."""
     words = WordList(landing.read_folder(spark, args.lexicon, schemas.LEXICON))
     locator = Locator(landing.read_folder(spark, args.ranges, schemas.IP_RANGES))
-    messages = landing.read_messages(spark, args.messages, args.format)
+    messages = landing.read_messages(spark, args.messages, args.format, **_read_options(args))
     _run_stream(args, partial(start_enrichment, messages, words, locator, SegmentFolder(spark, args.output, "json")))
 
 
@@ -236,33 +257,34 @@ def _enrich(spark: SparkSession, args: Namespace) -> None:
     "ship-logs",
     _required("--logs", "folder of rotated log files"),
     _TOPIC,
-    _option("--type", "tag of the events", default=lines.LOG_TYPE),
+    _option("--type", "tag of the events", default=LOG_TYPE),
     *_STREAM,
 )
 def _ship_logs(spark: SparkSession, args: Namespace) -> None:
     """Publish every log line, tagged and unparsed."""
-    topic = open_topic(spark, args.topic)
-    _run_stream(args, partial(connectors.start_log_shipper, spark, args.logs, topic, log_type=args.type))
+    lines = landing.read_lines(spark, args.logs, **_read_options(args))
+    _run_stream(args, partial(connectors.start_log_shipper, lines, _topic(spark, args), log_type=args.type))
 
 
 @_command("lines-to-topic", _required("--files", "folder of text files"), _TOPIC, *_STREAM)
 def _lines_to_topic(spark: SparkSession, args: Namespace) -> None:
     """Publish text lines in schema-and-payload envelopes."""
-    _run_stream(args, partial(connectors.start_lines_to_topic, spark, args.files, open_topic(spark, args.topic)))
+    lines = landing.read_lines(spark, args.files, **_read_options(args))
+    _run_stream(args, partial(connectors.start_lines_to_topic, lines, _topic(spark, args)))
 
 
 @_command("topic-to-lines", _TOPIC, _OUTPUT, _required("--receipts", "folder for each record's outcome"), *_STREAM)
 def _topic_to_lines(spark: SparkSession, args: Namespace) -> None:
     """Append the payloads of a topic's envelopes to text files."""
     output, receipts = SegmentFolder(spark, args.output, "text"), SegmentFolder(spark, args.receipts)
-    _run_stream(args, partial(connectors.start_topic_to_lines, open_topic(spark, args.topic), output, receipts))
+    _run_stream(args, partial(connectors.start_topic_to_lines, _topic(spark, args), output, receipts))
 
 
 @_command("running-shares", _TOPIC, _MODELS, _OUTPUT, *_STREAM)
 def _running_shares(spark: SparkSession, args: Namespace) -> None:
     """Keep each video's shares over the whole comment topic."""
     model = ModelRegistry(spark, args.models).latest().model
-    _run_stream(args, partial(RunningShares(spark, args.output).start, open_topic(spark, args.topic), model))
+    _run_stream(args, partial(RunningShares(spark, args.output).start, _topic(spark, args), model))
 
 
 _WINDOWS = {"sliding": SlidingShares, "hourly": HourlyShares, "bursts": CommentBursts}
@@ -277,8 +299,8 @@ def _window_shares(spark: SparkSession, args: Namespace) -> None:
 @_command("match", _CHARTS, _THREADS, _FORMAT, _OUTPUT, *_STREAM)
 def _match(spark: SparkSession, args: Namespace) -> None:
     """Match chart entries with their comment responses as both arrive."""
-    charts = landing.read_charts(spark, args.charts, args.format, stream=True)
-    threads = landing.read_threads(spark, args.threads, args.format, stream=True)
+    charts = landing.read_charts(spark, args.charts, args.format, stream=True, **_read_options(args))
+    threads = landing.read_threads(spark, args.threads, args.format, stream=True, **_read_options(args))
     _run_stream(args, partial(ChartMatches(spark, args.output).start, charts, threads))
 
 

@@ -101,7 +101,8 @@ class CommentCatalog:
         )
         rules = {"responses": add, "first_response_id": F.least, "last_response_id": F.greatest}
         self._table.upsert(
-            merged_rows(self.read(), comments, self._table.keys, rules), sides={"responses": unseen.select("response_id")}
+            merged_rows(self.read(), comments, self._table.keys, rules),
+            sides={"responses": unseen.select("response_id")},
         )
 
 

@@ -39,6 +39,7 @@ def run_chain(
 
     run_collector(charts, responses, requests, SegmentFolder(spark, f"{folder}/failed-calls"), regions, label=label)
     quarantine = SegmentFolder(spark, f"{folder}/quarantine")
-    start_ingest(read_requests(spark, requests.path), topic, quarantine, f"{folder}/checkpoints/ingest").awaitTermination()
+    published = read_requests(spark, requests.path)
+    start_ingest(published, topic, quarantine, f"{folder}/checkpoints/ingest").awaitTermination()
     start_scoring(topic, lambda: release, store, f"{folder}/checkpoints/scoring").awaitTermination()
     return recounted_shares(store.results.read())

@@ -49,7 +49,9 @@ class ConsumerGroup:
         unread = positioned.where(F.col("next_offset").isNull() | (offset >= F.col("next_offset")))
         postponed = F.floor((F.max(offset) - F.min(offset)) * (1 - portion))
         spans = materialize(
-            unread.groupBy(PARTITION).agg(F.min(offset).alias("first"), (F.max(offset) + 1 - postponed).alias("next_offset"))
+            unread.groupBy(PARTITION).agg(
+                F.min(offset).alias("first"), (F.max(offset) + 1 - postponed).alias("next_offset")
+            )
         )
         if spans.isEmpty():
             return False

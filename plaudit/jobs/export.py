@@ -9,11 +9,13 @@ from plaudit import schemas
 from plaudit.jobs.results import batch_results
 from plaudit.jobs.scoring import ResultStore
 from plaudit.operators import documents, shares
-from plaudit.session import materialize
 from plaudit.sinks.search_index import REFUSALS, SearchIndex
 from plaudit.sinks.segments import SegmentFolder, new_label, read_paths
 from plaudit.sinks.tables import KeyedTable
 
+_DAILY_SUMMARY = f"""
+    grain string, comment_day date, video_id string, videos bigint, {schemas.COUNTS}, percentuale_positivi double"""
+
 
 def export_documents(scored: DataFrame, folder: str) -> DataFrame:
     """Append the result documents of the batches not yet in ``folder``, one per line.
@@ -36,7 +38,9 @@ def export_documents(scored: DataFrame, folder: str) -> DataFrame:
     return lines
 
 
-def deliver_results(results: DataFrame, index: SearchIndex, refusals: SegmentFolder, label: str | None = None) -> DataFrame:
+def deliver_results(
+    results: DataFrame, index: SearchIndex, refusals: SegmentFolder, label: str | None = None
+) -> DataFrame:
     """Send result rows that have a ``document_id`` to an index, creating it if necessary.
 
     Rows that break the mapping are not sent. They and the rows that the index itself refuses are
@@ -49,7 +53,9 @@ def deliver_results(results: DataFrame, index: SearchIndex, refusals: SegmentFol
     return read_paths(results.sparkSession, [refusals.append(refused, label).path], REFUSALS)
 
 
-def deliver_stored_batch(store: ResultStore, index: SearchIndex, refusals: SegmentFolder, batch: tuple[str, int]) -> None:
+def deliver_stored_batch(
+    store: ResultStore, index: SearchIndex, refusals: SegmentFolder, batch: tuple[str, int]
+) -> None:
     """Deliver one micro-batch of the result store. A comment's place in the topic is its id."""
     document_id = F.concat_ws(":", "topic", "partition_no", "record_offset")
     results = store.results.read_batch(batch).withColumn("document_id", document_id)
@@ -70,7 +76,6 @@ def deliver_batches(scored: DataFrame, index: SearchIndex, refusals: SegmentFold
 
 def write_daily_summary(scored: DataFrame, path: str) -> DataFrame:
     """Replace the dashboard's summary table, shares by day and video with totals, and read it back."""
-    schema = f"grain string, comment_day date, video_id string, videos bigint, {schemas.COUNTS}, percentuale_positivi double"
-    table = KeyedTable(scored.sparkSession, path, schema, ["grain", "comment_day", "video_id"])
+    table = KeyedTable(scored.sparkSession, path, _DAILY_SUMMARY, ["grain", "comment_day", "video_id"])
     table.replace(shares.daily_rollup(scored))
     return table.read()

@@ -38,7 +38,8 @@ def load_records(records: DataFrame, folder: str) -> DataFrame:
     use = F.when(F.col("reason").isNull(), "training").otherwise("quarantine")
     judged = records.withColumn("reason", reason).withColumn("use", use)
     spark = records.sparkSession
-    load = SegmentFolder(spark, folder).publish(new_label(), lambda path, _: judged.write.parquet(path, partitionBy="use"))
+    writer = judged.write.partitionBy("use")
+    load = SegmentFolder(spark, folder).publish(new_label(), lambda path, _: writer.parquet(path))
     stored = spark.read.schema(judged.schema).parquet(load.path)
     return stored.select(*records.columns, (F.col("use") == "training").alias("usable"), "reason")
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from plaudit.operators.scaling import with_preceding
 from plaudit.schemas import ANNOTATIONS
-from plaudit.session import materialize
 
 
 def accuracy(label: str = "positive", prediction: str = "prediction", where: Column | None = None) -> Column:

@@ -26,7 +26,9 @@ def _token_counts(comments: DataFrame, stop_words: Collection[str]) -> DataFrame
 
     Equal tokens form a run once sorted, so a token's count is the distance between two ends of runs.
     """
-    ends = F.array_compact(F.transform("_sorted", lambda word, at: F.when(~word.eqNullSafe(F.get("_sorted", at + 1)), at)))
+    ends = F.array_compact(
+        F.transform("_sorted", lambda word, at: F.when(~word.eqNullSafe(F.get("_sorted", at + 1)), at))
+    )
     runs = F.transform(
         "_ends", lambda end, run: F.struct(F.get("_sorted", end), end - F.coalesce(F.get("_ends", run - 1), F.lit(-1)))
     )

@@ -75,7 +75,8 @@ def fit(examples: Examples, label: str = "positive", penalty: float = 0.0, allow
         if not allow_one_class:
             raise UntrainableError(f"'{label}' needs both classes, but {ones} of {total} usable rows are 1")
         nothing = np.empty(0, "int64")
-        return Fit(SentimentModel(examples.stop_words, nothing, nothing, nothing, math.log((ones + 1) / (total - ones + 1))))
+        log_odds = math.log((ones + 1) / (total - ones + 1))
+        return Fit(SentimentModel(examples.stop_words, nothing, nothing, nothing, intercept=log_odds))
 
     rows = rows.coalesce(max(_MIN_TASKS, total // _ROWS_PER_TASK))
     idf = IDF(minDocFreq=MIN_DOC_FREQ, inputCol="term_counts", outputCol="features").fit(rows)

@@ -48,7 +48,8 @@ def distinct_per_day(comments: DataFrame) -> DataFrame:
         F.count_if(once_per_comment).alias("comments"),
         *(F.hll_sketch_agg(value, _HLL_PRECISION).alias(name) for name, value in values.items()),
     )
-    merged = [F.zeroifnull(F.sum("comments")).alias("comments"), *(F.hll_union_agg(name).alias(name) for name in values)]
+    merged = [F.zeroifnull(F.sum("comments")).alias("comments")]
+    merged += [F.hll_union_agg(name).alias(name) for name in values]
     days = lanes.groupBy("day").agg(*merged)
     overall = days.agg(*merged)
     return days.unionByName(overall, allowMissingColumns=True).select(

@@ -43,6 +43,7 @@ def with_shares(scored: DataFrame, keys: Sequence[str] = ("video_id",)) -> DataF
     """Give every comment the two counts and two percentages of its group.
 
     The figures repeat on each row of a group, so recount predictions instead of adding them up.
+    ``scored`` is read more than once: cache or save it first if it is costly to compute.
     """
     return attach_counts(scored, keys).select("*", ratios.positive_share(), ratios.negative_share())
 
@@ -62,7 +63,9 @@ def current_shares(scored: DataFrame) -> DataFrame:
     """Each video's shares with its latest title and the time of its latest comment."""
     videos = with_video(scored).groupBy("video_id")
     counts = videos.agg(
-        _last_title("created_at", "result_id"), F.max("created_at").alias("last_comment_at"), *ratios.count_predictions()
+        _last_title("created_at", "result_id"),
+        F.max("created_at").alias("last_comment_at"),
+        *ratios.count_predictions(),
     )
     return counts.select("video_id", "video_title", "last_comment_at", *ratios.share_columns())
 
@@ -75,7 +78,8 @@ def recounted_shares(results: DataFrame) -> DataFrame:
 
 def overall_shares(scored: DataFrame) -> DataFrame:
     """Each video's shares over all batches, beside the extremes that single batches showed."""
-    batches = with_video(scored).groupBy("video_id", "batch_no").agg(_last_title("result_id"), *ratios.count_predictions())
+    per_batch = with_video(scored).groupBy("video_id", "batch_no")
+    batches = per_batch.agg(_last_title("result_id"), *ratios.count_predictions())
     videos = batches.groupBy("video_id").agg(
         _last_title("batch_no"),
         *ratios.add_counts(),
@@ -146,7 +150,8 @@ def hourly_timeline(scored: DataFrame, trailing_hours: int = 24) -> DataFrame:
 
 def daily_counts(scored: DataFrame) -> DataFrame:
     """The two counts per video and UTC day."""
-    return sentiment_counts(with_video_and_time(scored), ["video_id", times.utc_date("created_at").alias("comment_day")])
+    day = times.utc_date("created_at").alias("comment_day")
+    return sentiment_counts(with_video_and_time(scored), ["video_id", day])
 
 
 def daily_rollup(scored: DataFrame) -> DataFrame:
@@ -165,7 +170,9 @@ def daily_ranking(scored: DataFrame, places: int = 10, min_comments: int = 5) ->
     """Each day's best and worst received videos. The worst have the greatest negative share."""
     competing = daily_counts(scored).withColumn("comments", ratios.counted_comments())
     lists = F.create_map(F.lit("best"), POSITIVE, F.lit("worst"), NEGATIVE)
-    entries = competing.where(F.col("comments") >= min_comments).select("*", F.explode(lists).alias("direction", "votes"))
+    entries = competing.where(F.col("comments") >= min_comments).select(
+        "*", F.explode(lists).alias("direction", "votes")
+    )
     order = [ratios.fraction_order(F.col("votes"), F.col("comments")).desc(), F.desc("comments"), "video_id"]
     return top_per_group(entries, ["comment_day", "direction"], order, places, "video_rank").select(
         "comment_day", "direction", "video_rank", "video_id", "comments", ratios.positive_share()

@@ -80,7 +80,8 @@ def most_polarising(scored: DataFrame, count: int = 25, min_comments: int = 5) -
     )
     competing = term_sentiment(scored).where(F.col("comments") >= min_comments)
     entries = competing.select("*", F.explode(lists).alias("direction", "strength"))
-    leading = top_per_group(entries, ["direction"], [F.desc("strength"), F.desc("comments"), "term"], count, "term_rank")
+    order = [F.desc("strength"), F.desc("comments"), "term"]
+    leading = top_per_group(entries, ["direction"], order, count, "term_rank")
     return leading.select("direction", "term_rank", "term", POSITIVE, NEGATIVE, (pro / contra).alias("odds"))
 
 

@@ -64,7 +64,7 @@ def chart_movements(spark: SparkSession, archive: str) -> DataFrame:
 def video_catalog_upsert(spark: SparkSession, archive: str) -> DataFrame:
     """Build the table of all trending videos, load by load."""
     catalog = VideoCatalog(spark, scratch_folder(spark, "videos"))
-    for load in backfill.loads(read_table(spark, archive, "chart_responses"), "chart_id"):
+    for load in backfill.halves(read_table(spark, archive, "chart_responses"), "chart_id"):
         catalog.merge(load)
     return catalog.read()
 
@@ -72,7 +72,7 @@ def video_catalog_upsert(spark: SparkSession, archive: str) -> DataFrame:
 def merge_new_comments(spark: SparkSession, archive: str) -> DataFrame:
     """Build the table that holds each collected comment once, load by load."""
     catalog = CommentCatalog(spark, scratch_folder(spark, "comments"))
-    for load in backfill.loads(read_table(spark, archive, "thread_responses"), "response_id"):
+    for load in backfill.halves(read_table(spark, archive, "thread_responses"), "response_id"):
         catalog.merge(load)
     return catalog.read()
 

@@ -25,7 +25,8 @@ COLLECTOR_RUN_COVERAGE = f"""
         SELECT run_id, CASE
             WHEN count(response_id) = 0 THEN 'missing' WHEN bool_or(error_body IS NULL) THEN 'fetched'
             WHEN bool_or({sql.ERROR_REASON} = 'comments_disabled') THEN 'disabled' ELSE 'failed' END AS outcome
-        FROM {sql.TOP_ENTRIES} LEFT JOIN thread_responses USING (chart_id, video_id) GROUP BY run_id, chart_id, chart_pos),
+        FROM {sql.TOP_ENTRIES} LEFT JOIN thread_responses USING (chart_id, video_id)
+        GROUP BY run_id, chart_id, chart_pos),
     runs AS (SELECT run_id, count(*) AS charts, count(error_body) AS failed_charts FROM chart_responses GROUP BY ALL)
     SELECT run_id, charts, failed_charts, count(outcome) AS entries,
         count(*) FILTER (outcome = 'fetched') AS fetched, count(*) FILTER (outcome = 'disabled') AS disabled,
@@ -34,16 +35,19 @@ COLLECTOR_RUN_COVERAGE = f"""
 
 CHART_MOVEMENTS = f"""
     WITH charts AS (
-        SELECT chart_id, region_code, lag(chart_id) OVER (PARTITION BY region_code ORDER BY fetched_at, chart_id) AS previous
+        SELECT chart_id, region_code, lag(chart_id) OVER (PARTITION BY region_code
+            ORDER BY fetched_at, chart_id) AS previous
         FROM chart_responses WHERE region_code IS NOT NULL AND fetched_at IS NOT NULL AND error_body IS NULL),
     ranks AS (
         SELECT chart_id AS ranked_in, video_id, min(chart_pos) + 1 AS place
         FROM {sql.TOP_ENTRIES} WHERE video_id IS NOT NULL GROUP BY ALL)
     SELECT chart_id, video_id, region_code, chart_rank, previous_rank, CASE
         WHEN previous_rank IS NULL THEN 'new' WHEN chart_rank IS NULL THEN 'dropped'
-        WHEN chart_rank < previous_rank THEN 'up' WHEN chart_rank > previous_rank THEN 'down' ELSE 'same' END AS movement
+        WHEN chart_rank < previous_rank THEN 'up' WHEN chart_rank > previous_rank THEN 'down'
+            ELSE 'same' END AS movement
     FROM (SELECT chart_id, region_code, video_id, place AS chart_rank FROM charts JOIN ranks ON ranked_in = chart_id)
-    FULL JOIN (SELECT chart_id, region_code, video_id, place AS previous_rank FROM charts JOIN ranks ON ranked_in = previous)
+    FULL JOIN (SELECT chart_id, region_code, video_id, place AS previous_rank
+        FROM charts JOIN ranks ON ranked_in = previous)
         USING (chart_id, region_code, video_id)"""
 
 VIDEO_CATALOG_UPSERT = f"""
@@ -57,7 +61,8 @@ VIDEO_CATALOG_UPSERT = f"""
 MERGE_NEW_COMMENTS = f"""
     SELECT video_id, published_at, comment, count(DISTINCT response_id) AS responses,
         min(response_id) AS first_response_id, max(response_id) AS last_response_id
-    FROM {sql.FIRST_THREADS} WHERE video_id IS NOT NULL AND published_at IS NOT NULL AND comment IS NOT NULL GROUP BY ALL"""
+    FROM {sql.FIRST_THREADS} WHERE video_id IS NOT NULL AND published_at IS NOT NULL AND comment IS NOT NULL
+    GROUP BY ALL"""
 
 REGION_SENTIMENT_SHARES = f"""
     SELECT region_code, video_id, {sql.COUNTS}, {sql.POSITIVE_SHARE},
@@ -79,7 +84,8 @@ TRENDING_SENTIMENT_END_TO_END = f"""
 
 STREAM_MATCH_CHARTS_TO_THREADS = f"""
     SELECT e.chart_id, chart_pos, e.video_id, video_title, response_id,
-        CASE WHEN response_id IS NOT NULL THEN CAST(least(coalesce(len(threads), 0), 100) AS INTEGER) END AS thread_count
+        CASE WHEN response_id IS NOT NULL THEN CAST(least(coalesce(len(threads), 0), 100) AS INTEGER) END
+            AS thread_count
     FROM {sql.TOP_ENTRIES} e LEFT JOIN thread_responses t
         ON t.chart_id = e.chart_id AND t.video_id = e.video_id AND t.error_body IS NULL
         AND t.fetched_at BETWEEN charted_at AND charted_at + INTERVAL 15 MINUTE

@@ -86,7 +86,8 @@ def _murmur_buckets(tokens: str) -> str:
                 ) AS state
                 FROM (
                     SELECT token, list_transform(
-                        list_transform(range(strlen(token) // 4 + 1), lambda at_word: ('0x' || {little_endian})::UBIGINT),
+                        list_transform(range(strlen(token) // 4 + 1),
+                            lambda at_word: ('0x' || {little_endian})::UBIGINT),
                         lambda k: {_times(_rotated(_times("k", 0xCC9E2D51), 15), 0x1B873593)}
                     ) AS words
                     FROM (SELECT DISTINCT token, hex(encode(token)) || '00000000' AS digits FROM {tokens})))))"""
@@ -154,7 +155,8 @@ ALL_THREADS = """(
         FROM thread_responses))"""
 FIRST_THREADS = f"(SELECT * FROM {ALL_THREADS} WHERE thread_pos < 100 AND error_body IS NULL)"
 
-COLLECTED = f"(SELECT * FROM {TOP_ENTRIES} JOIN {FIRST_THREADS} USING (chart_id, video_id) WHERE region_code IS NOT NULL)"
+COLLECTED = f"""(
+    SELECT * FROM {TOP_ENTRIES} JOIN {FIRST_THREADS} USING (chart_id, video_id) WHERE region_code IS NOT NULL)"""
 COLLECTED_IN_ITALY = f"(SELECT * FROM {COLLECTED} WHERE region_code = 'IT')"
 
 TERM_COUNTS = f"""(

@@ -22,7 +22,8 @@ PRETRAINED_MESSAGE_SENTIMENT = f"""
 
 LEXICON_MODEL_AGREEMENT = f"""
     SELECT video_id, count(*) FILTER (sentiment_score > 0) AS lexicon_positive,
-        count(*) FILTER (sentiment_score < 0) AS lexicon_negative, count(*) FILTER (sentiment_score = 0) AS lexicon_neutral,
+        count(*) FILTER (sentiment_score < 0) AS lexicon_negative,
+            count(*) FILTER (sentiment_score = 0) AS lexicon_neutral,
         count(*) FILTER (sign(sentiment_score) = 2 * prediction - 1) AS agreements,
         agreements / nullif(lexicon_positive + lexicon_negative, 0) AS agreement_rate
     FROM {sql.word_scored("scored_comments", "comment")} WHERE video_id IS NOT NULL GROUP BY video_id"""
@@ -31,7 +32,8 @@ VALIDATE_IP_RANGES = """
     WITH valid AS (SELECT * FROM ip_ranges WHERE 0 <= ip_from AND ip_from <= ip_to AND ip_to <= 4294967295),
     shared AS (
         SELECT a.range_id, count(*) AS others, min(b.range_id) AS first_overlap_id
-        FROM valid a JOIN valid b ON a.ip_from <= b.ip_to AND b.ip_from <= a.ip_to AND a.range_id <> b.range_id GROUP BY ALL)
+        FROM valid a JOIN valid b ON a.ip_from <= b.ip_to AND b.ip_from <= a.ip_to AND a.range_id <> b.range_id
+        GROUP BY ALL)
     SELECT range_id,
         CASE WHEN range_id NOT IN (SELECT range_id FROM valid) THEN 'invalid'
             WHEN others > 0 THEN 'overlapping' ELSE 'ok' END AS status,
@@ -39,6 +41,7 @@ VALIDATE_IP_RANGES = """
     FROM ip_ranges LEFT JOIN shared USING (range_id)"""
 
 ACCESS_LOG_BY_COUNTRY = f"""
-    SELECT coalesce(country_code, 'unknown') AS country_code, count(*) AS line_count, count(DISTINCT address) AS addresses,
+    SELECT coalesce(country_code, 'unknown') AS country_code, count(*) AS line_count,
+        count(DISTINCT address) AS addresses,
         count(*) / (SELECT count(*) FROM access_log_lines) * 100 AS traffic_percentage
     FROM {sql.located("(SELECT split_part(line_text, ' ', 1) AS ip FROM access_log_lines)")} GROUP BY 1"""

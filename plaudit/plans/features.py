@@ -31,5 +31,5 @@ def tfidf_features(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def hash_bucket_collisions(spark: SparkSession, archive: str) -> DataFrame:
-    """The buckets that several training tokens share, to judge whether there are enough buckets."""
+    """The buckets that several training tokens share, to see whether there are enough buckets."""
     return features.collisions(inputs.training_rows(spark, archive), inputs.stop_words(spark, archive))

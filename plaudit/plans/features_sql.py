@@ -12,7 +12,8 @@ HASHED_TERM_COUNTS = f"""
 
 FIT_IDF_WEIGHTS = f"""
     SELECT bucket, doc_freq,
-        CASE WHEN doc_freq >= 5 THEN ln(((SELECT count(*) FROM {sql.TRAINING_ROWS}) + 1) / (doc_freq + 1)) ELSE 0 END AS idf
+        CASE WHEN doc_freq >= 5 THEN ln(((SELECT count(*) FROM {sql.TRAINING_ROWS}) + 1) / (doc_freq + 1))
+            ELSE 0 END AS idf
     FROM (SELECT bucket, count(DISTINCT row_no) AS doc_freq
         FROM {sql.hashed_tokens(f"(SELECT comment, row_number() OVER () AS row_no FROM {sql.TRAINING_ROWS})")}
         GROUP BY bucket)"""

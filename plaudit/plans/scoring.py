@@ -21,6 +21,7 @@ from plaudit.streaming import backfill
 from plaudit.streaming.scoring import start_scoring
 from plaudit.streaming.totals import RunningShares
 
+LIVE_INTERVAL = "100 milliseconds"
 REPLAY_HOURS = 168
 SAMPLE_SIZE = 400
 
@@ -96,7 +97,7 @@ def score_stream_to_store(spark: SparkSession, archive: str) -> DataFrame:
     registry = ModelRegistry(spark, f"{folder}/models")
     run_training(inputs.csv_records(spark, archive), inputs.stop_words(spark, archive), f"{folder}/records", registry)
     backfill.run_after_each(
-        backfill.restore_topic(read_table(spark, archive, "topic_records"), topic, count=3),
+        backfill.restore_topic(read_table(spark, archive, "topic_records"), topic, at_least=3),
         lambda: start_scoring(topic, registry.latest, store, f"{folder}/checkpoint"),
     )
     return store.comments()
@@ -108,8 +109,10 @@ def stream_model_refresh(spark: SparkSession, archive: str) -> DataFrame:
     topic, store = FolderTopic(spark, f"{folder}/{COMMENT_TOPIC}"), ResultStore(spark, folder)
     registry = ModelRegistry(spark, f"{folder}/models")
     saved = registry.publish(inputs.saved_model(spark, archive)).model
-    for instalment in backfill.restore_topic(read_table(spark, archive, "topic_records"), topic, count=2):
-        if instalment.number == 2:
+    log = read_table(spark, archive, "topic_records")
+    first_of_second_half = backfill.instalments_for(log) // 2 + 1
+    for instalment in backfill.restore_topic(log, topic):
+        if instalment.number == first_of_second_half:
             train_and_publish(inputs.training_rows(spark, archive), saved.stop_words, registry)
         start_scoring(topic, registry.latest, store, f"{folder}/checkpoint").awaitTermination()
     return store.results.read().select(
@@ -118,13 +121,13 @@ def stream_model_refresh(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def live_subscription_from_latest(spark: SparkSession, archive: str) -> DataFrame:
-    """Subscribe once the first third of the topic is history, and score the rest as it is appended."""
+    """Subscribe once the topic's first instalment is history, and score the rest as it is appended."""
     folder = scratch_folder(spark, "live")
     topic, store = FolderTopic(spark, f"{folder}/{COMMENT_TOPIC}"), ResultStore(spark, folder)
     release = Release(inputs.saved_model(spark, archive))
-    appends = backfill.restore_topic(read_table(spark, archive, "topic_records"), topic, count=3)
+    appends = backfill.restore_topic(read_table(spark, archive, "topic_records"), topic, at_least=3)
     next(appends, None)
-    stream = start_scoring(topic, lambda: release, store, f"{folder}/checkpoint", every="100 milliseconds", start="latest")
+    stream = start_scoring(topic, lambda: release, store, f"{folder}/checkpoint", LIVE_INTERVAL, start="latest")
     try:
         for _ in appends:
             stream.processAllAvailable()

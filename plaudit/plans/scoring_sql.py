@@ -9,7 +9,8 @@ SCORE_WITH_SAVED_MODEL = f"""
     SELECT response_id, thread_pos, video_id, margin, probability, prediction FROM {sql.predicted(sql.ALL_THREADS)}"""
 
 EXPLAIN_PREDICTIONS = f"""
-    WITH effects AS (SELECT result_id, token, count(*) * any_value(idf * weight) AS effect FROM {_WEIGHTED_TOKENS} GROUP BY ALL)
+    WITH effects AS (
+        SELECT result_id, token, count(*) * any_value(idf * weight) AS effect FROM {_WEIGHTED_TOKENS} GROUP BY ALL)
     SELECT result_id, coalesce(sum(effect), 0) + {sql.INTERCEPT} AS margin,
         first(token ORDER BY effect DESC, token) FILTER (effect > 0) AS positive_token,
         max(effect) FILTER (effect > 0) AS positive_effect,
@@ -19,14 +20,17 @@ EXPLAIN_PREDICTIONS = f"""
 
 INFLUENTIAL_TOKENS = f"""
     SELECT CASE WHEN effect > 0 THEN 'positive' ELSE 'negative' END AS direction,
-        CAST(row_number() OVER (PARTITION BY effect > 0 ORDER BY abs(occurrences * effect) DESC, token) AS INTEGER) AS token_rank,
+        CAST(row_number() OVER (PARTITION BY effect > 0 ORDER BY abs(occurrences * effect) DESC, token) AS INTEGER)
+            AS token_rank,
         token, bucket, occurrences, effect, occurrences * effect AS total_effect
     FROM (SELECT token, bucket, idf * weight AS effect, count(*) AS occurrences FROM {_WEIGHTED_TOKENS} GROUP BY ALL)
     WHERE effect <> 0 QUALIFY token_rank <= 50"""
 
 MODEL_COVERAGE_DAILY = f"""
-    WITH counted AS (SELECT result_id, count(*) AS kept, count(*) FILTER (idf <> 0) AS known FROM {_WEIGHTED_TOKENS} GROUP BY ALL)
-    SELECT {sql.day("created_at")} AS comment_day, count(*) AS comments, CAST(coalesce(sum(kept), 0) AS BIGINT) AS tokens,
+    WITH counted AS (
+        SELECT result_id, count(*) AS kept, count(*) FILTER (idf <> 0) AS known FROM {_WEIGHTED_TOKENS} GROUP BY ALL)
+    SELECT {sql.day("created_at")} AS comment_day, count(*) AS comments,
+        CAST(coalesce(sum(kept), 0) AS BIGINT) AS tokens,
         CAST(coalesce(sum(kept - known), 0) AS BIGINT) AS unknown_tokens, sum(kept - known) / sum(kept) AS unknown_rate,
         count(*) FILTER (coalesce(known, 0) = 0) AS blind_comments
     FROM scored_comments LEFT JOIN counted USING (result_id)
@@ -55,9 +59,11 @@ STREAM_RUNNING_SHARES = f"""
 
 # What a scoring stream stores, apart from the columns that depend on where its batches are cut.
 SCORED_RECORDS = f"""
-    SELECT partition_no, record_offset, video_id, {sql.iso("created_at")} AS created_at, video_title, comment, prediction
+    SELECT partition_no, record_offset, video_id, {sql.iso("created_at")} AS created_at, video_title, comment,
+        prediction
     FROM {sql.predicted(sql.ACCEPTED_RECORDS)}"""
 
 # The exact figures that ``sampled_video_shares`` estimates.
 RESCORED_VIDEO_SHARES = f"""
-    SELECT video_id, count(*) AS comments, {sql.POSITIVE_SHARE} FROM {_RESCORED} WHERE video_id IS NOT NULL GROUP BY ALL"""
+    SELECT video_id, count(*) AS comments, {sql.POSITIVE_SHARE} FROM {_RESCORED} WHERE video_id IS NOT NULL
+    GROUP BY ALL"""

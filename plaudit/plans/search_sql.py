@@ -8,7 +8,8 @@ _HELD = f"(SELECT *, unnest(list_distinct({_TERMS})) AS term FROM scored_comment
 SEARCH_COMMENTS = f"""
     SELECT result_id, video_id, {sql.utc("created_at")} AS created_at, comment, prediction,
         CAST(len(list_distinct(hits)) AS INTEGER) AS matched_terms, CAST(len(hits) AS INTEGER) AS occurrences
-    FROM (SELECT *, list_filter({_TERMS}, lambda term: term IN ('capolavoro', 'città', 'noioso')) AS hits FROM scored_comments)
+    FROM (SELECT *, list_filter({_TERMS}, lambda term: term IN ('capolavoro', 'città', 'noioso')) AS hits
+        FROM scored_comments)
     WHERE len(hits) > 0"""
 
 SEARCH_PHRASE = f"""
@@ -25,7 +26,8 @@ TOP_TERMS = f"""
 
 TOP_TERMS_PER_VIDEO = f"""
     SELECT video_id, prediction,
-        CAST(row_number() OVER (PARTITION BY video_id, prediction ORDER BY count(*) DESC, term) AS INTEGER) AS term_rank,
+        CAST(row_number() OVER (PARTITION BY video_id, prediction ORDER BY count(*) DESC, term) AS INTEGER)
+            AS term_rank,
         term, count(*) AS comments
     FROM {_HELD} WHERE video_id IS NOT NULL AND term NOT IN {sql.STOP_WORDS}
     GROUP BY video_id, prediction, term QUALIFY term_rank <= 10"""
@@ -33,9 +35,11 @@ TOP_TERMS_PER_VIDEO = f"""
 POLARISING_TERMS = f"""
     SELECT direction,
         CAST(row_number() OVER (PARTITION BY direction
-            ORDER BY CASE direction WHEN 'positive' THEN -odds ELSE odds END, comments DESC, term) AS INTEGER) AS term_rank,
+            ORDER BY CASE direction WHEN 'positive' THEN -odds ELSE odds END, comments DESC, term) AS INTEGER)
+                AS term_rank,
         term, positive_comments, negative_comments, odds
-    FROM (SELECT *, (positive_comments + 1) / (negative_comments + 1) AS odds, unnest(['positive', 'negative']) AS direction
+    FROM (SELECT *, (positive_comments + 1) / (negative_comments + 1) AS odds,
+        unnest(['positive', 'negative']) AS direction
         FROM {sql.TERM_COUNTS} WHERE comments >= 5)
     QUALIFY term_rank <= 25"""
 

@@ -75,7 +75,7 @@ def video_share_history(spark: SparkSession, archive: str) -> DataFrame:
 def latest_video_shares_upsert(spark: SparkSession, archive: str) -> DataFrame:
     """Build the serving table of each video's shares in its latest batch, load by load."""
     latest = LatestShares(spark, scratch_folder(spark, "latest-shares"))
-    for load in backfill.loads(_scored(spark, archive), "batch_no"):
+    for load in backfill.halves(_scored(spark, archive), "batch_no"):
         latest.merge(load)
     return latest.read()
 
@@ -93,7 +93,9 @@ def search_index_delivery(spark: SparkSession, archive: str) -> DataFrame:
     return export.deliver_batches(_scored(spark, archive), index, refusals)
 
 
-def _backfilled(spark: SparkSession, scored: DataFrame, kind: type[SlidingShares | HourlyShares | CommentBursts]) -> DataFrame:
+def _backfilled(
+    spark: SparkSession, scored: DataFrame, kind: type[SlidingShares | HourlyShares | CommentBursts]
+) -> DataFrame:
     """Stream scored comments, in batch order, into a new table of this kind and return its rows."""
     folder = scratch_folder(spark, "streamed-shares")
     inbox, job = f"{folder}/comments", kind(spark, f"{folder}/table")

@@ -15,7 +15,8 @@ VIDEO_OVERALL_SHARES = f"""
     SELECT video_id,
         first(video_title ORDER BY batch_no DESC, result_id DESC) FILTER (video_title IS NOT NULL) AS video_title,
         {sql.SHARES}, count(DISTINCT batch_no) AS batches,
-        min(r.percentuale_positivi) AS lowest_batch_percentuale, max(r.percentuale_positivi) AS highest_batch_percentuale
+        min(r.percentuale_positivi) AS lowest_batch_percentuale,
+            max(r.percentuale_positivi) AS highest_batch_percentuale
     FROM ({BATCH_RESULTS}) r GROUP BY video_id"""
 
 DASHBOARD_RECENT_SHARES = f"""
@@ -33,7 +34,8 @@ DASHBOARD_PANEL_REFRESH = f"""
         UNION ALL SELECT 'video', video_id, coalesce(video_title, video_id), positive_comments, negative_comments,
             percentuale_positivi, percentuale_negativi FROM ({DASHBOARD_RECENT_SHARES})
         UNION ALL SELECT 'minute', item, item, {sql.SHARES} FROM minutes GROUP BY item
-        UNION ALL (SELECT 'term', item, item, {sql.SHARES} FROM words GROUP BY item ORDER BY count(*) DESC, 2 LIMIT 100))"""
+        UNION ALL (SELECT 'term', item, item, {sql.SHARES} FROM words GROUP BY item
+            ORDER BY count(*) DESC, 2 LIMIT 100))"""
 
 SHARES_WITHOUT_RECOLLECTION = f"""
     SELECT video_id, count(*) AS comments, {sql.POSITIVE_SHARE}, count(*) FILTER (copy_no = 1) AS distinct_comments,
@@ -43,8 +45,10 @@ SHARES_WITHOUT_RECOLLECTION = f"""
     GROUP BY video_id"""
 
 SENTIMENT_TIMELINE = f"""
-    WITH timed AS (SELECT {sql.hour("created_at")} AS hour_start, prediction FROM scored_comments WHERE created_at IS NOT NULL),
-    hours AS (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM timed)
+    WITH timed AS (
+        SELECT {sql.hour("created_at")} AS hour_start, prediction FROM scored_comments WHERE created_at IS NOT NULL),
+    hours AS (
+        SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM timed)
     SELECT hour_start, {sql.COUNTS}, avg(prediction) * 100 AS percentuale_positivi,
         CAST(sum(count(prediction)) OVER last_day AS BIGINT) AS trailing_comments,
         sum({sql.POSITIVES}) OVER last_day / nullif(sum(count(prediction)) OVER last_day, 0) * 100
@@ -105,9 +109,11 @@ STREAM_HOURLY_SHARES_WITH_CUTOFF = f"""
 
 STREAM_COMMENT_BURSTS = f"""
     WITH marked AS (
-        SELECT *, created_at > lag(created_at) OVER (PARTITION BY video_id ORDER BY created_at) + INTERVAL 15 MINUTE AS opens
+        SELECT *, created_at > lag(created_at) OVER (PARTITION BY video_id ORDER BY created_at) + INTERVAL 15 MINUTE
+            AS opens
         FROM {_DATED}),
-    numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY video_id ORDER BY created_at) AS burst FROM marked)
+    numbered AS (
+        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY video_id ORDER BY created_at) AS burst FROM marked)
     SELECT video_id, min({sql.utc("created_at")}) AS burst_start, max({sql.utc("created_at")}) AS burst_end,
         {sql.COUNTS}, {sql.POSITIVE_SHARE}
     FROM numbered GROUP BY video_id, burst"""

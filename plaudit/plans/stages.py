@@ -53,7 +53,8 @@ def entries_without_failed_calls(spark: SparkSession, archive: str) -> DataFrame
 
 def thread_comments(spark: SparkSession, archive: str) -> DataFrame:
     """The top-level comment of every saved thread."""
-    return collect.flatten_comments(read_table(spark, archive, "thread_responses"), limit=None).select("video_id", *_THREAD)
+    responses = read_table(spark, archive, "thread_responses")
+    return collect.flatten_comments(responses, limit=None).select("video_id", *_THREAD)
 
 
 def first_page_comments(spark: SparkSession, archive: str) -> DataFrame:
@@ -75,7 +76,8 @@ def comments_of_all_regions(spark: SparkSession, archive: str) -> DataFrame:
 
 def failed_comment_calls(spark: SparkSession, archive: str) -> DataFrame:
     """The failed comment calls, with disabled comments told from other errors."""
-    return collect.classify_errors(read_table(spark, archive, "thread_responses")).select("response_id", "video_id", "reason")
+    responses = read_table(spark, archive, "thread_responses")
+    return collect.classify_errors(responses).select("response_id", "video_id", "reason")
 
 
 def error_message_counts(spark: SparkSession, archive: str) -> DataFrame:
@@ -124,7 +126,8 @@ def appended_events(spark: SparkSession, archive: str) -> DataFrame:
 def log_events(spark: SparkSession, archive: str) -> DataFrame:
     """The tagged event that the log shipper makes of each archived line."""
     archived = read_table(spark, archive, "access_log_lines")
-    return lines.to_log_events(archived.select(F.col("line_text").alias("line"), F.col("file_id").cast("string").alias("path")))
+    path = F.col("file_id").cast("string").alias("path")
+    return lines.to_log_events(archived.select(F.col("line_text").alias("line"), path))
 
 
 def topic_values(spark: SparkSession, archive: str) -> DataFrame:
@@ -161,10 +164,11 @@ def streamed_predictions(spark: SparkSession, archive: str) -> DataFrame:
     folder = scratch_folder(spark, "predictions")
     topic, output = FolderTopic(spark, f"{folder}/{COMMENT_TOPIC}"), SegmentFolder(spark, f"{folder}/output")
     checkpoint = f"{folder}/checkpoint"
-    stream = _predicted(records.accepted(records.parse_topic(topic.subscribe(checkpoint))), inputs.saved_model(spark, archive))
+    comments = records.accepted(records.parse_topic(topic.subscribe(checkpoint)))
+    stream = _predicted(comments, inputs.saved_model(spark, archive))
     backfill.run_after_each(
         backfill.restore_topic(read_table(spark, archive, "topic_records"), topic),
-        lambda: runner.start(stream, lambda rows, batch: output.append(rows, batch.label), checkpoint),
+        lambda: runner.start_appending(stream, output, checkpoint),
     )
     return output.read(stream.schema.toDDL())
 
@@ -184,7 +188,8 @@ def streamed_batch_shares(spark: SparkSession, archive: str) -> DataFrame:
 def stored_as_one_batch(spark: SparkSession, archive: str) -> DataFrame:
     """A newly created result store after the whole comment topic was scored into it as one batch."""
     store = ResultStore(spark, scratch_folder(spark, "results"))
-    store.score_batch(inputs.comment_records(spark, archive), Release(inputs.saved_model(spark, archive)), ("archive", 0))
+    release = Release(inputs.saved_model(spark, archive))
+    store.score_batch(inputs.comment_records(spark, archive), release, batch=("archive", 0))
     return store.comments()
 
 
@@ -203,7 +208,8 @@ def saved_model_accuracy(spark: SparkSession, archive: str) -> DataFrame:
 
 def result_times(spark: SparkSession, archive: str) -> DataFrame:
     """Each stored comment's time in the form that results and documents carry."""
-    return read_table(spark, archive, "scored_comments").select("result_id", iso_seconds("created_at").alias("created_at"))
+    scored = read_table(spark, archive, "scored_comments")
+    return scored.select("result_id", iso_seconds("created_at").alias("created_at"))
 
 
 def video_counts(spark: SparkSession, archive: str) -> DataFrame:
@@ -214,7 +220,8 @@ def video_counts(spark: SparkSession, archive: str) -> DataFrame:
 def batch_percentages(spark: SparkSession, archive: str) -> DataFrame:
     """The counts and percentages of each video in each micro-batch."""
     scored = shares.with_video(read_table(spark, archive, "scored_comments"))
-    return shares.sentiment_counts(scored, ["batch_no", "video_id"]).select("batch_no", "video_id", *ratios.share_columns())
+    group = ["batch_no", "video_id"]
+    return shares.sentiment_counts(scored, group).select(*group, *ratios.share_columns())
 
 
 def comments_with_batch_counts(spark: SparkSession, archive: str) -> DataFrame:
@@ -233,7 +240,7 @@ def stored_batches(spark: SparkSession, archive: str) -> DataFrame:
     """Store the archived batches, and count per batch what the result table and the rejects hold."""
     store = ResultArchive(spark, scratch_folder(spark, "results"))
     store.store(read_table(spark, archive, "scored_comments"))
-    held = store.results.read().select("batch_no", "video_id").union(store.rejects.read().select("batch_no", "video_id"))
+    held = store.results.read().unionByName(store.rejects.read().drop("created_at"), allowMissingColumns=True)
     return held.groupBy("batch_no").agg(
         F.count("video_id").alias("results"), F.count_if(F.col("video_id").isNull()).alias("rejects")
     )

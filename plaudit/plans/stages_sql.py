@@ -11,7 +11,8 @@ _THREAD = "response_id, thread_pos, published_at, comment"
 _ARRIVAL = sql.utc("received_at")
 
 ITALIAN_CHARTS = f"""
-    SELECT chart_id, run_id, region_code, {sql.utc("fetched_at")} AS fetched_at FROM chart_responses WHERE region_code = 'IT'"""
+    SELECT chart_id, run_id, region_code, {sql.utc("fetched_at")} AS fetched_at FROM chart_responses
+    WHERE region_code = 'IT'"""
 
 CHART_ENTRIES = f"SELECT {_ENTRY} FROM {sql.ALL_ENTRIES}"
 
@@ -48,13 +49,16 @@ EVENT_FIELDS = f"""
     FROM {sql.POSTED} WHERE doc IS NOT NULL"""
 
 EVENT_TIMES = f"""
-    SELECT request_id, {sql.utc("created_at")} AS sent_time, {_ARRIVAL} AS created_at FROM {sql.POSTED} WHERE doc IS NOT NULL"""
+    SELECT request_id, {sql.utc("created_at")} AS sent_time, {_ARRIVAL} AS created_at FROM {sql.POSTED}
+    WHERE doc IS NOT NULL"""
 
 APPENDED_EVENTS = f"""
-    SELECT 'comments' AS topic, status, video_id, {_ARRIVAL} AS created_at, comment FROM {sql.POSTED} WHERE doc IS NOT NULL"""
+    SELECT 'comments' AS topic, status, video_id, {_ARRIVAL} AS created_at, comment FROM {sql.POSTED}
+    WHERE doc IS NOT NULL"""
 
 LOG_EVENTS = """
-    SELECT CAST(json_object('message', line_text, 'type', 'nginx', 'path', CAST(file_id AS VARCHAR)) AS VARCHAR) AS record_value
+    SELECT CAST(json_object('message', line_text, 'type', 'nginx', 'path',
+        CAST(file_id AS VARCHAR)) AS VARCHAR) AS record_value
     FROM access_log_lines"""
 
 TOPIC_VALUES = f"SELECT topic, partition_no, record_offset, {sql.RECORD_TEXT} AS text FROM topic_records"
@@ -63,7 +67,8 @@ ACCEPTED_COMMENTS = f"""
     SELECT video_id, {sql.utc("created_at")} AS created_at, video_title, comment FROM {sql.ACCEPTED_RECORDS}"""
 
 CLASSIFIER_TOKENS = f"""
-    SELECT result_id, CAST(count(token) AS INTEGER) AS tokens, coalesce(string_agg(token, ' ' ORDER BY token_pos), '') AS kept_text
+    SELECT result_id, CAST(count(token) AS INTEGER) AS tokens,
+        coalesce(string_agg(token, ' ' ORDER BY token_pos), '') AS kept_text
     FROM scored_comments LEFT JOIN (SELECT * FROM ({TOKENIZE_COMMENTS}) WHERE kept) USING (result_id)
     WHERE comment IS NOT NULL GROUP BY result_id"""
 
@@ -72,7 +77,8 @@ PREDICTED_COMMENTS = f"SELECT video_id, created_at, video_title, comment, predic
 STREAMED_PREDICTIONS = PREDICTED_COMMENTS
 
 STORED_AS_ONE_BATCH = f"""
-    SELECT partition_no, record_offset, CAST(0 AS BIGINT) AS batch_id, video_id, created_at, video_title, comment, prediction,
+    SELECT partition_no, record_offset, CAST(0 AS BIGINT) AS batch_id, video_id, created_at, video_title, comment,
+        prediction,
         {sql.WINDOWED_SHARES}
     FROM ({SCORED_RECORDS}) WINDOW grp AS (PARTITION BY video_id)"""
 
@@ -84,25 +90,30 @@ RESULT_TIMES = f"SELECT result_id, {sql.iso('created_at')} AS created_at FROM sc
 
 VIDEO_COUNTS = f"SELECT video_id, {sql.COUNTS} FROM scored_comments WHERE video_id IS NOT NULL GROUP BY ALL"
 
-BATCH_PERCENTAGES = f"SELECT batch_no, video_id, {sql.SHARES} FROM scored_comments WHERE video_id IS NOT NULL GROUP BY ALL"
+BATCH_PERCENTAGES = f"""
+    SELECT batch_no, video_id, {sql.SHARES} FROM scored_comments WHERE video_id IS NOT NULL GROUP BY ALL"""
 
 COMMENTS_WITH_BATCH_COUNTS = f"""
     SELECT result_id, batch_no, video_id, positive_comments, negative_comments FROM ({BATCH_RESULTS})"""
 
 COMMENTS_WITH_OVERALL_SHARES = f"""
-    SELECT result_id, video_id, {sql.utc("created_at")} AS created_at, video_title, comment, prediction, {sql.WINDOWED_SHARES}
+    SELECT result_id, video_id, {sql.utc("created_at")} AS created_at, video_title, comment, prediction,
+        {sql.WINDOWED_SHARES}
     FROM scored_comments WHERE video_id IS NOT NULL WINDOW grp AS (PARTITION BY video_id)"""
 
 STORED_BATCHES = """
-    SELECT batch_no, count(video_id) AS results, count(*) - count(video_id) AS rejects FROM scored_comments GROUP BY batch_no"""
+    SELECT batch_no, count(video_id) AS results, count(*) - count(video_id) AS rejects FROM scored_comments
+    GROUP BY batch_no"""
 
-RECENT_COMMENTS = f"SELECT * REPLACE ({sql.utc('created_at')} AS created_at) FROM (FROM scored_comments WHERE {sql.RECENT})"
+RECENT_COMMENTS = f"""
+    SELECT * REPLACE ({sql.utc('created_at')} AS created_at) FROM (FROM scored_comments WHERE {sql.RECENT})"""
 
 TERM_FREQUENCIES = f"SELECT * FROM {sql.TERM_COUNTS}"
 
 MESSAGE_SCORES = f"""
     SELECT message_id, message, sentiment_score, polarity FROM {sql.word_scored("inbound_messages", "message")}"""
 
-MESSAGE_PLACES = f"SELECT message_id, ip, country_code, city, latitude, longitude FROM {sql.located('inbound_messages')}"
+MESSAGE_PLACES = f"""
+    SELECT message_id, ip, country_code, city, latitude, longitude FROM {sql.located('inbound_messages')}"""
 
 MESSAGES_AS_JSON_LINES = f"SELECT message_id, {_ARRIVAL} AS received_at, message, ip FROM inbound_messages"

@@ -9,7 +9,8 @@ PARSE_COMMENT_RECORDS = f"""
 PAYLOAD_FIELD_PROFILE = f"""
     SELECT field.key AS field_name,
         CASE WHEN field.type = 'VARCHAR' THEN 'string'
-            WHEN field.type IN ('BOOLEAN', 'NULL', 'ARRAY', 'OBJECT') THEN lower(field.type) ELSE 'number' END AS json_type,
+            WHEN field.type IN ('BOOLEAN', 'NULL', 'ARRAY', 'OBJECT') THEN lower(field.type)
+                ELSE 'number' END AS json_type,
         count(DISTINCT (partition_no, record_offset)) AS records,
         min({sql.utc("appended_at")}) AS first_seen, max({sql.utc("appended_at")}) AS last_seen,
         field.key IN ('videoId', 'videoTitle', 'created_at', 'comment') AS declared
@@ -23,7 +24,8 @@ REPLAY_TOPIC_AS_GROUP = """
     FROM topic_records GROUP BY ALL"""
 
 TOPIC_TO_FILE_LINES = f"""
-    SELECT partition_no, record_offset, CASE WHEN line_text IS NULL THEN 'rejected' ELSE 'written' END AS status, line_text
+    SELECT partition_no, record_offset, CASE WHEN line_text IS NULL THEN 'rejected'
+        ELSE 'written' END AS status, line_text
     FROM (SELECT *, ({sql.json_object(sql.RECORD_TEXT)}) ->> 'payload' AS line_text
         FROM topic_records WHERE topic = 'connect-test')"""
 

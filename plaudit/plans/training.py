@@ -27,7 +27,8 @@ def train_sentiment_model(spark: SparkSession, archive: str) -> DataFrame:
     """Train on the CSV files and save the model; show its predictions for the training records."""
     folder = scratch_folder(spark, "training")
     registry = ModelRegistry(spark, f"{folder}/models")
-    run = run_training(inputs.csv_records(spark, archive), inputs.stop_words(spark, archive), f"{folder}/records", registry)
+    records, stop_words = inputs.csv_records(spark, archive), inputs.stop_words(spark, archive)
+    run = run_training(records, stop_words, f"{folder}/records", registry)
     return run.scored.select("file_id", "id", "comment", "positive", "probability", "prediction", "training_accuracy")
 
 

@@ -38,7 +38,8 @@ SAVED_MODEL_ROC_CURVE = f"""
             CAST(sum(sum(1 - positive)) OVER downwards AS BIGINT) AS false_positives
         FROM scored GROUP BY margin WINDOW downwards AS (ORDER BY margin DESC)),
     mean_ranks AS (
-        SELECT positive, rank() OVER (ORDER BY margin) + (count(*) OVER (PARTITION BY margin) - 1) / 2 AS place FROM scored)
+        SELECT positive, rank() OVER (ORDER BY margin) + (count(*) OVER (PARTITION BY margin) - 1) / 2 AS place
+        FROM scored)
     SELECT *,
         true_positives / nullif(max(true_positives) OVER (), 0) AS true_positive_rate,
         false_positives / nullif(max(false_positives) OVER (), 0) AS false_positive_rate,

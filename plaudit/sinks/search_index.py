@@ -11,6 +11,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import compress
 from typing import Protocol
 
 import pyarrow as pa
@@ -126,7 +127,7 @@ class HttpIndex:
                 for outcome in outcomes
                 if outcome["status"] >= 300 and not _is_temporary(outcome["status"])
             ]
-            entries = [entry for entry, outcome in zip(entries, outcomes, strict=True) if _is_temporary(outcome["status"])]
+            entries = list(compress(entries, (_is_temporary(outcome["status"]) for outcome in outcomes)))
             if not entries:
                 return refused
         raise OSError(f"{self.url} was still busy after {self.attempts} attempts")

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit import filesystem
-from plaudit.sources.landing import JSON_LINES
 
 _SEGMENT_NAME = re.compile(r"(\d{9})-([\w.-]+)")
 
+# Spark's JSON writer would otherwise cut times to milliseconds and leave null fields out.
+_WRITE_OPTIONS = {
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
+}
+
 
 class Segment(NamedTuple):
     """One published delivery."""
@@ -72,7 +76,7 @@ class SegmentFolder:
 
     def append(self, rows: DataFrame, label: str | None = None) -> Segment:
         """Add ``rows`` as one delivery."""
-        writer = rows.write.format(self.file_format).options(**(JSON_LINES if self.file_format == "json" else {}))
+        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS.get(self.file_format, {}))
         return self.publish(label or new_label(), lambda folder, _: writer.save(folder))
 
     def adopt(self, finished: str) -> Segment:

@@ -1,7 +1,8 @@
 """Landing folders, into which other systems move finished files.
 
 Spark does not follow appends to a file, so a file must be complete when it gets its name.
-Subfolders are searched; names that start with ``_`` or ``.`` are skipped.
+Subfolders are searched; names that start with ``_`` or ``.`` are skipped. Further keyword
+arguments go to Spark's reader: ``maxBytesPerTrigger``, for one, caps the size of a micro-batch.
 """
 
 from __future__ import annotations
@@ -11,43 +12,50 @@ from pyspark.sql import functions as F
 
 from plaudit import schemas
 
-# Spark's JSON writer would otherwise cut times to milliseconds and leave null fields out.
-JSON_LINES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
-    "ignoreNullFields": "false",
+_DEFAULTS = {
+    "recursiveFileLookup": "true",
+    # A stream would otherwise skip a newly arrived file that was last modified over a week ago.
+    "maxFileAge": "36500d",
 }
 
 
 def read_folder(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", stream: bool = False
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", stream: bool = False, **options: str
 ) -> DataFrame:
     """The files of a folder under a declared schema, as a batch or as a stream of new files."""
     reader = spark.readStream if stream else spark.read
-    return reader.format(file_format).schema(schema).option("recursiveFileLookup", "true").load(path)
+    return reader.load(path, file_format, schema, **(_DEFAULTS | options))
 
 
-def read_charts(spark: SparkSession, path: str, file_format: str = "parquet", stream: bool = False) -> DataFrame:
+def read_charts(
+    spark: SparkSession, path: str, file_format: str = "parquet", stream: bool = False, **options: str
+) -> DataFrame:
     """Saved responses of the trending-chart call."""
-    return read_folder(spark, path, schemas.CHART_RESPONSES, file_format, stream)
+    return read_folder(spark, path, schemas.CHART_RESPONSES, file_format, stream, **options)
 
 
-def read_threads(spark: SparkSession, path: str, file_format: str = "parquet", stream: bool = False) -> DataFrame:
+def read_threads(
+    spark: SparkSession, path: str, file_format: str = "parquet", stream: bool = False, **options: str
+) -> DataFrame:
     """Saved responses of the comment-thread call."""
-    return read_folder(spark, path, schemas.THREAD_RESPONSES, file_format, stream)
+    return read_folder(spark, path, schemas.THREAD_RESPONSES, file_format, stream, **options)
 
 
-def read_requests(spark: SparkSession, path: str, file_format: str = "parquet", stream: bool = True) -> DataFrame:
+def read_requests(
+    spark: SparkSession, path: str, file_format: str = "parquet", stream: bool = True, **options: str
+) -> DataFrame:
     """Requests as the listener or the collector saved them: body, metadata and arrival time."""
-    return read_folder(spark, path, schemas.HTTP_REQUESTS, file_format, stream)
+    return read_folder(spark, path, schemas.HTTP_REQUESTS, file_format, stream, **options)
 
 
-def read_messages(spark: SparkSession, path: str, file_format: str = "parquet", stream: bool = True) -> DataFrame:
+def read_messages(
+    spark: SparkSession, path: str, file_format: str = "parquet", stream: bool = True, **options: str
+) -> DataFrame:
     """Messages waiting to be enriched."""
-    return read_folder(spark, path, schemas.INBOUND_MESSAGES, file_format, stream)
+    return read_folder(spark, path, schemas.INBOUND_MESSAGES, file_format, stream, **options)
 
 
-def read_lines(spark: SparkSession, path: str, stream: bool = True) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, stream: bool = True, **options: str) -> DataFrame:
     """Every ``line`` of the text files in a folder, from their beginning, with its file's ``path``."""
-    files = read_folder(spark, path, "value string", "text", stream)
+    files = read_folder(spark, path, "value string", "text", stream, **options)
     return files.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"))

@@ -43,11 +43,12 @@ class FolderTopic:
     one delivery to the next, with gaps. Deliveries are exactly-once by label.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, **options: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
         self._folder = SegmentFolder(spark, self.path)
+        self._options = options
 
     def append(self, values: DataFrame, label: str | None = None) -> None:
         def write(folder: str, number: int) -> None:
@@ -73,7 +74,7 @@ class FolderTopic:
         history = self._folder.segments() if start == "latest" else []
         last = history[-1].number if history else 0
         skipped = int(filesystem.remember(self.spark, f"{checkpoint}/subscribed-after", str(last)))
-        records = read_folder(self.spark, self.path, schemas.TOPIC_RECORDS, stream=True)
+        records = read_folder(self.spark, self.path, schemas.TOPIC_RECORDS, stream=True, **self._options)
         if not skipped:
             return records
         delivery = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*\z", 1)
@@ -83,10 +84,10 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's Kafka connector; appends are at-least-once."""
 
-    def __init__(self, spark: SparkSession, servers: str, name: str) -> None:
+    def __init__(self, spark: SparkSession, servers: str, name: str, **options: str) -> None:
         self.spark = spark
         self.name = name
-        self._options = {"kafka.bootstrap.servers": servers}
+        self._options = {"kafka.bootstrap.servers": servers, **options}
 
     def append(self, values: DataFrame, label: str | None = None) -> None:
         records = values.select(F.col("record_value").alias("value"))
@@ -113,11 +114,14 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port/name``, or in the folder at any other address."""
+def open_topic(spark: SparkSession, address: str, **options: str) -> Topic:
+    """The topic at ``kafka://host:port/name``, or in the folder at any other address.
+
+    ``options`` go to Spark's source: ``maxOffsetsPerTrigger`` for Kafka, for example.
+    """
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")
         if not (servers and name):
             raise ValueError(f"expected kafka://host:port/topic, got {address!r}")
-        return KafkaTopic(spark, servers, name)
-    return FolderTopic(spark, address)
+        return KafkaTopic(spark, servers, name, **options)
+    return FolderTopic(spark, address, **options)

@@ -7,9 +7,10 @@ batch has to cache and how much work a failure can undo.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,22 +20,33 @@ from plaudit.operators.scaling import spread
 from plaudit.sinks.segments import Segment, SegmentFolder, new_label
 from plaudit.sources.topics import FolderTopic
 
-INSTALMENTS = 2
+MIN_INSTALMENTS = 2
 
+# At Spark's default split size, an instalment gives each core about a gigabyte to read.
+SPLITS_PER_CORE = 8
 
-def slice_of(rows: DataFrame, value: Column, slices: int = INSTALMENTS) -> Column:
-    """Which of ``slices`` equal parts of its range in ``rows`` a number is in. Nulls are in the first."""
-    number = value.cast("double")
+
+def instalments_for(rows: DataFrame, at_least: int = MIN_INSTALMENTS) -> int:
+    """How many instalments ``rows`` need on this cluster."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(at_least, math.ceil(rows.rdd.getNumPartitions() / (SPLITS_PER_CORE * cores)))
+
+
+def with_instalment(rows: DataFrame, by: str) -> DataFrame:
+    """Add ``instalment``, which cuts the range of a time or number column evenly. Nulls go first."""
+    count, number = instalments_for(rows), F.col(by).cast("double")
     low, high = rows.agg(F.min(number), F.max(number)).first()
-    if low == high:
-        return F.lit(0)
-    return F.least(F.zeroifnull(F.floor((number - low) / (high - low) * slices)), F.lit(slices - 1))
+    progress = F.lit(0) if low == high else F.zeroifnull((number - low) / (high - low))
+    return rows.withColumn("instalment", F.least(F.floor(progress * count), F.lit(count - 1)))
 
 
-def loads(rows: DataFrame, by: str, count: int = INSTALMENTS) -> list[DataFrame]:
-    """``rows`` cut into consecutive ranges of the numeric column ``by``, for the batch merge jobs."""
-    number = slice_of(rows, F.col(by), count)
-    return [rows.where(number == load) for load in range(count)]
+def halves(rows: DataFrame, by: str) -> list[DataFrame]:
+    """``rows`` as two loads for a batch merge job, cut in the middle of a non-null integer column."""
+    low, high = rows.agg(F.min(by), F.max(by)).first()
+    if low is None:
+        return []
+    earlier = F.col(by) <= (low + high) // 2
+    return [rows.where(earlier), rows.where(~earlier)]
 
 
 def deliver(numbered: DataFrame, folder: str) -> Iterator[Segment]:
@@ -53,15 +65,15 @@ def release(spark: SparkSession, waiting: str, folder: str) -> Iterator[Segment]
         yield SegmentFolder(spark, folder).adopt(f"{waiting}/{name}")
 
 
-def deliver_by(rows: DataFrame, by: str, folder: str, count: int = INSTALMENTS) -> Iterator[Segment]:
+def deliver_by(rows: DataFrame, by: str, folder: str) -> Iterator[Segment]:
     """:func:`deliver` consecutive ranges of the time or number column ``by``."""
-    return deliver(rows.withColumn("instalment", slice_of(rows, F.col(by), count)), folder)
+    return deliver(with_instalment(rows, by), folder)
 
 
-def restore_topic(records: DataFrame, topic: FolderTopic, count: int = INSTALMENTS) -> Iterator[Segment]:
+def restore_topic(records: DataFrame, topic: FolderTopic, at_least: int = MIN_INSTALMENTS) -> Iterator[Segment]:
     """:func:`deliver` the archived records of an empty topic, each partition in offset order."""
     own = records.where(F.col("topic") == topic.name)
-    return deliver(with_offset_slice(own, count, "instalment"), topic.path)
+    return deliver(with_offset_slice(own, instalments_for(records, at_least), "instalment"), topic.path)
 
 
 def run_after_each(deliveries: Iterator[object], start_stream: Callable[[], StreamingQuery]) -> None:

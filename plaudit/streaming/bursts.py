@@ -44,7 +44,9 @@ class CommentBursts:
         slot = times.period_number("created_at", self.gap_seconds).alias("slot")
         slots = with_video_and_time(scored).groupBy("video_id", slot)
         pieces = slots.agg(
-            F.min("created_at").alias("burst_start"), F.max("created_at").alias("burst_end"), *ratios.count_predictions()
+            F.min("created_at").alias("burst_start"),
+            F.max("created_at").alias("burst_end"),
+            *ratios.count_predictions(),
         ).drop("slot")
         with cached(pieces):
             earliest, _ = time_span(pieces, "burst_start")

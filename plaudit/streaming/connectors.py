@@ -2,40 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plaudit.operators import lines
+from plaudit.operators.lines import LOG_TYPE, to_log_events, unwrap_lines, wrap_lines
 from plaudit.sinks.segments import SegmentFolder, read_paths
-from plaudit.sources.landing import read_lines
 from plaudit.sources.topics import Topic
 from plaudit.streaming import runner
 
 LINE_RECEIPTS = "partition_no bigint, record_offset bigint, status string, line_text string, record_value binary"
 
 
-def _start_publishing(values: DataFrame, topic: Topic, checkpoint: str, every: str | None) -> StreamingQuery:
-    return runner.start(values, lambda rows, batch: topic.append(rows, batch.label), checkpoint, every)
-
-
 def start_log_shipper(
-    spark: SparkSession,
-    logs: str,
-    topic: Topic,
-    checkpoint: str,
-    every: str | None = None,
-    log_type: str = lines.LOG_TYPE,
+    lines: DataFrame, topic: Topic, checkpoint: str, every: str | None = None, log_type: str = LOG_TYPE
 ) -> StreamingQuery:
-    """Publish each line of the rotated log files in the folder ``logs``, tagged and unparsed."""
-    return _start_publishing(lines.to_log_events(read_lines(spark, logs), log_type), topic, checkpoint, every)
+    """Publish a stream of log lines, as ``read_lines`` gives them, tagged and unparsed."""
+    return runner.start_appending(to_log_events(lines, log_type), topic, checkpoint, every)
 
 
-def start_lines_to_topic(
-    spark: SparkSession, folder: str, topic: Topic, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Publish each line of the text files in ``folder`` in a schema-and-payload envelope."""
-    return _start_publishing(lines.wrap_lines(read_lines(spark, folder)), topic, checkpoint, every)
+def start_lines_to_topic(lines: DataFrame, topic: Topic, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Publish a stream of text lines, each in a schema-and-payload envelope."""
+    return runner.start_appending(wrap_lines(lines), topic, checkpoint, every)
 
 
 def start_topic_to_lines(
@@ -47,12 +35,12 @@ def start_topic_to_lines(
     offset. It is also the quarantine: rejected records keep their original bytes there.
     """
     written = F.col("status") == "written"
-    unwrapped = lines.unwrap_lines(topic.subscribe(checkpoint)).select(
-        "partition_no", "record_offset", "status", "line_text", F.when(~written, F.col("record_value")).alias("record_value")
-    )
+    original = F.when(~written, F.col("record_value")).alias("record_value")
+    unwrapped = unwrap_lines(topic.subscribe(checkpoint))
+    outcomes = unwrapped.select("partition_no", "record_offset", "status", "line_text", original)
 
     def write(rows: DataFrame, batch: runner.Batch) -> None:
         recorded = read_paths(rows.sparkSession, [receipts.append(rows, batch.label).path], LINE_RECEIPTS)
         output.append(recorded.where(written).select("line_text"), batch.label)
 
-    return runner.start(unwrapped, write, checkpoint, every)
+    return runner.start(outcomes, write, checkpoint, every)

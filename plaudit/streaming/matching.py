@@ -41,7 +41,9 @@ class ChartMatches:
         self.table = KeyedTable(spark, path, f"{_ENTRY}, {_ANSWER}", ["chart_id", "chart_pos", "response_id"])
         self.timeout_seconds = timeout_seconds
 
-    def start(self, charts: DataFrame, responses: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, charts: DataFrame, responses: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         """Follow a stream of chart responses and a stream of thread responses."""
         return runner.start(
             arrivals(charts, responses), lambda rows, batch: self.add(rows, batch.label), checkpoint, every

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit import filesystem
+from plaudit.sinks.segments import SegmentFolder
 from plaudit.sinks.tables import KeyedTable
+from plaudit.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
 
@@ -62,6 +64,13 @@ def start(
     return writer.start(checkpointLocation=checkpoint)
 
 
+def start_appending(
+    stream: DataFrame, output: SegmentFolder | Topic, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append each micro-batch to a folder or a topic, under the batch's label."""
+    return start(stream, lambda rows, batch: output.append(rows, batch.label), checkpoint, every)
+
+
 def start_aggregation(
     totals: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:

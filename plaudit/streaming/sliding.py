@@ -38,7 +38,8 @@ class SlidingShares:
     def add(self, scored: DataFrame, label: str | None = None) -> None:
         """Count more comments. Only the stored windows within their time span are read."""
         comments, length = with_video_and_time(scored), self.minutes * times.MINUTE
-        minutes = sentiment_counts(comments, ["video_id", times.period_number("created_at", times.MINUTE).alias("minute")])
+        minute = times.period_number("created_at", times.MINUTE).alias("minute")
+        minutes = sentiment_counts(comments, ["video_id", minute])
         windows = (
             minutes.withColumn("first", F.explode(F.sequence(F.col("minute") - (self.minutes - 1), "minute")))
             .groupBy("video_id", F.timestamp_seconds(F.col("first") * times.MINUTE).alias("window_start"))

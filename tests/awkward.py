@@ -88,6 +88,7 @@ def tables():
     videos = ["v1", "v1", "V1", "", None]
     times = [None, at(-4000), at(0), at(15), at(30, microseconds=1), at(59.999), at(180), at(584.99), at(585), at(600)]
     labels = [0, 0, 1, 1, None, 2, -1]
+    batches, titles = [-1, 0, 3, 70_000], [None, "A", "B"]
     envelopes = [None, b"\xff", "riga", '{"payload": null}', '{"payload": ""}', '{"payload": 9}', '{"payload": " à "}']
     return dict(
         chart_responses=[
@@ -111,11 +112,11 @@ def tables():
             response(7, 99, "v1", ["bello"]),
             {**response(8, 2, "v1", None, time=at(-1)), "threads": [None, {"snippet": None}]},
             *(response(3 + chart_id, chart_id, "v1", TEXTS, time=None) for chart_id in (6, 7, 8)),
-            *(response(20 + number, 1, "abcdef"[number], ["bello"], error=error) for number, error in enumerate(ERRORS)),
+            *(response(20 + n, 1, "abcdef"[n], ["bello"], error=error) for n, error in enumerate(ERRORS)),
             response(30, 1, "v1", None, error=ERRORS[2]),
         ],
         http_requests=[
-            *(request(number, body, time=at(number * 7.01)) for number, body in enumerate(BODIES) for _ in range(1 + number % 2)),
+            *(request(n, body, time=at(n * 7.01)) for n, body in enumerate(BODIES) for _ in range(1 + n % 2)),
             *(request(100 + number, comment_json(), method) for number, method in enumerate(["post", "GET", None])),
             {**request(200, comment_json()), "http": None},
         ],
@@ -129,12 +130,13 @@ def tables():
             for number in range(300)
         ],
         scored_comments=[
-            scored(number, video, random.randint(0, 1), random.choice([-1, 0, 3, 70_000]), time, text, random.choice([None, "A", "B"]))
+            scored(number, video, random.randint(0, 1), random.choice(batches), time, text, random.choice(titles))
             for number, (video, time, text) in enumerate(product(videos, times, TEXTS))
         ],
-        inbound_messages=2 * [(number, at(number * 200), *pair) for number, pair in enumerate(zip(cycle(TEXTS), ADDRESSES))],
+        inbound_messages=2 * [(n, at(n * 200), *pair) for n, pair in enumerate(zip(cycle(TEXTS), ADDRESSES))],
         access_log_lines=[
-            (number % 3, number, f"{address or ''}{rest}") for number, (address, rest) in enumerate(product(ADDRESSES, ["", ' - "\\à\t" ']))
+            (number % 3, number, f"{address or ''}{rest}")
+            for number, (address, rest) in enumerate(product(ADDRESSES, ["", ' - "\\à\t" ']))
         ],
         model_weights=WEIGHTS,
         lexicon=LEXICON,

@@ -20,7 +20,8 @@ def run_sql(archive, statement):
 
 
 def _in_plain_utc(table):
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    fields = zip(table.column_names, types)
     return table.cast(pa.schema(fields))
 
 

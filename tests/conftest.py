@@ -19,7 +19,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.executorEnv.PYTHONPATH": package_parent,
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The jobs here are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and with daylight saving time: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -33,11 +34,6 @@ def archive():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def small_archive():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def awkward_archive(spark, tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("awkward"), **awkward.tables())

@@ -29,7 +29,8 @@ def plain(time):
 def arrow(records, schema):
     """Dicts, whose missing fields are null, or tuples as an Arrow table."""
     fields = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in records], fields)
+    dicts = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in records]
+    return pa.Table.from_pylist(dicts, fields)
 
 
 def frame(spark, records, schema):
@@ -60,7 +61,8 @@ def response(response_id, chart_id, video, texts, time=START, error=None):
         {"snippet": {"top_level_comment": {"snippet": {"published_at": "2024-03-24T10:00:00Z", "text_display": text}}}}
         for text in texts
     ]
-    return dict(response_id=response_id, chart_id=chart_id, video_id=video, fetched_at=time, threads=threads, error_body=error)
+    call = dict(response_id=response_id, chart_id=chart_id, video_id=video, fetched_at=time)
+    return dict(call, threads=threads, error_body=error)
 
 
 def comment_json(video="v1", comment="bello", created_at="2024-03-25T00:00:00Z", **more):
@@ -73,7 +75,8 @@ def request(request_id, body, method="POST", time=START):
 
 def record(offset, value, partition=0, topic="comments", time=START):
     encoded = value.encode() if isinstance(value, str) else value
-    return dict(topic=topic, partition_no=partition, record_offset=offset, appended_at=time, timestamp_type=0, record_value=encoded)
+    position = dict(topic=topic, partition_no=partition, record_offset=offset)
+    return dict(position, appended_at=time, timestamp_type=0, record_value=encoded)
 
 
 def scored(result_id, video="v1", prediction=1, batch=0, time=START, comment="bello", title="Titolo"):

@@ -31,7 +31,10 @@ def run(spark, tmp_path, awkward_archive, capsys):
 @pytest.fixture
 def responses(spark, tmp_path):
     land(tmp_path / "charts", "a", [chart(1, ["a", "b"])], "chart_responses")
-    pages = [response(1, 1, "a", ["Molto bello", "bello", "brutto", "escluso"]), response(2, 1, "b", None, error=awkward.ERRORS[2])]
+    pages = [
+        response(1, 1, "a", ["Molto bello", "bello", "brutto", "escluso"]),
+        response(2, 1, "b", None, error=awkward.ERRORS[2]),
+    ]
     land(tmp_path / "threads", "a", pages, "thread_responses")
     return "--charts ~/charts --threads ~/threads"
 
@@ -41,7 +44,8 @@ def test_from_responses_to_the_dashboard(spark, run, responses, tmp_path):
     assert "comments_disabled" in run(f"collect {responses} --comments 3 --requests ~/requests --failures ~/failed")
     run("ingest --requests ~/requests --topic ~/comments --quarantine ~/quarantine --checkpoint ~/c1")
     scoring = "--topic ~/comments --models ~/models"
-    printed = run(f"score {scoring} --csv ~/labels.csv --penalty 0.1 --output ~/store --index ~/index --checkpoint ~/c2")
+    training = "--csv ~/labels.csv --penalty 0.1"
+    printed = run(f"score {scoring} {training} --output ~/store --index ~/index --checkpoint ~/c2")
     assert "model version 1, training accuracy 1.0000" in printed
     assert_rows(ResultStore(spark, f"{tmp_path}/store").comments().select("positive_comments"), [(2,)] * 3)
     assert sum(len(file.read_text().splitlines()) for file in tmp_path.glob("index/bulk/*/*.txt")) == 6

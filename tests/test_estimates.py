@@ -23,14 +23,16 @@ def paired(result, exact, key):
 
 
 def test_distinct_counts(spark, tables):
-    for estimate, exact in paired(PLANS["approx_distinct_daily"](spark, tables), run_sql(tables, search_sql.DISTINCT_DAILY), "period"):
+    result = PLANS["approx_distinct_daily"](spark, tables)
+    for estimate, exact in paired(result, run_sql(tables, search_sql.DISTINCT_DAILY), "period"):
         assert estimate["comments"] == exact["comments"]
         for name in ("distinct_videos", "distinct_texts", "distinct_terms"):
             assert estimate[name] == pytest.approx(exact[name], rel=0.05)
 
 
 def test_frequent_terms(spark, tables):
-    reported = {(prediction, term): count for prediction, term, count in rows(PLANS["approx_frequent_terms"](spark, tables))}
+    result = PLANS["approx_frequent_terms"](spark, tables)
+    reported = {(prediction, term): count for prediction, term, count in rows(result)}
     for prediction, term, count, total in rows(run_sql(tables, search_sql.TERMS_PER_PREDICTION)):
         estimate = reported.pop((prediction, term), None)
         if estimate is None:
@@ -56,7 +58,8 @@ def test_delay_percentiles(spark, tables):
         for percent in (50, 95, 99):
             delay, slack = estimate[f"p{percent}_delay"], 0.005 * len(delays) + 1
             assert delay in delays
-            assert bisect_left(delays, delay) + 1 - slack <= percent * len(delays) / 100 <= bisect_right(delays, delay) + slack
+            first_rank, last_rank = bisect_left(delays, delay) + 1, bisect_right(delays, delay)
+            assert first_rank - slack <= percent * len(delays) / 100 <= last_rank + slack
 
 
 def test_sampled_shares(spark, tables):

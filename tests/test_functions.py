@@ -55,7 +55,7 @@ def test_only_a_single_strict_object_is_read(spark):
         assert_maps(spark, lambda value, parse=parse: parse(value).isNotNull(), cases)
 
 
-def test_damaged_json_is_judged_as_python_judges_it(spark):
+def test_damaged_json_is_refused_exactly_when_python_refuses_it(spark):
     random = Random(7)
     whole = comment_json(comment='è "x" \\', likes=-1.5e3, tags=[True, None], meta={"a": {}})
 

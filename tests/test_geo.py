@@ -35,13 +35,15 @@ def test_an_address_gets_the_narrowest_range(spark, seed, broadcast_limit):
 
     locator = Locator(frame(spark, ranges, "ip_ranges"), broadcast_limit)
     located = locator.locate(frame(spark, zip([*addresses, None]), "address bigint"), F.col("address"))
-    assert_rows(located.select("address", "country_code"), [*((address, country(address)) for address in addresses), (None, None)])
+    expected = [(address, country(address)) for address in addresses]
+    assert_rows(located.select("address", "country_code"), [*expected, (None, None)])
 
 
 @pytest.mark.parametrize("seed", [0, 1, 2])
 def test_overlaps_are_counted_exactly(spark, seed):
     ranges = random_ranges(seed)
-    valid = {number: (first, last) for number, first, last, _ in ranges if first is not None and 0 <= first <= last <= LAST_ADDRESS}
+    bounded = [entry for entry in ranges if entry[1] is not None]
+    valid = {number: (first, last) for number, first, last, _ in bounded if 0 <= first <= last <= LAST_ADDRESS}
     expected = [(number, "invalid", 0, None) for number, *_ in ranges if number not in valid]
     for number, (first, last) in valid.items():
         others = [other for other, (low, high) in valid.items() if other != number and low <= last and first <= high]
@@ -50,6 +52,6 @@ def test_overlaps_are_counted_exactly(spark, seed):
 
 
 def test_many_copies_of_a_range_are_not_paired(spark):
-    copies = spark.range(50_000).select(F.col("id").alias("range_id"), F.lit(5).alias("ip_from"), F.lit(900).alias("ip_to"))
+    copies = spark.range(50_000).selectExpr("id AS range_id", "5L AS ip_from", "900L AS ip_to")
     summary = check_ranges(copies).groupBy("overlap_count", "first_overlap_id").count()
     assert_rows(summary, [(49_999, 0, 49_999), (49_999, 1, 1)])

@@ -135,4 +135,5 @@ def test_exporting_again_adds_only_new_batches(spark, tmp_path):
 def test_the_daily_summary_is_replaced(spark, tmp_path):
     for video in ("old", "new"):
         summary = export.write_daily_summary(frame(spark, [scored(1, video)], "scored_comments"), str(tmp_path))
-    assert_rows(summary.select("grain", "video_id"), [("day_video", "new"), ("video", "new"), ("day", None), ("all", None)])
+    expected = [("day_video", "new"), ("video", "new"), ("day", None), ("all", None)]
+    assert_rows(summary.select("grain", "video_id"), expected)

@@ -28,7 +28,8 @@ def no_automatic_broadcasts(spark):
 @pytest.fixture
 def skewed(spark):
     videos = ["hot" if number % 3 == 0 else f"v{number % 100}" for number in range(900)] + [None]
-    return frame(spark, [scored(number, video, number % 7 < 3) for number, video in enumerate(videos)], "scored_comments")
+    comments = [scored(number, video, number % 7 < 3) for number, video in enumerate(videos)]
+    return frame(spark, comments, "scored_comments")
 
 
 def test_comments_are_not_shuffled_to_get_their_shares(skewed, no_automatic_broadcasts):

@@ -26,10 +26,10 @@ class MoodyIndex:
             return 400, b'{"error": {"type": "resource_already_exists_exception"}}'
         assert (url, content_type, body[-1:]) == (f"{URL}/_bulk", "application/x-ndjson", b"\n")
         lines = [json.loads(line) for line in body.splitlines()]
-        items = [self.judge(action["index"]["_id"], document) for action, document in zip(lines[::2], lines[1::2])]
+        items = [self.reply(action["index"]["_id"], document) for action, document in zip(lines[::2], lines[1::2])]
         return 200, json.dumps({"items": [{"index": item} for item in items]}).encode()
 
-    def judge(self, document_id, document):
+    def reply(self, document_id, document):
         if document_id not in self.seen:
             self.seen.add(document_id)
             return {"_id": document_id, "status": 429}

@@ -100,7 +100,8 @@ def test_offsets_rise_from_one_delivery_to_the_next(spark, tmp_path):
 
 def test_kafka_topics_have_the_columns_of_folder_topics(spark, tmp_path):
     assert isinstance(open_topic(spark, "kafka://broker.example:9092/comments"), KafkaTopic)
-    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    columns = """
+        key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"""
     assert from_kafka(frame(spark, [], columns)).dtypes == open_topic(spark, str(tmp_path)).read().dtypes
 
 

@@ -1,6 +1,8 @@
 """The streams across stops, failures and late rows. Broken bodies and log lines are made up for the tests."""
 
 import json
+import os
+import threading
 from dataclasses import replace
 from random import Random
 
@@ -16,8 +18,9 @@ from plaudit.sinks.segments import SegmentFolder
 from plaudit.sinks.tables import KeyedTable
 from plaudit.sources import landing
 from plaudit.sources.topics import FolderTopic
-from plaudit.streaming import connectors, runner
+from plaudit.streaming import backfill, connectors, runner
 from plaudit.streaming.bursts import CommentBursts
+from plaudit.streaming.dashboard import Dashboard
 from plaudit.streaming.hourly import HourlyShares
 from plaudit.streaming.ingest import FORWARDED_REQUESTS, QUARANTINED_REQUESTS, start_ingest, start_ingest_once
 from plaudit.streaming.matching import ChartMatches
@@ -82,9 +85,11 @@ def test_ingest_neither_loses_nor_doubles_after_a_failure(spark, tmp_path, topic
 def test_repeats_are_recognised_even_after_losing_the_checkpoint(spark, tmp_path):
     inbox, output = tmp_path / "inbox", SegmentFolder(spark, str(tmp_path / "output"))
     early, twin, later = request(1, comment_json()), request(2, comment_json()), request(3, "{}", time=at(days=400))
-    for number, (requests, checkpoint) in enumerate([([early, early], "a"), ([later, early, twin], "a"), ([later], "b")]):
+    runs = [([early, early], "a"), ([later, early, twin], "a"), ([later], "b")]
+    for number, (requests, checkpoint) in enumerate(runs):
         land(inbox, number, requests, "http_requests")
-        start_ingest_once(landing.read_requests(spark, str(inbox)), output, str(tmp_path / checkpoint)).awaitTermination()
+        arrivals = landing.read_requests(spark, str(inbox))
+        start_ingest_once(arrivals, output, str(tmp_path / checkpoint)).awaitTermination()
     assert_rows(output.read(FORWARDED_REQUESTS).select("request_id"), [(1,), (2,), (3,)])
 
 
@@ -134,7 +139,8 @@ def test_arrival_order_does_not_matter(spark, awkward_archive, tmp_path, checkpo
     arrival = {at(0): 0, at(30, microseconds=1): 0, at(584.99): 0, at(600): 0, at(585): 1, at(15): 2}
     job = kind(spark, str(tmp_path / "table"))
     for turn in range(3):
-        land(inbox, turn, [row for row in comments if max(arrival.get(row[2], 0), row[0] % 3) == turn], "scored_comments")
+        due = [row for row in comments if max(arrival.get(row[2], 0), row[0] % 3) == turn]
+        land(inbox, turn, due, "scored_comments")
         if turn == 1:
             fail_once_after(KeyedTable, "upsert")
         run(lambda: job.start(landing.read_folder(spark, str(inbox), schemas.SCORED_COMMENTS, stream=True), checkpoint))
@@ -180,31 +186,69 @@ def test_either_side_of_a_match_may_arrive_first(spark, awkward_archive, tmp_pat
     assert_same_table(matches.table.read(), run_sql(awkward_archive, collection_sql.STREAM_MATCH_CHARTS_TO_THREADS))
 
 
+def test_a_backlog_can_be_read_in_limited_batches(spark, tmp_path, checkpoint, model):
+    topic, store = FolderTopic(spark, f"{tmp_path}/topic", maxFilesPerTrigger="1"), ResultStore(spark, str(tmp_path))
+    for video in "abc":
+        produce(topic, comment_json(video))
+    start_scoring(topic, lambda: Release(model), store, checkpoint).awaitTermination()
+    assert_rows(store.comments().select("batch_id", "video_id"), enumerate("abc"))
+
+
+def test_a_larger_archive_comes_in_more_instalments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(backfill, "SPLITS_PER_CORE", 1)
+    history = spark.range(1200, numPartitions=12 * spark.sparkContext.defaultParallelism)
+    delivered = [rows(spark.read.parquet(part.path)) for part in backfill.deliver_by(history, "id", str(tmp_path))]
+    assert len(delivered) == 12
+    assert [number for part in delivered for (number,) in part] == list(range(1200))
+
+
+def test_the_dashboard_keeps_refreshing(spark, tmp_path, checkpoint):
+    dashboard, comments, third_tick = Dashboard(spark, f"{tmp_path}/panels"), [], threading.Event()
+
+    def read_one_more():
+        comments.append(scored(len(comments), time=at(10 * len(comments))))
+        if len(comments) == 3:
+            third_tick.set()
+        return frame(spark, comments, "scored_comments")
+
+    dashboard.start(read_one_more, checkpoint, every=None).awaitTermination()
+    assert_rows(dashboard.table.read().where("panel = 'total'").select("positive_comments"), [(1,)])
+    stream = dashboard.start(read_one_more, checkpoint, every="1 second")
+    try:
+        assert third_tick.wait(120)
+    finally:
+        stream.stop()
+    assert_rows(dashboard.table.read().where("panel = 'total'").select("positive_comments"), [(2,)])
+
+
 LINES = ["", " 10.0.0.1 - \"GET /à\"\t\\ ", "doppia", "doppia"]
 
 
 def test_lines_survive_the_way_to_a_topic_and_back(spark, tmp_path, topic, fail_once_after):
     files = tmp_path / "files"
     files.mkdir()
-    output, receipts = SegmentFolder(spark, str(tmp_path / "out"), "text"), SegmentFolder(spark, str(tmp_path / "receipts"))
+    lines = landing.read_lines(spark, str(files))
+    output, receipts = SegmentFolder(spark, f"{tmp_path}/out", "text"), SegmentFolder(spark, f"{tmp_path}/receipts")
     produce(topic, "not an envelope")
     for name in ("first.txt", "second.txt"):
         (files / name).write_text("".join(f"{line}\n" for line in LINES))
-        run(lambda: connectors.start_lines_to_topic(spark, str(files), topic, str(tmp_path / "source")))
+        run(lambda: connectors.start_lines_to_topic(lines, topic, str(tmp_path / "source")))
         fail_once_after(SegmentFolder, "append")
         run(lambda: connectors.start_topic_to_lines(topic, output, receipts, str(tmp_path / "sink")))
-    assert sorted(line for file in tmp_path.glob("out/*/*.txt") for line in file.read_text().splitlines()) == sorted(LINES * 2)
+    written = [line for file in tmp_path.glob("out/*/*.txt") for line in file.read_text().splitlines()]
+    assert sorted(written) == sorted(LINES * 2)
     quarantined = receipts.read(connectors.LINE_RECEIPTS).where("status = 'rejected'")
     assert_rows(quarantined.select("record_value"), [(b"not an envelope",)])
 
 
-def test_the_shipper_sends_each_log_file_once(spark, tmp_path, topic, checkpoint, fail_once_after):
+def test_the_shipper_sends_each_file_once_however_old(spark, tmp_path, topic, checkpoint, fail_once_after):
     logs = tmp_path / "logs"
     logs.mkdir()
     fail_once_after(FolderTopic, "append")
-    for name in ("access.1", "access.2"):
+    for name, modified in (("access.1", at(days=30)), ("access.2", at(days=0))):
         (logs / name).write_text("\r\n".join(LINES))
-        run(lambda: connectors.start_log_shipper(spark, str(logs), topic, checkpoint))
+        os.utime(logs / name, (modified.timestamp(),) * 2)
+        run(lambda: connectors.start_log_shipper(landing.read_lines(spark, str(logs)), topic, checkpoint))
     shipped = [(event["path"].rpartition("/")[2], event["message"], event["type"]) for event in values_on(topic)]
     assert sorted(shipped) == sorted((name, line, "nginx") for name in ("access.1", "access.2") for line in LINES)
 
@@ -227,8 +271,10 @@ def test_the_backfilled_result_store(spark, request, tables):
 
 def test_a_live_subscription_gets_all_that_follows_it(spark, archive):
     after_first_third = """
-        SELECT partition_no, record_offset FROM topic_records WHERE topic = 'comments' WINDOW log AS (PARTITION BY partition_no)
-        QUALIFY 3 * (record_offset - min(record_offset) OVER log) > max(record_offset) OVER log - min(record_offset) OVER log"""
+        SELECT partition_no, record_offset FROM topic_records WHERE topic = 'comments'
+        WINDOW log AS (PARTITION BY partition_no)
+        QUALIFY 3 * (record_offset - min(record_offset) OVER log)
+            > max(record_offset) OVER log - min(record_offset) OVER log"""
     expected = run_sql(archive, f"FROM ({scoring_sql.SCORED_RECORDS}) NATURAL JOIN ({after_first_third})")
     stored = PLANS["live_subscription_from_latest"](spark, archive)
     assert_same_table(stored.select(expected.column_names), expected)

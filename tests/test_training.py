@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -62,6 +63,30 @@ class Problem:
         return objective(weights), matrix @ weights
 
 
+FITTING_PLANS = (
+    "export_model_weights",
+    "fit_regularised_weights",
+    "holdout_predictions",
+    "negation_aware_model",
+    "cross_validate_penalty",
+    "train_other_annotations",
+    "four_way_polarity",
+    "train_sentiment_model",
+    "score_stream_to_store",
+    "freshly_trained_shares",
+    "stream_model_refresh",
+)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, archive):
+    """The result of a fitting plan. They run side by side, as one alone mostly waits between iterations."""
+    pool = ThreadPoolExecutor(5)
+    running = {name: pool.submit(PLANS[name], spark, archive) for name in FITTING_PLANS}
+    yield lambda name: running[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="module")
 def problem(archive):
     return Problem(archive)
@@ -112,8 +137,8 @@ def test_a_published_model_reloads_and_a_faulty_one_is_held_back(spark, tmp_path
 
 
 @pytest.mark.parametrize(("name", "penalty"), [("export_model_weights", 0), ("fit_regularised_weights", 0.01)])
-def test_published_weights_reach_the_optimum(spark, archive, problem, name, penalty):
-    buckets, idf, weights = map(np.array, zip(*rows(PLANS[name](spark, archive))))
+def test_published_weights_reach_the_optimum(result_of, problem, name, penalty):
+    buckets, idf, weights = map(np.array, zip(*rows(result_of(name))))
     expected_buckets, expected_idf, matrix = problem.features(slice(None))
     assert list(buckets) == [-1, *expected_buckets]
     assert idf == pytest.approx([1, *expected_idf])
@@ -128,17 +153,18 @@ def held_out_verdicts(problem):
     return {text: margin > 0 for text, margin, digit in zip(problem.texts, margins, problem.digits) if digit < 4}
 
 
-def test_held_out_predictions(spark, archive, problem, held_out_verdicts):
-    result = records(PLANS["holdout_predictions"](spark, archive))
-    assert Counter(row["comment"] for row in result) == Counter(text for text in problem.texts if text in held_out_verdicts)
+def test_held_out_predictions(result_of, problem, held_out_verdicts):
+    result = records(result_of("holdout_predictions"))
+    held_out = [text for text in problem.texts if text in held_out_verdicts]
+    assert Counter(row["comment"] for row in result) == Counter(held_out)
     assert agreement(result, "prediction", held_out_verdicts) >= 0.9
     (accuracy,) = {row["holdout_accuracy"] for row in result}
     assert accuracy == pytest.approx(np.mean([row["prediction"] == row["positive"] for row in result]))
     assert accuracy >= 0.6
 
 
-def test_the_negation_comparison(spark, archive, held_out_verdicts):
-    compared = PLANS["negation_aware_model"](spark, archive)
+def test_the_negation_comparison(result_of, held_out_verdicts):
+    compared = result_of("negation_aware_model")
     result, accuracies = records(compared), experiments.negation_accuracies(compared).first()
     assert agreement(result, "baseline_prediction", held_out_verdicts) >= 0.9
     assert all(row["negated"] == (b"non" in row["comment"].lower().encode().split()) for row in result)
@@ -146,8 +172,8 @@ def test_the_negation_comparison(spark, archive, held_out_verdicts):
     assert min(accuracies.baseline_overall, accuracies.negation_overall) >= 0.6
 
 
-def test_cross_validation_finds_the_exact_losses(spark, archive, problem):
-    result = PLANS["cross_validate_penalty"](spark, archive)
+def test_cross_validation_finds_the_exact_losses(result_of, problem):
+    result = result_of("cross_validate_penalty")
     assert dict(result.dtypes)["penalty"] == "decimal(4,3)"
     losses = defaultdict(list)
     for row in records(result):
@@ -166,8 +192,8 @@ def test_cross_validation_with_empty_folds_and_one_class(spark):
     assert {str(row["penalty"]) for row in result if row["chosen"]} == {"0.100"}
 
 
-def test_other_annotations_are_learned(spark, archive):
-    result = records(PLANS["train_other_annotations"](spark, archive))
+def test_other_annotations_are_learned(result_of, archive):
+    result = records(result_of("train_other_annotations"))
     for name in ("subjective", "negative", "ironic"):
         own = [row for row in result if row["annotation"] == name]
         held_out = f"SELECT id, comment, {name} FROM labelled_comments WHERE {name} IN (0, 1) AND md5(comment) < '4'"
@@ -177,8 +203,8 @@ def test_other_annotations_are_learned(spark, archive):
         assert (np.sign(ones[:, None] - zeros).mean() + 1) / 2 >= 0.55
 
 
-def test_four_way_polarity_follows_the_stored_predictions(spark, archive):
-    polarity = {row["result_id"]: row["polarity"] for row in records(PLANS["four_way_polarity"](spark, archive))}
+def test_four_way_polarity_follows_the_stored_predictions(result_of, archive):
+    polarity = {row["result_id"]: row["polarity"] for row in records(result_of("four_way_polarity"))}
     classes = defaultdict(list)
     for row in records(run_sql(archive, "FROM scored_comments WHERE comment IS NOT NULL")):
         classes[polarity.pop(row["result_id"])].append(row["prediction"])
@@ -187,35 +213,39 @@ def test_four_way_polarity_follows_the_stored_predictions(spark, archive):
     assert np.mean(classes["positive"]) - np.mean(classes["negative"]) >= 0.25
 
 
-def test_the_training_job(spark, archive, tmp_path):
-    trained = PLANS["train_sentiment_model"](spark, archive)
+def test_the_training_job(result_of, spark, archive, tmp_path):
+    trained = result_of("train_sentiment_model")
     columns, result = ["file_id", "id", "comment", "positive"], records(trained)
-    assert rows(trained.select(columns)) == rows(PLANS["load_training_csv"](spark, archive).where("usable").select(columns))
+    usable = PLANS["load_training_csv"](spark, archive).where("usable")
+    assert rows(trained.select(columns)) == rows(usable.select(columns))
     (accuracy,) = {row["training_accuracy"] for row in result}
     assert accuracy == pytest.approx(np.mean([(row["probability"] > 0.5) == row["positive"] for row in result]))
     assert accuracy >= 0.75
 
     same_rows = write_archive(tmp_path, labelled_comments=result, lexicon=records(run_sql(archive, "FROM lexicon")))
     best, _ = Problem(same_rows).optimum(0)
-    assert -np.log([row["probability"] if row["positive"] else 1 - row["probability"] for row in result]).mean() <= best + 0.02
+    likelihoods = [row["probability"] if row["positive"] else 1 - row["probability"] for row in result]
+    assert -np.log(likelihoods).mean() <= best + 0.02
 
 
-def test_the_main_job_predicts_as_batch_scoring_does(spark, archive):
-    stored = PLANS["score_stream_to_store"](spark, archive)
+def test_the_main_job_predicts_as_batch_scoring_does(result_of, archive):
+    stored = result_of("score_stream_to_store")
     expected = run_sql(archive, scoring_sql.SCORED_RECORDS).drop_columns("prediction")
     assert_same_table(stored.select(expected.column_names), expected)
     result = records(stored)
     assert_consistent_batches(result)
     assert_equal_texts_agree(result, "prediction")
     assert {row["batch_id"] for row in result} == {0, 1, 2}
-    in_batch = {row["comment"]: row["prediction"] for row in records(PLANS["freshly_trained_shares"](spark, archive))}
+    in_batch = {row["comment"]: row["prediction"] for row in records(result_of("freshly_trained_shares"))}
     assert set(in_batch.values()) == {0, 1} and agreement(result, "prediction", in_batch) >= 0.97
 
 
-def test_the_stream_switches_models_midway(spark, small_archive):
-    stored = records(PLANS["stream_model_refresh"](spark, small_archive))
-    saved = {row[:2]: row[-1] for row in rows(run_sql(small_archive, scoring_sql.SCORED_RECORDS))}
+def test_the_stream_switches_models_midway(result_of, archive):
+    stored = records(result_of("stream_model_refresh"))
+    saved = {row[:2]: row[-1] for row in rows(run_sql(archive, scoring_sql.SCORED_RECORDS))}
     assert sorted((row["partition_no"], row["record_offset"]) for row in stored) == sorted(saved)
     assert {(row["batch_id"], row["model_version"]) for row in stored} == {(0, 1), (1, 2)}
-    differing = {row["model_version"] for row in stored if row["prediction"] != saved[row["partition_no"], row["record_offset"]]}
+    differing = {
+        row["model_version"] for row in stored if row["prediction"] != saved[row["partition_no"], row["record_offset"]]
+    }
     assert differing == {2}

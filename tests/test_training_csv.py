@@ -28,7 +28,8 @@ def random_file(seed):
     random = Random(seed)
 
     def text():
-        return "".join(random.choices(['"', ",", "\n", "\r\n", "\\", " ", "#", "a", "è", "😂", "\t"], k=random.randint(0, 5)))
+        pieces = ['"', ",", "\n", "\r\n", "\\", " ", "#", "a", "è", "😂", "\t"]
+        return "".join(random.choices(pieces, k=random.randint(0, 5)))
 
     labels = ["0", "1", "1", "2", "-1", "", "sì", "1.0", " 1", "2147483648"]
     out = io.StringIO()
