@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A folder with a new random name inside ``parent``. Only that folder is removed afterwards."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without those Spark hides. A missing folder has none."""
     system, location = _locate(spark, path)

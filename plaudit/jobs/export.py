@@ -21,13 +21,13 @@ def export_documents(scored: DataFrame, folder: str) -> DataFrame:
     """Append the result documents of the batches not yet in ``folder``, one per line.
 
     Each export records its batches in a hidden subfolder, so exporting again doubles nothing.
-    Returns the ``result_id`` and ``document`` of what this call exported.
+    Returns the ``result_id``, ``field_names`` and ``document`` of what this call exported.
     """
     spark = scored.sparkSession
     output = SegmentFolder(spark, folder, "text")
     exported = read_paths(spark, [f"{export.path}/_ledger/batches" for export in output.segments()], "batch_no bigint")
     fresh = scored.join(exported, "batch_no", "left_anti")
-    lines = batch_results(fresh).select("result_id", documents.document())
+    lines = batch_results(fresh).select("result_id", documents.present_fields(), documents.document())
 
     def write(path: str, _number: int) -> None:
         lines.select("document").write.text(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plaudit import schemas
 from plaudit.functions.times import iso_seconds
 from plaudit.model.classifier import SentimentModel
+from plaudit.operators.scaling import spread
 from plaudit.operators.shares import with_shares
 from plaudit.session import in_parallel, materialize
 from plaudit.sinks.tables import BatchTable, KeyedTable
@@ -42,7 +43,7 @@ class ResultArchive:
         ``original_prediction`` is never changed, so rescoring twice equals rescoring once. The
         new rows are saved before the table is touched, so no task reads a replaced file.
         """
-        scored = model.score(self.results.read().withColumnRenamed("prediction", "stored"))
+        scored = model.score(spread(self.results.read()).withColumnRenamed("prediction", "stored"))
         prediction = F.when(F.col("comment").isNull(), F.col("stored")).otherwise(F.col("prediction"))
         unchanged = ["result_id", *_GROUP, "created_at", "video_title", "comment", "original_prediction"]
         self.results.write(with_shares(materialize(scored.select(*unchanged, prediction.alias("prediction"))), _GROUP))

@@ -59,8 +59,9 @@ def flatten_comments(responses: DataFrame, limit: int | None = THREADS_PER_VIDEO
 def attach_videos(responses: DataFrame, videos: DataFrame) -> DataFrame:
     """Pair each successful thread response with the chart entries that led to the call.
 
-    Both sides grow with the data, so neither is broadcast by hand. Threads stay nested, which
-    moves each title once per page instead of once per comment.
+    Both sides grow with the data, so neither is broadcast by hand. A call with very many responses
+    meets only the entries of one chart, so adaptive execution can split it over many tasks.
+    Threads stay nested, which moves each title once per page instead of once per comment.
     """
     return videos.join(succeeded(responses).drop("error_body"), _CALL)
 

@@ -27,12 +27,22 @@ _COLUMN_OF_FIELD = {"videoId": "video_id", "videoTitle": "video_title"}
 _MAX_KEYWORD_BYTES = 32_766
 
 
+def _value(field: str) -> Column:
+    return F.col(_COLUMN_OF_FIELD.get(field, field))
+
+
 def document() -> Column:
     """A result row as one line of JSON. Null fields are left out."""
-    fields = (F.col(_COLUMN_OF_FIELD.get(field, field)).alias(field) for field in MAPPING["properties"])
+    fields = (_value(field).alias(field) for field in MAPPING["properties"])
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}).alias("document")
 
 
+def present_fields() -> Column:
+    """The fields that a row's :func:`document` has, joined by commas in code-point order."""
+    names = (F.when(_value(field).isNotNull(), field) for field in sorted(MAPPING["properties"]))
+    return F.concat_ws(",", *names).alias("field_names")
+
+
 def mapping_violation() -> Column:
     """Why an index with :data:`MAPPING` would refuse a result row, or null if it would not."""
     return F.when(F.octet_length("video_id") > _MAX_KEYWORD_BYTES, "videoId is too long for a keyword").when(

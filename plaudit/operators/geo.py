@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions import ratios
 from plaudit.functions.addresses import ADDRESS_BITS, LAST_ADDRESS, ipv4_number
-from plaudit.operators.scaling import BROADCAST_BYTES, broadcast_if_small
+from plaudit.operators.scaling import broadcast_if_small
 from plaudit.session import materialize
 
 PLACE_COLUMNS = ("country_code", "city", "latitude", "longitude")
@@ -93,10 +93,10 @@ def disjoint_stretches(ranges: DataFrame) -> DataFrame:
 class Locator:
     """A range table prepared once for any number of lookups, and broadcast if it is small."""
 
-    def __init__(self, ranges: DataFrame, broadcast_limit: int = BROADCAST_BYTES) -> None:
+    def __init__(self, ranges: DataFrame) -> None:
         private = {"page": "_page", "first": "_first", "last": "_last"}
         stretches = materialize(disjoint_stretches(ranges).withColumnsRenamed(private))
-        self._stretches = broadcast_if_small(stretches, broadcast_limit)
+        self._stretches = broadcast_if_small(stretches)
 
     def locate(self, rows: DataFrame, address: Column) -> DataFrame:
         """Add the place of a numeric address. Rows are never lost or multiplied; a miss gives nulls."""

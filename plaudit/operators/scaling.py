@@ -10,7 +10,9 @@ from pyspark.sql.types import StringType
 
 from plaudit.session import materialize
 
-BROADCAST_BYTES = 64 * 2**20
+# The session setting for the largest measured table that is broadcast, in bytes, and its default.
+BROADCAST_LIMIT = "spark.plaudit.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # A group is hot if it holds at least one in this many rows, so there are at most this many.
 HOT_GROUPS = 10_000
@@ -29,7 +31,7 @@ def spread(rows: DataFrame, mix: bool = False) -> DataFrame:
         return rows
     if splits > cores / 2 and not mix:
         sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-        if max(sizes, default=0) <= 2 * sum(sizes) / cores:
+        if max(sizes, default=0) <= 1.5 * sum(sizes) / cores:
             return rows
     return rows.repartition(cores)
 
@@ -43,24 +45,23 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _estimated_bytes(rows: DataFrame) -> Column:
-    """An aggregate for the memory that a flat table takes as a hash relation."""
+def _fits_broadcast(rows: DataFrame) -> Column:
+    """An aggregate for whether a flat table, held as a hash relation, stays within the limit."""
     size = F.lit(32 + 16 * len(rows.columns)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return F.coalesce(F.sum(size), F.lit(0))
+            size += F.zeroifnull(F.octet_length(field.name))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+    return F.zeroifnull(F.sum(size)) <= limit
 
 
-def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure a flat lookup table and mark it for broadcast if it fits; else it is shuffled."""
-    (size,) = lookup.agg(_estimated_bytes(lookup)).first()
-    return F.broadcast(lookup) if size <= limit else lookup
+    (fits,) = lookup.agg(_fits_broadcast(lookup)).first()
+    return F.broadcast(lookup) if fits else lookup
 
 
-def attach_group_figures(
-    rows: DataFrame, figures: DataFrame, keys: Sequence[str], group_size: Column, limit: int = BROADCAST_BYTES
-) -> DataFrame:
+def attach_group_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str], group_size: Column) -> DataFrame:
     """Join one row of ``figures`` per group onto the group's rows; null keys match nothing.
 
     A window or a plain join would send a popular video's rows to one task. If the figures are
@@ -69,8 +70,8 @@ def attach_group_figures(
     ``group_size`` is the expression over ``figures`` that gives a group's number of rows.
     """
     keys = list(keys)
-    size, total = figures.agg(_estimated_bytes(figures), F.sum(group_size)).first()
-    if size <= limit:
+    fits, total = figures.agg(_fits_broadcast(figures), F.sum(group_size)).first()
+    if fits:
         return rows.join(F.broadcast(figures), keys)
     figures = materialize(figures)
     is_hot = group_size >= total / HOT_GROUPS

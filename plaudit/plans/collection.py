@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,6 @@ from plaudit.operators import charts, collect
 from plaudit.plans import inputs
 from plaudit.session import scratch_folder
 from plaudit.sinks.segments import SegmentFolder
-from plaudit.sources import landing
 from plaudit.sources.archive import read_table
 from plaudit.streaming import backfill
 from plaudit.streaming.matching import ChartMatches
@@ -100,19 +100,12 @@ def trending_sentiment_end_to_end(spark: SparkSession, archive: str) -> DataFram
 
 def stream_match_charts_to_threads(spark: SparkSession, archive: str) -> DataFrame:
     """Backfill the matches of chart entries with their timely comment responses."""
-    folder = scratch_folder(spark, "chart-matches")
-    matches = ChartMatches(spark, f"{folder}/table")
+    matches = ChartMatches(spark, scratch_folder(spark, "chart-matches"))
     saved_charts, saved_threads = inputs.responses(spark, archive)
-    chart_inbox, thread_inbox = f"{folder}/charts", f"{folder}/threads"
-    backfill.run_after_each(
-        zip_longest(
-            backfill.deliver_by(saved_charts, "chart_id", chart_inbox),
-            backfill.deliver_by(saved_threads, "response_id", thread_inbox),
-        ),
-        lambda: matches.start(
-            landing.read_charts(spark, chart_inbox, stream=True),
-            landing.read_threads(spark, thread_inbox, stream=True),
-            f"{folder}/checkpoint",
-        ),
-    )
+    with (
+        backfill.replayed_table(saved_charts, "chart_id") as (chart_stream, chart_arrivals),
+        backfill.replayed_table(saved_threads, "response_id") as (thread_stream, thread_arrivals),
+    ):
+        start = partial(matches.start, chart_stream, thread_stream, scratch_folder(spark, "checkpoint"))
+        backfill.run_after_each(zip_longest(chart_arrivals, thread_arrivals), start)
     return matches.table.read()

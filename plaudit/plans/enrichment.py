@@ -10,19 +10,18 @@ from plaudit.plans import inputs
 from plaudit.session import scratch_folder
 from plaudit.sinks.segments import SegmentFolder
 from plaudit.sources.archive import read_table, read_texts
-from plaudit.sources.landing import read_messages
 from plaudit.streaming import backfill
 from plaudit.streaming.enrichment import start_enrichment
 
 
 def enrich_messages_to_files(spark: SparkSession, archive: str) -> DataFrame:
     """Stream the archived messages into JSON-lines files with sentiment and place, and read them back."""
-    folder = scratch_folder(spark, "enrichment")
-    inbox, output = f"{folder}/messages", SegmentFolder(spark, f"{folder}/enriched", "json")
+    output = SegmentFolder(spark, scratch_folder(spark, "enriched"), "json")
     words, locator = inputs.word_list(spark, archive), inputs.locator(spark, archive)
-    backfill.run_after_each(
-        backfill.deliver_by(read_table(spark, archive, "inbound_messages"), "received_at", inbox),
-        lambda: start_enrichment(read_messages(spark, inbox), words, locator, output, f"{folder}/checkpoint"),
+    backfill.from_table(
+        read_table(spark, archive, "inbound_messages"),
+        "received_at",
+        lambda messages, checkpoint: start_enrichment(messages, words, locator, output, checkpoint),
     )
     return output.read(schemas.ENRICHED_MESSAGES)
 

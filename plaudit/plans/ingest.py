@@ -12,7 +12,6 @@ from plaudit.plans import inputs
 from plaudit.session import scratch_folder
 from plaudit.sinks.segments import SegmentFolder
 from plaudit.sources.archive import read_table, read_texts
-from plaudit.sources.landing import read_requests
 from plaudit.sources.topics import COMMENT_TOPIC, FolderTopic
 from plaudit.streaming import backfill
 from plaudit.streaming.ingest import FORWARDED_REQUESTS, start_ingest, start_ingest_once
@@ -21,11 +20,11 @@ from plaudit.streaming.ingest import FORWARDED_REQUESTS, start_ingest, start_ing
 def ingest_requests_to_topic(spark: SparkSession, archive: str) -> DataFrame:
     """Backfill the comment topic from the archived requests, and show the events it then holds."""
     folder = scratch_folder(spark, "ingest")
-    inbox = f"{folder}/requests"
     topic, quarantine = FolderTopic(spark, f"{folder}/{COMMENT_TOPIC}"), SegmentFolder(spark, f"{folder}/quarantine")
-    backfill.run_after_each(
-        backfill.deliver_by(read_table(spark, archive, "http_requests"), "received_at", inbox),
-        lambda: start_ingest(read_requests(spark, inbox), topic, quarantine, f"{folder}/checkpoint"),
+    backfill.from_table(
+        read_table(spark, archive, "http_requests"),
+        "received_at",
+        lambda requests, checkpoint: start_ingest(requests, topic, quarantine, checkpoint),
     )
     event = F.col("record_value").cast("string")
     return parse_topic(topic.read()).select(
@@ -35,11 +34,11 @@ def ingest_requests_to_topic(spark: SparkSession, archive: str) -> DataFrame:
 
 def stream_ingest_once(spark: SparkSession, archive: str) -> DataFrame:
     """Backfill the table that holds each forwarded request once."""
-    folder = scratch_folder(spark, "ingest-once")
-    inbox, output = f"{folder}/requests", SegmentFolder(spark, f"{folder}/forwarded")
-    backfill.run_after_each(
-        backfill.deliver_by(read_table(spark, archive, "http_requests"), "received_at", inbox),
-        lambda: start_ingest_once(read_requests(spark, inbox), output, f"{folder}/checkpoint"),
+    output = SegmentFolder(spark, scratch_folder(spark, "forwarded"))
+    backfill.from_table(
+        read_table(spark, archive, "http_requests"),
+        "received_at",
+        lambda requests, checkpoint: start_ingest_once(requests, output, checkpoint),
     )
     return output.read(FORWARDED_REQUESTS)
 

@@ -16,7 +16,7 @@ from plaudit.operators.scaling import time_span
 from plaudit.plans import inputs
 from plaudit.session import scratch_folder
 from plaudit.sources.archive import read_table, read_texts
-from plaudit.sources.topics import COMMENT_TOPIC, FolderTopic
+from plaudit.sources.topics import COMMENT_TOPIC
 from plaudit.streaming import backfill
 from plaudit.streaming.scoring import start_scoring
 from plaudit.streaming.totals import RunningShares
@@ -93,28 +93,28 @@ def replay_topic_since(spark: SparkSession, archive: str) -> DataFrame:
 def score_stream_to_store(spark: SparkSession, archive: str) -> DataFrame:
     """Train on the CSV files, then stream the comment topic into the result store with batch shares."""
     folder = scratch_folder(spark, "scoring")
-    topic, store = FolderTopic(spark, f"{folder}/{COMMENT_TOPIC}"), ResultStore(spark, folder)
-    registry = ModelRegistry(spark, f"{folder}/models")
+    store, registry = ResultStore(spark, folder), ModelRegistry(spark, f"{folder}/models")
     run_training(inputs.csv_records(spark, archive), inputs.stop_words(spark, archive), f"{folder}/records", registry)
-    backfill.run_after_each(
-        backfill.restore_topic(read_table(spark, archive, "topic_records"), topic, at_least=3),
-        lambda: start_scoring(topic, registry.latest, store, f"{folder}/checkpoint"),
+    backfill.from_topic(
+        read_table(spark, archive, "topic_records"),
+        COMMENT_TOPIC,
+        lambda topic, checkpoint: start_scoring(topic, registry.latest, store, checkpoint),
+        at_least=3,
     )
     return store.comments()
 
 
 def stream_model_refresh(spark: SparkSession, archive: str) -> DataFrame:
     """Score the first half of the topic with the saved model and the rest with a newly trained one."""
-    folder = scratch_folder(spark, "model-refresh")
-    topic, store = FolderTopic(spark, f"{folder}/{COMMENT_TOPIC}"), ResultStore(spark, folder)
-    registry = ModelRegistry(spark, f"{folder}/models")
+    folder, log = scratch_folder(spark, "model-refresh"), read_table(spark, archive, "topic_records")
+    store, registry = ResultStore(spark, folder), ModelRegistry(spark, f"{folder}/models")
     saved = registry.publish(inputs.saved_model(spark, archive)).model
-    log = read_table(spark, archive, "topic_records")
     first_of_second_half = backfill.instalments_for(log) // 2 + 1
-    for instalment in backfill.restore_topic(log, topic):
-        if instalment.number == first_of_second_half:
-            train_and_publish(inputs.training_rows(spark, archive), saved.stop_words, registry)
-        start_scoring(topic, registry.latest, store, f"{folder}/checkpoint").awaitTermination()
+    with backfill.replayed_topic(log, COMMENT_TOPIC) as (topic, arrivals):
+        for instalment in arrivals:
+            if instalment.number == first_of_second_half:
+                train_and_publish(inputs.training_rows(spark, archive), saved.stop_words, registry)
+            start_scoring(topic, registry.latest, store, f"{folder}/checkpoint").awaitTermination()
     return store.results.read().select(
         "partition_no", "record_offset", "batch_id", "model_version", "video_id", "comment", "prediction"
     )
@@ -122,27 +122,25 @@ def stream_model_refresh(spark: SparkSession, archive: str) -> DataFrame:
 
 def live_subscription_from_latest(spark: SparkSession, archive: str) -> DataFrame:
     """Subscribe once the topic's first instalment is history, and score the rest as it is appended."""
-    folder = scratch_folder(spark, "live")
-    topic, store = FolderTopic(spark, f"{folder}/{COMMENT_TOPIC}"), ResultStore(spark, folder)
-    release = Release(inputs.saved_model(spark, archive))
-    appends = backfill.restore_topic(read_table(spark, archive, "topic_records"), topic, at_least=3)
-    next(appends, None)
-    stream = start_scoring(topic, lambda: release, store, f"{folder}/checkpoint", LIVE_INTERVAL, start="latest")
-    try:
-        for _ in appends:
-            stream.processAllAvailable()
-    finally:
-        stream.stop()
+    folder, log = scratch_folder(spark, "live"), read_table(spark, archive, "topic_records")
+    store, release = ResultStore(spark, folder), Release(inputs.saved_model(spark, archive))
+    with backfill.replayed_topic(log, COMMENT_TOPIC, at_least=3) as (topic, arrivals):
+        next(arrivals, None)
+        stream = start_scoring(topic, lambda: release, store, f"{folder}/checkpoint", LIVE_INTERVAL, start="latest")
+        try:
+            for _ in arrivals:
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
     return store.comments()
 
 
 def stream_running_shares(spark: SparkSession, archive: str) -> DataFrame:
     """Backfill each video's running shares over the whole comment topic."""
-    folder = scratch_folder(spark, "running-shares")
-    topic, running = FolderTopic(spark, f"{folder}/{COMMENT_TOPIC}"), RunningShares(spark, f"{folder}/table")
-    model = inputs.saved_model(spark, archive)
-    backfill.run_after_each(
-        backfill.restore_topic(read_table(spark, archive, "topic_records"), topic),
-        lambda: running.start(topic, model, f"{folder}/checkpoint"),
+    running, model = RunningShares(spark, scratch_folder(spark, "running-shares")), inputs.saved_model(spark, archive)
+    backfill.from_topic(
+        read_table(spark, archive, "topic_records"),
+        COMMENT_TOPIC,
+        lambda topic, checkpoint: running.start(topic, model, checkpoint),
     )
     return running.table.read()

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plaudit import schemas
-from plaudit.functions.payloads import field_names
 from plaudit.jobs import export
 from plaudit.jobs.catalogs import LatestShares
 from plaudit.operators import shares
@@ -15,7 +12,6 @@ from plaudit.session import scratch_folder
 from plaudit.sinks.search_index import BulkFolder
 from plaudit.sinks.segments import SegmentFolder
 from plaudit.sources.archive import read_table
-from plaudit.sources.landing import read_folder
 from plaudit.streaming import backfill
 from plaudit.streaming.bursts import CommentBursts
 from plaudit.streaming.dashboard import Dashboard
@@ -82,8 +78,7 @@ def latest_video_shares_upsert(spark: SparkSession, archive: str) -> DataFrame:
 
 def export_result_documents(spark: SparkSession, archive: str) -> DataFrame:
     """Export the result rows as JSON documents, and show each with the fields it has."""
-    exported = export.export_documents(_scored(spark, archive), scratch_folder(spark, "documents"))
-    return exported.select("result_id", field_names(F.col("document")).alias("field_names"), "document")
+    return export.export_documents(_scored(spark, archive), scratch_folder(spark, "documents"))
 
 
 def search_index_delivery(spark: SparkSession, archive: str) -> DataFrame:
@@ -93,29 +88,22 @@ def search_index_delivery(spark: SparkSession, archive: str) -> DataFrame:
     return export.deliver_batches(_scored(spark, archive), index, refusals)
 
 
-def _backfilled(
-    spark: SparkSession, scored: DataFrame, kind: type[SlidingShares | HourlyShares | CommentBursts]
-) -> DataFrame:
-    """Stream scored comments, in batch order, into a new table of this kind and return its rows."""
-    folder = scratch_folder(spark, "streamed-shares")
-    inbox, job = f"{folder}/comments", kind(spark, f"{folder}/table")
-    backfill.run_after_each(
-        backfill.deliver_by(scored, "batch_no", inbox),
-        lambda: job.start(read_folder(spark, inbox, schemas.SCORED_COMMENTS, stream=True), f"{folder}/checkpoint"),
-    )
-    return job.table.read()
-
-
 def stream_sliding_shares(spark: SparkSession, archive: str) -> DataFrame:
     """Backfill each video's shares in 15-minute windows that advance every minute."""
-    return _backfilled(spark, _scored(spark, archive).drop("result_id", "video_title", "comment"), SlidingShares)
+    windows = SlidingShares(spark, scratch_folder(spark, "sliding-shares"))
+    backfill.from_table(_scored(spark, archive).drop("video_title", "comment"), "batch_no", windows.start)
+    return windows.table.read()
 
 
 def stream_hourly_shares_with_cutoff(spark: SparkSession, archive: str) -> DataFrame:
     """Backfill each video's hourly shares, closing an hour two hours after its end."""
-    return _backfilled(spark, _scored(spark, archive), HourlyShares)
+    hours = HourlyShares(spark, scratch_folder(spark, "hourly-shares"))
+    backfill.from_table(_scored(spark, archive), "batch_no", hours.start)
+    return hours.table.read()
 
 
 def stream_comment_bursts(spark: SparkSession, archive: str) -> DataFrame:
     """Backfill each video's bursts of comments, which a pause of over 15 minutes separates."""
-    return _backfilled(spark, _scored(spark, archive).drop("result_id", "video_title", "comment"), CommentBursts)
+    bursts = CommentBursts(spark, scratch_folder(spark, "bursts"))
+    backfill.from_table(_scored(spark, archive).drop("video_title", "comment"), "batch_no", bursts.start)
+    return bursts.table.read()

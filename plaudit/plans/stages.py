@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from plaudit import schemas
 from plaudit.functions import payloads, ratios
@@ -20,7 +21,7 @@ from plaudit.plans import inputs
 from plaudit.session import materialize, scratch_folder
 from plaudit.sinks.segments import SegmentFolder
 from plaudit.sources.archive import read_table, read_texts
-from plaudit.sources.topics import COMMENT_TOPIC, FolderTopic
+from plaudit.sources.topics import COMMENT_TOPIC, FolderTopic, Topic
 from plaudit.streaming import backfill, runner
 from plaudit.streaming.scoring import start_scoring
 
@@ -161,26 +162,23 @@ def predicted_comments(spark: SparkSession, archive: str) -> DataFrame:
 
 def streamed_predictions(spark: SparkSession, archive: str) -> DataFrame:
     """:func:`predicted_comments`, with parsing and scoring applied to the topic as a stream."""
-    folder = scratch_folder(spark, "predictions")
-    topic, output = FolderTopic(spark, f"{folder}/{COMMENT_TOPIC}"), SegmentFolder(spark, f"{folder}/output")
-    checkpoint = f"{folder}/checkpoint"
-    comments = records.accepted(records.parse_topic(topic.subscribe(checkpoint)))
-    stream = _predicted(comments, inputs.saved_model(spark, archive))
-    backfill.run_after_each(
-        backfill.restore_topic(read_table(spark, archive, "topic_records"), topic),
-        lambda: runner.start_appending(stream, output, checkpoint),
-    )
-    return output.read(stream.schema.toDDL())
+    output, model = SegmentFolder(spark, scratch_folder(spark, "predictions")), inputs.saved_model(spark, archive)
+
+    def start(topic: Topic, checkpoint: str) -> StreamingQuery:
+        comments = records.accepted(records.parse_topic(topic.subscribe(checkpoint)))
+        return runner.start_appending(_predicted(comments, model), output, checkpoint)
+
+    backfill.from_topic(read_table(spark, archive, "topic_records"), COMMENT_TOPIC, start)
+    return output.read("video_id string, created_at string, video_title string, comment string, prediction double")
 
 
 def streamed_batch_shares(spark: SparkSession, archive: str) -> DataFrame:
     """What the scoring stream stores for the comment topic when it uses the saved model."""
-    folder = scratch_folder(spark, "scoring")
-    topic, store = FolderTopic(spark, f"{folder}/{COMMENT_TOPIC}"), ResultStore(spark, folder)
-    release = Release(inputs.saved_model(spark, archive))
-    backfill.run_after_each(
-        backfill.restore_topic(read_table(spark, archive, "topic_records"), topic),
-        lambda: start_scoring(topic, lambda: release, store, f"{folder}/checkpoint"),
+    store, release = ResultStore(spark, scratch_folder(spark, "scoring")), Release(inputs.saved_model(spark, archive))
+    backfill.from_topic(
+        read_table(spark, archive, "topic_records"),
+        COMMENT_TOPIC,
+        lambda topic, checkpoint: start_scoring(topic, lambda: release, store, checkpoint),
     )
     return store.comments()
 

@@ -11,7 +11,7 @@ from plaudit.plans import inputs
 from plaudit.session import scratch_folder
 from plaudit.sinks.segments import SegmentFolder
 from plaudit.sources.archive import read_table
-from plaudit.sources.topics import LINE_TOPIC, FolderTopic
+from plaudit.sources.topics import LINE_TOPIC
 from plaudit.streaming import backfill
 from plaudit.streaming.connectors import LINE_RECEIPTS, start_topic_to_lines
 
@@ -51,10 +51,10 @@ def replay_topic_as_group(spark: SparkSession, archive: str) -> DataFrame:
 def topic_to_file_lines(spark: SparkSession, archive: str) -> DataFrame:
     """Write the line topic's payloads to text files, and show what became of each record."""
     folder = scratch_folder(spark, "topic-lines")
-    topic = FolderTopic(spark, f"{folder}/{LINE_TOPIC}")
     output, receipts = SegmentFolder(spark, f"{folder}/lines", "text"), SegmentFolder(spark, f"{folder}/receipts")
-    backfill.run_after_each(
-        backfill.restore_topic(read_table(spark, archive, "topic_records"), topic),
-        lambda: start_topic_to_lines(topic, output, receipts, f"{folder}/checkpoint"),
+    backfill.from_topic(
+        read_table(spark, archive, "topic_records"),
+        LINE_TOPIC,
+        lambda topic, checkpoint: start_topic_to_lines(topic, output, receipts, checkpoint),
     )
     return receipts.read(LINE_RECEIPTS).drop("record_value")

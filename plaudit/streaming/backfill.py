@@ -2,13 +2,16 @@
 
 An archive is far larger than a micro-batch should be, so it is handed over in instalments. The
 job runs once per instalment and continues from its checkpoint each time, which bounds what a
-batch has to cache and how much work a failure can undo.
+batch has to cache and how much work a failure can undo. The instalments are a temporary copy in
+the shared folder, which is removed when the backfill ends.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 from plaudit import filesystem
 from plaudit.operators.offsets import with_offset_slice
 from plaudit.operators.scaling import spread
-from plaudit.sinks.segments import Segment, SegmentFolder, new_label
-from plaudit.sources.topics import FolderTopic
+from plaudit.session import scratch_folder, shared_folder
+from plaudit.sinks.segments import Segment, SegmentFolder
+from plaudit.sources.landing import read_folder
+from plaudit.sources.topics import FolderTopic, Topic
+
+# Each step makes one more instalment visible to the stream.
+Arrivals = Iterator[Segment]
 
 MIN_INSTALMENTS = 2
 
@@ -49,34 +57,53 @@ def halves(rows: DataFrame, by: str) -> list[DataFrame]:
     return [rows.where(earlier), rows.where(~earlier)]
 
 
-def deliver(numbered: DataFrame, folder: str) -> Iterator[Segment]:
-    """Put rows into a landing folder, one value of the column ``instalment`` per step.
-
-    All instalments are written in a single pass and wait under a hidden name for their turn.
-    """
-    waiting = f"{folder}/_waiting/{new_label()}"
-    spread(numbered, mix=True).write.parquet(waiting, partitionBy="instalment")
-    return release(numbered.sparkSession, waiting, folder)
-
-
 def release(spark: SparkSession, waiting: str, folder: str) -> Iterator[Segment]:
     """Move the subfolders ``instalment=<number>`` of ``waiting`` into a landing folder, one per step."""
     for name in sorted(filesystem.list_names(spark, waiting), key=lambda name: int(name.partition("=")[2])):
         yield SegmentFolder(spark, folder).adopt(f"{waiting}/{name}")
 
 
-def deliver_by(rows: DataFrame, by: str, folder: str) -> Iterator[Segment]:
-    """:func:`deliver` consecutive ranges of the time or number column ``by``."""
-    return deliver(with_instalment(rows, by), folder)
+@contextmanager
+def _landing_folder(numbered: DataFrame, name: str) -> Iterator[tuple[str, Arrivals]]:
+    """An empty folder that gains one value of ``instalment`` per step. All are written in a single pass."""
+    spark = numbered.sparkSession
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as copy:
+        waiting, folder = f"{copy}/waiting", f"{copy}/arrived/{name}"
+        spread(numbered, mix=True).write.parquet(waiting, partitionBy="instalment")
+        filesystem.make_folder(spark, folder)
+        yield folder, release(spark, waiting, folder)
+
+
+@contextmanager
+def replayed_table(rows: DataFrame, by: str) -> Iterator[tuple[DataFrame, Arrivals]]:
+    """``rows`` as a stream that gains the next range of the time or number column ``by`` at each step."""
+    with _landing_folder(with_instalment(rows, by), "table") as (folder, arrivals):
+        yield read_folder(rows.sparkSession, folder, rows.schema.toDDL(), stream=True), arrivals
+
+
+@contextmanager
+def replayed_topic(log: DataFrame, name: str, at_least: int = MIN_INSTALMENTS) -> Iterator[tuple[Topic, Arrivals]]:
+    """One topic of an archived log, which gains the next offsets of every partition at each step."""
+    numbered = with_offset_slice(log.where(F.col("topic") == name), instalments_for(log, at_least), "instalment")
+    with _landing_folder(numbered, name) as (folder, arrivals):
+        yield FolderTopic(log.sparkSession, folder), arrivals
+
+
+def run_after_each(arrivals: Iterable[object], start: Callable[[], StreamingQuery]) -> None:
+    """Run a stream to its end after every arrival."""
+    for _ in arrivals:
+        start().awaitTermination()
 
 
-def restore_topic(records: DataFrame, topic: FolderTopic, at_least: int = MIN_INSTALMENTS) -> Iterator[Segment]:
-    """:func:`deliver` the archived records of an empty topic, each partition in offset order."""
-    own = records.where(F.col("topic") == topic.name)
-    return deliver(with_offset_slice(own, instalments_for(records, at_least), "instalment"), topic.path)
+def from_table(rows: DataFrame, by: str, start: Callable[[DataFrame, str], StreamingQuery]) -> None:
+    """Backfill the job ``start(stream, checkpoint)`` with ``rows``, in the order of ``by``."""
+    with replayed_table(rows, by) as (stream, arrivals):
+        run_after_each(arrivals, partial(start, stream, scratch_folder(rows.sparkSession, "checkpoint")))
 
 
-def run_after_each(deliveries: Iterator[object], start_stream: Callable[[], StreamingQuery]) -> None:
-    """Run a stream to its end after every delivery."""
-    for _ in deliveries:
-        start_stream().awaitTermination()
+def from_topic(
+    log: DataFrame, name: str, start: Callable[[Topic, str], StreamingQuery], at_least: int = MIN_INSTALMENTS
+) -> None:
+    """Backfill the job ``start(topic, checkpoint)`` with the records of one topic of ``log``."""
+    with replayed_topic(log, name, at_least) as (topic, arrivals):
+        run_after_each(arrivals, partial(start, topic, scratch_folder(log.sparkSession, "checkpoint")))

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
@@ -19,12 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit import filesystem
+from plaudit.session import PLANNING
 from plaudit.sinks.segments import SegmentFolder
 from plaudit.sinks.tables import KeyedTable
 from plaudit.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
 
+# Adaptive execution may then merge the tiny partitions of what a batch caches.
+_EVERY_STREAM = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true", **PLANNING}
+
 # State lives on disk instead of the heap, and a batch uploads only what it changed.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,6 +40,8 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 class Batch(NamedTuple):
     """The identity of a micro-batch. It is the same when Spark replays the batch after a failure."""
@@ -61,7 +69,8 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    return writer.start(checkpointLocation=checkpoint)
+    with _settings(stream.sparkSession, _EVERY_STREAM):
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def start_appending(
@@ -96,17 +105,12 @@ def start_aggregation(
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for a moment. A stream copies the session's settings when it starts."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    with _changing_settings, ExitStack() as undo:
         for name, value in settings.items():
+            before = spark.conf.get(name, None)
+            undo.callback(partial(spark.conf.unset, name) if before is None else partial(spark.conf.set, name, before))
             spark.conf.set(name, value)
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def supervise(start_stream: Callable[[], StreamingQuery], restarts: int = 3, pause: float = 10.0) -> None:

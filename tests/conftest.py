@@ -7,6 +7,7 @@ import pytest
 
 import plaudit
 from plaudit.model.classifier import SentimentModel
+from plaudit.operators.scaling import BROADCAST_LIMIT
 from plaudit.session import build_session
 from tests import awkward
 from tests.rows import frame, write_archive
@@ -17,6 +18,8 @@ def spark():
     package_parent = str(Path(plaudit.__file__).parent.parent)
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.executorEnv.PYTHONPATH": package_parent,
         # The jobs here are too short to repay the JVM's optimising compiler.
@@ -29,6 +32,27 @@ def spark():
     return session
 
 
+@pytest.fixture
+def change_setting(spark):
+    """Changes a session setting until the test ends."""
+    changed = set()
+
+    def change(name, value):
+        changed.add(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def broadcast_up_to(change_setting):
+    """Turns Spark's automatic broadcasts off and sets the limit for measured ones."""
+    change_setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    return lambda limit: change_setting(BROADCAST_LIMIT, limit)
+
+
 @pytest.fixture(scope="session")
 def archive():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -23,7 +23,8 @@ def random_ranges(seed):
 
 
 @pytest.mark.parametrize(("seed", "broadcast_limit"), [(0, 0), (1, 2**26), (2, 2**26)])
-def test_an_address_gets_the_narrowest_range(spark, seed, broadcast_limit):
+def test_an_address_gets_the_narrowest_range(spark, broadcast_up_to, seed, broadcast_limit):
+    broadcast_up_to(broadcast_limit)
     ranges = random_ranges(seed)
     bounded = [entry for entry in ranges if entry[1] is not None]
     edges = {edge + step for entry in bounded for edge in (*entry[1:3], entry[2] >> 14 << 14) for step in (-1, 0, 1)}
@@ -33,7 +34,7 @@ def test_an_address_gets_the_narrowest_range(spark, seed, broadcast_limit):
         holders = [(last - first, number, code) for number, first, last, code in bounded if first <= address <= last]
         return min(holders)[2] if holders else None
 
-    locator = Locator(frame(spark, ranges, "ip_ranges"), broadcast_limit)
+    locator = Locator(frame(spark, ranges, "ip_ranges"))
     located = locator.locate(frame(spark, zip([*addresses, None]), "address bigint"), F.col("address"))
     expected = [(address, country(address)) for address in addresses]
     assert_rows(located.select("address", "country_code"), [*expected, (None, None)])

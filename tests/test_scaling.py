@@ -5,12 +5,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from plaudit.functions import ratios
 from plaudit.operators import scaling, shares
 from plaudit.operators.lexicon import WordList
-from plaudit.plans.catalogue import PLANS
+from plaudit.plans.catalogue import PLANS, equivalent_sql
 from tests import awkward
-from tests.comparing import assert_rows, rows
+from tests.comparing import assert_rows, assert_same_table, rows, run_sql
 from tests.rows import frame, scored
 
 
@@ -18,13 +17,6 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def no_automatic_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.fixture
 def skewed(spark):
     videos = ["hot" if number % 3 == 0 else f"v{number % 100}" for number in range(900)] + [None]
@@ -32,28 +24,38 @@ def skewed(spark):
     return frame(spark, comments, "scored_comments")
 
 
-def test_comments_are_not_shuffled_to_get_their_shares(skewed, no_automatic_broadcasts):
+def test_comments_are_not_shuffled_to_get_their_shares(skewed, broadcast_up_to):
+    broadcast_up_to(100_000)
     plan = physical_plan(shares.with_shares(skewed))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan and "Window" not in plan
 
 
-def test_too_many_groups_to_broadcast(skewed, no_automatic_broadcasts, monkeypatch):
+def test_only_hot_groups_are_broadcast_when_there_are_too_many(skewed, broadcast_up_to, monkeypatch):
+    expected = rows(shares.attach_counts(skewed))
     monkeypatch.setattr(scaling, "HOT_GROUPS", 10)
-    counts = shares.sentiment_counts(skewed, ["video_id"])
-    split = scaling.attach_group_figures(skewed, counts, ["video_id"], ratios.counted_comments(), limit=0)
+    broadcast_up_to(1000)
+    split = shares.attach_counts(skewed)
     assert "BroadcastHashJoin" in physical_plan(split) and "SortMergeJoin" in physical_plan(split)
-    assert rows(split) == rows(shares.attach_counts(skewed))
-    assert split.count() == 900
+    assert rows(split) == expected and len(expected) == 900
+
 
+@pytest.mark.parametrize(("limit", "expected"), [(20_000, True), (5_000, False)])
+def test_only_measured_small_tables_are_broadcast(spark, broadcast_up_to, limit, expected):
+    broadcast_up_to(limit)
+    lookup = scaling.broadcast_if_small(spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000)))
+    assert ("Broadcast" in physical_plan(spark.range(99).join(lookup, "id"))) == expected
 
-def test_only_measured_small_tables_are_broadcast(spark, no_automatic_broadcasts):
-    lookup = spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000))
-    assert "Broadcast" in physical_plan(spark.range(99).join(scaling.broadcast_if_small(lookup, 20_000), "id"))
-    assert "Broadcast" not in physical_plan(spark.range(99).join(scaling.broadcast_if_small(lookup, 5_000), "id"))
 
+@pytest.mark.parametrize("name", ["comment_arrival_lag", "region_sentiment_shares", "replay_topic_since"])
+def test_plans_give_the_same_when_nothing_fits_a_broadcast(spark, archive, broadcast_up_to, name):
+    broadcast_up_to(0)
+    assert_same_table(PLANS[name](spark, archive), run_sql(archive, equivalent_sql(name)))
 
-def test_blocked_scan_equals_a_plain_scan(spark):
+
+@pytest.mark.parametrize("fixed_blocks", [True, False])
+def test_blocked_scan_equals_a_plain_scan(spark, change_setting, fixed_blocks):
+    change_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random = Random(1)
     data = [(key, position, random.randint(-9, 9)) for key in "ab" for position in random.sample(range(-50, 50), 40)]
     value = F.col("value")
@@ -61,7 +63,7 @@ def test_blocked_scan_equals_a_plain_scan(spark):
         frame(spark, data, "key string, position int, value int"),
         ["key"],
         ["position"],
-        F.floor(F.col("position") / 7),
+        F.floor(F.col("position") / 7) if fixed_blocks else None,
         sums={"total": value},
         maxima={"peak": value},
     )
@@ -81,6 +83,13 @@ def test_inputs_with_enough_splits_are_not_shuffled(spark):
     assert "Exchange" not in physical_plan(scaling.spread(wide))
 
 
+def test_splits_without_rows_do_not_count(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one_full_split = spark.range(1000 * cores, numPartitions=cores).where("id < 1000")
+    sizes = scaling.spread(one_full_split).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in rows(sizes)) <= 2000 / cores
+
+
 def test_scoring_needs_no_shuffle_or_join(skewed, model):
     plan = physical_plan(model.score(skewed.repartition(2)))
     assert plan.count("Exchange") == 1 and "Join" not in plan

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from plaudit import schemas
+from plaudit import filesystem, schemas
 from plaudit.jobs.scoring import ResultStore
 from plaudit.model.registry import ModelRegistry, Release
 from plaudit.plans import collection_sql, ingest_sql, scoring_sql, shares_sql
@@ -194,10 +194,13 @@ def test_a_backlog_can_be_read_in_limited_batches(spark, tmp_path, checkpoint, m
     assert_rows(store.comments().select("batch_id", "video_id"), enumerate("abc"))
 
 
-def test_a_larger_archive_comes_in_more_instalments(spark, tmp_path, monkeypatch):
+def test_a_larger_archive_comes_in_more_instalments_and_leaves_no_copy(spark, monkeypatch):
     monkeypatch.setattr(backfill, "SPLITS_PER_CORE", 1)
     history = spark.range(1200, numPartitions=12 * spark.sparkContext.defaultParallelism)
-    delivered = [rows(spark.read.parquet(part.path)) for part in backfill.deliver_by(history, "id", str(tmp_path))]
+    with backfill.replayed_table(history, "id") as (_, arrivals):
+        paths = [instalment.path for instalment in arrivals]
+        delivered = [rows(spark.read.parquet(path)) for path in paths]
+    assert not any(filesystem.exists(spark, path) for path in paths)
     assert len(delivered) == 12
     assert [number for part in delivered for (number,) in part] == list(range(1200))
 
