@@ -7,16 +7,11 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Space, tab, line feed, vertical tab, form feed and carriage return. No-break spaces are text.
-_WHITE_SPACE = " \t\n\x0b\f\r"
+# Tab, line feed, vertical tab, form feed and carriage return split like spaces. No-break spaces do not.
+_OTHER_WHITE_SPACE = "\t\n\x0b\f\r"
 _TERM = r"[\p{L}\p{N}]+"
 
 
-def no_words() -> Column:
-    """An empty array of strings."""
-    return F.array().cast("array<string>")
-
-
 def tokens(text: Column) -> Column:
     """The lower-cased text split at every white space character, punctuation attached.
 
@@ -24,12 +19,11 @@ def tokens(text: Column) -> Column:
     ``Tokenizer``. Unlike that class this ignores the machine's locale and gives a null text
     no tokens instead of failing.
     """
-    trimmed = F.rtrim(text, F.lit(_WHITE_SPACE))
-    return (
-        F.when(trimmed != "", F.split(F.lower(trimmed), r"\s"))
-        .when(text == "", F.array(F.lit("")))
-        .otherwise(no_words())
-    )
+    spaced = text
+    for character in _OTHER_WHITE_SPACE:
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+    only_white_space = text.rlike(r"\A\s++\z")
+    return F.when(~only_white_space, F.split(F.lower(F.rtrim(spaced)), " ")).otherwise(F.array().cast("array<string>"))
 
 
 def terms(text: Column) -> Column:

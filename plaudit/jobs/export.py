@@ -66,12 +66,11 @@ def deliver_batches(scored: DataFrame, index: SearchIndex, refusals: SegmentFold
     """Deliver the results of archived batches, and count per batch what was taken and refused."""
     document_id = F.concat_ws(":", "batch_no", "result_id")
     refused = deliver_results(batch_results(scored).withColumn("document_id", document_id), index, refusals)
-    offered = scored.where(F.col("video_id").isNotNull()).select("batch_no", F.lit(False).alias("refusal"))
-    returned = refused.select(F.substring_index("document_id", ":", 1).cast("long"), F.lit(True))
-    counts = offered.union(returned).groupBy("batch_no")
-    return counts.agg(F.count_if(~F.col("refusal")).alias("documents"), F.count_if("refusal").alias("refused")).select(
-        "batch_no", "documents", (F.col("documents") - F.col("refused")).alias("delivered"), "refused"
-    )
+    offered = shares.with_video(scored).groupBy("batch_no").agg(F.count("*").alias("documents"))
+    batch_no = F.substring_index("document_id", ":", 1).cast("long").alias("batch_no")
+    returned = refused.groupBy(batch_no).agg(F.count("*").alias("refused"))
+    counts = offered.join(returned, "batch_no", "left").fillna({"refused": 0})
+    return counts.select("batch_no", "documents", (F.col("documents") - F.col("refused")).alias("delivered"), "refused")
 
 
 def write_daily_summary(scored: DataFrame, path: str) -> DataFrame:

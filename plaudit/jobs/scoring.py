@@ -41,15 +41,18 @@ class ResultStore:
         return self.results.read().select("partition_no", "record_offset", "batch_id", *schemas.RESULT_COLUMNS)
 
     def as_scored_comments(self) -> DataFrame:
-        """The stored comments in the form that the share and term operators take."""
-        return self.results.read().select(
-            F.xxhash64("stream_id", "topic", "partition_no", "record_offset").alias("result_id"),
-            F.col("batch_id").alias("batch_no"),
-            F.col("event_time").alias("created_at"),
-            "video_id",
-            "video_title",
-            "comment",
-            "prediction",
+        """The stored comments in the form that the share and term operators take.
+
+        A record that a replay or a second stream stored again counts once, under its newest model.
+        The time is part of the grouping so that a filter on it still reaches the scan.
+        """
+        position = ["topic", "partition_no", "record_offset"]
+        verdict = F.struct(F.col("batch_id").alias("batch_no"), "video_id", "video_title", "comment", "prediction")
+        return (
+            self.results.read()
+            .groupBy(*position, "event_time")
+            .agg(F.max_by(verdict, "model_version").alias("newest"))
+            .select(F.xxhash64(*position).alias("result_id"), F.col("event_time").alias("created_at"), "newest.*")
         )
 
     def score_batch(self, records: DataFrame, release: Release, batch: tuple[str, int]) -> None:

@@ -62,6 +62,11 @@ class Examples:
         return Examples(self.rows.where(condition), self.stop_words)
 
 
+def _base_rate_model(stop_words: tuple[str, ...], ones: int, zeros: int) -> SentimentModel:
+    nothing = np.empty(0, "int64")
+    return SentimentModel(stop_words, nothing, nothing, nothing, intercept=math.log((ones + 1) / (zeros + 1)))
+
+
 def fit(examples: Examples, label: str = "positive", penalty: float = 0.0, allow_one_class: bool = False) -> Fit:
     """Fit idf and weights on the examples that are usable for ``label``.
 
@@ -74,12 +79,12 @@ def fit(examples: Examples, label: str = "positive", penalty: float = 0.0, allow
     if not 0 < ones < total:
         if not allow_one_class:
             raise UntrainableError(f"'{label}' needs both classes, but {ones} of {total} usable rows are 1")
-        nothing = np.empty(0, "int64")
-        log_odds = math.log((ones + 1) / (total - ones + 1))
-        return Fit(SentimentModel(examples.stop_words, nothing, nothing, nothing, intercept=log_odds))
+        return Fit(_base_rate_model(examples.stop_words, ones, total - ones))
 
     rows = rows.coalesce(max(_MIN_TASKS, total // _ROWS_PER_TASK))
     idf = IDF(minDocFreq=MIN_DOC_FREQ, inputCol="term_counts", outputCol="features").fit(rows)
+    # Cutting the lineage here keeps the idf model, a megabyte, out of every iteration's tasks.
+    features = materialize(idf.transform(rows).select(label, "features"))
     regression = LogisticRegression(
         labelCol=label,
         family="binomial",
@@ -87,15 +92,10 @@ def fit(examples: Examples, label: str = "positive", penalty: float = 0.0, allow
         standardization=False,
         maxIter=MAX_PENALISED_ITERATIONS if penalty else MAX_ITERATIONS,
         tol=TOLERANCE,
-    ).fit(idf.transform(rows))
+    ).fit(features)
     frequent = np.flatnonzero(idf.docFreq)
-    model = SentimentModel(
-        examples.stop_words,
-        frequent,
-        idf.idf.toArray()[frequent],
-        regression.coefficients.toArray()[frequent],
-        regression.intercept,
-    )
+    weights = regression.coefficients.toArray()[frequent]
+    model = SentimentModel(examples.stop_words, frequent, idf.idf.toArray()[frequent], weights, regression.intercept)
     return Fit(model, PipelineModel([idf, regression]))
 
 

@@ -18,9 +18,10 @@ def add(stored: Column, new: Column) -> Column:
 def merged_rows(stored: DataFrame, new: DataFrame, keys: Sequence[str], rules: Mapping[str, Rule]) -> DataFrame:
     """The rows of ``new``, each column combined with the stored value by ``rule(stored, new)``.
 
-    Both sides have one row per key, so the join cannot be skewed. For an unknown key the stored
-    value is null, which :func:`add`, ``least`` and ``greatest`` all pass over.
+    Both sides have one row per key, so the join cannot be skewed, and the stored side keeps growing,
+    so it is never broadcast. For an unknown key the stored value is null, which :func:`add`,
+    ``least`` and ``greatest`` all pass over.
     """
     before = stored.select(*keys, *(F.col(name).alias(f"_{name}") for name in rules))
     combined = (rule(F.col(f"_{name}"), F.col(name)).alias(name) for name, rule in rules.items())
-    return new.join(before, list(keys), "left").select(*keys, *combined)
+    return new.join(before.hint("merge"), list(keys), "left").select(*keys, *combined)

@@ -15,7 +15,7 @@ BROADCAST_LIMIT = "spark.plaudit.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # A group is hot if it holds at least one in this many rows, so there are at most this many.
-HOT_GROUPS = 10_000
+HOT_GROUPS = 100_000
 
 
 def spread(rows: DataFrame, mix: bool = False) -> DataFrame:
@@ -56,9 +56,12 @@ def _fits_broadcast(rows: DataFrame) -> Column:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a flat lookup table and mark it for broadcast if it fits; else it is shuffled."""
+    """Measure a flat lookup table and mark it for broadcast if it fits, else for a sort-merge join.
+
+    Spark's own choice goes by file size, which says little about keys that compress well.
+    """
     (fits,) = lookup.agg(_fits_broadcast(lookup)).first()
-    return F.broadcast(lookup) if fits else lookup
+    return F.broadcast(lookup) if fits else lookup.hint("merge")
 
 
 def attach_group_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str], group_size: Column) -> DataFrame:
@@ -76,7 +79,7 @@ def attach_group_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str
     figures = materialize(figures)
     is_hot = group_size >= total / HOT_GROUPS
     hot = broadcast_if_small(figures.where(is_hot))
-    others = rows.join(hot.select(keys), keys, "left_anti").join(figures.where(~is_hot), keys)
+    others = rows.join(hot.select(keys), keys, "left_anti").join(figures.where(~is_hot).hint("merge"), keys)
     return rows.join(hot, keys).unionByName(others)
 
 

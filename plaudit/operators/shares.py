@@ -128,7 +128,8 @@ def hourly_timeline(scored: DataFrame, trailing_hours: int = 24) -> DataFrame:
     timed = scored.where(F.col("created_at").isNotNull())
     hours = materialize(sentiment_counts(timed, [times.period_number("created_at", times.HOUR).alias("source")]))
     first, last = hours.agg(F.min("source"), F.max("source")).first()
-    first, last = (0, -1) if first is None else (first, last)
+    if first is None:
+        first, last = 0, -1
     reach = F.sequence("source", F.least(F.col("source") + (trailing_hours - 1), F.lit(last)))
     every_hour = scored.sparkSession.range(first, last + 1).toDF("hour")
     handed = hours.withColumn("hour", F.explode(reach)).unionByName(every_hour, allowMissingColumns=True)

@@ -22,6 +22,7 @@ def enrich_messages_to_files(spark: SparkSession, archive: str) -> DataFrame:
         read_table(spark, archive, "inbound_messages"),
         "received_at",
         lambda messages, checkpoint: start_enrichment(messages, words, locator, output, checkpoint),
+        text_work=True,
     )
     return output.read(schemas.ENRICHED_MESSAGES)
 

@@ -25,6 +25,7 @@ def ingest_requests_to_topic(spark: SparkSession, archive: str) -> DataFrame:
         read_table(spark, archive, "http_requests"),
         "received_at",
         lambda requests, checkpoint: start_ingest(requests, topic, quarantine, checkpoint),
+        text_work=True,
     )
     event = F.col("record_value").cast("string")
     return parse_topic(topic.read()).select(
@@ -39,6 +40,7 @@ def stream_ingest_once(spark: SparkSession, archive: str) -> DataFrame:
         read_table(spark, archive, "http_requests"),
         "received_at",
         lambda requests, checkpoint: start_ingest_once(requests, output, checkpoint),
+        text_work=True,
     )
     return output.read(FORWARDED_REQUESTS)
 

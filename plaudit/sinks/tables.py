@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plaudit import filesystem
+from plaudit.operators.scaling import broadcast_if_small, top_per_group
 from plaudit.session import in_parallel
 from plaudit.sinks.segments import Segment, SegmentFolder, new_label, read_paths
 
@@ -110,10 +111,7 @@ class KeyedTable(_Table):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live_versions()
-        if len(live) <= 1:
-            return read_paths(self.spark, [f"{version.path}/rows" for version in live], self.schema)
-        return self._newest([self._changes_in(version) for version in live])
+        return self._current(self._live_versions())
 
     def read_side(self, name: str, schema: str) -> DataFrame:
         """All rows of a side table, which every version must carry."""
@@ -127,13 +125,13 @@ class KeyedTable(_Table):
         self, rows: DataFrame, label: str | None = None, sides: Mapping[str, DataFrame] | None = None
     ) -> None:
         """Insert or replace one row per key, or remove it where the column ``removed`` is true."""
-        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
+        removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False)
         changes = rows.select(*self._conform(rows), removed.alias(REMOVED))
         live = self._live_versions()
         if not live:
             kind, content = _FULL, changes.where(~F.col(REMOVED)).drop(REMOVED)
         elif len(live) > self.compact_after:
-            kind, content = _FULL, self._newest([*map(self._changes_in, live), changes])
+            kind, content = _FULL, self._current(live, changes)
         else:
             kind, content = _CHANGES, changes
         self._commit(kind, label, {"rows": content, **(sides or {})})
@@ -151,13 +149,18 @@ class KeyedTable(_Table):
         full = [position for position, version in enumerate(versions) if version.label.startswith(_FULL)]
         return versions[full[-1] :] if full else versions
 
-    def _changes_in(self, version: Segment) -> DataFrame:
-        return read_paths(self.spark, [f"{version.path}/rows"], f"{self.schema}, {REMOVED} boolean")
+    def _current(self, live: Sequence[Segment], *pending: DataFrame) -> DataFrame:
+        """The full version without the keys that changed since, plus the newest change of each key.
 
-    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
-        stacked = layers[0].withColumn("_layer", F.lit(0))
-        for number, layer in enumerate(layers[1:], start=1):
-            stacked = stacked.unionByName(layer.withColumn("_layer", F.lit(number)))
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
-        current = stacked.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(REMOVED).eqNullSafe(True))
-        return current.select(*self.types)
+        While the changes are small, their keys are broadcast and the full version is not shuffled.
+        """
+        full = read_paths(self.spark, [f"{version.path}/rows" for version in live[:1]], self.schema)
+        with_removals = f"{self.schema}, {REMOVED} boolean"
+        layers = [*(read_paths(self.spark, [f"{version.path}/rows"], with_removals) for version in live[1:]), *pending]
+        if not layers:
+            return full
+        changes = reduce(DataFrame.unionByName, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
+        newest = changes if len(layers) == 1 else top_per_group(changes, self.keys, [F.desc("_layer")], 1, "_age")
+        changed_keys = broadcast_if_small(changes.select(*(F.col(key).alias(f"_{key}") for key in self.keys)))
+        unchanged = full.join(changed_keys, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys], "left_anti")
+        return unchanged.unionByName(newest.where(~F.col(REMOVED)).select(*self.types))

@@ -69,15 +69,19 @@ def _landing_folder(numbered: DataFrame, name: str) -> Iterator[tuple[str, Arriv
     spark = numbered.sparkSession
     with filesystem.temporary_folder(spark, shared_folder(spark)) as copy:
         waiting, folder = f"{copy}/waiting", f"{copy}/arrived/{name}"
-        spread(numbered, mix=True).write.parquet(waiting, partitionBy="instalment")
+        numbered.write.parquet(waiting, partitionBy="instalment")
         filesystem.make_folder(spark, folder)
         yield folder, release(spark, waiting, folder)
 
 
 @contextmanager
-def replayed_table(rows: DataFrame, by: str) -> Iterator[tuple[DataFrame, Arrivals]]:
-    """``rows`` as a stream that gains the next range of the time or number column ``by`` at each step."""
-    with _landing_folder(with_instalment(rows, by), "table") as (folder, arrivals):
+def replayed_table(rows: DataFrame, by: str, text_work: bool = False) -> Iterator[tuple[DataFrame, Arrivals]]:
+    """``rows`` as a stream that gains the next range of the time or number column ``by`` at each step.
+
+    With ``text_work``, even the instalments of a small table get a file for every core.
+    """
+    numbered = with_instalment(rows, by)
+    with _landing_folder(spread(numbered, mix=True) if text_work else numbered, "table") as (folder, arrivals):
         yield read_folder(rows.sparkSession, folder, rows.schema.toDDL(), stream=True), arrivals
 
 
@@ -85,7 +89,7 @@ def replayed_table(rows: DataFrame, by: str) -> Iterator[tuple[DataFrame, Arriva
 def replayed_topic(log: DataFrame, name: str, at_least: int = MIN_INSTALMENTS) -> Iterator[tuple[Topic, Arrivals]]:
     """One topic of an archived log, which gains the next offsets of every partition at each step."""
     numbered = with_offset_slice(log.where(F.col("topic") == name), instalments_for(log, at_least), "instalment")
-    with _landing_folder(numbered, name) as (folder, arrivals):
+    with _landing_folder(spread(numbered, mix=True), name) as (folder, arrivals):
         yield FolderTopic(log.sparkSession, folder), arrivals
 
 
@@ -95,9 +99,11 @@ def run_after_each(arrivals: Iterable[object], start: Callable[[], StreamingQuer
         start().awaitTermination()
 
 
-def from_table(rows: DataFrame, by: str, start: Callable[[DataFrame, str], StreamingQuery]) -> None:
+def from_table(
+    rows: DataFrame, by: str, start: Callable[[DataFrame, str], StreamingQuery], text_work: bool = False
+) -> None:
     """Backfill the job ``start(stream, checkpoint)`` with ``rows``, in the order of ``by``."""
-    with replayed_table(rows, by) as (stream, arrivals):
+    with replayed_table(rows, by, text_work) as (stream, arrivals):
         run_after_each(arrivals, partial(start, stream, scratch_folder(rows.sparkSession, "checkpoint")))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.operators.ingest import EventTime, keep_method, posted_records, with_events
-from plaudit.operators.scaling import time_span
+from plaudit.operators.scaling import broadcast_if_small, time_span
 from plaudit.session import cached
 from plaudit.sinks.segments import SegmentFolder
 from plaudit.sources.topics import Topic
@@ -53,6 +53,7 @@ def start_ingest_once(
         readable = posted_records(rows).where(F.col("status") != "malformed")
         stored = output.read(FORWARDED_REQUESTS).where(F.col("created_at").between(*time_span(rows, "received_at")))
         deliveries = readable.withColumn("created_at", F.col("received_at")).select(*stored.columns)
-        output.append(deliveries.distinct().join(stored, ["request_id", "created_at"], "left_anti"), batch.label)
+        seen = broadcast_if_small(stored.select("request_id", "created_at"))
+        output.append(deliveries.distinct().join(seen, seen.columns, "left_anti"), batch.label)
 
     return runner.start(requests.select("request_id", "received_at", "http", "body"), forward, checkpoint, every)

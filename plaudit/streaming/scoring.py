@@ -28,6 +28,8 @@ def start_scoring(
     a newly published model without a restart. ``after_batch`` runs once a batch is stored and
     before its position is saved, and so at least once for every batch.
     """
+    # Without a model, fail here and not in the first batch, which may be hours away.
+    current_model()
 
     def score(records: DataFrame, batch: runner.Batch) -> None:
         store.score_batch(records, current_model(), batch)

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,9 +105,11 @@ def test_replays_seek_by_time_and_leave_each_other_alone(spark, tmp_path, model)
     topic = frame(spark, [*log, record(0, comment_json(), partition=1)], "topic_records")
     store = ResultStore(spark, str(tmp_path))
     late = replay_since(topic, F.lit(at(20)), Release(model), store)
-    assert replay_since(topic, F.lit(at(0)), Release(model), store).count() == 4
+    contrary = Release(replace(model, weights=-model.weights), version=2)
+    assert replay_since(topic, F.lit(at(0)), contrary, store).count() == 4
     assert_rows(late.select("partition_no", "record_offset"), [(0, 1), (0, 2)])
     assert store.results.read().count() == 6
+    assert_rows(store.as_scored_comments().select("prediction"), [(0.0,)] * 4)
 
 
 @pytest.mark.parametrize("name", ["export_result_documents", "result_documents"])
