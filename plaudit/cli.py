@@ -29,7 +29,7 @@ from plaudit.operators.geo import Locator
 from plaudit.operators.lexicon import WordList
 from plaudit.operators.lines import LOG_TYPE
 from plaudit.plans import inputs
-from plaudit.plans.catalogue import PLANS
+from plaudit.plans.catalogue import PLANS, describe
 from plaudit.session import build_session
 from plaudit.sinks.search_index import open_index
 from plaudit.sinks.segments import SegmentFolder
@@ -369,7 +369,7 @@ def _summarise(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "plan",
-    _option("name", "one of: %(choices)s", choices=PLANS, metavar="NAME"),
+    _option("name", "one of the plans below", choices=PLANS, metavar="NAME"),
     _ARCHIVE,
     _option("--output", "new folder for the whole result as Parquet (default: show the first rows)"),
 )
@@ -392,6 +392,8 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(action=action)
         for flag, settings in options:
             subcommand.add_argument(flag, **settings)
+    plan = subcommands.choices["plan"]
+    plan.epilog, plan.formatter_class = describe(), argparse.RawDescriptionHelpFormatter
     return parser
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,14 @@ PLANS: dict[str, Plan] = {
 }
 
 
+def describe() -> str:
+    """Every plan's name and purpose, under the heading of its module."""
+    lines = []
+    for module, plans in groupby(PLANS.values(), key=inspect.getmodule):
+        lines += ["", module.__doc__, *(f"  {plan.__name__:<34}{plan.__doc__}" for plan in plans)]
+    return "\n".join(lines)
+
+
 def equivalent_sql(name: str) -> str | None:
     """The DuckDB statement with a plan's exact result, if SQL can state it."""
     return getattr(importlib.import_module(f"{PLANS[name].__module__}_sql"), name.upper(), None)

@@ -47,7 +47,7 @@ def leading_entries(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def entries_without_failed_calls(spark: SparkSession, archive: str) -> DataFrame:
-    """The :func:`leading_entries` for which no comment call failed."""
+    """The leading chart entries for which no comment call failed."""
     threads = read_table(spark, archive, "thread_responses")
     return collect.without_failed(leading_entries(spark, archive), threads).select(*_ENTRY)
 
@@ -156,12 +156,12 @@ def _predicted(comments: DataFrame, model: SentimentModel) -> DataFrame:
 
 
 def predicted_comments(spark: SparkSession, archive: str) -> DataFrame:
-    """The :func:`accepted_comments` with the saved model's prediction."""
+    """Each accepted comment record with the saved model's prediction."""
     return _predicted(accepted_comments(spark, archive), inputs.saved_model(spark, archive))
 
 
 def streamed_predictions(spark: SparkSession, archive: str) -> DataFrame:
-    """:func:`predicted_comments`, with parsing and scoring applied to the topic as a stream."""
+    """The saved model's predictions, with parsing and scoring applied to the topic as a stream."""
     output, model = SegmentFolder(spark, scratch_folder(spark, "predictions")), inputs.saved_model(spark, archive)
 
     def start(topic: Topic, checkpoint: str) -> StreamingQuery:

@@ -8,6 +8,7 @@ import pytest
 from plaudit.cli import main
 from plaudit.jobs.catalogs import LatestShares
 from plaudit.jobs.scoring import ResultStore
+from plaudit.plans.catalogue import PLANS
 from plaudit.streaming.bursts import CommentBursts
 from plaudit.streaming.dashboard import Dashboard
 from plaudit.streaming.matching import ChartMatches
@@ -105,6 +106,13 @@ def test_the_jobs_on_archived_comments(spark, run, tmp_path):
         assert_rows(table.read().select("video_id", "percentuale_positivi"), [("v1", 50.0)])
 
 
+def test_the_help_says_what_each_plan_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["plan", "--help"])
+    printed = capsys.readouterr().out
+    assert all(name in printed and plan.__doc__ in printed for name, plan in PLANS.items())
+
+
 def test_a_plan_by_name(spark, run, tmp_path):
     run("plan video_overall_shares --archive ARCHIVE --output ~/report")
     assert spark.read.parquet(f"{tmp_path}/report").count() == 3

@@ -18,6 +18,7 @@ from plaudit.model.registry import Release
 from plaudit.plans import collection_sql, shares_sql
 from plaudit.plans.catalogue import PLANS
 from plaudit.sinks.segments import SegmentFolder
+from plaudit.sinks.tables import BatchTable
 from plaudit.sources.archive import read_table
 from plaudit.sources.landing import read_requests
 from tests import awkward
@@ -100,6 +101,22 @@ def test_groups_keep_their_own_positions(spark, awkward_archive, tmp_path):
     assert rows(resumed.output()) == rows(second.output()) == rows(log)
 
 
+def test_a_batch_survives_the_loss_of_everything_executors_held(spark, tmp_path, model, monkeypatch):
+    environment, write_batch = spark._jvm.org.apache.spark.SparkEnv.get(), BatchTable.write_batch
+
+    def write_after_loss(*arguments):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        write_batch(*arguments)
+
+    monkeypatch.setattr(BatchTable, "write_batch", write_after_loss)
+    log = [record(offset, comment_json(comment=text)) for offset, text in enumerate(["bello", "brutto"] * 50)]
+    store = ResultStore(spark, str(tmp_path))
+    store.score_batch(frame(spark, log, "topic_records").repartition(3), Release(model), ("stream", 0))
+    assert_rows(store.comments().select("record_offset", "positive_comments"), [(offset, 50) for offset in range(100)])
+
+
 def test_replays_seek_by_time_and_leave_each_other_alone(spark, tmp_path, model):
     log = [record(offset, comment_json(), time=at(minute)) for offset, minute in enumerate([0, 20, 5])]
     topic = frame(spark, [*log, record(0, comment_json(), partition=1)], "topic_records")

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from plaudit.operators import scaling, shares
+from plaudit.operators.charts import shares_by_position
+from plaudit.operators.collect import collect_comments
 from plaudit.operators.lexicon import WordList
 from plaudit.plans.catalogue import PLANS, equivalent_sql
 from tests import awkward
 from tests.comparing import assert_rows, assert_same_table, rows, run_sql
-from tests.rows import frame, scored
+from tests.rows import chart, frame, response, scored
 
 
 def physical_plan(result):
@@ -71,6 +73,18 @@ def test_blocked_scan_equals_a_plain_scan(spark, change_setting, fixed_blocks):
     assert_rows(scanned, [(*row, sum(values), max(values, default=None)) for row, values in earlier.items()])
 
 
+def test_a_call_with_a_third_of_all_responses_is_split(spark, broadcast_up_to, change_setting, model):
+    change_setting("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    change_setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    change_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    charts = frame(spark, [chart(number, ["a"]) for number in range(3000)], "chart_responses")
+    pages = [response(number, number * (number % 3 > 0), "a", [f"bello {number**9}"]) for number in range(3000)]
+    comments = collect_comments(charts, frame(spark, pages, "thread_responses"))
+    report = shares_by_position(model.score(comments))
+    assert [row.positive_comments + row.negative_comments for row in report.collect()] == [3000]
+    assert "skew=true" in physical_plan(report)
+
+
 def test_a_word_list_too_long_to_broadcast_scores_the_same(spark):
     lexicon, messages = frame(spark, awkward.LEXICON, "lexicon"), frame(spark, zip(awkward.TEXTS * 2), "message string")
     joined = WordList(lexicon, broadcast_words=1).score(messages, "message")
