@@ -85,6 +85,8 @@ _THREADS = _required("--threads", "folder of saved comment-thread responses")
 _REQUESTS = _required("--requests", "folder of requests")
 _STOP_LIST = _option("--lexicon", "Parquet word list with the stop words (default: Spark's Italian list)")
 _PENALTY = _option("--penalty", "strength of the squared-weight penalty", type=float, default=0.0)
+_SINGLE_LINE = _option("--single-line", "no CSV field spans lines, so large files can be split", action="store_true")
+_TRAINING = (_STOP_LIST, _PENALTY, _SINGLE_LINE)
 _COLLECTION = (
     _CHARTS,
     _THREADS,
@@ -162,14 +164,15 @@ def _ingest_once(spark: SparkSession, args: Namespace) -> None:
     _run_stream(args, partial(start_ingest_once, requests, SegmentFolder(spark, args.output)))
 
 
-@_command("train", _required("--csv", "annotated CSV file or folder"), _MODELS, _OUTPUT, _STOP_LIST, _PENALTY)
+@_command("train", _required("--csv", "annotated CSV file or folder"), _MODELS, _OUTPUT, *_TRAINING)
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train the classifier on CSV files and publish it as the next model version."""
     if args.lexicon:
         stop_words = stop_list(landing.read_folder(spark, args.lexicon, schemas.LEXICON))
     else:
         stop_words = StopWordsRemover.loadDefaultStopWords("italian")
-    records, registry = read_training_csv(spark, args.csv), ModelRegistry(spark, args.models)
+    records = read_training_csv(spark, args.csv, multi_line=not args.single_line)
+    registry = ModelRegistry(spark, args.models)
     run = run_training(records, stop_words, f"{args.output}/training-records", registry, args.penalty)
     print(f"model version {run.release.version}, training accuracy {run.accuracy:.4f}")
 
@@ -188,8 +191,7 @@ def _import_model(spark: SparkSession, args: Namespace) -> None:
     _option("--start", "where a new stream begins", choices=["earliest", "latest"], default="earliest"),
     _option("--index", "also deliver each batch to this index URL or bulk folder"),
     _option("--csv", "train on these annotated CSV files first"),
-    _STOP_LIST,
-    _PENALTY,
+    *_TRAINING,
     *_STREAM,
 )
 def _score(spark: SparkSession, args: Namespace) -> None:

@@ -22,19 +22,17 @@ def _with_effect(hashed_tokens: DataFrame, model: SentimentModel) -> DataFrame:
 
 
 def _token_counts(comments: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """One row per distinct kept ``token`` of a comment; a comment without any keeps a row with 0 ``occurrences``.
+    """One row per distinct kept ``token`` of a comment, numbered from 0, with its ``occurrences``.
 
-    Equal tokens form a run once sorted, so a token's count is the distance between two ends of runs.
+    Sorted and each followed by a space, equal tokens form a run whose length gives their count. A
+    comment without tokens keeps one row with 0 occurrences.
     """
-    ends = F.array_compact(
-        F.transform("_sorted", lambda word, at: F.when(~word.eqNullSafe(F.get("_sorted", at + 1)), at))
-    )
-    runs = F.transform(
-        "_ends", lambda end, run: F.struct(F.get("_sorted", end), end - F.coalesce(F.get("_ends", run - 1), F.lit(-1)))
-    )
-    ordered = with_costly_column(comments, "_sorted", F.sort_array(features.kept_tokens("comment", stop_words)))
-    counted = with_costly_column(ordered, "_ends", ends).select("*", F.inline_outer(runs).alias("token", "occurrences"))
-    return counted.fillna({"token": "", "occurrences": 0})
+    ordered = F.sort_array(features.kept_tokens("comment", stop_words))
+    spaced = with_costly_column(comments, "_spaced", F.array_join(F.array_append(ordered, ""), " "))
+    runs = F.posexplode_outer(F.regexp_extract_all("_spaced", F.lit(r"([^ ]*+ )\1*+"), 0)).alias("number", "_run")
+    token = F.substring_index("_run", " ", 1)
+    counts = {"token": token, "occurrences": F.octet_length("_run") / (F.octet_length(token) + 1)}
+    return spaced.select("*", runs).fillna({"number": 0, "_run": ""}).withColumns(counts)
 
 
 def strongest_tokens(comments: DataFrame, model: SentimentModel, key: str = "result_id") -> DataFrame:
@@ -43,10 +41,11 @@ def strongest_tokens(comments: DataFrame, model: SentimentModel, key: str = "res
     ``key`` identifies a comment. Repeats are counted within the row, and each task reduces its
     token rows to one row per comment before anything is shuffled.
     """
-    counted = _token_counts(comments, model.stop_words).select(key, "token", "occurrences")
+    counted = _token_counts(comments, model.stop_words).select(key, "number", "token", "occurrences")
     push = F.col("occurrences") * F.col("effect")
     extremes = (
         _with_effect(features.with_bucket(counted), model)
+        .where((push != 0) | (F.col("number") == 0))
         .groupBy(key)
         .agg(
             (F.sum(push) + model.intercept).alias("margin"),

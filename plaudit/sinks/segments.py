@@ -71,6 +71,8 @@ class SegmentFolder:
         filesystem.make_folder(self.spark, f"{self.path}/_drafts")
         draft = f"{self.path}/_drafts/{new_label()}"
         write(draft, number)
+        if self.segments() != known:
+            raise RuntimeError(f"another writer published to {self.path} meanwhile; run this delivery again")
         filesystem.publish(self.spark, draft, f"{self.path}/{name}")
         return Segment(number, label, f"{self.path}/{name}")
 

@@ -37,6 +37,18 @@ def test_a_failed_delivery_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert_rows(read_folder(spark, folder.path, PAIRS), [(1, "x")])
 
 
+def test_a_second_writer_is_noticed(spark, tmp_path):
+    folder = SegmentFolder(spark, str(tmp_path))
+
+    def write_while_overtaken(path, _number):
+        frame(spark, [(1, "slow")], PAIRS).write.parquet(path)
+        folder.append(frame(spark, [(1, "fast")], PAIRS))
+
+    with pytest.raises(RuntimeError, match="another writer"):
+        folder.publish("slow", write_while_overtaken)
+    assert_rows(folder.read(PAIRS), [(1, "fast")])
+
+
 def test_a_label_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         SegmentFolder(spark, str(tmp_path)).append(spark.range(1), "../elsewhere")

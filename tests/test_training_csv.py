@@ -38,7 +38,7 @@ def random_file(seed):
     out.write(ending * random.randint(0, 1))
     writer.writerow(["comment", "positive", "id"])
     for _ in range(random.randint(0, 40)):
-        writer.writerow([text(), *random.choices(labels, k=7), text(), text()][: random.choice([2, 8, 9, 9, 9, 10])])
+        writer.writerow([text(), *random.choices(labels, k=7), text(), text()][: random.choice([1, 2, 8, 9, 9, 9, 10])])
         out.write(ending * (random.random() < 0.1))
     return out.getvalue().removesuffix(random.choice(["", ending]))
 
@@ -57,6 +57,13 @@ def test_files_in_a_folder(spark, tmp_path):
     assert_rows(read_training_csv(spark, str(tmp_path)).drop("file"), EXPECTED)
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_another_separator(spark, tmp_path, multi_line):
+    (tmp_path / "labels.csv").write_text('h\n a;1;0;x;;;;;"uno; ""due"", tre\\"\n')
+    expected = (" a", 1, 0, None, None, None, None, None, 'uno; "due", tre\\')
+    assert_rows(read_training_csv(spark, str(tmp_path), ";", multi_line).drop("file"), [expected])
+
+
 def test_unusable_records_are_quarantined_with_a_reason(spark, tmp_path):
     files = frame(spark, [(1, "h\na,,1,,,,,,bello\nb,,,,,,,,bello\nc,,2,,,,,,bello\nd,,0\n")], "label_files")
     loaded = load_records(parse_training_files(files), str(tmp_path))
