@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from plaudit.session import materialize
 
@@ -45,38 +45,56 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def _bytes_held(value: Column, kind: DataType) -> Column:
+    """A generous estimate of the memory that one value takes in a hash relation."""
+    size = F.lit(16).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return size + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_bytes_held(value[field.name], field.dataType) for field in kind), size)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, size, lambda held, item: held + _bytes_held(item, kind.elementType)), size)
+    return size
+
+
 def _fits_broadcast(rows: DataFrame) -> Column:
-    """An aggregate for whether a flat table, held as a hash relation, stays within the limit."""
-    size = F.lit(32 + 16 * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.zeroifnull(F.octet_length(field.name))
+    """An aggregate for whether a table, held as a hash relation, stays within the limit."""
+    size = sum((_bytes_held(F.col(field.name), field.dataType) for field in rows.schema), F.lit(32))
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
     return F.zeroifnull(F.sum(size)) <= limit
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a flat lookup table and mark it for broadcast if it fits, else for a sort-merge join.
+    """Measure a stored table and mark it for broadcast if it fits, else for a sort-merge join.
 
     Spark's own choice goes by file size, which says little about keys that compress well.
+    Measuring reads ``lookup``, so use :func:`as_lookup` for one that is costly to compute.
     """
     (fits,) = lookup.agg(_fits_broadcast(lookup)).first()
     return F.broadcast(lookup) if fits else lookup.hint("merge")
 
 
-def attach_group_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str], group_size: Column) -> DataFrame:
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, and mark the stored result as :func:`broadcast_if_small` does."""
+    return broadcast_if_small(materialize(rows))
+
+
+def attach_group_figures(
+    rows: DataFrame, figures: DataFrame, keys: Sequence[str], group_size: Column, stored: bool = False
+) -> DataFrame:
     """Join one row of ``figures`` per group onto the group's rows; null keys match nothing.
 
     A window or a plain join would send a popular video's rows to one task. If the figures are
     small they are broadcast and ``rows`` never moves. Otherwise only the hot groups' figures
     are broadcast, and the remaining rows, whose groups are all small, are shuffled.
     ``group_size`` is the expression over ``figures`` that gives a group's number of rows.
+    The figures are computed once; pass ``stored`` if the caller has already saved them.
     """
     keys = list(keys)
+    figures = figures if stored else materialize(figures)
     fits, total = figures.agg(_fits_broadcast(figures), F.sum(group_size)).first()
     if fits:
         return rows.join(F.broadcast(figures), keys)
-    figures = materialize(figures)
     is_hot = group_size >= total / HOT_GROUPS
     hot = broadcast_if_small(figures.where(is_hot))
     others = rows.join(hot.select(keys), keys, "left_anti").join(figures.where(~is_hot).hint("merge"), keys)
