@@ -119,16 +119,16 @@ def classify_quality(
     Returns one row per input row: ``doc_id``, ``kept`` (``quality >= threshold``), the posterior
     ``quality``, ``text_quality`` from the text alone, ``host_rate``, ``path_rate`` and ``text_hash``.
 
-    A null text is judged as an empty one, and a null host or path is a site of its own. A row with
-    a null id is judged but has no label. Repeated rows each count and get equal results. Labels
-    that are null, out of range or contradictory are ignored. Without labels of both classes the
-    texts give no evidence, and with no labels at all every ``quality`` is 0.5. No rows give no rows.
+    A text that is null or has no words gets a ``quality`` of 0. A null host or path is a site of its
+    own. A row with a null id is judged but has no label. Repeated rows each count and get equal
+    results. Labels that are null, out of range or contradictory are ignored. Without labels of both
+    classes the texts give no evidence, and with none at all ``quality`` is 0.5. No rows give no rows.
     """
     placed = docs.select(
         "doc_id", text_hash(), F.xxhash64(column(host)).alias("host"), F.xxhash64(column(path)).alias("path"), "text"
     )
     described = text_counts(placed, repeats=False).select(
-        "doc_id", "text_hash", "host", "path", F.array(*_features()).alias("features")
+        "doc_id", "text_hash", "host", "path", "n_words", F.array(*_features()).alias("features")
     )
     described = materialize(described.join(quality_labels(labels).hint("merge"), "doc_id", "left"))
     classifier = _fit_on_sample(described, max_training_rows)
@@ -150,7 +150,8 @@ def classify_quality(
     host_rate = shrunk("host_sum", "host_size", F.lit(corpus_rate), host_strength)
     path_rate = shrunk("good_sum", "size", host_rate, path_strength)
     prior = F.least(F.greatest(path_rate, F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
-    quality = F.round(_probability(F.log(prior / (1 - prior)) + F.col("log_odds") - classifier.base_log_odds), 6)
+    posterior = _probability(F.log(prior / (1 - prior)) + F.col("log_odds") - classifier.base_log_odds)
+    quality = F.when(F.col("n_words") > 0, F.round(posterior, 6)).otherwise(0.0)
     return attach_group_figures(scored, sites, ["host", "path"], F.col("size")).select(
         "doc_id",
         (quality >= threshold).alias("kept"),

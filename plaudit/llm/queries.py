@@ -7,15 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaudit.llm.chat_formatting import rotate_perspectives
 from plaudit.llm.corpus import read_corpus_table, read_corpus_texts
 from plaudit.llm.decontamination import find_contamination
+from plaudit.llm.html_extraction import extract_main_text
+from plaudit.llm.jaccard_join import JaccardJoin
 from plaudit.llm.line_dedup import delete_repeated_runs
 from plaudit.llm.quality_classifier import classify_quality
 from plaudit.llm.quality_rules import apply_quality_rules
 from plaudit.llm.sentence_pieces import SentencePieceCodec
+from plaudit.llm.surrogates import replace_personal_data
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# The session setting with the key for surrogates. The fallback is public and only fit for trials.
+SURROGATE_SECRET = "spark.plaudit.surrogateSecret"
+_TRIAL_SECRET = "for trials only"
+
 
 def production_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> SentencePieceCodec:
     """The SentencePiece model in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
@@ -56,3 +64,26 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and its verdict under the cutoffs calibrated for its language."""
     labels = read_corpus_table(spark, folder, "labels")
     return apply_quality_rules(read_corpus_texts(spark, folder), labels, stratum="lang").documents.drop("text_hash")
+
+
+def rotated_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation once per participant, with the spans that carry loss."""
+    return rotate_perspectives(read_corpus_table(spark, folder, "conversations"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles and the smallest id among its near duplicates."""
+    return JaccardJoin(read_corpus_texts(spark, folder)).components()
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page and its length in code points."""
+    texts = extract_main_text(read_corpus_texts(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and what was put in."""
+    key = spark.conf.get(SURROGATE_SECRET, _TRIAL_SECRET).encode()
+    rewritten = replace_personal_data(read_corpus_texts(spark, folder).select("doc_id", "text"), key)
+    return rewritten.withColumn("n_replaced", F.size("replaced").cast("long"))
