@@ -37,6 +37,11 @@ class RunLength:
         if self.lines < 1 or self.words < 1:
             raise ValueError("a run needs at least one line and one word")
 
+    @property
+    def extension(self) -> int:
+        """The most lines of one extension: at least two, so that blank lines inside a run are covered."""
+        return max(self.lines, 2)
+
     def reached_by(self, stretch: Column) -> Column:
         """Whether an array of hashed lines is long enough."""
         return (F.size(stretch) >= self.lines) | (total(stretch["words"]) >= self.words)
@@ -65,8 +70,8 @@ def _winnow(hashed: DataFrame, run: RunLength) -> DataFrame:
         return (start + F.array_position(window, F.array_min(window)) - 1).cast("int")
 
     def position(at: Column) -> Column:
-        centre = F.least(at, F.lit(run.lines - 1))
-        around = F.slice(lines, at - centre + 1, centre + run.lines)
+        centre = F.least(at, F.lit(run.extension - 1))
+        around = F.slice(lines, at - centre + 1, centre + run.extension)
         return F.struct(lines[at]["hash"].alias("fingerprint"), around.alias("around"), centre.alias("centre"))
 
     minima = F.array_distinct(F.array_compact(F.transform(indexes(F.size(lines)), minimum_from)))
@@ -74,12 +79,12 @@ def _winnow(hashed: DataFrame, run: RunLength) -> DataFrame:
 
 
 def _extend(matches: DataFrame, run: RunLength) -> DataFrame:
-    """Every run of up to ``run.lines`` lines that reaches left and right from a matched line."""
+    """Every run of up to ``run.extension`` lines that reaches left and right from a matched line."""
     around, centre = F.col("around"), F.col("centre")
     stretches = [
         F.when((centre >= left) & (centre + right < F.size(around)), F.slice(around, centre - left + 1, left + right + 1))
-        for left in range(run.lines)
-        for right in range(run.lines - left)
+        for left in range(run.extension)
+        for right in range(run.extension - left)
     ]
     stretch = F.col("stretch")
     extended = matches.select("doc", F.explode(F.array(*stretches)).alias("stretch")).where(run.reached_by(stretch))
