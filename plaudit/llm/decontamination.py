@@ -76,8 +76,11 @@ def _item_forms(benchmark: DataFrame, min_item_tokens: int) -> DataFrame:
     items = with_costly_column(items, "tokens", _tokens(F.col("text"))).where(F.size("tokens") >= min_item_tokens)
     forms = [
         F.struct(
-            F.struct("item_id", F.xxhash64("text", F.lit(names)).alias("variant")).alias("form"),
+            F.struct(
+                "item_id", F.xxhash64("text", F.lit(names)).alias("variant"), F.size(tokens).alias("length")
+            ).alias("form"),
             _template(tokens, names).alias("item_template"),
+            _template(tokens).alias("item_kinds"),
             F.transform(tokens, _value).alias("item_values"),
         )
         for names, tokens in ((True, F.col("tokens")), (False, F.split(F.array_join("tokens", " "), " ")))
@@ -86,48 +89,40 @@ def _item_forms(benchmark: DataFrame, min_item_tokens: int) -> DataFrame:
 
 
 def _alignments(texts: DataFrame, forms: DataFrame, window: int) -> DataFrame:
-    """``doc``, ``form``, the item's ``offset`` in the document, and its tokens ``covered`` by equal windows."""
+    """``doc``, ``form``, the item's ``offset`` in the document, and the ``starts`` of its equal windows."""
     template, width = F.col("item_template"), F.col("width")
     sized = forms.withColumn("width", F.least(F.size(template), F.lit(window)))
     widths = sorted({window, *(row.width for row in sized.select("width").distinct().collect())})
     hashes = F.transform(indexes(F.size(template) - width + 1), lambda at: F.xxhash64(F.slice(template, at + 1, width)))
-    index = as_lookup(sized.select("form", "width", F.posexplode(hashes).alias("item_at", "hash")))
+    index = as_lookup(sized.select("form", F.posexplode(hashes).alias("item_at", "hash")))
 
     templates = with_costly_column(texts, "tokens", _tokens(F.col("text")))
     templates = with_costly_column(templates, "template", _template(F.col("tokens")))
     by_width = F.array(*(window_hashes(F.col("template"), each) for each in widths))
     windows = templates.select("doc", F.explode(by_width).alias("hashes"))
     hits = windows.select("doc", F.posexplode("hashes").alias("at", "hash")).join(index, "hash")
-    covered = F.flatten(F.collect_set(F.sequence("item_at", F.col("item_at") + width - 1)))
     offset = (F.col("at") - F.col("item_at")).alias("offset")
-    return hits.groupBy("doc", "form", offset).agg(F.array_distinct(covered).alias("covered"))
+    return hits.groupBy("doc", "form", offset).agg(F.collect_set("item_at").alias("starts"))
 
 
 def _compare(texts: DataFrame, forms: DataFrame, alignments: DataFrame) -> DataFrame:
-    """Add ``pairs``: for each token of the item its kind, its value, and the document's value if the kinds agree."""
-    placed = alignments.join(broadcast_if_small(forms), "form")
-    by_document = as_lookup(placed.groupBy("doc").agg(F.collect_list(F.struct(*placed.drop("doc"))).alias("places")))
-    suspects = with_costly_column(texts.join(by_document, "doc"), "tokens", _tokens(F.col("text")))
-
-    def compared(place: Column) -> Column:
-        facing = F.transform(place["item_values"], lambda _, at: F.get("tokens", place["offset"] + at))
-        columns = F.arrays_zip(
-            place["item_template"].alias("kind"),
-            place["item_values"].alias("value"),
-            _template(facing).alias("facing_kind"),
-            facing.alias("facing"),
-        )
-        pairs = F.transform(
-            columns.cast("array<struct<kind string, value string, facing_kind string, facing string>>"),
-            lambda token: F.struct(
-                token["kind"].alias("kind"),
-                token["value"].alias("value"),
-                F.when(token["kind"] == token["facing_kind"], _value(token["facing"])).alias("found"),
-            ),
-        )
-        return F.struct(place["form"].alias("form"), place["covered"].alias("covered"), pairs.alias("pairs"))
+    """Add ``pairs``: for each token of the item its kind, its value, and the document's value if they agree."""
+
+    def with_passage(place: Column) -> Column:
+        passage = F.transform(indexes(place["form"]["length"]), lambda at: F.get("tokens", place["offset"] + at))
+        return place.withField("passage", passage)
 
-    return suspects.select("doc", F.inline(F.transform("places", compared)))
+    def pair(token: Column) -> Column:
+        kind, value, found = token["item_kinds"], token["item_values"], _value(token["passage"])
+        agrees = (kind == token["passage_kinds"]) | (value == found)
+        return F.struct(kind.alias("kind"), value.alias("value"), F.when(agrees, found).alias("found"))
+
+    places = alignments.groupBy("doc").agg(F.collect_list(F.struct("form", "offset", "starts")).alias("places"))
+    suspects = with_costly_column(texts.join(as_lookup(places), "doc"), "tokens", _tokens(F.col("text")))
+    facing = suspects.select("doc", F.inline(F.transform("places", with_passage))).join(broadcast_if_small(forms), "form")
+    facing = with_costly_column(facing, "passage_kinds", _template(F.col("passage")))
+    pairs = F.transform(F.arrays_zip("item_kinds", "item_values", "passage_kinds", "passage"), pair)
+    return with_costly_column(facing, "pairs", pairs)
 
 
 def _slots_consistent(agreeing: Column) -> Column:
@@ -170,8 +165,12 @@ def find_contamination(
     marks = F.transform("pairs", lambda pair: F.when(pair["found"] == pair["value"], "=").otherwise(" "))
     verbatim = F.array_join(marks, "").contains("=" * min_tokens)
     counting = compared.where(verbatim | (_slots_consistent(agreeing) & (2 * changed <= F.size(agreeing))))
+    covered = F.transform(
+        F.array_distinct(F.flatten(F.collect_set("starts"))),
+        lambda start: F.sequence(start, F.least(start + window, F.col("form.length")) - 1),
+    )
     evidence = counting.groupBy("doc", "form").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_covered"),
+        F.size(F.array_distinct(F.flatten(covered))).alias("n_covered"),
         F.max(F.size(agreeing) / F.size("pairs")).alias("agreement"),
         F.bool_or(changed > 0).alias("changed"),
     )
