@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +13,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A field name that no sender can know. It never appears in a result.
 _SEAL = f"_{secrets.token_hex(8)}"
 
-# JSON text up to and including the next fraction of only zeros that is outside a string.
-_ZERO_FRACTION = r"\.0++(?![\deE])"
-_UP_TO_ZERO_FRACTION = rf'\G(?:"(?:[^"\\]++|\\.)*+"|[^".]++|(?!{_ZERO_FRACTION})\.)*+{_ZERO_FRACTION}'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# A bracket, a comma, or all that stands between two of them.
+_TOKEN = rf'(?:{_STRING}|[^"{{}}\[\],]++)++|[{{}}\[\],]'
+_MEMBER = rf"(?s)\A\s*+({_STRING})\s*+:(.*)"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -23,6 +25,11 @@ def decode_utf8(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _single_object(text: Column, shape: str) -> Column:
     """Parse ``text`` as ``shape``; null unless the whole text is exactly one JSON object.
 
@@ -39,8 +46,12 @@ def _single_object(text: Column, shape: str) -> Column:
         intact = result["damage"].isNull() & F.get(result["pair"], 1)[_SEAL].isNotNull()
         return F.when(intact, F.get(result["pair"], 0))
 
-    # Passing the result through a lambda lets it be used several times but parsed once.
-    return F.transform(F.array(parsed), unseal)[0]
+    return _once(parsed, unseal)
+
+
+def typed_object(text: Column, *fields: str) -> Column:
+    """A struct of top-level fields, each declared as in DDL, or null if ``text`` is not one such JSON object."""
+    return _single_object(text, f"struct<{', '.join([*fields, f'{_SEAL} string'])}>")
 
 
 def object_fields(text: Column, *names: str) -> Column:
@@ -49,17 +60,45 @@ def object_fields(text: Column, *names: str) -> Column:
     Names match in exact case. Strings are decoded, other values come as JSON text, and absent
     or null fields are null.
     """
-    fields = ", ".join(f"`{name}` string" for name in (*names, _SEAL))
-    return _single_object(text, f"struct<{fields}>")
+    return typed_object(text, *(f"`{name}` string" for name in names))
 
 
-def object_map(text: Column) -> Column:
-    """Every top-level field as ``map<string, variant>``, or null if not one JSON object.
+def object_members(text: Column) -> Column:
+    """The top-level members in order, repeats included, or null if ``text`` is not one JSON object.
 
-    A variant would print 29.0 back as the integer 29. Given an exponent, it stays a float.
+    Each has its decoded ``name``, and its ``key`` and ``value`` exactly as written. No value is
+    converted, so no number is rounded and no escape is lost.
     """
-    marked = F.when(text.contains(".0"), F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$0e0")).otherwise(text)
-    return _single_object(marked, "map<string, variant>")
+
+    def scan(depth: Column, position: Column, ends: Column) -> Column:
+        return F.struct(depth.alias("depth"), position.alias("position"), ends.alias("ends"))
+
+    def advance(state: Column, token: Column) -> Column:
+        depth, position, ends = state["depth"], state["position"] + 1, state["ends"]
+        delimits = ((depth == 0) & (token == "{")) | ((depth == 1) & token.isin(",", "}"))
+        change = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        return scan(depth + change, position, F.when(delimits, F.array_append(ends, position)).otherwise(ends))
+
+    def cut(tokens: Column) -> Column:
+        def pieces(state: Column) -> Column:
+            def after(start: Column, number: Column) -> Column:
+                return F.array_join(F.slice(tokens, start + 1, F.get(state["ends"], number + 1) - start - 1), "")
+
+            return F.filter(F.transform(state["ends"], after), lambda piece: piece.contains(":"))
+
+        return F.aggregate(tokens, scan(F.lit(0), F.lit(0), F.array().cast("array<int>")), advance, pieces)
+
+    def member(piece: Column) -> Column:
+        def keyed(key: Column) -> Column:
+            decoded = F.get(F.json_object_keys(F.concat(F.lit("{"), key, F.lit(":0}"))), 0)
+            name = F.when(key.contains("\\"), decoded).otherwise(F.btrim(key, F.lit('"')))
+            value = F.btrim(F.regexp_extract(piece, _MEMBER, 2), F.lit(" \t\r\n"))
+            return F.struct(name.alias("name"), key.alias("key"), value.alias("value"))
+
+        return _once(F.regexp_extract(piece, _STRING, 0), keyed)
+
+    members = F.transform(_once(F.regexp_extract_all(text, F.lit(_TOKEN), 0), cut), member)
+    return F.when(object_fields(text).isNotNull(), members)
 
 
 def integer_field(text: Column, name: str) -> Column:
@@ -67,9 +106,11 @@ def integer_field(text: Column, name: str) -> Column:
     return F.from_json(text, f"`{name}` bigint", _STRICT)[name]
 
 
-def drop_fields(fields: Column, names: Collection[str]) -> Column:
-    """An :func:`object_map` without the given top-level names."""
-    return F.map_filter(fields, lambda name, _: ~name.isin(*names))
+def drop_fields(text: Column, names: Collection[str]) -> Column:
+    """A JSON object's text without the given top-level names, or null if it is not one object."""
+    kept = F.filter(object_members(text), lambda member: ~member["name"].isin(*names))
+    written = F.transform(kept, lambda member: F.concat(member["key"], F.lit(":"), member["value"]))
+    return F.concat(F.lit("{"), F.array_join(written, ","), F.lit("}"))
 
 
 def field_names(text: Column) -> Column:
@@ -78,14 +119,21 @@ def field_names(text: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
-    kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
-    lookup = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
-    return F.coalesce(F.try_element_at(lookup, kind), F.lit("number"))
+    """The type of a JSON value's text: string, number, boolean, null, array or object."""
+    by_first = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+    return F.coalesce(*(F.when(value.startswith(first), name) for first, name in by_first.items()), F.lit("number"))
+
+
+def string_value(value: Column) -> Column:
+    """A JSON value's text decoded if it is a string, else null."""
+    return F.when(value.startswith('"'), F.get(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>"), 0))
+
+
+def _member_value(text: Column, name: str) -> Column:
+    return F.get(F.filter(object_members(text), lambda member: member["name"] == name), 0)["value"]
 
 
 def error_message(body: Column) -> Column:
     """The string at ``error.message`` of an API error body, or null if it has none."""
-    message = F.try_variant_get(object_map(body)["error"], "$.message", "variant")
-    return F.when(F.schema_of_variant(message) == "STRING", message.cast("string"))
+    message = _once(_member_value(body, "error"), lambda error: _member_value(error, "message"))
+    return _once(message, string_value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -31,6 +32,17 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TERM), 0)
 
 
+def _not_listed(name: str, words: Collection[str]) -> str:
+    """A hash-set test as SQL text, which reaches the JVM in one call however long the list is."""
+    escaped = (re.sub(r"\W", lambda other: f"\\U{ord(other[0]):08X}", word) for word in words)
+    return f"{name} NOT IN ('" + "', '".join(escaped) + "')" if words else "true"
+
+
+def is_unlisted(name: str, stop_words: Collection[str]) -> Column:
+    """Whether the word in the named column is not on the stop list."""
+    return F.expr(_not_listed(name, stop_words))
+
+
 def without(words: Column, stop_words: Collection[str]) -> Column:
     """The words that are not on the stop list, in order and with their repeats."""
-    return F.filter(words, lambda word: ~word.isin(*stop_words)) if stop_words else words
+    return F.call_function("filter", words, F.expr(f"word -> {_not_listed('word', stop_words)}"))

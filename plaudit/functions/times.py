@@ -9,9 +9,13 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_TO_THE_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
-_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_USUAL_FORM = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+
+# A calendar date and as much of a time as is given, each with or without separators.
+_ISO_FORM = (
+    r"\A(?=\d{8}|\d{4}-\d\d-)(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
 
 # The first second of year 1 and the last of year 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -50,22 +54,18 @@ def iso_micros(time: Column | str) -> Column:
 
 
 def parse_iso(text: Column) -> Column:
-    """The instant of an ISO 8601 time, read as UTC unless it has an offset; else null.
+    """The instant of an ISO 8601 calendar time, read as UTC unless it has an offset; else null.
 
-    The patterns come first because Spark's cast alone also accepts text such as ``2024``,
-    or ``10:15`` on the current day. It does not accept an offset straight after the minutes.
+    A space may replace the ``T``, and what is left out at the end counts as 0. Text is first put in
+    the usual form, because Spark's cast refuses other valid ones and accepts ``2024`` or ``10:15``.
     """
-
-    def has_form(after_minutes: str) -> Column:
-        return text.rlike(rf"\A{_TO_THE_MINUTE}{after_minutes}\z")
-
-    return (
-        F.when(has_form(_SECONDS + _OFFSET), text)
-        .when(has_form(_SECONDS), F.concat(text, F.lit("Z")))
-        .when(has_form(_OFFSET), F.regexp_replace(text, _TO_THE_MINUTE, "$0:00"))
-        .when(has_form(""), F.concat(text, F.lit(":00Z")))
-        .try_cast("timestamp")
+    defaults = ("", "", "", "00", "00", "00", "0", "Z")
+    parts = (
+        F.coalesce(F.nullif(F.regexp_extract(text, _ISO_FORM, group), F.lit("")), F.lit(default))
+        for group, default in enumerate(defaults, 1)
     )
+    rewritten = F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *parts)
+    return F.when(text.rlike(_USUAL_FORM), text).when(text.rlike(_ISO_FORM), rewritten).try_cast("timestamp")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

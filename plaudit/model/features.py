@@ -9,19 +9,15 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.text import tokens, without
+from plaudit.functions.text import is_unlisted, tokens, without
 
 BUCKETS = 2**16
 MIN_DOC_FREQ = 5
-MAX_STOP_WORDS = 50_000
 
 
 def stop_list(lexicon: DataFrame) -> tuple[str, ...]:
-    """The lexicon's stop words. They become part of a model, so their number is bounded."""
-    words = lexicon.where("stop_word").select("word").head(MAX_STOP_WORDS + 1)
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"a stop list holds at most {MAX_STOP_WORDS} words")
-    return tuple(sorted(word for (word,) in words))
+    """All of the lexicon's stop words. They are part of a model, and do not grow with the texts."""
+    return tuple(sorted(lexicon.where("stop_word").select("word").toArrow()["word"].to_pylist()))
 
 
 def kept_tokens(text: str, stop_words: Collection[str]) -> Column:
@@ -32,7 +28,7 @@ def kept_tokens(text: str, stop_words: Collection[str]) -> Column:
 def token_rows(rows: DataFrame, stop_words: Collection[str], text: str = "comment") -> DataFrame:
     """One row per ``token`` with its ``token_pos``, and whether it is ``kept``."""
     spelled_out = rows.select("*", F.posexplode(tokens(F.col(text))).alias("token_pos", "token"))
-    return spelled_out.withColumn("kept", ~F.col("token").isin(*stop_words))
+    return spelled_out.withColumn("kept", is_unlisted("token", stop_words))
 
 
 def _hashed(rows: DataFrame, words: Column, output: str) -> DataFrame:

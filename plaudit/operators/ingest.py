@@ -28,21 +28,20 @@ def keep_method(requests: DataFrame, method: str = "POST") -> DataFrame:
 def with_events(requests: DataFrame, event_time: EventTime = "arrival") -> DataFrame:
     """Add ``record_value``: the body without transport fields, or null if it is not a JSON object.
 
-    Unknown fields pass through with their JSON types. With ``event_time="arrival"`` the event's
+    All other fields pass through exactly as written. With ``event_time="arrival"`` the event's
     ``created_at`` is the request's ``received_at``; with ``"published"`` it stays as sent.
     """
     if event_time not in ("arrival", "published"):
         raise ValueError(f"event_time is 'arrival' or 'published', not {event_time!r}")
-    fields = payloads.object_map(F.col("body"))
     if event_time == "published":
-        return with_costly_column(requests, "record_value", F.to_json(payloads.drop_fields(fields, TRANSPORT_FIELDS)))
-    others = F.to_json(payloads.drop_fields(fields, (*TRANSPORT_FIELDS, "created_at")))
+        return with_costly_column(requests, "record_value", payloads.drop_fields(F.col("body"), TRANSPORT_FIELDS))
+    others = payloads.drop_fields(F.col("body"), (*TRANSPORT_FIELDS, "created_at"))
     stamped = _with_leading_field(F.col("record_value"), "created_at", times.iso_micros("received_at"))
     return with_costly_column(requests, "record_value", others).withColumn("record_value", stamped)
 
 
 def _with_leading_field(json_object: Column, name: str, plain_text: Column) -> Column:
-    """Splice a field in as text, since ``map_concat`` fails when a sender repeated a name."""
+    """Splice a field in as text, which leaves the other fields untouched."""
     separator = F.when(json_object == "{}", "").otherwise(",")
     return F.concat(F.lit(f'{{"{name}":"'), plain_text, F.lit('"'), separator, F.substr(json_object, F.lit(2)))
 

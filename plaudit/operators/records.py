@@ -23,7 +23,7 @@ def parse_records(rows: DataFrame, text: Column) -> DataFrame:
     sent_time = record["created_at"]
     # Only the rare times that look like integers are parsed again, to tell 17 from "17".
     epoch_seconds = F.when(sent_time.rlike(r"\A-?\d+\z"), payloads.integer_field(text, "created_at"))
-    created_at = F.coalesce(times.parse_iso(sent_time), times.from_epoch_seconds(epoch_seconds))
+    created_at = F.coalesce(times.from_epoch_seconds(epoch_seconds), times.parse_iso(sent_time))
     status = (
         F.when(record.isNull(), "malformed")
         .when(record["comment"].isNull(), "no_comment")
@@ -59,12 +59,12 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def field_profile(records: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types a topic's senders use, how often and when."""
     typed_names = F.transform(
-        F.map_entries("_fields"),
-        lambda field: F.struct(field["key"].alias("field_name"), payloads.json_type(field["value"]).alias("json_type")),
+        "_fields",
+        lambda each: F.struct(each["name"].alias("field_name"), payloads.json_type(each["value"]).alias("json_type")),
     )
     decoded = records.withColumn("_text", payloads.decode_utf8(F.col("record_value")))
     return (
-        with_costly_column(decoded, "_fields", payloads.object_map(F.col("_text")))
+        with_costly_column(decoded, "_fields", payloads.object_members(F.col("_text")))
         .select("appended_at", F.inline(F.array_distinct(typed_names)))
         .groupBy("field_name", "json_type")
         .agg(

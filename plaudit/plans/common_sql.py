@@ -115,16 +115,20 @@ def predicted(source: str) -> str:
 
 def parsed(source: str, text: str) -> str:
     """The rows of ``source`` with the status and the four fields of the comment record in ``text``."""
-    clock = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
+    form = r"(\d{4}-\d\d-\d\d|\d{8})(?:[T ](\d\d(?::?\d\d)?|\d\d:?\d\d:?\d\d(?:[.,]\d+)?)(Z|[+-]\d\d(?::?\d\d)?)?)?"
     return rf"""(
-        SELECT *,
+        SELECT * EXCLUDE (part, digits),
             doc ->> 'videoId' AS video_id, doc ->> 'videoTitle' AS video_title, doc ->> 'comment' AS comment,
             CASE WHEN doc IS NULL THEN 'malformed' WHEN (doc ->> 'comment') IS NULL THEN 'no_comment'
                 WHEN (doc ->> 'videoId') IS NULL THEN 'no_video' ELSE 'accepted' END AS status,
             CASE WHEN json_type(doc, 'created_at') IN ('BIGINT', 'UBIGINT') THEN try(to_timestamp(sent::BIGINT))
-                WHEN regexp_full_match(sent, '{clock}(Z|[+-]\d\d(:?\d\d)?)') THEN try_cast(sent AS TIMESTAMPTZ)
-                WHEN regexp_full_match(sent, '{clock}') THEN try_cast(sent || 'Z' AS TIMESTAMPTZ) END AS created_at
-        FROM (SELECT *, doc ->> 'created_at' AS sent FROM (SELECT *, {json_object(text)} AS doc FROM {source})))"""
+                WHEN part['day'] <> '' THEN try_cast(printf('%s-%s-%sT%s:%s:%s.%s%s',
+                    digits[1:4], digits[5:6], digits[7:8], digits[9:10], digits[11:12], digits[13:14], digits[15:20],
+                    coalesce(nullif(part['zone'], ''), 'Z')) AS TIMESTAMPTZ) END AS created_at
+        FROM (
+            SELECT *, doc ->> 'created_at' AS sent, regexp_extract(sent, '^{form}$', ['day', 'clock', 'zone']) AS part,
+                rpad(regexp_replace(part['day'] || part['clock'], '\D', '', 'g'), 20, '0') AS digits
+            FROM (SELECT *, {json_object(text)} AS doc FROM {source})))"""
 
 
 RECORD_TEXT = "try(decode(record_value))"

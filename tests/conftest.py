@@ -55,6 +55,8 @@ def broadcast_up_to(change_setting):
 
 @pytest.fixture(scope="session")
 def archive():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample archives sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,6 +1,7 @@
 """The column expressions. Broken JSON and odd texts are made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 from fractions import Fraction
 from random import Random
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from plaudit.functions import payloads, ratios, text, times
 from plaudit.functions.addresses import ipv4_number
+from plaudit.model.features import stop_list
 from plaudit.operators.ingest import TRANSPORT_FIELDS, with_events
-from plaudit.operators.records import parse_records
-from tests.comparing import records
-from tests.rows import at, comment_json, frame, request
+from plaudit.operators.records import field_profile, parse_records
+from tests.comparing import assert_rows, records
+from tests.rows import at, comment_json, frame, record, request
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -50,7 +52,7 @@ def test_only_a_single_strict_object_is_read(spark):
     objects = ['{"a": 1}', ' {"a": 1}\n', '{"a": 0, "a": 1}', '{"_seal": "x"}', "{}"]
     others = [None, "", "null", "1", '"a"', '[{"a": 1}]', '{"a": 1', '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 01}']
     others += ['{"a": 1} x', "{}{}", "{},{}", "{}]", '{},{"_seal":"1"}]', '{"a": "\t"}']
-    for parse in (payloads.object_map, lambda value: payloads.object_fields(value, "a")):
+    for parse in (payloads.object_members, lambda value: payloads.object_fields(value, "a")):
         cases = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
         assert_maps(spark, lambda value, parse=parse: parse(value).isNotNull(), cases)
 
@@ -71,7 +73,7 @@ def test_damaged_json_is_refused_exactly_when_python_refuses_it(spark):
             return False
 
     bodies = [damage(random.choice([whole, damage(whole)])) for _ in range(20_000)]
-    for parse in (payloads.object_map, lambda value: payloads.object_fields(value, "comment", "videoId", "meta")):
+    for parse in (payloads.object_members, lambda value: payloads.object_fields(value, "comment", "videoId", "meta")):
         verdicts = apply(spark, lambda value, parse=parse: parse(value).isNotNull(), bodies)
         assert [body for body, verdict in zip(bodies, verdicts) if verdict != is_object(body)] == []
 
@@ -85,10 +87,16 @@ def test_record_times(spark):
         "2024-03-25T14:00:00+0200": noon,
         "2024-03-25T09:00-03": noon,
         "2024-03-25T12:00:00.999999999Z": noon.replace(microsecond=999_999),
+        "2024-03-25T12:00:00,5Z": noon.replace(microsecond=500_000),
+        "20240325T120000Z": noon,
+        "2024-03-25T12Z": noon,
+        "2024-03-25 13:00:00+01": noon,
+        "2024-03-25": datetime(2024, 3, 25),
+        20240325: datetime(1970, 8, 23, 6, 18, 45),
         1711368000: noon,
         -1: datetime(1969, 12, 31, 23, 59, 59),
     }
-    unreadable = ["1711368000", 1711368000.5, 10**15, 10**30, True, "2024", "12:00", "2024-13-01T00:00:00Z", "", None]
+    unreadable = ["1711368000", 1711368000.5, 10**15, 10**30, True, "2024", "2024-0325", "12:00", "2024-13-01T00:00:00Z", "", None]
     cases |= dict.fromkeys(unreadable)
     bodies = frame(spark, [(comment_json(created_at=time),) for time in cases], "body string")
     parsed = records(parse_records(bodies, F.col("body")))
@@ -128,6 +136,29 @@ def test_events_keep_whole_floats_apart_from_integers(spark):
     assert event["record_value"] == body
 
 
+def test_events_keep_values_that_no_number_or_string_type_holds(spark):
+    members = ['"a":9007199254740993.0', f'"b":{"7" * 42}', '"c":1e400', '"d":"\\ud83d"', '"e":{"x": [1,"]},"], "x":2}']
+    body = ' { "\\u0068ost" : {"a":1},\n' + " , ".join(members) + " } "
+    (event,) = records(with_events(frame(spark, [request(1, body)], "http_requests"), "published"))
+    assert event["record_value"] == "{" + ",".join(members) + "}"
+
+
+def test_repeated_names_need_no_session_setting(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    profile = field_profile(frame(spark, [record(0, '{"m":{"a":1,"a":2},"comment":"x"}')], "topic_records"))
+    assert_rows(profile.select("field_name", "json_type"), [("m", "object"), ("comment", "string")])
+    assert_maps(spark, payloads.error_message, {'{"error": {"code": 1, "code": 2, "message": "\\u00e8"}}': "è"})
+
+
+def test_a_stop_list_of_any_length(spark, model):
+    odd_words = ["l'", "\\", "${x}", "😂", ""]
+    long_model = replace(model, stop_words=(*(f"parola{number}" for number in range(60_000)), "brutto", *odd_words))
+    assert_maps(spark, lambda value: text.without(text.tokens(value), odd_words), {" a l' \\ ${x} 😂 a": ["a", "a"]})
+    comments = frame(spark, [("bello brutto brutto parola59999",)], "comment string")
+    assert_rows(long_model.score(comments).select("margin"), [(1.5,)])
+    assert len(stop_list(frame(spark, [(word, True, None) for word in long_model.stop_words], "lexicon"))) == 60_006
+
+
 def test_ipv4_numbers(spark):
     cases = {"0.0.0.0": 0, "1.2.3.4": 0x01020304, "010.001.0.0": 0x0A010000, "255.255.255.255": 2**32 - 1}
     cases |= dict.fromkeys([None, "", "1.2.3", "1.2.3.4.5", "1.2.3.256", "1.2.3.4\n", "1.2.3.+4", "0001.2.3.4", "::1"])
