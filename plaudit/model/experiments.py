@@ -19,7 +19,7 @@ from plaudit.functions.text import tokens
 from plaudit.model import evaluation
 from plaudit.model.classifier import SentimentModel
 from plaudit.model.features import with_term_counts
-from plaudit.model.training import Examples, fit, usable
+from plaudit.model.training import Examples, fit, fit_each, usable
 from plaudit.session import in_parallel
 
 logger = logging.getLogger(__name__)
@@ -116,10 +116,8 @@ def cross_validate(
     examples = Examples.prepare(folded, stop_words)
     total = examples.rows.count()
 
-    def measure(penalty: Decimal, fold: int) -> DataFrame:
-        inside = F.col("fold") == fold
-        model = fit(examples.where(~inside), penalty=float(penalty), allow_one_class=True).model
-        return model.with_margin(examples.rows.where(inside), "margin").agg(
+    def measure(model: SentimentModel, penalty: Decimal, fold: int) -> DataFrame:
+        return model.with_margin(examples.rows.where(F.col("fold") == fold), "margin").agg(
             F.lit(penalty).cast(_decimal_type(penalties)).alias("penalty"),
             F.lit(fold).alias("fold"),
             (total - F.count("*")).alias("train_rows"),
@@ -127,7 +125,11 @@ def cross_validate(
             evaluation.log_loss("margin").alias("log_loss"),
         )
 
-    trials = [partial(measure, penalty, fold) for penalty in penalties for fold in range(folds)]
+    def hold_out(fold: int) -> DataFrame:
+        fits = fit_each(examples.where(F.col("fold") != fold), list(map(float, penalties)), allow_one_class=True)
+        return reduce(DataFrame.union, (measure(each.model, penalty, fold) for each, penalty in zip(fits, penalties)))
+
+    trials = [partial(hold_out, fold) for fold in range(folds)]
     standing = F.rank().over(Window.orderBy("mean_log_loss", F.desc("penalty")))
     return (
         reduce(DataFrame.union, in_parallel(labelled.sparkSession, trials))

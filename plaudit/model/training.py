@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plaudit.model.classifier import SentimentModel
 from plaudit.model.features import MIN_DOC_FREQ, with_term_counts
-from plaudit.session import materialize
+from plaudit.session import in_parallel, materialize
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
@@ -74,29 +75,41 @@ def fit(examples: Examples, label: str = "positive", penalty: float = 0.0, allow
     the unscaled features. Without both classes this raises :class:`UntrainableError`, unless
     ``allow_one_class`` asks for a model that predicts the smoothed base rate instead.
     """
+    return fit_each(examples, [penalty], label, allow_one_class)[0]
+
+
+def fit_each(
+    examples: Examples, penalties: Sequence[float], label: str = "positive", allow_one_class: bool = False
+) -> list[Fit]:
+    """:func:`fit` under several penalties side by side. They share one idf and one copy of the features."""
     rows = usable(examples.rows, label).select(label, "term_counts")
     total, ones = rows.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     if not 0 < ones < total:
         if not allow_one_class:
             raise UntrainableError(f"'{label}' needs both classes, but {ones} of {total} usable rows are 1")
-        return Fit(_base_rate_model(examples.stop_words, ones, total - ones))
+        return [Fit(_base_rate_model(examples.stop_words, ones, total - ones))] * len(penalties)
 
     rows = rows.coalesce(max(_MIN_TASKS, total // _ROWS_PER_TASK))
     idf = IDF(minDocFreq=MIN_DOC_FREQ, inputCol="term_counts", outputCol="features").fit(rows)
+    frequent = np.flatnonzero(idf.docFreq)
+    factors = idf.idf.toArray()[frequent]
     # Cutting the lineage here keeps the idf model, a megabyte, out of every iteration's tasks.
     features = materialize(idf.transform(rows).select(label, "features"))
-    regression = LogisticRegression(
-        labelCol=label,
-        family="binomial",
-        regParam=penalty,
-        standardization=False,
-        maxIter=MAX_PENALISED_ITERATIONS if penalty else MAX_ITERATIONS,
-        tol=TOLERANCE,
-    ).fit(features)
-    frequent = np.flatnonzero(idf.docFreq)
-    weights = regression.coefficients.toArray()[frequent]
-    model = SentimentModel(examples.stop_words, frequent, idf.idf.toArray()[frequent], weights, regression.intercept)
-    return Fit(model, PipelineModel([idf, regression]))
+
+    def regress(penalty: float) -> Fit:
+        regression = LogisticRegression(
+            labelCol=label,
+            family="binomial",
+            regParam=penalty,
+            standardization=False,
+            maxIter=MAX_PENALISED_ITERATIONS if penalty else MAX_ITERATIONS,
+            tol=TOLERANCE,
+        ).fit(features)
+        weights = regression.coefficients.toArray()[frequent]
+        model = SentimentModel(examples.stop_words, frequent, factors, weights, regression.intercept)
+        return Fit(model, PipelineModel([idf, regression]))
+
+    return in_parallel(rows.sparkSession, [partial(regress, penalty) for penalty in penalties])
 
 
 def verify(model: SentimentModel, fitted: Fit, examples: Examples) -> None:
