@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plaudit.operators.scaling import spread, with_costly_column
+from plaudit.operators.scaling import as_lookup, spread, with_costly_column
 from plaudit.schemas import ANNOTATIONS
+from plaudit.session import materialize
 
 FIELDS = ("id", *ANNOTATIONS, "comment")
 
@@ -20,11 +21,22 @@ FIELDS = ("id", *ANNOTATIONS, "comment")
 _TEXT_FIELDS = ", ".join(f"{name} string" for name in FIELDS)
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
+# A prime, so that records with a regular number of lines cannot straddle every cut.
+LINES_PER_CHUNK = 1009
+
+
+def _quoted_field(separator: str) -> str:
+    """Only a field's first character opens quotes."""
+    return rf'(?<![^{re.escape(separator)}\n])"(?:[^"]++|"")*+"'
+
 
 def _record_pattern(separator: str) -> str:
-    """A record runs up to the next LF or CRLF outside quotes. Only a field's first character opens them."""
-    quoted_field = rf'(?<![^{re.escape(separator)}\n])"(?:[^"]++|"")*+"'
-    return rf'(?:{quoted_field}|[^"\r\n]++|"|\r(?!\n))++'
+    """A record runs up to the next LF or CRLF outside quotes."""
+    return rf'(?:{_quoted_field(separator)}|[^"\r\n]++|"|\r(?!\n))++'
+
+
+def _ends_in_quotes(text: Column, separator: str) -> Column:
+    return ~text.rlike(rf'\A(?:{_quoted_field(separator)}|[^"]++|(?<=[^{re.escape(separator)}\n])")*+\z')
 
 
 def _typed(name: str, text: Column) -> Column:
@@ -33,30 +45,61 @@ def _typed(name: str, text: Column) -> Column:
     return F.nullif(text, F.lit("")).alias(name)
 
 
-def parse_training_files(files: DataFrame, separator: str = ",") -> DataFrame:
-    """The typed records of the files in the column ``content``, after the file's other columns.
-
-    A task only cuts its files into records. The records are then dealt out evenly, so
-    one large file does not keep a single task busy with all the parsing.
-    """
-    origin = [name for name in files.columns if name != "content"]
+def _parse_pieces(pieces: DataFrame, has_header: Column, origin: list[str], separator: str) -> DataFrame:
+    """A task only cuts ``content`` into records, which are then dealt out evenly to be parsed."""
     records = F.regexp_extract_all("content", F.lit(_record_pattern(separator)), 0)
-    lines = spread(files).select(*origin, F.posexplode(records).alias("position", "line"))
-    below_header = lines.where(F.col("position") > 0).hint("rebalance")
+    lines = pieces.select(*origin, has_header.alias("has_header"), F.posexplode(records).alias("position", "line"))
+    below_header = lines.where(~F.col("has_header") | (F.col("position") > 0)).hint("rebalance")
     fields = F.from_csv("line", _TEXT_FIELDS, {"sep": separator, "escape": '"'})
     parsed = with_costly_column(below_header, "record", fields)
     return parsed.select(*origin, *(_typed(name, F.col("record")[name]) for name in FIELDS))
 
 
+def parse_training_files(files: DataFrame, separator: str = ",") -> DataFrame:
+    """The typed records of the files in the column ``content``, after the file's other columns."""
+    return _parse_pieces(spread(files), F.lit(True), [name for name in files.columns if name != "content"], separator)
+
+
+def _whole_record_pieces(lines: DataFrame, separator: str) -> DataFrame:
+    """Each ``file`` as the ``content`` of pieces that no record straddles; ``piece`` counts from 0.
+
+    Lines are gathered into chunks. Each chunk works out whether it would end inside quotes, both if
+    it began inside them and if not. A scan over those two bits alone tells which chunks really begin
+    inside a field, and such a chunk is joined to the one before.
+    """
+    place, text = ["file", "split", "chunk"], F.col("text")
+    numbered = lines.withColumn("number", F.monotonically_increasing_id())
+    ordered_lines = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
+    chunks = numbered.groupBy("file", "split", F.expr(f"number div {LINES_PER_CHUNK}").alias("chunk"))
+    chunks = materialize(chunks.agg(F.concat(F.array_join(ordered_lines, "\n"), F.lit("\n")).alias("text")))
+
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    summaries = chunks.select(
+        *place,
+        _ends_in_quotes(text, separator).cast("int").alias("from_outside"),
+        _ends_in_quotes(F.concat(F.lit('"'), text), separator).cast("int").alias("from_inside"),
+        text.rlike(r"[^\r\n]").alias("filled"),
+    )
+    # A chunk keeps the state, flips it or sets it. So the state is the last one set, flipped by those since.
+    before = Window.partitionBy("file").orderBy("split", "chunk").rowsBetween(Window.unboundedPreceding, -1)
+    flips = summaries.withColumn("flips", F.count_if(from_outside > from_inside).over(before))
+    last_set = F.last(F.when(from_outside == from_inside, from_outside + F.col("flips")), ignorenulls=True).over(before)
+    is_cut = ((F.zeroifnull(last_set) + F.col("flips")) % 2 == 0) & (F.count_if("filled").over(before) > 0)
+    so_far = before.rowsBetween(Window.unboundedPreceding, 0)
+    pieces = flips.withColumn("is_cut", is_cut).select(*place, F.count_if("is_cut").over(so_far).alias("piece"))
+    content = F.array_join(F.sort_array(F.collect_list(F.struct("split", "chunk", "text")))["text"], "")
+    return chunks.join(as_lookup(pieces), place).groupBy("file", "piece").agg(content.alias("content"))
+
+
 def read_training_csv(spark: SparkSession, path: str, separator: str = ",", multi_line: bool = True) -> DataFrame:
     """The typed records of the CSV files under ``path``, each with the ``file`` it came from.
 
-    Files are read whole, because Spark's own multi-line mode rewrites the line ends inside quoted
-    fields. Pass ``multi_line=False`` if no field spans lines: files of any size are then split.
+    Files of any size are read in splits. Spark's own multi-line mode cannot do that, and rewrites the
+    line ends inside quoted fields. Pass ``multi_line=False`` if no field spans lines, which saves the shuffles.
     """
     reader, file = spark.read.option("recursiveFileLookup", "true"), F.col("_metadata.file_path").alias("file")
     if multi_line:
-        contents = reader.text(path, wholetext=True).select(file, F.col("value").alias("content"))
-        return parse_training_files(contents, separator)
+        lines = reader.text(path, lineSep="\n").select(file, F.col("_metadata.file_block_start").alias("split"), "value")
+        return _parse_pieces(_whole_record_pieces(lines, separator), F.col("piece") == 0, ["file"], separator)
     records = reader.csv(path, _TEXT_FIELDS, sep=separator, header=True, escape='"')
     return records.select(file, *(_typed(name, F.col(name)) for name in FIELDS))

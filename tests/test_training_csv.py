@@ -9,6 +9,7 @@ import pytest
 
 from plaudit.jobs.training import load_records
 from plaudit.plans.training import load_training_csv
+from plaudit.sources import training_csv
 from plaudit.sources.training_csv import parse_training_files, read_training_csv
 from tests.comparing import assert_rows, records, run_sql
 from tests.rows import frame
@@ -57,6 +58,15 @@ def test_files_in_a_folder(spark, tmp_path):
     assert_rows(read_training_csv(spark, str(tmp_path)).drop("file"), EXPECTED)
 
 
+def test_one_large_file_is_cut_by_several_tasks(spark, tmp_path, change_setting, monkeypatch):
+    monkeypatch.setattr(training_csv, "LINES_PER_CHUNK", 3)
+    change_setting("spark.sql.files.maxPartitionBytes", 5000)
+    content = "\n" * 7 + '\n5" disk,,1,,,,,,a stray quote\n'.join(map(random_file, range(60)))
+    (tmp_path / "all.csv").write_bytes(content.encode())
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+    assert_rows(read_training_csv(spark, str(tmp_path)).drop("file"), parse_with_python(content))
+
+
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_another_separator(spark, tmp_path, multi_line):
     (tmp_path / "labels.csv").write_text('h\n a;1;0;x;;;;;"uno; ""due"", tre\\"\n')
