@@ -16,9 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plaudit import schemas
 from plaudit.jobs import catalogs, export
+from plaudit.jobs.access_log import RequestLog
 from plaudit.jobs.chain import run_chain
-from plaudit.jobs.collector import FAILED_CALLS, run_collector
+from plaudit.jobs.collector import FAILED_CALLS, run_collector, run_raw_collector
 from plaudit.jobs.consumer import ConsumerGroup
+from plaudit.jobs.recovery import recover_rejects
 from plaudit.jobs.results import ResultArchive
 from plaudit.jobs.scoring import ResultStore, replay_since
 from plaudit.jobs.training import run_training
@@ -28,6 +30,9 @@ from plaudit.operators import collect
 from plaudit.operators.geo import Locator
 from plaudit.operators.lexicon import WordList
 from plaudit.operators.lines import LOG_TYPE
+from plaudit.operators.scaling import Period
+from plaudit.operators.shares import DASHBOARD_MINUTES
+from plaudit.operators.terms import answer_searches
 from plaudit.plans import inputs
 from plaudit.plans.catalogue import PLANS, describe
 from plaudit.session import build_session
@@ -43,7 +48,7 @@ from plaudit.streaming.enrichment import start_enrichment
 from plaudit.streaming.hourly import HourlyShares
 from plaudit.streaming.ingest import start_ingest, start_ingest_once
 from plaudit.streaming.matching import ChartMatches
-from plaudit.streaming.scoring import start_scoring
+from plaudit.streaming.scoring import start_indexing, start_scoring
 from plaudit.streaming.sliding import SlidingShares
 from plaudit.streaming.totals import RunningShares
 
@@ -74,6 +79,11 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 _FORMAT = _option("--format", "format of the input files", choices=["parquet", "json"], default="parquet")
 _OUTPUT = _required("--output", "folder to write to")
 _TOPIC = _required("--topic", "kafka://host:port/name, or the folder of a topic")
@@ -83,16 +93,25 @@ _SCORED = _required("--scored", "folder of archived, scored comments")
 _CHARTS = _required("--charts", "folder of saved chart responses")
 _THREADS = _required("--threads", "folder of saved comment-thread responses")
 _REQUESTS = _required("--requests", "folder of requests")
+_FAILURES = _required("--failures", "folder for the failed calls")
+_STORE = _required("--store", "the output folder of the score command")
+_LABEL = _option("--label", "name of this run; running it again publishes nothing new")
+_DELIVERY = (
+    _FORMAT,
+    _required("--index", "index URL or bulk folder"),
+    _required("--refusals", "folder for the refused documents"),
+    _LABEL,
+)
 _STOP_LIST = _option("--lexicon", "Parquet word list with the stop words (default: Spark's Italian list)")
 _PENALTY = _option("--penalty", "strength of the squared-weight penalty", type=float, default=0.0)
-_SINGLE_LINE = _option("--single-line", "no CSV field spans lines, so large files can be split", action="store_true")
+_SINGLE_LINE = _option("--single-line", "no CSV field spans lines, which makes reading cheaper", action="store_true")
 _TRAINING = (_STOP_LIST, _PENALTY, _SINGLE_LINE)
 _COLLECTION = (
     _CHARTS,
     _THREADS,
     _FORMAT,
     _option("--regions", "country codes; give none for every country", nargs="*", default=collect.DEFAULT_REGIONS),
-    _option("--label", "name of this run; running it again publishes nothing new"),
+    _LABEL,
 )
 _STREAM = (
     _required("--checkpoint", "shared folder for the stream's position"),
@@ -112,6 +131,13 @@ def _run_stream(args: Namespace, start: Callable[[str, str | None], StreamingQue
     runner.supervise(lambda: start(args.checkpoint, args.every), args.restarts)
 
 
+def _hand_over(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show()
+
+
 def _read_options(args: Namespace) -> dict[str, str]:
     return dict(getattr(args, "read_option", None) or ())
 
@@ -128,7 +154,7 @@ def _scored(spark: SparkSession, args: Namespace, stream: bool = False) -> DataF
     "collect",
     *_COLLECTION,
     _REQUESTS,
-    _required("--failures", "folder for the failed calls"),
+    _FAILURES,
     _option("--videos", "videos per chart", type=int, default=collect.VIDEOS_PER_CHART),
     _option("--comments", "comments per video", type=int, default=collect.THREADS_PER_VIDEO),
 )
@@ -141,6 +167,25 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
     failures.read(FAILED_CALLS).groupBy("call_kind", "reason").count().show()
 
 
+@_command(
+    "collect-raw",
+    _required("--responses", "folder of calls saved with the API's own JSON as their body"),
+    _FORMAT,
+    _REQUESTS,
+    _FAILURES,
+    _option("--regions", "country codes (default: all charts)", nargs="*"),
+    _option("--videos", "videos per chart (default: all)", type=int),
+    _option("--comments", "comments per video (default: all)", type=int),
+    _LABEL,
+)
+def _collect_raw(spark: SparkSession, args: Namespace) -> None:
+    """Publish the comments in responses saved as the API returned them."""
+    saved = landing.read_folder(spark, args.responses, schemas.RAW_RESPONSES, args.format)
+    requests, failures = SegmentFolder(spark, args.requests), SegmentFolder(spark, args.failures)
+    outcomes = run_raw_collector(saved, requests, failures, args.regions, args.videos, args.comments, args.label)
+    outcomes.groupBy("outcome").count().show()
+
+
 @_command(
     "ingest",
     _REQUESTS,
@@ -196,14 +241,14 @@ def _import_model(spark: SparkSession, args: Namespace) -> None:
 )
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score the comment topic with the newest model, and store each comment with its batch's shares."""
-    store, deliver = ResultStore(spark, args.output), None
     if args.csv:
         _train(spark, args)
+    scoring = _topic(spark, args), ModelRegistry(spark, args.models).latest, ResultStore(spark, args.output)
     if args.index:
-        refusals = SegmentFolder(spark, f"{args.output}/refused-documents")
-        deliver = partial(export.deliver_stored_batch, store, open_index(spark, args.index), refusals)
-    topic, registry = _topic(spark, args), ModelRegistry(spark, args.models)
-    _run_stream(args, partial(start_scoring, topic, registry.latest, store, start=args.start, after_batch=deliver))
+        delivery = open_index(spark, args.index), SegmentFolder(spark, f"{args.output}/refused-documents")
+        _run_stream(args, partial(start_indexing, *scoring, *delivery, start=args.start))
+    else:
+        _run_stream(args, partial(start_scoring, *scoring, start=args.start))
 
 
 @_command("run-all", *_COLLECTION, _MODELS, _OUTPUT)
@@ -221,13 +266,44 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
     _TOPIC,
     _MODELS,
     _OUTPUT,
-    _required("--since", "ISO 8601 time, UTC unless it has an offset", type=datetime.fromisoformat),
+    _required("--since", "ISO 8601 time, UTC unless it has an offset", type=_instant),
 )
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Score the comment topic again from a point in time, beside the existing results."""
-    since = args.since if args.since.tzinfo else args.since.replace(tzinfo=timezone.utc)
     release, store = ModelRegistry(spark, args.models).latest(), ResultStore(spark, args.output)
-    print(f"rebuilt {replay_since(_topic(spark, args).read(), F.lit(since), release, store).count()} rows")
+    rebuilt = replay_since(_topic(spark, args).read(args.since), F.lit(args.since), release, store)
+    print(f"rebuilt {rebuilt.count()} rows")
+
+
+@_command("recover", _STORE, _MODELS)
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Repair the store's rejected records where that needs no guessing, and store their comments."""
+    outcomes = recover_rejects(ResultStore(spark, args.store), ModelRegistry(spark, args.models).latest())
+    outcomes.groupBy("old_status", "status").count().show()
+
+
+@_command(
+    "search",
+    _STORE,
+    _option("text", "words of which a comment must hold one", nargs="?"),
+    _option("--phrase", "the words must follow each other", action="store_true"),
+    _option("--since", "earliest time, ISO 8601 and UTC unless it has an offset", type=_instant),
+    _option("--until", "latest time", type=_instant),
+    _option("--searches", "folder of saved searches to answer instead of the text"),
+    _FORMAT,
+    _option("--output", "new folder for all hits as Parquet (default: show the first ones)"),
+)
+def _search(spark: SparkSession, args: Namespace) -> None:
+    """Search the comments that the score command has stored so far."""
+    if (args.text is None) == (args.searches is None):
+        raise SystemExit("give either a text or --searches")
+    if args.searches:
+        searches = landing.read_folder(spark, args.searches, schemas.SEARCH_REQUESTS, args.format)
+    else:
+        search = F.struct(*map(F.lit, (0, args.text, args.phrase, args.since, args.until)))
+        searches = spark.range(1).select(search.cast(f"struct<{schemas.SEARCH_REQUESTS}>").alias("it")).select("it.*")
+    during = Period.between(args.since, args.until).widened(1) if args.since or args.until else None
+    _hand_over(answer_searches(ResultStore(spark, args.store).as_scored_comments(during), searches), args.output)
 
 
 @_command("consume", _TOPIC, _required("--group", "name of the consumer group"), _OUTPUT)
@@ -268,6 +344,12 @@ def _ship_logs(spark: SparkSession, args: Namespace) -> None:
     _run_stream(args, partial(connectors.start_log_shipper, lines, _topic(spark, args), log_type=args.type))
 
 
+@_command("load-log", _required("--lines", "folder of numbered log lines"), _FORMAT, _OUTPUT)
+def _load_log(spark: SparkSession, args: Namespace) -> None:
+    """Parse access log lines into a request table, replacing earlier loads of the same files."""
+    RequestLog(spark, args.output).load(landing.read_folder(spark, args.lines, schemas.ACCESS_LOG_LINES, args.format))
+
+
 @_command("lines-to-topic", _required("--files", "folder of text files"), _TOPIC, *_STREAM)
 def _lines_to_topic(spark: SparkSession, args: Namespace) -> None:
     """Publish text lines in schema-and-payload envelopes."""
@@ -306,10 +388,17 @@ def _match(spark: SparkSession, args: Namespace) -> None:
     _run_stream(args, partial(ChartMatches(spark, args.output).start, charts, threads))
 
 
-@_command("dashboard", _required("--store", "the output folder of the score command"), _OUTPUT, *_STREAM)
+@_command(
+    "dashboard",
+    _STORE,
+    _OUTPUT,
+    _option("--minutes", "length of the range", type=int, default=DASHBOARD_MINUTES),
+    *_STREAM,
+)
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the dashboard's panels from the result store."""
-    _run_stream(args, partial(Dashboard(spark, args.output).start, ResultStore(spark, args.store).as_scored_comments))
+    """Refresh the dashboard's panels from the recent batches of the result store."""
+    recent = partial(ResultStore(spark, args.store).recent_comments, args.minutes)
+    _run_stream(args, partial(Dashboard(spark, args.output, args.minutes).start, recent))
 
 
 _MERGES = {
@@ -350,17 +439,19 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     print(f"exported {export.export_documents(_scored(spark, args), args.output).count()} documents")
 
 
-@_command(
-    "deliver",
-    _SCORED,
-    _FORMAT,
-    _required("--index", "index URL or bulk folder"),
-    _required("--refusals", "folder for the refused documents"),
-)
+@_command("deliver", _SCORED, *_DELIVERY)
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Send the result documents of archived batches to a search index."""
     index, refusals = open_index(spark, args.index), SegmentFolder(spark, args.refusals)
-    export.deliver_batches(_scored(spark, args), index, refusals).groupBy().sum("delivered", "refused").show()
+    export.deliver_batches(_scored(spark, args), index, refusals, args.label).groupBy().sum("delivered", "refused").show()
+
+
+@_command("deliver-queued", _required("--queued", "folder of documents that another writer left"), *_DELIVERY)
+def _deliver_queued(spark: SparkSession, args: Namespace) -> None:
+    """Check queued documents against the mapping, and send those that fit to a search index."""
+    queued = landing.read_folder(spark, args.queued, schemas.QUEUED_DOCUMENTS, args.format)
+    index, refusals = open_index(spark, args.index), SegmentFolder(spark, args.refusals)
+    export.deliver_queued(queued, index, refusals, args.label).groupBy("reason").count().show(truncate=False)
 
 
 @_command("summarise", _SCORED, _FORMAT, _OUTPUT)
@@ -377,11 +468,7 @@ def _summarise(spark: SparkSession, args: Namespace) -> None:
 )
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made report or backfill over an archive."""
-    result = PLANS[args.name](spark, args.archive)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _hand_over(PLANS[args.name](spark, args.archive), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -50,6 +50,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def publish(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, refusing to replace anything."""
     system, old = _locate(spark, source)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from plaudit import schemas
 from plaudit.functions import ratios
 from plaudit.operators.collect import flatten_comments, flatten_videos, succeeded
-from plaudit.operators.merging import add, merged_rows
+from plaudit.operators.merging import add, merged_rows, narrowed
 from plaudit.operators.scaling import top_per_group
 from plaudit.operators.shares import with_video
+from plaudit.session import materialize
 from plaudit.sinks.tables import KeyedTable
 
 
@@ -36,10 +37,11 @@ class VideoCatalog:
     def merge(self, charts: DataFrame) -> None:
         """Add chart responses. The sightings saved with each load tell which charts and regions are new."""
         known = self._table.read_side("sightings", self._SIGHTINGS)
-        unseen = succeeded(charts).join(known, "chart_id", "left_anti")
-        sightings = flatten_videos(unseen).where(F.col("video_id").isNotNull())
+        unseen = succeeded(charts).join(narrowed(known, charts, ["chart_id"]), "chart_id", "left_anti")
+        sightings = materialize(flatten_videos(unseen).where(F.col("video_id").isNotNull()))
         pair = ["video_id", "region_code"]
-        new_pairs = sightings.select(pair).dropna().distinct().join(known.select(pair).distinct(), pair, "left_anti")
+        known_pairs = narrowed(known, sightings, pair).select(pair).distinct()
+        new_pairs = sightings.select(pair).dropna().distinct().join(known_pairs, pair, "left_anti")
         new_regions = new_pairs.groupBy("video_id").agg(F.count("*").alias("regions"))
         titled = F.struct("charted_at", "chart_id", (-F.col("chart_pos")).alias("height"), "video_title")
         videos = (
@@ -87,7 +89,7 @@ class CommentCatalog:
 
         Partitioning by response lets each task drop a comment's repeats within a response itself.
         """
-        known = self._table.read_side("responses", "response_id bigint")
+        known = narrowed(self._table.read_side("responses", "response_id bigint"), responses, ["response_id"])
         unseen = with_video(succeeded(responses)).join(known, "response_id", "left_anti")
         comments = (
             flatten_comments(unseen.repartition("response_id"))
@@ -125,10 +127,8 @@ class LatestShares:
             .groupBy("video_id", "batch_no")
             .agg(F.max("created_at").alias("last_comment_at"), *ratios.count_predictions())
         )
-        stored = self.read().select("video_id", F.col("batch_no").alias("stored_batch"))
-        newer = (
-            top_per_group(batches, ["video_id"], [F.desc("batch_no")], 1, "recency")
-            .join(stored, "video_id", "left")
-            .where(F.col("stored_batch").isNull() | (F.col("batch_no") > F.col("stored_batch")))
-        )
+        latest = materialize(top_per_group(batches, ["video_id"], [F.desc("batch_no")], 1, "recency"))
+        stored = narrowed(self.read(), latest, ["video_id"]).select("video_id", F.col("batch_no").alias("stored_batch"))
+        is_newer = F.col("stored_batch").isNull() | (F.col("batch_no") > F.col("stored_batch"))
+        newer = latest.join(stored, "video_id", "left").where(is_newer)
         self._table.upsert(newer.select("video_id", "batch_no", "last_comment_at", *ratios.share_columns()))

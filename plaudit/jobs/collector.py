@@ -6,14 +6,25 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plaudit.operators import collect
-from plaudit.session import in_parallel
+from plaudit.session import in_parallel, materialize
 from plaudit.sinks.segments import SegmentFolder
+from plaudit.sources import api_responses
 
 FAILED_CALLS = "call_kind string, call_id bigint, region_code string, video_id string, message string, reason string"
 
 
+def _publish(
+    comments: DataFrame, failed: DataFrame, requests: SegmentFolder, failures: SegmentFolder, label: str | None
+) -> DataFrame:
+    comments = materialize(comments)
+    outputs = [(requests, collect.to_requests(comments)), (failures, failed)]
+    in_parallel(comments.sparkSession, [partial(folder.append, rows, label) for folder, rows in outputs])
+    return comments
+
+
 def run_collector(
     charts: DataFrame,
     responses: DataFrame,
@@ -30,6 +41,28 @@ def run_collector(
     same ``label`` publishes nothing.
     """
     comments = collect.collect_comments(charts, responses, regions, videos_per_chart, threads_per_video)
-    outputs = [(requests, collect.to_requests(comments)), (failures, collect.failed_calls(charts, responses))]
-    in_parallel(charts.sparkSession, [partial(folder.append, rows, label) for folder, rows in outputs])
-    return comments
+    return _publish(comments, collect.failed_calls(charts, responses), requests, failures, label)
+
+
+def run_raw_collector(
+    saved: DataFrame,
+    requests: SegmentFolder,
+    failures: SegmentFolder,
+    regions: Collection[str] | None = None,
+    videos_per_chart: int | None = None,
+    threads_per_video: int | None = None,
+    label: str | None = None,
+) -> DataFrame:
+    """:func:`run_collector` for calls saved in the API's own shape, by default for all charts and without limits.
+
+    Returns the comments and the failed calls, told apart by ``outcome``: comment, comments_disabled or other.
+    """
+    calls = materialize(api_responses.parse_calls(saved))
+    charts = collect.succeeded(api_responses.as_charts(calls))
+    videos = collect.flatten_videos(collect.in_regions(charts, regions) if regions else charts, videos_per_chart)
+    comments = collect.flatten_comments(collect.attach_videos(api_responses.as_threads(calls), videos), threads_per_video)
+    failed = collect.classify_errors(calls)
+    report = failed.select("call_kind", F.col("response_id").alias("call_id"), "region_code", "video_id", "message", "reason")
+    published = _publish(comments, report, requests, failures, label).withColumn("outcome", F.lit("comment"))
+    unanswered = failed.select("chart_id", "response_id", "video_id", "message", F.col("reason").alias("outcome"))
+    return published.unionByName(unanswered, allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit import schemas
-from plaudit.operators.offsets import PARTITION, account_for
+from plaudit.operators.offsets import PARTITION, account_for, seek
 from plaudit.operators.scaling import broadcast_if_small
 from plaudit.session import materialize
 from plaudit.sinks.tables import KeyedTable
@@ -45,18 +45,11 @@ class ConsumerGroup:
         if not 0 < portion <= 1:
             raise ValueError("portion must be above 0 and at most 1")
         offset = F.col("record_offset")
-        positioned = records.join(broadcast_if_small(self.positions()), PARTITION, "left")
-        unread = positioned.where(F.col("next_offset").isNull() | (offset >= F.col("next_offset")))
+        unread = seek(records, self.positions(), keep_others=True)
         postponed = F.floor((F.max(offset) - F.min(offset)) * (1 - portion))
-        spans = materialize(
-            unread.groupBy(PARTITION).agg(
-                F.min(offset).alias("first"), (F.max(offset) + 1 - postponed).alias("next_offset")
-            )
-        )
-        if spans.isEmpty():
+        ends = materialize(unread.groupBy(PARTITION).agg((F.max(offset) + 1 - postponed).alias("next_offset")))
+        if ends.isEmpty():
             return False
-        taken = records.join(broadcast_if_small(spans), PARTITION).where(
-            (offset >= F.col("first")) & (offset < F.col("next_offset"))
-        )
-        self._positions.upsert(spans, sides={"records": taken.select(*records.columns)})
+        taken = unread.join(broadcast_if_small(ends), PARTITION).where(offset < F.col("next_offset"))
+        self._positions.upsert(ends, sides={"records": taken.select(*records.columns)})
         return True

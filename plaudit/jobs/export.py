@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit import schemas
-from plaudit.jobs.results import batch_results
-from plaudit.jobs.scoring import ResultStore
+from plaudit.functions import ratios
+from plaudit.jobs.results import batch_counts, batch_results
+from plaudit.jobs.scoring import POSITION, ResultStore
 from plaudit.operators import documents, shares
-from plaudit.sinks.search_index import REFUSALS, SearchIndex
+from plaudit.operators.merging import narrowed
+from plaudit.operators.scaling import broadcast_if_small, with_costly_column
+from plaudit.session import cached, materialize
+from plaudit.sinks.search_index import REFUSALS, BulkFolder, SearchIndex
 from plaudit.sinks.segments import SegmentFolder, new_label, read_paths
 from plaudit.sinks.tables import KeyedTable
 
@@ -18,61 +22,100 @@ _DAILY_SUMMARY = f"""
 
 
 def export_documents(scored: DataFrame, folder: str) -> DataFrame:
-    """Append the result documents of the batches not yet in ``folder``, one per line.
+    """Append the result documents that are not yet in ``folder``, one per line.
 
-    Each export records its batches in a hidden subfolder, so exporting again doubles nothing.
-    Returns the ``result_id``, ``field_names`` and ``document`` of what this call exported.
+    Each export records its result ids in a hidden subfolder, so exporting again doubles nothing
+    and completes a batch that was exported in part. Returns the ``result_id``, ``field_names``
+    and ``document`` of what this call exported.
     """
-    spark = scored.sparkSession
+    spark, counts = scored.sparkSession, batch_counts(scored)
     output = SegmentFolder(spark, folder, "text")
-    exported = read_paths(spark, [f"{export.path}/_ledger/batches" for export in output.segments()], "batch_no bigint")
-    fresh = scored.join(exported, "batch_no", "left_anti")
-    lines = batch_results(fresh).select("result_id", documents.present_fields(), documents.document())
+    fresh = batch_results(scored, counts)
+    if ledgers := [f"{export.path}/_ledger/results" for export in output.segments()]:
+        exported = narrowed(read_paths(spark, ledgers, "batch_no bigint, result_id bigint"), counts, ["batch_no"])
+        fresh = fresh.join(broadcast_if_small(exported.select("result_id")), "result_id", "left_anti")
+    lines = materialize(fresh.select("batch_no", "result_id", documents.present_fields(), documents.document()))
 
     def write(path: str, _number: int) -> None:
         lines.select("document").write.text(path)
-        fresh.select("batch_no").distinct().write.parquet(f"{path}/_ledger/batches")
+        lines.select("batch_no", "result_id").write.parquet(f"{path}/_ledger/results")
 
-    if not fresh.isEmpty():
+    if not lines.isEmpty():
         output.publish(new_label(), write)
-    return lines
+    return lines.drop("batch_no")
 
 
-def deliver_results(
-    results: DataFrame, index: SearchIndex, refusals: SegmentFolder, label: str | None = None
-) -> DataFrame:
-    """Send result rows that have a ``document_id`` to an index, creating it if necessary.
+def _deliver(checked: DataFrame, index: SearchIndex, refusals: SegmentFolder, label: str | None) -> DataFrame:
+    """Send each ``document`` without a ``reason`` against it, creating the index if necessary.
 
-    Rows that break the mapping are not sent. They and the rows that the index itself refuses are
-    appended to ``refusals`` with a reason, and returned.
+    The others, and those that the index itself refuses, are appended to ``refusals`` and returned.
     """
     index.create(documents.MAPPING)
-    checked = results.withColumn("reason", documents.mapping_violation())
-    sendable = checked.where(F.col("reason").isNull()).select("document_id", documents.document())
-    refused = checked.where(F.col("reason").isNotNull()).select("document_id", "reason").union(index.deliver(sendable))
-    return read_paths(results.sparkSession, [refusals.append(refused, label).path], REFUSALS)
+    sendable = checked.where(F.col("reason").isNull()).select("document_id", "document")
+    held_back = checked.where(F.col("reason").isNotNull()).select("document_id", "reason")
+    refused = refusals.append(held_back.union(index.deliver(sendable, label)), label)
+    return read_paths(checked.sparkSession, [refused.path], REFUSALS)
+
+
+def deliver_results(
+    results: DataFrame, index: SearchIndex, refusals: SegmentFolder, label: str | None = None
+) -> DataFrame:
+    """Send result rows that have a ``document_id`` to an index, and return the refused ones with their reason."""
+    checked = results.select("document_id", documents.document(), documents.mapping_violation().alias("reason"))
+    return _deliver(checked, index, refusals, label)
 
 
 def deliver_stored_batch(
     store: ResultStore, index: SearchIndex, refusals: SegmentFolder, batch: tuple[str, int]
 ) -> None:
     """Deliver one micro-batch of the result store. A comment's place in the topic is its id."""
-    document_id = F.concat_ws(":", "topic", "partition_no", "record_offset")
-    results = store.results.read_batch(batch).withColumn("document_id", document_id)
+    results = store.results.read_batch(batch).withColumn("document_id", F.concat_ws(":", *POSITION))
     deliver_results(results, index, refusals, label="-".join(map(str, batch)))
 
 
-def deliver_batches(scored: DataFrame, index: SearchIndex, refusals: SegmentFolder) -> DataFrame:
+def indexed_comments(index: BulkFolder) -> DataFrame:
+    """Read back what :func:`deliver_stored_batch` sent: position, batch, result columns and document."""
+
+    def number(text: str, separator: str, place: int) -> Column:
+        return F.split_part(text, F.lit(separator), F.lit(place)).cast("long")
+
+    return documents.with_result_columns(index.documents()).select(
+        number("document_id", ":", -2).alias("partition_no"),
+        number("document_id", ":", -1).alias("record_offset"),
+        number("label", "-", -1).alias("batch_id"),
+        *schemas.RESULT_COLUMNS,
+        "field_names",
+        "document",
+    )
+
+
+def deliver_batches(
+    scored: DataFrame, index: SearchIndex, refusals: SegmentFolder, label: str | None = None
+) -> DataFrame:
     """Deliver the results of archived batches, and count per batch what was taken and refused."""
-    document_id = F.concat_ws(":", "batch_no", "result_id")
-    refused = deliver_results(batch_results(scored).withColumn("document_id", document_id), index, refusals)
-    offered = shares.with_video(scored).groupBy("batch_no").agg(F.count("*").alias("documents"))
+    groups = batch_counts(scored)
+    results = batch_results(scored, groups).withColumn("document_id", F.concat_ws(":", "batch_no", "result_id"))
+    refused = deliver_results(results, index, refusals, label)
+    offered = shares.with_video(groups).groupBy("batch_no").agg(F.sum(ratios.counted_comments()).alias("documents"))
     batch_no = F.substring_index("document_id", ":", 1).cast("long").alias("batch_no")
     returned = refused.groupBy(batch_no).agg(F.count("*").alias("refused"))
     counts = offered.join(returned, "batch_no", "left").fillna({"refused": 0})
     return counts.select("batch_no", "documents", (F.col("documents") - F.col("refused")).alias("delivered"), "refused")
 
 
+def deliver_queued(
+    queued: DataFrame, index: SearchIndex, refusals: SegmentFolder, label: str | None = None
+) -> DataFrame:
+    """Check the JSON documents that another writer queued, send those that fit, and return the refused ones."""
+    checked = with_costly_column(queued, "reason", documents.document_violation(F.col("document"))).select(
+        F.concat_ws(":", F.lit("queued"), "batch_no", "document_id").alias("document_id"),
+        F.regexp_replace("document", r"[\r\n]", " ").alias("document"),
+        "reason",
+    )
+    with cached(checked):
+        return _deliver(checked, index, refusals, label)
+
+
 def write_daily_summary(scored: DataFrame, path: str) -> DataFrame:
     """Replace the dashboard's summary table, shares by day and video with totals, and read it back."""
     table = KeyedTable(scored.sparkSession, path, _DAILY_SUMMARY, ["grain", "comment_day", "video_id"])

@@ -11,31 +11,42 @@ from plaudit import schemas
 from plaudit.functions.times import iso_seconds
 from plaudit.model.classifier import SentimentModel
 from plaudit.operators.scaling import spread
-from plaudit.operators.shares import with_shares
+from plaudit.operators.shares import sentiment_counts, with_shares
 from plaudit.session import in_parallel, materialize
-from plaudit.sinks.tables import BatchTable, KeyedTable
+from plaudit.sinks.tables import BatchTable
 
 _RESULTS = f"result_id bigint, batch_no bigint, {schemas.RESULT}, original_prediction double"
 _GROUP = ["batch_no", "video_id"]
 
 
-def batch_results(scored: DataFrame) -> DataFrame:
+def batch_counts(scored: DataFrame) -> DataFrame:
+    """The saved counts of each video in each batch. Comments without a video count under null."""
+    return materialize(sentiment_counts(scored, _GROUP))
+
+
+def batch_results(scored: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Each archived comment of a video, with that video's shares in its batch and its time as text."""
-    return with_shares(scored, _GROUP).withColumn("created_at", iso_seconds("created_at"))
+    return with_shares(scored, _GROUP, counts).withColumn("created_at", iso_seconds("created_at"))
 
 
 class ResultArchive:
-    """The result table of archived comments, partitioned by ``batch_no``, and its rejects."""
+    """The result table of archived comments and its rejects, both partitioned by ``batch_no``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.results = BatchTable(spark, f"{path}/results", _RESULTS, ["batch_no"])
-        self.rejects = KeyedTable(spark, f"{path}/rejects", f"{schemas.SCORED_COMMENTS}, reason string", ["result_id"])
+        self.rejects = BatchTable(spark, f"{path}/rejects", f"{schemas.SCORED_COMMENTS}, reason string", ["batch_no"])
 
     def store(self, scored: DataFrame) -> None:
-        """Store whole batches, replacing only those. Comments without a video become rejects."""
-        results = batch_results(scored).withColumn("original_prediction", F.col("prediction"))
-        rejects = scored.where(F.col("video_id").isNull()).withColumn("reason", F.lit("no_video"))
-        in_parallel(scored.sparkSession, [partial(self.results.write, results), partial(self.rejects.upsert, rejects)])
+        """Store whole batches, replacing only those, in both tables. Comments without a video become rejects."""
+        counts, lacks_video = batch_counts(scored), F.col("video_id").isNull()
+        results = batch_results(scored, counts).withColumn("original_prediction", F.col("prediction"))
+        rejects = scored.where(lacks_video).withColumn("reason", F.lit("no_video"))
+        batches = counts.groupBy("batch_no").agg(F.bool_and(lacks_video).alias("all"), F.bool_or(lacks_video).alias("some"))
+        writes = [
+            partial(self.results.write, results, emptied=batches.where(F.col("all"))),
+            partial(self.rejects.write, rejects, emptied=batches.where(~F.col("some"))),
+        ]
+        in_parallel(scored.sparkSession, writes)
 
     def rescore(self, model: SentimentModel) -> None:
         """Update every prediction and batch share. A null comment keeps its prediction.

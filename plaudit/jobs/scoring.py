@@ -7,16 +7,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit import schemas
+from plaudit import filesystem, schemas
+from plaudit.functions import ratios
 from plaudit.functions.times import iso_seconds
 from plaudit.model.registry import Release
 from plaudit.operators import offsets
 from plaudit.operators.records import ACCEPTED, accepted, parse_topic, rejected
-from plaudit.operators.scaling import spread
+from plaudit.operators.scaling import Period, spread
 from plaudit.operators.shares import with_shares
-from plaudit.session import cached, in_parallel
+from plaudit.session import cached, in_parallel, materialize
 from plaudit.sinks.segments import new_label
 from plaudit.sinks.tables import BatchTable
+from plaudit.streaming.backfill import instalments_for
+
+POSITION = ["topic", "partition_no", "record_offset"]
 
 _ORIGIN = """
     stream_id string, batch_id bigint, topic string, partition_no bigint, record_offset bigint,
@@ -26,34 +30,67 @@ _REJECTS = f"{_ORIGIN}, status string, record_value binary"
 _BATCH = ["stream_id", "batch_id"]
 
 
+def score_parsed(parsed: DataFrame, release: Release) -> DataFrame:
+    """Parsed records as the store holds them: with a prediction, and their bytes only if they are rejected."""
+    stored = {
+        "record_value": F.when(F.col("status") != ACCEPTED, F.col("record_value")),
+        "event_time": F.col("created_at"),
+        "created_at": iso_seconds("created_at"),
+        "model_version": F.lit(release.version),
+    }
+    return release.model.score(parsed).withColumns(stored).drop("margin", "probability", "record_key", "timestamp_type")
+
+
 class ResultStore:
     """Scored and rejected records, partitioned by stream and micro-batch.
 
-    Batch numbers restart with every new checkpoint. The stream id keeps such runs apart.
+    Batch numbers restart with every new checkpoint. The stream id keeps such runs apart. The name
+    of an empty file gives each batch's period, so that readers of one time open no other batch.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.results = BatchTable(spark, f"{path}/results", _RESULTS, _BATCH)
         self.rejects = BatchTable(spark, f"{path}/rejects", _REJECTS, _BATCH)
+        self._spark, self._periods_folder = spark, f"{path}/periods"
 
     def comments(self) -> DataFrame:
         """The stored comments with their topic position, micro-batch and shares."""
         return self.results.read().select("partition_no", "record_offset", "batch_id", *schemas.RESULT_COLUMNS)
 
-    def as_scored_comments(self) -> DataFrame:
-        """The stored comments in the form that the share and term operators take.
+    def _periods(self) -> list[tuple[Period, tuple[str, str]]]:
+        names = (name.split("~", 3) for name in filesystem.list_names(self._spark, self._periods_folder))
+        return [(Period(int(first), int(last)), (stream_id, batch_id)) for first, last, batch_id, stream_id in names]
+
+    def as_scored_comments(self, during: Period | None = None) -> DataFrame:
+        """The stored comments, or those ``during`` a period, in the form that the share and term operators take.
 
         A record that a replay or a second stream stored again counts once, under its newest model.
         The time is part of the grouping so that a filter on it still reaches the scan.
         """
-        position = ["topic", "partition_no", "record_offset"]
+        if during is None:
+            stored = self.results.read()
+        else:
+            batches = [batch for period, batch in self._periods() if period.overlaps(during)]
+            stored = self.results.read_batch(*filter(self.results.holds_batch, batches)).where(during.holds("event_time"))
         verdict = F.struct(F.col("batch_id").alias("batch_no"), "video_id", "video_title", "comment", "prediction")
-        return (
-            self.results.read()
-            .groupBy(*position, "event_time")
-            .agg(F.max_by(verdict, "model_version").alias("newest"))
-            .select(F.xxhash64(*position).alias("result_id"), F.col("event_time").alias("created_at"), "newest.*")
-        )
+        newest = stored.groupBy(*POSITION, F.col("event_time").alias("created_at"))
+        newest = newest.agg(F.max_by(verdict, "model_version").alias("newest"))
+        return newest.select(F.xxhash64(*POSITION).alias("result_id"), *POSITION, "created_at", "newest.*")
+
+    def recent_comments(self, minutes: int) -> DataFrame:
+        """:meth:`as_scored_comments` for the ``minutes`` up to the latest stored comment."""
+        ends = sorted(((period.last, batch) for period, batch in self._periods()), reverse=True)
+        now = next((last for last, batch in ends if self.results.holds_batch(batch)), None)
+        return self.as_scored_comments(Period() if now is None else Period(now - minutes * 60_000_000, now))
+
+    def store_results(self, comments: DataFrame, batch: tuple[str, int]) -> None:
+        """Store scored comments, which must be cheap to read again, with their videos' shares in this batch."""
+        extremes = F.array(F.min("event_time"), F.max("event_time")).alias("extremes")
+        counts = materialize(comments.groupBy("video_id").agg(*ratios.count_predictions(), extremes))
+        first, last = Period.of(counts.select(F.explode("extremes").alias("time")), "time")
+        if first <= last:
+            filesystem.remember(self._spark, f"{self._periods_folder}/{first}~{last}~{batch[1]}~{batch[0]}", "")
+        self.results.write_batch(with_shares(comments, counts=counts.drop("extremes")), batch)
 
     def score_batch(self, records: DataFrame, release: Release, batch: tuple[str, int]) -> None:
         """Parse and score one batch, and store each comment with its video's shares in that batch.
@@ -63,31 +100,21 @@ class ResultStore:
         lacking = [table for table in (self.results, self.rejects) if not table.holds_batch(batch)]
         if not lacking:
             return
-        scored = release.model.score(parse_topic(records)).select(
-            "topic",
-            "partition_no",
-            "record_offset",
-            "appended_at",
-            "status",
-            F.when(F.col("status") != ACCEPTED, F.col("record_value")).alias("record_value"),
-            "video_id",
-            iso_seconds("created_at").alias("created_at"),
-            F.col("created_at").alias("event_time"),
-            "video_title",
-            "comment",
-            "prediction",
-            F.lit(release.version).alias("model_version"),
-        )
-        with cached(scored):
-            outputs = {self.results: with_shares(accepted(scored)), self.rejects: rejected(scored)}
-            in_parallel(scored.sparkSession, [partial(table.write_batch, outputs[table], batch) for table in lacking])
+        with cached(score_parsed(parse_topic(records), release)) as scored:
+            writes = {
+                self.results: partial(self.store_results, accepted(scored), batch),
+                self.rejects: partial(self.rejects.write_batch, rejected(scored), batch),
+            }
+            in_parallel(scored.sparkSession, [writes[table] for table in lacking])
 
 
 def replay_since(records: DataFrame, start: Column, release: Release, store: ResultStore) -> DataFrame:
-    """Score a topic again from the time ``start`` and return the rebuilt rows.
+    """Score a topic again from the time ``start``, in batches of bounded size, and return the rebuilt rows.
 
     They are stored under a stream id of their own, so no other run's results are overwritten.
     """
-    batch = (f"replay-{new_label()}", 0)
-    store.score_batch(spread(offsets.from_time(records, start)), release, batch)
-    return store.results.read_batch(batch)
+    stream_id, batches = f"replay-{new_label()}", []
+    for instalment in offsets.slices_of(offsets.from_time(records, start), instalments_for(records, at_least=1)):
+        batches.append((stream_id, len(batches)))
+        store.score_batch(spread(instalment), release, batches[-1])
+    return store.results.read_batch(*batches)

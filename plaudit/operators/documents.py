@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.functions import payloads
+from plaudit.operators.scaling import with_costly_column
+
 # The document's fields and their types in the index.
 MAPPING = {
     "dynamic": "strict",
@@ -26,6 +29,9 @@ _COLUMN_OF_FIELD = {"videoId": "video_id", "videoTitle": "video_title"}
 # Lucene's limit on the length of one indexed term.
 _MAX_KEYWORD_BYTES = 32_766
 
+_DATE_FORM = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
+_TOO_LONG, _BAD_DATE = "is too long for a keyword", "does not have the mapped format"
+
 
 def _value(field: str) -> Column:
     return F.col(_COLUMN_OF_FIELD.get(field, field))
@@ -45,6 +51,42 @@ def present_fields() -> Column:
 
 def mapping_violation() -> Column:
     """Why an index with :data:`MAPPING` would refuse a result row, or null if it would not."""
-    return F.when(F.octet_length("video_id") > _MAX_KEYWORD_BYTES, "videoId is too long for a keyword").when(
-        ~F.col("created_at").rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"), "created_at does not have the mapped format"
+    too_long = F.when(F.octet_length("video_id") > _MAX_KEYWORD_BYTES, f"videoId {_TOO_LONG}")
+    return too_long.when(~F.col("created_at").rlike(_DATE_FORM), f"created_at {_BAD_DATE}")
+
+
+def with_result_columns(documents: DataFrame) -> DataFrame:
+    """The inverse of :func:`document`: add the result columns that ``document`` holds, and its ``field_names``."""
+    fields = {name: kind["type"] if kind["type"] in ("long", "double") else "string" for name, kind in MAPPING["properties"].items()}
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    return with_costly_column(documents, "_read", F.from_json("document", schema)).select(
+        *documents.columns,
+        *(F.col("_read")[name].alias(_COLUMN_OF_FIELD.get(name, name)) for name in fields),
+        payloads.field_names(F.col("document")).alias("field_names"),
     )
+
+
+def _member_violation(member: Column) -> Column:
+    """Like the index, this takes any scalar as text and a quoted number as a number."""
+    kind = payloads.json_type(member["value"])
+    text = F.coalesce(payloads.string_value(member["value"]), member["value"])
+    number = F.when(text.rlike(r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"), F.abs(text.try_cast("double")))
+    faults = {
+        "keyword": F.when(F.octet_length(text) > _MAX_KEYWORD_BYTES, _TOO_LONG),
+        "date": F.when(~text.rlike(_DATE_FORM) | text.try_cast("timestamp_ntz").isNull(), _BAD_DATE),
+        "text": F.lit(None).cast("string"),
+        "double": F.when(~F.coalesce(number < float("inf"), F.lit(False)), "is not a number"),
+        "long": F.when(~F.coalesce(number < 2.0**63, F.lit(False)), "is not a 64-bit number"),
+    }
+    fault = F.when(~member["name"].isin(*MAPPING["properties"]), "is not in the mapping")
+    fault = fault.when(kind == "null", None).when(kind.isin("object", "array"), "is not a single value")
+    for mapped, of_type in faults.items():
+        names = [name for name, settings in MAPPING["properties"].items() if settings["type"] == mapped]
+        fault = fault.when(member["name"].isin(names), of_type)
+    return F.concat(member["name"], F.lit(" "), fault)
+
+
+def document_violation(text: Column) -> Column:
+    """Why JSON text from another writer does not fit :data:`MAPPING`, by its first bad field; null if it fits."""
+    faults = F.array_compact(F.transform(payloads.object_members(text), _member_violation))
+    return F.get(F.coalesce(faults, F.array(F.lit("the document is not one JSON object"))), 0)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.addresses import ipv4_number
+from plaudit.functions.text import terms
 from plaudit.functions.times import utc_date
-from plaudit.model.classifier import SentimentModel
 from plaudit.operators.geo import Locator, country_or_unknown
-from plaudit.operators.lexicon import WordList, polarity
+from plaudit.operators.lexicon import WordList
+from plaudit.operators.scaling import attach_group_figures, broadcast_if_small, with_costly_column
+
+CLASSES = ("negative", "neutral", "positive")
 
 
 def enrich(messages: DataFrame, words: WordList, locator: Locator) -> DataFrame:
@@ -17,15 +20,29 @@ def enrich(messages: DataFrame, words: WordList, locator: Locator) -> DataFrame:
     return locator.locate(words.score(messages, "message"), ipv4_number(F.col("ip")))
 
 
-def with_model_verdict(messages: DataFrame, model: SentimentModel, doubt: float = 0.1) -> DataFrame:
-    """Add a ready-made model's ``probability`` and a three-way ``polarity`` for ``message``.
+def with_model_verdict(messages: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add a ready-made three-class model's ``<class>_score`` columns and ``polarity`` for ``message``.
 
-    A message is neutral if its words do not move the model at all, or if the probability lies
-    within ``doubt`` of one half.
+    ``weights`` has a ``<class>_weight`` per ``feature``: a term, two joined by a space, or the empty
+    text for the base score. Every occurrence counts. A message is neutral unless another class has
+    the sole highest score. Sums are decimal, so a tie does not depend on the order of additions.
     """
-    undecided = (F.col("margin") == model.intercept) | (F.abs(F.col("probability") - 0.5) <= doubt)
-    verdict = polarity(F.when(undecided, 0).otherwise(F.col("margin")))
-    return model.score(messages, "message").select(*messages.columns, "probability", verdict.alias("polarity"))
+    words, exact = F.col("_terms"), "decimal(28, 9)"
+    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+    features = with_costly_column(messages, "_terms", terms(F.col("message"))).select(
+        "message_id", F.explode(F.concat(F.array(F.lit("")), words, F.array_compact(pairs))).alias("feature")
+    )
+    # Rows with one id are copies, and each brings the empty feature once.
+    copies = F.count_if(F.col("feature") == "")
+    sums = (F.zeroifnull(F.sum(F.col(f"{name}_weight").cast(exact))).alias(name) for name in CLASSES)
+    totals = features.join(broadcast_if_small(weights), "feature", "left").groupBy("message_id").agg(copies.alias("_copies"), *sums)
+    negative, neutral, positive = map(F.col, CLASSES)
+    verdict = F.when(positive > F.greatest(negative, neutral), "positive").when(negative > F.greatest(neutral, positive), "negative")
+    return attach_group_figures(messages, totals, ["message_id"], F.col("_copies")).select(
+        *messages.columns,
+        *((F.col(name).cast("double") / F.col("_copies")).alias(f"{name}_score") for name in CLASSES),
+        verdict.otherwise("neutral").alias("polarity"),
+    )
 
 
 def daily_sentiment_by_country(enriched: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.operators.scaling import broadcast_if_small
+from plaudit.session import materialize
+
 Rule = Callable[[Column, Column], Column]
 
 
@@ -15,13 +18,24 @@ def add(stored: Column, new: Column) -> Column:
     return F.zeroifnull(stored) + new
 
 
+def narrowed(stored: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that may have a key of ``load``, which must be cheap to read again.
+
+    For a load of ordinary size the hashes of its keys are broadcast, so history is filtered where
+    it is read and only what the load touches goes on to a shuffle.
+    """
+    touched = broadcast_if_small(load.select(F.xxhash64(*keys).alias("_touched")))
+    return stored.join(touched, F.xxhash64(*keys) == F.col("_touched"), "left_semi")
+
+
 def merged_rows(stored: DataFrame, new: DataFrame, keys: Sequence[str], rules: Mapping[str, Rule]) -> DataFrame:
     """The rows of ``new``, each column combined with the stored value by ``rule(stored, new)``.
 
     Both sides have one row per key, so the join cannot be skewed, and the stored side keeps growing,
-    so it is never broadcast. For an unknown key the stored value is null, which :func:`add`,
-    ``least`` and ``greatest`` all pass over.
+    so it is :func:`narrowed` and never broadcast. For an unknown key the stored value is null, which
+    :func:`add`, ``least`` and ``greatest`` all pass over.
     """
-    before = stored.select(*keys, *(F.col(name).alias(f"_{name}") for name in rules))
+    new = materialize(new)
+    before = narrowed(stored, new, keys).select(*keys, *(F.col(name).alias(f"_{name}") for name in rules))
     combined = (rule(F.col(f"_{name}"), F.col(name)).alias(name) for name, rule in rules.items())
     return new.join(before.hint("merge"), list(keys), "left").select(*keys, *combined)

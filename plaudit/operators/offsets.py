@@ -2,30 +2,89 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from fractions import Fraction
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.operators.scaling import broadcast_if_small
+from plaudit.operators.scaling import as_lookup, broadcast_if_small
+from plaudit.session import materialize
 
 PARTITION = ["topic", "partition_no"]
 
+# Up to this many partitions, their offsets are written into the filter, where a scan can use them.
+LITERAL_POSITIONS = 200
+
+
+def seek(records: DataFrame, positions: DataFrame, keep_others: bool = False) -> DataFrame:
+    """The records from each partition's ``next_offset`` on. ``positions`` must be cheap to read again.
+
+    Partitions without a position are kept whole with ``keep_others``, and else left out.
+    """
+    offset = F.col("record_offset")
+    known = positions.select(*PARTITION, "next_offset")
+    listed = known.head(LITERAL_POSITIONS + 1)
+    if len(listed) > LITERAL_POSITIONS:
+        positioned = records.join(broadcast_if_small(known), PARTITION, "left")
+        return positioned.where(F.coalesce(offset >= F.col("next_offset"), F.lit(keep_others))).select(*records.columns)
+    sides = (
+        (F.col("topic") == topic) & (F.col("partition_no") == number) & (offset < first if keep_others else offset >= first)
+        for topic, number, first in listed
+    )
+    named = reduce(or_, sides, F.lit(False))
+    return records.where(~named if keep_others else named)
+
 
 def from_time(records: DataFrame, start: Column) -> DataFrame:
     """Each partition from its first offset appended at or after ``start``.
 
     As when a consumer seeks by time, later offsets are read even if their times are older.
     """
-    first = records.where(F.col("appended_at") >= start).groupBy(PARTITION).agg(F.min("record_offset").alias("_first"))
-    sought = records.join(broadcast_if_small(first), PARTITION)
-    return sought.where(F.col("record_offset") >= F.col("_first")).select(*records.columns)
+    later = records.where(F.col("appended_at") >= start)
+    return seek(records, materialize(later.groupBy(PARTITION).agg(F.min("record_offset").alias("next_offset"))))
+
 
+def quantile_cuts(value: Column | str, slices: int) -> Column:
+    """An aggregate for the last value of each of ``slices`` about equally large slices."""
+    return F.percentile_approx(value, [number / slices for number in range(1, slices + 1)], 1000)
 
-def with_offset_slice(records: DataFrame, slices: int, name: str) -> DataFrame:
-    """Cut each partition's offset range into equal ``slices`` and add the record's, from 0."""
-    ranges = records.groupBy(PARTITION).agg(F.min("record_offset").alias("_low"), F.max("record_offset").alias("_high"))
-    progress = (F.col("record_offset") - F.col("_low")) / (F.col("_high") - F.col("_low") + 1)
-    number = F.least(F.floor(progress * slices), F.lit(slices - 1))
-    return records.join(broadcast_if_small(ranges), PARTITION).select(*records.columns, number.alias(name))
+
+def slice_number(value: Column, cuts: Column) -> Column:
+    """The slice, from 0, that holds a value under its :func:`quantile_cuts`. Null is in the first."""
+    return F.size(F.filter(cuts, lambda cut: value > cut))
+
+
+def slices_of(records: DataFrame, slices: int) -> Iterator[DataFrame]:
+    """``records`` in ``slices`` parts of about equal size, each with the next offsets of every partition."""
+    if slices == 1:
+        yield records
+        return
+    offset = F.col("record_offset")
+    bounds = F.array_prepend(quantile_cuts(offset, slices), F.min(offset) - 1).alias("_bounds")
+    cuts = materialize(records.groupBy(PARTITION).agg(bounds))
+    for number in range(slices):
+        later = seek(records, cuts.withColumn("next_offset", F.col("_bounds")[number] + 1))
+        bounded = later.join(broadcast_if_small(cuts), PARTITION).where(offset <= F.col("_bounds")[number + 1])
+        yield bounded.select(*records.columns)
+
+
+def with_offset_slice(records: DataFrame, slices: int, name: str, history: Fraction | None = None) -> DataFrame:
+    """Cut each partition into ``slices`` of about equally many records, and add the record's, from 0.
+
+    Records in the first ``history`` of their partition's offset range get -1, whatever ``slices`` is.
+    """
+    offset, low, high = F.col("record_offset"), F.col("_low"), F.col("_high")
+    figures = records.groupBy(PARTITION).agg(
+        quantile_cuts(offset, slices).alias("_cuts"), F.min(offset).alias("_low"), F.max(offset).alias("_high")
+    )
+    number = slice_number(offset, F.col("_cuts"))
+    if history is not None:
+        done, whole = ((end.cast("decimal(20)") - low) for end in (offset, high))
+        number = F.when(done * history.denominator <= whole * history.numerator, -1).otherwise(number)
+    return records.join(as_lookup(figures), PARTITION).select(*records.columns, number.alias(name))
 
 
 def account_for(consumed: DataFrame, positions: DataFrame) -> DataFrame:

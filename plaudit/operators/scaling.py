@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -160,8 +162,40 @@ def with_preceding(
     )
 
 
+class Period(NamedTuple):
+    """A range of instants in microseconds, both ends included. It is empty if ``first`` exceeds ``last``."""
+
+    first: int = 1
+    last: int = 0
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> Period:
+        """From the least to the greatest value of a time column."""
+        first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+        return cls() if first is None else cls(first, last)
+
+    @classmethod
+    def between(cls, since: datetime | None, until: datetime | None) -> Period:
+        """From one aware time to another. ``None`` leaves that end open."""
+        epoch, micro = datetime.fromtimestamp(0, UTC), timedelta(microseconds=1)
+        return cls((since - epoch) // micro if since else -(2**62), (until - epoch) // micro if until else 2**62)
+
+    def widened(self, seconds: int) -> Period:
+        """The period with a margin at both ends. An empty one stays empty."""
+        margin = seconds * 1_000_000 if self.first <= self.last else 0
+        return Period(self.first - margin, self.last + margin)
+
+    def overlaps(self, other: Period) -> bool:
+        """Whether the two share an instant."""
+        return max(self.first, other.first) <= min(self.last, other.last)
+
+    def holds(self, column: str) -> Column:
+        """Whether a time column lies in the period, as a filter that scans can push down."""
+        return F.col(column).between(*(F.timestamp_micros(F.lit(end)) for end in self))
+
+
 def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """The least and greatest value of a time column, as literals that scans can push down."""
-    bounds = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    earliest, latest = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+    """The least and greatest value of a time column, or nulls, as literals that scans can push down."""
+    first, last = Period.of(rows, column)
+    earliest, latest = (F.timestamp_micros(F.lit(end if first <= last else None).cast("long")) for end in (first, last))
     return earliest, latest

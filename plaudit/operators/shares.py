@@ -34,18 +34,22 @@ def sentiment_counts(scored: DataFrame, keys: Sequence[Column | str]) -> DataFra
     return scored.groupBy(*keys).agg(*ratios.count_predictions())
 
 
-def attach_counts(scored: DataFrame, keys: Sequence[str] = ("video_id",)) -> DataFrame:
-    """Give every comment the two counts of its group. Comments with a null key are left out."""
-    return attach_group_figures(scored, sentiment_counts(scored, keys), keys, ratios.counted_comments())
+def attach_counts(scored: DataFrame, keys: Sequence[str] = ("video_id",), counts: DataFrame | None = None) -> DataFrame:
+    """Give every comment the two counts of its group. Comments with a null key are left out.
+
+    A caller that has already saved the :func:`sentiment_counts` passes them as ``counts``.
+    """
+    figures = sentiment_counts(scored, keys) if counts is None else counts
+    return attach_group_figures(scored, figures, keys, ratios.counted_comments(), stored=counts is not None)
 
 
-def with_shares(scored: DataFrame, keys: Sequence[str] = ("video_id",)) -> DataFrame:
+def with_shares(scored: DataFrame, keys: Sequence[str] = ("video_id",), counts: DataFrame | None = None) -> DataFrame:
     """Give every comment the two counts and two percentages of its group.
 
     The figures repeat on each row of a group, so recount predictions instead of adding them up.
     ``scored`` is read more than once: cache or save it first if it is costly to compute.
     """
-    return attach_counts(scored, keys).select("*", ratios.positive_share(), ratios.negative_share())
+    return attach_counts(scored, keys, counts).select("*", ratios.positive_share(), ratios.negative_share())
 
 
 def is_recent(now: Column, minutes: int = DASHBOARD_MINUTES) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plaudit.functions import ratios
 from plaudit.functions.ratios import NEGATIVE, POSITIVE
 from plaudit.functions.text import terms
-from plaudit.operators.scaling import top_overall, top_per_group, with_costly_column
+from plaudit.operators.scaling import as_lookup, top_overall, top_per_group, with_costly_column
 
 
 def _search_terms(comments: DataFrame, text: str) -> list[str]:
@@ -45,6 +45,33 @@ def match_phrase(comments: DataFrame, phrase: str) -> DataFrame:
     return _candidates(comments, longest).withColumns(figures).where(F.col("occurrences") > 0).drop("_terms")
 
 
+def answer_searches(comments: DataFrame, searches: DataFrame) -> DataFrame:
+    """One row per ``search_id`` and comment that it finds, with the number of ``occurrences``.
+
+    A search has a ``search_text``, which is a ``phrase`` or else any of its terms, and a range
+    ``from_time`` to ``to_time``, in which null is no limit. All searches are answered in one pass:
+    a comment meets only those that share a term with it, and a phrase only through its longest term.
+    """
+    wanted, held, is_phrase = F.col("_wanted"), F.col("_terms"), F.col("_phrase")
+    asked = searches.select(
+        "search_id", "from_time", "to_time", F.col("phrase").eqNullSafe(True).alias("_phrase"), terms(F.col("search_text")).alias("_wanted")
+    )
+    longest = F.array_max(F.transform(wanted, lambda term: F.struct(F.length(term), term.alias("term"))))["term"]
+    anchors = asked.withColumn("_term", F.explode(F.when(is_phrase, F.array(longest)).otherwise(F.array_distinct(wanted))))
+
+    second = F.timestamp_seconds(F.unix_seconds("created_at"))
+    in_range = (F.col("from_time").isNull() | (second >= F.col("from_time"))) & (F.col("to_time").isNull() | (second <= F.col("to_time")))
+    by_term = with_costly_column(comments, "_terms", terms(F.col("comment"))).withColumn("_term", F.explode(F.array_distinct(held)))
+    met = by_term.join(as_lookup(anchors), "_term").where(in_range)
+
+    # A comment with several of a search's terms meets it several times, and counts under the first.
+    hits = F.filter(held, lambda term: F.array_contains(wanted, term))
+    starts = F.filter(held, lambda _, at: F.slice(held, at + 1, F.size(wanted)) == wanted)
+    occurrences = F.when(is_phrase, F.size(starts)).when(F.get(hits, 0) == F.col("_term"), F.size(hits))
+    found = with_costly_column(met, "occurrences", occurrences).where(F.col("occurrences") > 0)
+    return found.select("search_id", *comments.columns, "occurrences")
+
+
 def held_terms(comments: DataFrame) -> DataFrame:
     """One row per comment and distinct ``term`` in it."""
     return comments.withColumn("term", F.explode(F.array_distinct(terms(F.col("comment")))))

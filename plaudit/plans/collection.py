@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from plaudit.jobs.catalogs import CommentCatalog, VideoCatalog
 from plaudit.jobs.chain import run_chain
-from plaudit.jobs.collector import run_collector
+from plaudit.jobs.collector import run_collector, run_raw_collector
 from plaudit.model.registry import Release
 from plaudit.operators import charts, collect
 from plaudit.plans import inputs
 from plaudit.session import scratch_folder
 from plaudit.sinks.segments import SegmentFolder
-from plaudit.sources.archive import read_table
+from plaudit.sources.archive import read_table, read_texts
 from plaudit.streaming import backfill
 from plaudit.streaming.matching import ChartMatches
 
@@ -38,6 +38,17 @@ def collect_trending_comments(spark: SparkSession, archive: str) -> DataFrame:
     )
 
 
+def collect_from_raw_responses(spark: SparkSession, archive: str) -> DataFrame:
+    """Publish the comments in responses saved as the API returned them, and list the calls that failed."""
+    folder = scratch_folder(spark, "raw-collector")
+    requests, failures = SegmentFolder(spark, f"{folder}/requests"), SegmentFolder(spark, f"{folder}/failed-calls")
+    return run_raw_collector(read_texts(spark, archive, "raw_responses"), requests, failures).select(
+        *("chart_id", "chart_pos", "response_id", "thread_pos", "outcome", "video_id", "video_title"),
+        F.col("published_at").alias("created_at"),
+        *("comment", "message"),
+    )
+
+
 def collect_all_regions(spark: SparkSession, archive: str) -> DataFrame:
     """Store the comments of every country's charts, and show how often each run counts a video."""
     comments = collect.collect_comments(*inputs.responses_with_texts(spark, archive), regions=None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit import schemas
+from plaudit.jobs.access_log import RequestLog
 from plaudit.operators import enrich, geo, lexicon, shares
 from plaudit.plans import inputs
 from plaudit.session import scratch_folder
@@ -18,12 +19,8 @@ def enrich_messages_to_files(spark: SparkSession, archive: str) -> DataFrame:
     """Stream the archived messages into JSON-lines files with sentiment and place, and read them back."""
     output = SegmentFolder(spark, scratch_folder(spark, "enriched"), "json")
     words, locator = inputs.word_list(spark, archive), inputs.locator(spark, archive)
-    backfill.from_table(
-        read_table(spark, archive, "inbound_messages"),
-        "received_at",
-        lambda messages, checkpoint: start_enrichment(messages, words, locator, output, checkpoint),
-        text_work=True,
-    )
+    messages = backfill.in_place(spark, archive, "inbound_messages")
+    start_enrichment(messages, words, locator, output, scratch_folder(spark, "checkpoint")).awaitTermination()
     return output.read(schemas.ENRICHED_MESSAGES)
 
 
@@ -35,8 +32,9 @@ def message_sentiment_by_country(spark: SparkSession, archive: str) -> DataFrame
 
 
 def pretrained_message_sentiment(spark: SparkSession, archive: str) -> DataFrame:
-    """Each message with the verdict of the archive's ready-made model, which needs no training."""
-    return enrich.with_model_verdict(read_texts(spark, archive, "inbound_messages"), inputs.saved_model(spark, archive))
+    """Each message with the scores and verdict of the archive's general sentiment model, which needs no training."""
+    weights = read_table(spark, archive, "general_sentiment_weights")
+    return enrich.with_model_verdict(read_texts(spark, archive, "inbound_messages"), weights)
 
 
 def lexicon_model_agreement(spark: SparkSession, archive: str) -> DataFrame:
@@ -53,3 +51,10 @@ def validate_ip_ranges(spark: SparkSession, archive: str) -> DataFrame:
 def access_log_by_country(spark: SparkSession, archive: str) -> DataFrame:
     """The access logs' traffic by the country of the client."""
     return geo.traffic_by_country(read_table(spark, archive, "access_log_lines"), inputs.locator(spark, archive))
+
+
+def load_access_log_requests(spark: SparkSession, archive: str) -> DataFrame:
+    """Load the access logs into a typed request table, and show each line as parsed or set aside."""
+    log = RequestLog(spark, scratch_folder(spark, "request-log"))
+    log.load(read_texts(spark, archive, "access_log_lines"))
+    return log.outcomes()

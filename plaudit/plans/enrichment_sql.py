@@ -14,11 +14,22 @@ MESSAGE_SENTIMENT_BY_COUNTRY = f"""
         count(*) FILTER (polarity = 'neutral') AS neutral_messages, avg(sentiment_score) AS mean_score
     FROM (SELECT DISTINCT * FROM ({ENRICH_MESSAGES_TO_FILES})) GROUP BY ALL"""
 
+_CLASS_SUMS = ", ".join(
+    f"coalesce(sum(CAST({name}_weight AS DECIMAL(28, 9))), 0) AS {name}" for name in ("negative", "neutral", "positive")
+)
+
 PRETRAINED_MESSAGE_SENTIMENT = f"""
-    SELECT message_id, {sql.utc("received_at")} AS received_at, message, ip, probability,
-        CASE WHEN margin = {sql.INTERCEPT} OR abs(probability - 0.5) <= 0.1 THEN 'neutral'
-            WHEN margin > 0 THEN 'positive' ELSE 'negative' END AS polarity
-    FROM {sql.predicted("(SELECT *, coalesce(message, ' ') AS comment FROM inbound_messages)")}"""
+    WITH features AS (
+        SELECT message_id, unnest([''] || words || [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])
+            AS feature
+        FROM (SELECT DISTINCT message_id, {sql.terms("message")} AS words FROM inbound_messages)),
+    scores AS (
+        SELECT message_id, {_CLASS_SUMS} FROM features LEFT JOIN general_sentiment_weights USING (feature) GROUP BY ALL)
+    SELECT message_id, {sql.utc("received_at")} AS received_at, message, ip, negative::DOUBLE AS negative_score,
+        neutral::DOUBLE AS neutral_score, positive::DOUBLE AS positive_score,
+        CASE WHEN positive > greatest(negative, neutral) THEN 'positive'
+            WHEN negative > greatest(neutral, positive) THEN 'negative' ELSE 'neutral' END AS polarity
+    FROM inbound_messages JOIN scores USING (message_id)"""
 
 LEXICON_MODEL_AGREEMENT = f"""
     SELECT video_id, count(*) FILTER (sentiment_score > 0) AS lexicon_positive,
@@ -45,3 +56,23 @@ ACCESS_LOG_BY_COUNTRY = f"""
         count(DISTINCT address) AS addresses,
         count(*) / (SELECT count(*) FROM access_log_lines) * 100 AS traffic_percentage
     FROM {sql.located("(SELECT split_part(line_text, ' ', 1) AS ip FROM access_log_lines)")} GROUP BY 1"""
+
+_COMBINED_FORMAT = (
+    r'^ *([^ "]+) [^ "]+ [^ "]+ \[(\d\d/[A-Z][a-z][a-z]/\d{4}:\d\d:\d\d:[0-5]\d) ([+-])(\d\d)([0-5]\d)\] '
+    r'"([^ "]+) ([^ "]+) ([^ "]+)" (\d{3}) (\d{1,18}) "([^"]*)" "([^"]*)" *$'
+)
+
+LOAD_ACCESS_LOG_REQUESTS = f"""
+    WITH cut AS (
+        SELECT file_id, line_no, unnest(regexp_extract(line_text, '{_COMBINED_FORMAT}', ['client', 'clock', 'sign',
+            'hh', 'mm', 'method', 'target', 'protocol', 'status', 'size', 'referrer', 'user_agent']))
+        FROM access_log_lines),
+    timed AS (
+        SELECT *, try_strptime(clock, '%d/%b/%Y:%H:%M:%S') AS local_time,
+            try_cast(sign || hh AS INTEGER) * 60 + try_cast(sign || mm AS INTEGER) AS ahead
+        FROM cut)
+    SELECT file_id, line_no, client IS NOT NULL AS parsed, client, local_time - to_minutes(ahead) AS requested_at,
+        method, target, protocol, try_cast(status AS INTEGER) AS status_code, try_cast(size AS BIGINT) AS body_bytes,
+        referrer, user_agent
+    FROM access_log_lines
+    LEFT JOIN (FROM timed WHERE year(local_time) > 0 AND abs(ahead) <= 18 * 60) USING (file_id, line_no)"""

@@ -21,12 +21,8 @@ def ingest_requests_to_topic(spark: SparkSession, archive: str) -> DataFrame:
     """Backfill the comment topic from the archived requests, and show the events it then holds."""
     folder = scratch_folder(spark, "ingest")
     topic, quarantine = FolderTopic(spark, f"{folder}/{COMMENT_TOPIC}"), SegmentFolder(spark, f"{folder}/quarantine")
-    backfill.from_table(
-        read_table(spark, archive, "http_requests"),
-        "received_at",
-        lambda requests, checkpoint: start_ingest(requests, topic, quarantine, checkpoint),
-        text_work=True,
-    )
+    requests = backfill.in_place(spark, archive, "http_requests")
+    start_ingest(requests, topic, quarantine, f"{folder}/checkpoint").awaitTermination()
     event = F.col("record_value").cast("string")
     return parse_topic(topic.read()).select(
         "created_at", "video_id", "video_title", "comment", field_names(event).alias("field_names"), event

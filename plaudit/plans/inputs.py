@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaudit.jobs.scoring import ResultStore
 from plaudit.model.classifier import SentimentModel
 from plaudit.model.features import stop_list
+from plaudit.model.registry import Release
 from plaudit.model.training import usable
 from plaudit.operators.geo import Locator
 from plaudit.operators.lexicon import WordList
+from plaudit.session import scratch_folder
 from plaudit.sources.archive import read_table, read_texts
 from plaudit.sources.topics import COMMENT_TOPIC
 from plaudit.sources.training_csv import parse_training_files
+from plaudit.streaming import backfill
+from plaudit.streaming.scoring import start_scoring
 
 
 def stop_words(spark: SparkSession, archive: str) -> tuple[str, ...]:
@@ -25,6 +30,17 @@ def saved_model(spark: SparkSession, archive: str) -> SentimentModel:
     return SentimentModel.from_table(read_table(spark, archive, "model_weights"), stop_words(spark, archive))
 
 
+def streamed_store(spark: SparkSession, archive: str) -> ResultStore:
+    """A new result store that the scoring stream has filled from the comment topic with the saved model."""
+    store, release = ResultStore(spark, scratch_folder(spark, "scoring")), Release(saved_model(spark, archive))
+    backfill.from_topic(
+        read_table(spark, archive, "topic_records"),
+        COMMENT_TOPIC,
+        lambda topic, checkpoint: start_scoring(topic, lambda: release, store, checkpoint),
+    )
+    return store
+
+
 def word_list(spark: SparkSession, archive: str) -> WordList:
     """The sentiment words of the archive's lexicon."""
     return WordList(read_table(spark, archive, "lexicon"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions import ratios, times
+from plaudit.jobs.recovery import recover_rejects
 from plaudit.jobs.results import ResultArchive
 from plaudit.jobs.scoring import ResultStore, replay_since
 from plaudit.jobs.training import run_training, train_and_publish
@@ -90,6 +93,13 @@ def replay_topic_since(spark: SparkSession, archive: str) -> DataFrame:
     return rebuilt.select("partition_no", "record_offset", "appended_at", "video_id", "created_at", "prediction")
 
 
+def recover_rejected_records(spark: SparkSession, archive: str) -> DataFrame:
+    """Repair what the scoring stream rejected, store the comments that this recovers, and show each outcome."""
+    outcomes = recover_rejects(inputs.streamed_store(spark, archive), Release(inputs.saved_model(spark, archive)))
+    record = ("video_id", "created_at", "video_title", "comment")
+    return outcomes.select("partition_no", "record_offset", "old_status", "status", *record, "prediction")
+
+
 def score_stream_to_store(spark: SparkSession, archive: str) -> DataFrame:
     """Train on the CSV files, then stream the comment topic into the result store with batch shares."""
     folder = scratch_folder(spark, "scoring")
@@ -109,10 +119,9 @@ def stream_model_refresh(spark: SparkSession, archive: str) -> DataFrame:
     folder, log = scratch_folder(spark, "model-refresh"), read_table(spark, archive, "topic_records")
     store, registry = ResultStore(spark, folder), ModelRegistry(spark, f"{folder}/models")
     saved = registry.publish(inputs.saved_model(spark, archive)).model
-    first_of_second_half = backfill.instalments_for(log) // 2 + 1
     with backfill.replayed_topic(log, COMMENT_TOPIC) as (topic, arrivals):
         for instalment in arrivals:
-            if instalment.number == first_of_second_half:
+            if instalment.number == arrivals.total // 2 + 1:
                 train_and_publish(inputs.training_rows(spark, archive), saved.stop_words, registry)
             start_scoring(topic, registry.latest, store, f"{folder}/checkpoint").awaitTermination()
     return store.results.read().select(
@@ -120,11 +129,11 @@ def stream_model_refresh(spark: SparkSession, archive: str) -> DataFrame:
     )
 
 
-def live_subscription_from_latest(spark: SparkSession, archive: str) -> DataFrame:
-    """Subscribe once the topic's first instalment is history, and score the rest as it is appended."""
+def live_subscription_from_latest(spark: SparkSession, archive: str, history: Fraction = Fraction(1, 3)) -> DataFrame:
+    """Subscribe after the first third of each partition's offsets, and score the rest as it is appended."""
     folder, log = scratch_folder(spark, "live"), read_table(spark, archive, "topic_records")
     store, release = ResultStore(spark, folder), Release(inputs.saved_model(spark, archive))
-    with backfill.replayed_topic(log, COMMENT_TOPIC, at_least=3) as (topic, arrivals):
+    with backfill.replayed_topic(log, COMMENT_TOPIC, history=history) as (topic, arrivals):
         next(arrivals, None)
         stream = start_scoring(topic, lambda: release, store, f"{folder}/checkpoint", LIVE_INTERVAL, start="latest")
         try:

@@ -53,6 +53,24 @@ REPLAY_TOPIC_SINCE = f"""
         {sql.iso("created_at")} AS created_at, prediction
     FROM {sql.predicted(sql.ACCEPTED_RECORDS)} JOIN starts USING (partition_no) WHERE record_offset >= first_offset"""
 
+_UNWRAPPED_REJECTS = f"""(
+    SELECT partition_no, record_offset, status AS old_status, {sql.RECORD_TEXT} AS original,
+        CASE WHEN try(json_array_length(original)) = 1 THEN CAST(try(json_extract(original, '$[0]')) AS VARCHAR)
+            ELSE original END AS unwrapped
+    FROM {sql.PARSED_TOPIC} WHERE status <> 'accepted')"""
+
+RECOVER_REJECTED_RECORDS = f"""
+    WITH titles AS (
+        SELECT video_title, min(video_id) AS agreed FROM {sql.ACCEPTED_RECORDS}
+        GROUP BY ALL HAVING count(DISTINCT video_id) = 1),
+    repaired AS (
+        SELECT partition_no, record_offset, old_status,
+            CASE WHEN status = 'no_video' AND agreed IS NOT NULL THEN 'accepted' ELSE status END AS status,
+            coalesce(video_id, agreed) AS video_id, {sql.iso("created_at")} AS created_at, video_title, comment
+        FROM {sql.parsed(_UNWRAPPED_REJECTS, "unwrapped")} LEFT JOIN titles USING (video_title))
+    SELECT repaired.*, prediction FROM repaired
+    LEFT JOIN {sql.predicted("(FROM repaired WHERE status = 'accepted')")} USING (partition_no, record_offset)"""
+
 STREAM_RUNNING_SHARES = f"""
     SELECT video_id, max({sql.utc("appended_at")}) AS last_appended_at, {sql.SHARES}
     FROM {sql.predicted(sql.ACCEPTED_RECORDS)} GROUP BY video_id"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plaudit.functions.times import iso_seconds
 from plaudit.operators import estimates, shares, terms
 from plaudit.operators.scaling import time_span
 from plaudit.plans import inputs
@@ -22,6 +23,15 @@ def search_phrase(spark: SparkSession, archive: str, phrase: str = "non mi piace
     return found.select("result_id", "video_id", "comment", "prediction", "occurrences", "first_pos")
 
 
+def search_live_results(spark: SparkSession, archive: str) -> DataFrame:
+    """Answer every saved search, with its words or phrase and its time range, from what the stream has stored."""
+    stored = inputs.streamed_store(spark, archive).as_scored_comments()
+    found = terms.answer_searches(stored, read_table(spark, archive, "search_requests"))
+    return found.withColumn("created_at", iso_seconds("created_at")).select(
+        "search_id", "partition_no", "record_offset", "video_id", "created_at", "comment", "prediction", "occurrences"
+    )
+
+
 def top_terms(spark: SparkSession, archive: str) -> DataFrame:
     """The word cloud: the hundred terms found in the most comments, with their sentiment."""
     return terms.most_used(inputs.comment_texts(spark, archive))

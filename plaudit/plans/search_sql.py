@@ -19,6 +19,18 @@ SEARCH_PHRASE = f"""
         FROM (SELECT *, {_TERMS} AS words FROM scored_comments))
     WHERE len(starts) > 0"""
 
+SEARCH_LIVE_RESULTS = f"""
+    WITH stored AS MATERIALIZED (
+        SELECT *, {_TERMS} AS words, {sql.seconds("created_at")} * 1000000 AS micros
+        FROM {sql.predicted(sql.ACCEPTED_RECORDS)}),
+    asked AS MATERIALIZED (SELECT *, {sql.terms("search_text")} AS wanted FROM search_requests)
+    SELECT search_id, partition_no, record_offset, video_id, {sql.iso("created_at")} AS created_at, comment, prediction,
+        CAST(CASE WHEN phrase THEN len(list_filter(range(len(words)), lambda p: words[p + 1:p + len(wanted)] = wanted))
+            ELSE len(list_filter(words, lambda term: list_contains(wanted, term))) END AS INTEGER) AS occurrences
+    FROM stored JOIN asked ON list_has_any(words, wanted)
+    WHERE occurrences > 0 AND (from_time IS NULL OR micros >= epoch_us(from_time))
+        AND (to_time IS NULL OR micros <= epoch_us(to_time))"""
+
 TOP_TERMS = f"""
     SELECT CAST(row_number() OVER (ORDER BY comments DESC, term) AS INTEGER) AS term_rank, term, comments,
         positive_comments, negative_comments, positive_comments / comments * 100 AS percentuale_positivi

@@ -11,7 +11,7 @@ from plaudit.operators.scaling import time_span
 from plaudit.session import scratch_folder
 from plaudit.sinks.search_index import BulkFolder
 from plaudit.sinks.segments import SegmentFolder
-from plaudit.sources.archive import read_table
+from plaudit.sources.archive import read_table, read_texts
 from plaudit.streaming import backfill
 from plaudit.streaming.bursts import CommentBursts
 from plaudit.streaming.dashboard import Dashboard
@@ -88,6 +88,13 @@ def search_index_delivery(spark: SparkSession, archive: str) -> DataFrame:
     return export.deliver_batches(_scored(spark, archive), index, refusals)
 
 
+def deliver_queued_documents(spark: SparkSession, archive: str) -> DataFrame:
+    """Deliver the documents that another writer queued, and list those that break the mapping with the reason."""
+    folder = scratch_folder(spark, "search-index")
+    index, refusals = BulkFolder(spark, f"{folder}/index"), SegmentFolder(spark, f"{folder}/refused")
+    return export.deliver_queued(read_texts(spark, archive, "queued_documents"), index, refusals)
+
+
 def stream_sliding_shares(spark: SparkSession, archive: str) -> DataFrame:
     """Backfill each video's shares in 15-minute windows that advance every minute."""
     windows = SlidingShares(spark, scratch_folder(spark, "sliding-shares"))

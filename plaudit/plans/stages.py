@@ -23,7 +23,6 @@ from plaudit.sinks.segments import SegmentFolder
 from plaudit.sources.archive import read_table, read_texts
 from plaudit.sources.topics import COMMENT_TOPIC, FolderTopic, Topic
 from plaudit.streaming import backfill, runner
-from plaudit.streaming.scoring import start_scoring
 
 _ENTRY = ("chart_id", "region_code", "chart_pos", "video_id", "video_title")
 _THREAD = ("response_id", "thread_pos", "published_at", "comment")
@@ -174,13 +173,7 @@ def streamed_predictions(spark: SparkSession, archive: str) -> DataFrame:
 
 def streamed_batch_shares(spark: SparkSession, archive: str) -> DataFrame:
     """What the scoring stream stores for the comment topic when it uses the saved model."""
-    store, release = ResultStore(spark, scratch_folder(spark, "scoring")), Release(inputs.saved_model(spark, archive))
-    backfill.from_topic(
-        read_table(spark, archive, "topic_records"),
-        COMMENT_TOPIC,
-        lambda topic, checkpoint: start_scoring(topic, lambda: release, store, checkpoint),
-    )
-    return store.comments()
+    return inputs.streamed_store(spark, archive).comments()
 
 
 def stored_as_one_batch(spark: SparkSession, archive: str) -> DataFrame:
@@ -198,9 +191,10 @@ def freshly_trained_shares(spark: SparkSession, archive: str) -> DataFrame:
     return shares.with_shares(materialize(_predicted(accepted_comments(spark, archive), model)))
 
 
-def saved_model_accuracy(spark: SparkSession, archive: str) -> DataFrame:
-    """The number of training rows, and the fraction that the saved model predicts correctly."""
-    scored = inputs.saved_model(spark, archive).score(inputs.training_rows(spark, archive))
+def training_accuracy(spark: SparkSession, archive: str) -> DataFrame:
+    """Fit the classifier, and give the number of its training rows and the fraction that it predicts correctly."""
+    examples = training.Examples.prepare(inputs.training_rows(spark, archive), inputs.stop_words(spark, archive))
+    scored = training.fit(examples, allow_one_class=True).model.score_counts(examples.rows)
     return scored.agg(F.count("*").alias("training_rows"), evaluation.accuracy().alias("accuracy"))
 
 

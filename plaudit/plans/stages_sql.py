@@ -82,10 +82,6 @@ STORED_AS_ONE_BATCH = f"""
         {sql.WINDOWED_SHARES}
     FROM ({SCORED_RECORDS}) WINDOW grp AS (PARTITION BY video_id)"""
 
-SAVED_MODEL_ACCURACY = f"""
-    SELECT count(*) AS training_rows, avg(CAST(prediction = positive AS DOUBLE)) AS accuracy
-    FROM {sql.predicted(sql.TRAINING_ROWS)}"""
-
 RESULT_TIMES = f"SELECT result_id, {sql.iso('created_at')} AS created_at FROM scored_comments"
 
 VIDEO_COUNTS = f"SELECT video_id, {sql.COUNTS} FROM scored_comments WHERE video_id IS NOT NULL GROUP BY ALL"

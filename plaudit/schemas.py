@@ -11,6 +11,10 @@ THREAD_RESPONSES = """
         snippet struct<published_at string, text_display string>>>>>,
     error_body string"""
 
+RAW_RESPONSES = """
+    response_id bigint, call_kind string, chart_id bigint, region_code string, video_id string,
+    fetched_at timestamp, http_status int, body string"""
+
 HTTP_REQUESTS = """
     request_id bigint, received_at timestamp, event_version string,
     http struct<method string, version string>, url struct<domain string, port int, path string>,
@@ -37,6 +41,12 @@ ACCESS_LOG_LINES = "file_id bigint, line_no bigint, line_text string"
 
 MODEL_WEIGHTS = "bucket bigint, idf double, weight double"
 
+GENERAL_SENTIMENT_WEIGHTS = "feature string, negative_weight double, neutral_weight double, positive_weight double"
+
+QUEUED_DOCUMENTS = "document_id bigint, batch_no bigint, document string"
+
+SEARCH_REQUESTS = "search_id bigint, search_text string, phrase boolean, from_time timestamp, to_time timestamp"
+
 LEXICON = "word string, stop_word boolean, weight int"
 
 PLACE = "country_code string, city string, latitude double, longitude double"

@@ -24,6 +24,8 @@ from plaudit.sinks.tables import SchemaMismatch
 
 REFUSALS = "document_id string, reason string"
 
+_ACTION_START = '{"index":{"_id":'
+
 # Takes method, URL, content type and body; returns the status and the response body.
 Transport = Callable[[str, str, str, bytes], tuple[int, bytes]]
 
@@ -34,8 +36,8 @@ class SearchIndex(Protocol):
     def create(self, mapping: Mapping) -> None:
         """Create the index unless it exists."""
 
-    def deliver(self, documents: DataFrame) -> DataFrame:
-        """Send ``(document_id, document)`` rows. Evaluating the result gives the refused ones."""
+    def deliver(self, documents: DataFrame, label: str | None = None) -> DataFrame:
+        """Send ``(document_id, document)`` rows as the delivery ``label``. Evaluating the result gives the refused."""
 
 
 def _bulk_entries(documents: DataFrame) -> DataFrame:
@@ -56,10 +58,23 @@ class BulkFolder:
         if filesystem.remember(self.spark, f"{self.path}/mapping.json", wanted) != wanted:
             raise SchemaMismatch(f"{self.path} was created with another mapping")
 
-    def deliver(self, documents: DataFrame) -> DataFrame:
-        self.requests.append(_bulk_entries(documents))
+    def deliver(self, documents: DataFrame, label: str | None = None) -> DataFrame:
+        self.requests.append(_bulk_entries(documents), label)
         return read_paths(self.spark, [], REFUSALS)
 
+    def documents(self) -> DataFrame:
+        """What an index holds after loading the files: each ``document_id``'s last ``document`` and its ``label``."""
+        paths = [request.path for request in self.requests.segments()]
+        if not paths:
+            return read_paths(self.spark, [], "document_id string, document string, label string")
+        # Cutting at the start of each action keeps it with its document, and large files can still be split.
+        entries = self.spark.read.text(paths, lineSep=_ACTION_START).where(F.col("value") != "")
+        lines = F.split(F.concat(F.lit(_ACTION_START), "value"), "\n")
+        delivery = F.regexp_extract("_metadata.file_path", r"/([^/]*)/[^/]*\z", 1)
+        sent = F.struct(lines[1].alias("document"), F.regexp_replace(delivery, r"\A\d+-", "").alias("label"))
+        by_id = entries.groupBy(F.get_json_object(lines[0], "$.index._id").alias("document_id"))
+        return by_id.agg(F.max_by(sent, delivery).alias("last")).select("document_id", "last.*")
+
 
 def send_over_http(method: str, url: str, content_type: str, body: bytes) -> tuple[int, bytes]:
     """The default :data:`Transport`. Supply your own to add authentication."""
@@ -90,7 +105,7 @@ class HttpIndex:
         if status >= 300 and b"resource_already_exists_exception" not in body:
             raise OSError(f"could not create {self.url}: {status} {body!r}")
 
-    def deliver(self, documents: DataFrame) -> DataFrame:
+    def deliver(self, documents: DataFrame, label: str | None = None) -> DataFrame:
         return _bulk_entries(documents).mapInArrow(self._send_partition, REFUSALS)
 
     def _send_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit import filesystem
+from plaudit.operators.scaling import Period
 
-_SEGMENT_NAME = re.compile(r"(\d{9})-([\w.-]+)")
+_SEGMENT_NAME = re.compile(r"(\d{9})-([\w.-]+)(?:~(-?\d+)~(-?\d+))?")
 
 # Spark's JSON writer would otherwise cut times to milliseconds and leave null fields out.
 _WRITE_OPTIONS = {
@@ -45,7 +46,8 @@ class SegmentFolder:
 
     A delivery is written under a hidden name and then renamed, so readers, file streams
     included, never see part of it. Its label is in the name: delivering the same label again,
-    as a replayed micro-batch does, changes nothing. Published files are never touched.
+    as a replayed micro-batch does, changes nothing. Published files are never touched. The name
+    can also give the period of its rows, so that readers of another time never open it.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
@@ -53,20 +55,24 @@ class SegmentFolder:
         self.path = path
         self.file_format = file_format
 
-    def segments(self) -> list[Segment]:
-        """The published deliveries, oldest first."""
+    def segments(self, during: Period | None = None) -> list[Segment]:
+        """The published deliveries, oldest first, without those known to hold nothing ``during`` a period."""
         names = (_SEGMENT_NAME.fullmatch(name) for name in filesystem.list_names(self.spark, self.path))
-        return [Segment(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
+        return [
+            Segment(int(name[1]), name[2], f"{self.path}/{name[0]}")
+            for name in names
+            if name and (not during or not name[3] or during.overlaps(Period(int(name[3]), int(name[4]))))
+        ]
 
-    def publish(self, label: str, write: Callable[[str, int], None]) -> Segment:
+    def publish(self, label: str, write: Callable[[str, int], None], period: Period | None = None) -> Segment:
         """Call ``write(folder, number)`` and publish that folder, unless ``label`` is there already."""
         known = self.segments()
         for segment in known:
             if segment.label == label:
                 return segment
         number = known[-1].number + 1 if known else 1
-        name = f"{number:09d}-{label}"
-        if not _SEGMENT_NAME.fullmatch(name):
+        name = "~".join([f"{number:09d}-{label}", *map(str, period or ())])
+        if "~" in label or not _SEGMENT_NAME.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits, '.', '-' and '_': {label!r}")
         filesystem.make_folder(self.spark, f"{self.path}/_drafts")
         draft = f"{self.path}/_drafts/{new_label()}"
@@ -76,15 +82,15 @@ class SegmentFolder:
         filesystem.publish(self.spark, draft, f"{self.path}/{name}")
         return Segment(number, label, f"{self.path}/{name}")
 
-    def append(self, rows: DataFrame, label: str | None = None) -> Segment:
+    def append(self, rows: DataFrame, label: str | None = None, period: Period | None = None) -> Segment:
         """Add ``rows`` as one delivery."""
         writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS.get(self.file_format, {}))
-        return self.publish(label or new_label(), lambda folder, _: writer.save(folder))
+        return self.publish(label or new_label(), lambda folder, _: writer.save(folder), period)
 
     def adopt(self, finished: str) -> Segment:
         """Move a finished folder on the same file system in as one delivery."""
         return self.publish(new_label(), lambda draft, _: filesystem.publish(self.spark, finished, draft))
 
-    def read(self, schema: str) -> DataFrame:
-        """The rows of all published deliveries."""
-        return read_paths(self.spark, [segment.path for segment in self.segments()], schema, self.file_format)
+    def read(self, schema: str, during: Period | None = None) -> DataFrame:
+        """The rows of all published deliveries, or of those that may hold some ``during`` a period."""
+        return read_paths(self.spark, [segment.path for segment in self.segments(during)], schema, self.file_format)

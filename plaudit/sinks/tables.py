@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plaudit import filesystem
-from plaudit.operators.scaling import broadcast_if_small, top_per_group
+from plaudit.operators.scaling import Period, broadcast_if_small, top_per_group
 from plaudit.session import in_parallel
 from plaudit.sinks.segments import Segment, SegmentFolder, new_label, read_paths
 
@@ -19,6 +19,10 @@ REMOVED = "removed"
 
 _FULL = "full-"
 _CHANGES = "changes-"
+_MERGED = "merged-"
+
+# The whole table is rewritten only once the changes since have this share of its bytes.
+_REWRITE_SHARE = 0.25
 
 
 class SchemaMismatch(ValueError):
@@ -59,14 +63,20 @@ class _Table:
 class BatchTable(_Table):
     """A table partitioned by ``keys``, which name a batch. Writing a batch touches no other."""
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
         """Store every batch that occurs in ``rows``, replacing what it held before.
 
+        ``emptied`` has the keys of the batches that are replaced by nothing.
         Rebalancing gives a small batch one file and splits a large one over many tasks.
         """
         balanced = rows.select(self._conform(rows)).hint("rebalance", *self.keys)
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        existing = set(filesystem.list_names(self.spark, self.path))
         writer.partitionBy(*self.keys).parquet(self.path)
+        if emptied is not None and existing:
+            for batch in emptied.select(self.keys).toLocalIterator():
+                if f"{self.keys[0]}={batch[0]}" in existing:
+                    self.write_batch(rows.limit(0), batch)
 
     def _folder(self, batch: Sequence[object]) -> str:
         return "/".join([self.path, *(f"{key}={value}" for key, value in zip(self.keys, batch, strict=True))])
@@ -79,10 +89,12 @@ class BatchTable(_Table):
         """Whether :meth:`write_batch` has finished for this batch."""
         return filesystem.exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
 
-    def read_batch(self, batch: Sequence[object]) -> DataFrame:
-        """The rows of one stored batch, without listing the others."""
+    def read_batch(self, *batches: Sequence[object]) -> DataFrame:
+        """The rows of the given stored batches, without listing the others."""
+        if not batches:
+            return read_paths(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(self._folder(batch)).select(*self.types)
+        return reader.parquet(*map(self._folder, batches)).select(*self.types)
 
     def read(self) -> DataFrame:
         """All stored rows. A filter on the keys reads only those batches."""
@@ -93,9 +105,10 @@ class KeyedTable(_Table):
     """A table with one row per value of ``keys``, changed in atomic, labelled versions.
 
     An upsert writes only the rows it changes, and reading picks the newest row of each key.
-    After ``compact_after`` upserts the next one writes the whole table, which bounds the cost
-    of reading. A version can carry *side tables*, append-only rows that are committed together
-    with it. A label that was committed before is ignored, so replays are harmless.
+    After ``compact_after`` upserts the next one merges them, which bounds the cost of reading;
+    it rewrites the whole table only if they have grown to a quarter of its size. A version can
+    carry *side tables*, append-only rows that are committed together with it. A label that was
+    committed before is ignored, so replays are harmless.
     """
 
     def __init__(
@@ -107,47 +120,75 @@ class KeyedTable(_Table):
 
     def holds(self, label: str) -> bool:
         """Whether a version with this label is committed."""
-        return any(version.label in (_FULL + label, _CHANGES + label) for version in self._versions.segments())
+        return any(version.label.partition("-")[2] == label for version in self._versions.segments())
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._current(self._live_versions())
 
-    def read_side(self, name: str, schema: str) -> DataFrame:
-        """All rows of a side table, which every version must carry."""
-        return read_paths(self.spark, [f"{version.path}/{name}" for version in self._versions.segments()], schema)
+    def read_side(self, name: str, schema: str, during: Period | None = None) -> DataFrame:
+        """A side table, which every version must carry, from all versions or those that overlap a period."""
+        return read_paths(self.spark, [f"{version.path}/{name}" for version in self._versions.segments(during)], schema)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._commit(_FULL, label, {"rows": rows.select(self._conform(rows))})
 
     def upsert(
-        self, rows: DataFrame, label: str | None = None, sides: Mapping[str, DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        sides: Mapping[str, DataFrame] | None = None,
+        period: Period | None = None,
     ) -> None:
-        """Insert or replace one row per key, or remove it where the column ``removed`` is true."""
+        """Insert or replace one row per key, or remove it where the column ``removed`` is true.
+
+        ``period`` is the time that the rows of ``sides`` cover.
+        """
         removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False)
         changes = rows.select(*self._conform(rows), removed.alias(REMOVED))
         live = self._live_versions()
         if not live:
             kind, content = _FULL, changes.where(~F.col(REMOVED)).drop(REMOVED)
-        elif len(live) > self.compact_after:
-            kind, content = _FULL, self._current(live, changes)
-        else:
+        elif len(live) <= self.compact_after:
             kind, content = _CHANGES, changes
-        self._commit(kind, label, {"rows": content, **(sides or {})})
+        elif self._bytes(live[1:]) < _REWRITE_SHARE * self._bytes(live[:1]):
+            kind, content = _MERGED, self._newest_changes(live, changes)
+        else:
+            kind, content = _FULL, self._current(live, changes)
+        self._commit(kind, label, {"rows": content, **(sides or {})}, period)
 
-    def _commit(self, kind: str, label: str | None, parts: Mapping[str, DataFrame]) -> None:
+    def _bytes(self, versions: Sequence[Segment]) -> int:
+        return sum(filesystem.size(self.spark, f"{version.path}/rows") for version in versions)
+
+    def _commit(
+        self, kind: str, label: str | None, parts: Mapping[str, DataFrame], period: Period | None = None
+    ) -> None:
         def write(folder: str, _number: int) -> None:
             in_parallel(self.spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in parts.items()])
 
         if label is None or not self.holds(label):
-            self._versions.publish(kind + (label or new_label()), write)
+            self._versions.publish(kind + (label or new_label()), write, period)
 
     def _live_versions(self) -> list[Segment]:
-        """The last full version and the changes since."""
-        versions = self._versions.segments()
-        full = [position for position, version in enumerate(versions) if version.label.startswith(_FULL)]
-        return versions[full[-1] :] if full else versions
+        """The last full version and the changes since, without those that a later version merged."""
+        live: list[Segment] = []
+        for version in self._versions.segments():
+            kept = 0 if version.label.startswith(_FULL) else 1 if version.label.startswith(_MERGED) else len(live)
+            live[kept:] = [version]
+        return live
+
+    def _layers(self, live: Sequence[Segment], *pending: DataFrame) -> DataFrame:
+        """All changes since the full version, with a ``_layer`` that rises from older to newer."""
+        with_removals = f"{self.schema}, {REMOVED} boolean"
+        layers = [*(read_paths(self.spark, [f"{version.path}/rows"], with_removals) for version in live[1:]), *pending]
+        return reduce(DataFrame.unionByName, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
+
+    def _newest_changes(self, live: Sequence[Segment], *pending: DataFrame) -> DataFrame:
+        changes = self._layers(live, *pending)
+        if len(live) + len(pending) > 2:
+            changes = top_per_group(changes, self.keys, [F.desc("_layer")], 1, "_age")
+        return changes.select(*self.types, REMOVED)
 
     def _current(self, live: Sequence[Segment], *pending: DataFrame) -> DataFrame:
         """The full version without the keys that changed since, plus the newest change of each key.
@@ -155,12 +196,9 @@ class KeyedTable(_Table):
         While the changes are small, their keys are broadcast and the full version is not shuffled.
         """
         full = read_paths(self.spark, [f"{version.path}/rows" for version in live[:1]], self.schema)
-        with_removals = f"{self.schema}, {REMOVED} boolean"
-        layers = [*(read_paths(self.spark, [f"{version.path}/rows"], with_removals) for version in live[1:]), *pending]
-        if not layers:
+        if len(live) + len(pending) < 2:
             return full
-        changes = reduce(DataFrame.unionByName, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
-        newest = changes if len(layers) == 1 else top_per_group(changes, self.keys, [F.desc("_layer")], 1, "_age")
-        changed_keys = broadcast_if_small(changes.select(*(F.col(key).alias(f"_{key}") for key in self.keys)))
-        unchanged = full.join(changed_keys, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys], "left_anti")
-        return unchanged.unionByName(newest.where(~F.col(REMOVED)).select(*self.types))
+        keys = self._layers(live, *pending).select(*(F.col(key).alias(f"_{key}") for key in self.keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
+        unchanged = full.join(broadcast_if_small(keys), same_key, "left_anti")
+        return unchanged.unionByName(self._newest_changes(live, *pending).where(~F.col(REMOVED)).drop(REMOVED))

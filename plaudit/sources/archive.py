@@ -20,6 +20,10 @@ TABLES = {
     "model_weights": schemas.MODEL_WEIGHTS,
     "lexicon": schemas.LEXICON,
     "ip_ranges": schemas.IP_RANGES,
+    "raw_responses": schemas.RAW_RESPONSES,
+    "queued_documents": schemas.QUEUED_DOCUMENTS,
+    "general_sentiment_weights": schemas.GENERAL_SENTIMENT_WEIGHTS,
+    "search_requests": schemas.SEARCH_REQUESTS,
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,8 @@ class Topic(Protocol):
     def append(self, values: DataFrame, label: str | None = None) -> None:
         """Add the column ``record_value`` as unkeyed records. ``label`` identifies the delivery."""
 
-    def read(self) -> DataFrame:
-        """All records so far, as a batch."""
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """All records so far, as a batch. A topic that can seek starts at each partition's first one ``since``."""
 
     def subscribe(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
         """The records as a stream. ``start`` counts only while ``checkpoint`` is new."""
@@ -66,7 +67,7 @@ class FolderTopic:
 
         self._folder.publish(label or new_label(), write)
 
-    def read(self) -> DataFrame:
+    def read(self, since: datetime | None = None) -> DataFrame:
         return self._folder.read(schemas.TOPIC_RECORDS)
 
     def subscribe(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
@@ -93,8 +94,11 @@ class KafkaTopic:
         records = values.select(F.col("record_value").alias("value"))
         records.write.save(format="kafka", topic=self.name, **self._options)
 
-    def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.load(format="kafka", subscribe=self.name, **self._options))
+    def read(self, since: datetime | None = None) -> DataFrame:
+        reader = self.spark.read.options(subscribe=self.name, **self._options)
+        if since:
+            reader.options(startingTimestamp=int(since.timestamp() * 1000), startingOffsetsByTimestampStrategy="latest")
+        return from_kafka(reader.format("kafka").load())
 
     def subscribe(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
         reader = self.spark.readStream.options(subscribe=self.name, startingOffsets=start, **self._options)

@@ -3,7 +3,8 @@
 An archive is far larger than a micro-batch should be, so it is handed over in instalments. The
 job runs once per instalment and continues from its checkpoint each time, which bounds what a
 batch has to cache and how much work a failure can undo. The instalments are a temporary copy in
-the shared folder, which is removed when the backfill ends.
+the shared folder, which is removed when the backfill ends. A job that takes its rows in any order
+needs no copy: see :func:`in_place`.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit import filesystem
-from plaudit.operators.offsets import with_offset_slice
+from plaudit.operators.offsets import quantile_cuts, slice_number, with_offset_slice
 from plaudit.operators.scaling import spread
 from plaudit.session import scratch_folder, shared_folder
 from plaudit.sinks.segments import Segment, SegmentFolder
+from plaudit.sources.archive import TABLES, read_table
 from plaudit.sources.landing import read_folder
 from plaudit.sources.topics import FolderTopic, Topic
 
-# Each step makes one more instalment visible to the stream.
-Arrivals = Iterator[Segment]
-
 MIN_INSTALMENTS = 2
 
 # At Spark's default split size, an instalment gives each core about a gigabyte to read.
 SPLITS_PER_CORE = 8
+_BYTES_PER_CORE = 2**30
 
 
 def instalments_for(rows: DataFrame, at_least: int = MIN_INSTALMENTS) -> int:
@@ -41,11 +42,19 @@ def instalments_for(rows: DataFrame, at_least: int = MIN_INSTALMENTS) -> int:
 
 
 def with_instalment(rows: DataFrame, by: str) -> DataFrame:
-    """Add ``instalment``, which cuts the range of a time or number column evenly. Nulls go first."""
-    count, number = instalments_for(rows), F.col(by).cast("double")
-    low, high = rows.agg(F.min(number), F.max(number)).first()
-    progress = F.lit(0) if low == high else F.zeroifnull((number - low) / (high - low))
-    return rows.withColumn("instalment", F.least(F.floor(progress * count), F.lit(count - 1)))
+    """Add ``instalment``, which cuts the rows at quantiles of a time or number column. Nulls go first."""
+    number = F.col(by).cast("double")
+    (cuts,) = rows.agg(quantile_cuts(number, instalments_for(rows))).first()
+    return rows.withColumn("instalment", slice_number(number, F.lit(cuts or [0.0])))
+
+
+def in_place(spark: SparkSession, archive: str, name: str) -> DataFrame:
+    """An archive table as a stream of its own files, in batches of about a gigabyte per core."""
+    cores = spark.sparkContext.defaultParallelism
+    # A stream takes a single file only through a pattern.
+    pattern = f"{archive}/{{{name}.parquet}}"
+    files = read_folder(spark, pattern, TABLES[name], stream=True, maxBytesPerTrigger=str(cores * _BYTES_PER_CORE))
+    return files if read_table(spark, archive, name).rdd.getNumPartitions() > cores else files.repartition(cores)
 
 
 def halves(rows: DataFrame, by: str) -> list[DataFrame]:
@@ -57,10 +66,17 @@ def halves(rows: DataFrame, by: str) -> list[DataFrame]:
     return [rows.where(earlier), rows.where(~earlier)]
 
 
-def release(spark: SparkSession, waiting: str, folder: str) -> Iterator[Segment]:
-    """Move the subfolders ``instalment=<number>`` of ``waiting`` into a landing folder, one per step."""
-    for name in sorted(filesystem.list_names(spark, waiting), key=lambda name: int(name.partition("=")[2])):
-        yield SegmentFolder(spark, folder).adopt(f"{waiting}/{name}")
+class Arrivals(Iterator[Segment]):
+    """Moves the ``total`` subfolders ``instalment=<number>`` of ``waiting`` into a landing folder, one per step."""
+
+    def __init__(self, spark: SparkSession, waiting: str, folder: str) -> None:
+        names = sorted(filesystem.list_names(spark, waiting), key=lambda name: int(name.partition("=")[2]))
+        self.total = len(names)
+        self._waiting = (f"{waiting}/{name}" for name in names)
+        self._folder = SegmentFolder(spark, folder)
+
+    def __next__(self) -> Segment:
+        return self._folder.adopt(next(self._waiting))
 
 
 @contextmanager
@@ -71,7 +87,7 @@ def _landing_folder(numbered: DataFrame, name: str) -> Iterator[tuple[str, Arriv
         waiting, folder = f"{copy}/waiting", f"{copy}/arrived/{name}"
         numbered.write.parquet(waiting, partitionBy="instalment")
         filesystem.make_folder(spark, folder)
-        yield folder, release(spark, waiting, folder)
+        yield folder, Arrivals(spark, waiting, folder)
 
 
 @contextmanager
@@ -86,9 +102,15 @@ def replayed_table(rows: DataFrame, by: str, text_work: bool = False) -> Iterato
 
 
 @contextmanager
-def replayed_topic(log: DataFrame, name: str, at_least: int = MIN_INSTALMENTS) -> Iterator[tuple[Topic, Arrivals]]:
-    """One topic of an archived log, which gains the next offsets of every partition at each step."""
-    numbered = with_offset_slice(log.where(F.col("topic") == name), instalments_for(log, at_least), "instalment")
+def replayed_topic(
+    log: DataFrame, name: str, at_least: int = MIN_INSTALMENTS, history: Fraction | None = None
+) -> Iterator[tuple[Topic, Arrivals]]:
+    """One topic of an archived log, which gains the next offsets of every partition at each step.
+
+    With ``history``, the first step brings exactly that part of each partition's offset range.
+    """
+    records = log.where(F.col("topic") == name)
+    numbered = with_offset_slice(records, instalments_for(log, at_least), "instalment", history)
     with _landing_folder(spread(numbered, mix=True), name) as (folder, arrivals):
         yield FolderTopic(log.sparkSession, folder), arrivals
 

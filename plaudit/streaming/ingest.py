@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.operators.ingest import EventTime, keep_method, posted_records, with_events
-from plaudit.operators.scaling import broadcast_if_small, time_span
+from plaudit.operators.scaling import Period, broadcast_if_small
 from plaudit.session import cached
 from plaudit.sinks.segments import SegmentFolder
 from plaudit.sources.topics import Topic
@@ -46,14 +46,15 @@ def start_ingest_once(
 
     Repeats may come at any time, so streaming state could never be dropped. The output itself is
     the memory instead, which also survives the loss of the checkpoint. A repeat is a copy with
-    the same id and arrival time, so only the stored rows in the batch's time span are consulted.
+    the same id and arrival time, so only the deliveries that overlap the batch in time are opened.
     """
 
     def forward(rows: DataFrame, batch: runner.Batch) -> None:
         readable = posted_records(rows).where(F.col("status") != "malformed")
-        stored = output.read(FORWARDED_REQUESTS).where(F.col("created_at").between(*time_span(rows, "received_at")))
+        period = Period.of(rows, "received_at")
+        stored = output.read(FORWARDED_REQUESTS, period).where(period.holds("created_at"))
         deliveries = readable.withColumn("created_at", F.col("received_at")).select(*stored.columns)
         seen = broadcast_if_small(stored.select("request_id", "created_at"))
-        output.append(deliveries.distinct().join(seen, seen.columns, "left_anti"), batch.label)
+        output.append(deliveries.distinct().join(seen, seen.columns, "left_anti"), batch.label, period)
 
     return runner.start(requests.select("request_id", "received_at", "http", "body"), forward, checkpoint, every)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.functions import times
 from plaudit.operators.collect import THREADS_PER_VIDEO, flatten_videos, succeeded
-from plaudit.operators.scaling import time_span
+from plaudit.operators.scaling import Period
 from plaudit.session import cached
 from plaudit.sinks.tables import REMOVED, KeyedTable
 from plaudit.streaming import runner
@@ -52,12 +52,10 @@ class ChartMatches:
     def add(self, arrived: DataFrame, label: str | None = None) -> None:
         """Match new :func:`arrivals` with each other and with the stored ones near them in time."""
         with cached(arrived):
-            earliest, latest = time_span(arrived, "fetched_at")
-            near = F.col("fetched_at").between(
-                times.plus_seconds(earliest, -self.timeout_seconds), times.plus_seconds(latest, self.timeout_seconds)
-            )
-            old_entries = self.table.read_side("entries", _ENTRIES).where(near)
-            old_responses = self.table.read_side("responses", _RESPONSES).where(near)
+            period = Period.of(arrived, "fetched_at")
+            near = period.widened(self.timeout_seconds)
+            old_entries = self.table.read_side("entries", _ENTRIES, near).where(near.holds("fetched_at"))
+            old_responses = self.table.read_side("responses", _RESPONSES, near).where(near.holds("fetched_at"))
             entries = arrived.where(F.col("response_id").isNull()).select(*old_entries.columns)
             responses = arrived.where(F.col("response_id").isNotNull()).select(*old_responses.columns)
 
@@ -68,7 +66,7 @@ class ChartMatches:
                 .agg((F.count("response_id") > 0).alias(REMOVED))
             )
             changes = matches.withColumn(REMOVED, F.lit(False)).unionByName(placeholders, allowMissingColumns=True)
-            self.table.upsert(changes, label, sides={"entries": entries, "responses": responses})
+            self.table.upsert(changes, label, sides={"entries": entries, "responses": responses}, period=period)
 
     def _timely(self, entries: DataFrame, responses: DataFrame) -> DataFrame:
         pairs = entries.withColumnRenamed("fetched_at", "charted_at").join(responses, ["chart_id", "video_id"])

@@ -7,8 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from plaudit.jobs.export import deliver_stored_batch
 from plaudit.jobs.scoring import ResultStore
 from plaudit.model.registry import Release
+from plaudit.sinks.search_index import SearchIndex
+from plaudit.sinks.segments import SegmentFolder
 from plaudit.sources.topics import Start, Topic
 from plaudit.streaming import runner
 
@@ -37,3 +40,27 @@ def start_scoring(
             after_batch(batch)
 
     return runner.start(topic.subscribe(checkpoint, start), score, checkpoint, every)
+
+
+def start_indexing(
+    topic: Topic,
+    current_model: Callable[[], Release],
+    store: ResultStore,
+    index: SearchIndex,
+    refusals: SegmentFolder,
+    checkpoint: str,
+    every: str | None = None,
+    start: Start = "earliest",
+    after_batch: Callable[[runner.Batch], object] | None = None,
+) -> StreamingQuery:
+    """:func:`start_scoring`, delivering each stored batch to a search index before its position is saved.
+
+    After a failure the stored batch is sent again under the same label and ids, so nothing is doubled.
+    """
+
+    def deliver(batch: runner.Batch) -> None:
+        deliver_stored_batch(store, index, refusals, batch)
+        if after_batch:
+            after_batch(batch)
+
+    return start_scoring(topic, current_model, store, checkpoint, every, start, deliver)

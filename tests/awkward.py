@@ -46,7 +46,14 @@ BODIES = [
     comment_json(created_at="2024-03-10T02:30:00"),
     comment_json(created_at="2024-02-30T00:00:00Z"),
     comment_json(created_at="1582-10-10T00:00:00Z"),
+    *(comment_json(created_at=time) for time in ("2024-03-25", "2024-03-25 09:05:00,5", "20240325T0905+02", 20240325)),
     comment_json(created_at="ieri"),
+    comment_json(video="unico", videoTitle="Solo"),
+    comment_json(video=None, videoTitle="Solo"),
+    comment_json(video=None, videoTitle="solo"),
+    f" [ {comment_json(video=None, comment=None, videoTitle='Solo')} ] ",
+    f"[{comment_json()}, {comment_json()}]",
+    f"[[{comment_json()}]]",
     comment_json(created_at=None),
     comment_json(host="x", Host="y", likes=2.5, tags=[], pinned=True, lang=None, meta={"host": 1}, **{"@version": "2"}),
     *(comment_json(video=video, comment=text) for video, text in zip(cycle(["v1", "V1"]), TEXTS)),
@@ -81,6 +88,37 @@ LEXICON = [("non", True, -1), ("mi", True, None), ("bello", False, 2), ("brutto"
 WEIGHTS = [(-1, 1.0, -0.5), (BUCKET[""], 1.0, 0.25), (BUCKET["a"], 0.5, 1.0), (BUCKET["bello"], 2.0, 1.0)]
 WEIGHTS += [(BUCKET["brutto"], 2.0, -1.0), (BUCKET["ciao"], 0.0, 3.0), (BUCKET["perché"], 1.0, 2.0)]
 
+GENERAL_WEIGHTS = [("", 0.0, 0.3, 0.0), ("bello", -0.1, 0.0, 0.5), ("mi piace", 0.0, 0.0, 0.1), ("brutto", 1.1, 0.0, 0.0)]
+
+ENTRY = '10.0.0.5 - ada [25/Mar/2024:09:05:00 +0130] "GET /à?q=$1 HTTP/1.1" 200 0512 "" "Prova (X; Y)"'
+ENTRY_EDITS = [("+0130", "-1800"), ("+0130", "+1801"), ("+0130", "+0160"), ("25/Mar", "30/Feb"), ("Mar", "MAR")]
+ENTRY_EDITS += [("09:05:00", "24:00:00"), (":00 ", ":60 "), ("0512", "-"), ("0512", "9" * 19), (" ada", "  ada")]
+LOG_ENTRIES = [ENTRY, f"  {ENTRY} ", f"{ENTRY}\t", ENTRY[:-1], *(ENTRY.replace(*edit) for edit in ENTRY_EDITS)]
+
+SEARCHES = [("BELLO, brutto bello", None, None, None), ("non mi piace", True, None, None), ("bello bello", True, None, None)]
+SEARCHES += [("bello", False, at(0), at(30)), ("bello", False, at(0, microseconds=1), None), ("bello", None, at(9), at(0))]
+SEARCHES += [(None, True, None, None), ("?!", False, None, None)]
+
+
+def _raw_responses():
+    def page(*texts):
+        snippets = [{"publishedAt": "2024-03-24T10:00:00Z", "textDisplay": text, "textOriginal": "x"} for text in texts]
+        return {"kind": "list", "items": [{"snippet": {"topLevelComment": {"snippet": each}}} for each in snippets]}
+
+    video = {"id": "v1", "snippet": {"localized": {"title": "Altro"}, "title": "Titolo è"}}
+    calls = [
+        ("chart", None, 200, json.dumps({"items": [video, None, {"ID": "V1"}, {"id": "v1"}]}, indent=2)),
+        ("thread", "v1", 200, json.dumps(page(*TEXTS))),
+        ("thread", "v1", 200, '{"items": [null, {"snippet": {"toplevelcomment": {}}}]}'),
+        ("thread", "V1", 200, json.dumps(page("bello"))),
+        ("thread", None, 200, '{"items": null}'),
+        ("Thread", "v1", 200, json.dumps(page("bello"))),
+        ("thread", "v1", None, json.dumps(page("bello"))),
+        ("chart", None, 200, '{"items": [{"id": "v1"}'),
+        *(("thread", "v1", 403, error) for error in [None, *ERRORS]),
+    ]
+    return [(number, kind, 0, None, video_id, at(0), *answer) for number, (kind, video_id, *answer) in enumerate(calls)]
+
 
 def tables():
     """The rows of every table."""
@@ -137,7 +175,11 @@ def tables():
         access_log_lines=[
             (number % 3, number, f"{address or ''}{rest}")
             for number, (address, rest) in enumerate(product(ADDRESSES, ["", ' - "\\à\t" ']))
-        ],
+        ]
+        + [(3, number, line) for number, line in enumerate(["\ufeffprima", *LOG_ENTRIES, "\ufeffultima"])],
+        raw_responses=_raw_responses(),
+        search_requests=[(number, *search) for number, search in enumerate(SEARCHES)],
+        general_sentiment_weights=GENERAL_WEIGHTS,
         model_weights=WEIGHTS,
         lexicon=LEXICON,
         ip_ranges=RANGES,

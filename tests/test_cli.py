@@ -51,7 +51,12 @@ def test_from_responses_to_the_dashboard(spark, run, responses, tmp_path):
     assert_rows(ResultStore(spark, f"{tmp_path}/store").comments().select("positive_comments"), [(2,)] * 3)
     assert sum(len(file.read_text().splitlines()) for file in tmp_path.glob("index/bulk/*/*.txt")) == 6
 
-    run("dashboard --store ~/store --output ~/panels --checkpoint ~/c3")
+    assert "Molto bello" in run("search 'molto BELLO' --phrase --store ~/store --since 2024-03-25 --until 2024-03-26")
+    assert "bello" not in run("search bello --store ~/store --since 2024-03-25T00:00:01")
+    run("search --searches ARCHIVE/search_requests.parquet --store ~/store --output ~/hits")
+    assert spark.read.parquet(f"{tmp_path}/hits").where("search_id = 0").count() == 3
+    assert "old_status" in run("recover --store ~/store --models ~/models")
+    run("dashboard --minutes 60 --store ~/store --output ~/panels --checkpoint ~/c3")
     videos = Dashboard(spark, f"{tmp_path}/panels").table.read().where("panel = 'video'")
     assert_rows(videos.select("caption", "positive_comments", "negative_comments"), [("Titolo a", 2, 1)])
     run(f"running-shares {scoring} --output ~/running --checkpoint ~/c4")
@@ -106,6 +111,15 @@ def test_the_jobs_on_archived_comments(spark, run, tmp_path):
         assert_rows(table.read().select("video_id", "percentuale_positivi"), [("v1", 50.0)])
 
 
+def test_the_loaders(spark, run, tmp_path):
+    printed = run("collect-raw --responses ARCHIVE/raw_responses.parquet --requests ~/requests --failures ~/failed")
+    assert "comments_disabled" in printed
+    run("load-log --lines ARCHIVE/access_log_lines.parquet --output ~/log")
+    assert spark.read.parquet(f"{tmp_path}/log/requests").count() == 3
+    land(tmp_path / "queued", "a", [(1, 0, '{"likes": 1}')], "queued_documents")
+    assert "likes is not" in run("deliver-queued --queued ~/queued --index ~/index --refusals ~/refused")
+
+
 def test_the_help_says_what_each_plan_does(capsys):
     with pytest.raises(SystemExit):
         main(["plan", "--help"])

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from plaudit.jobs import export
+from plaudit.jobs.access_log import RequestLog
 from plaudit.jobs.catalogs import CommentCatalog, LatestShares, VideoCatalog
 from plaudit.jobs.chain import run_chain
-from plaudit.jobs.collector import FAILED_CALLS, run_collector
+from plaudit.jobs.collector import FAILED_CALLS, run_collector, run_raw_collector
 from plaudit.jobs.consumer import ConsumerGroup
+from plaudit.jobs.recovery import quarantined, recover_rejects
 from plaudit.jobs.results import ResultArchive
 from plaudit.jobs.scoring import ResultStore, replay_since
 from plaudit.model.registry import Release
@@ -21,9 +23,10 @@ from plaudit.sinks.segments import SegmentFolder
 from plaudit.sinks.tables import BatchTable
 from plaudit.sources.archive import read_table
 from plaudit.sources.landing import read_requests
+from plaudit.streaming import backfill
 from tests import awkward
 from tests.comparing import assert_rows, assert_same_table, records, rows, run_sql
-from tests.rows import at, chart, comment_json, frame, record, response, scored
+from tests.rows import at, chart, comment_json, frame, plain, record, response, scored
 
 
 def test_the_collector_publishes_requests_within_its_limits(spark, tmp_path):
@@ -157,3 +160,65 @@ def test_the_daily_summary_is_replaced(spark, tmp_path):
         summary = export.write_daily_summary(frame(spark, [scored(1, video)], "scored_comments"), str(tmp_path))
     expected = [("day_video", "new"), ("video", "new"), ("day", None), ("all", None)]
     assert_rows(summary.select("grain", "video_id"), expected)
+
+
+def test_a_changed_batch_replaces_both_its_results_and_its_rejects(spark, tmp_path):
+    store = ResultArchive(spark, str(tmp_path))
+    store.store(frame(spark, [scored(8, batch=1), scored(9, None, batch=1)], "scored_comments"))
+    for videos in (["a", None], [None, None], ["a", "b"]):
+        store.store(frame(spark, [scored(number, video) for number, video in enumerate(videos)], "scored_comments"))
+        held = [*enumerate(videos), (8, "v1"), (9, None)]
+        assert_rows(store.results.read().select("result_id", "video_id"), [row for row in held if row[1]])
+        assert_rows(store.rejects.read().select("result_id", "video_id"), [row for row in held if not row[1]])
+
+
+def test_a_batch_exported_in_two_parts_is_complete(spark, tmp_path):
+    comments = frame(spark, [scored(1), scored(2)], "scored_comments")
+    exports = [export.export_documents(load, str(tmp_path)) for load in (comments.where("result_id = 1"), comments)]
+    assert [rows(exported.select("result_id")) for exported in exports] == [[(1,)], [(2,)]]
+
+
+def test_raw_responses_give_the_same_requests_and_failures_as_the_tables(spark, tmp_path):
+    snippet = {"publishedAt": "2024-03-24T10:00:00Z", "textDisplay": "bello"}
+    videos = {"items": [{"id": video, "snippet": {"title": f"Titolo {video}"}} for video in "ab"]}
+    page = {"items": [{"snippet": {"topLevelComment": {"snippet": snippet}}}]}
+    saved = [(1, "chart", 1, "IT", None, at(0), 200, json.dumps(videos))]
+    saved += [(2, "thread", 1, None, "a", at(0), 200, json.dumps(page))]
+    saved += [(3, "thread", 1, None, "b", at(0), 403, awkward.ERRORS[2])]
+    pages = [response(2, 1, "a", ["bello"]), response(3, 1, "b", None, error=awkward.ERRORS[2])]
+    raw, tabled = ([SegmentFolder(spark, f"{tmp_path}/{shape}/{name}") for name in "rf"] for shape in ("raw", "tables"))
+    run_raw_collector(frame(spark, saved, "raw_responses"), *raw)
+    run_collector(frame(spark, [chart(1, ["a", "b"])], "chart_responses"), frame(spark, pages, "thread_responses"), *tabled)
+    published, expected = (records(read_requests(spark, outputs[0].path, stream=False)) for outputs in (raw, tabled))
+    assert published == expected and len(expected) == 1
+    assert_rows(raw[1].read(FAILED_CALLS).drop("region_code"), rows(tabled[1].read(FAILED_CALLS).drop("region_code")))
+
+
+def test_recovery_stores_each_repaired_comment_once(spark, tmp_path, model):
+    values = [comment_json(), f"[{comment_json('v2', videoTitle='Altro')}]", comment_json(None, "brutto")]
+    values += [comment_json(None, videoTitle="Altro"), "{"]
+    store, log = ResultStore(spark, str(tmp_path)), frame(spark, map(record, range(5), values), "topic_records")
+    for stream_id in ("stream", "replay"):
+        store.score_batch(log, Release(model), (stream_id, 0))
+    assert [recover_rejects(store, Release(model)).count() for _ in range(2)] == [4, 2]
+    stored = store.comments().select("record_offset", "video_id", "prediction")
+    assert_rows(stored, [(0, "v1", 1.0), (0, "v1", 1.0), (1, "v2", 1.0), (2, "v1", 0.0)])
+    left = quarantined(store).select("status", "record_value")
+    assert_rows(left, [("no_video", values[3].encode()), ("malformed", b"{")])
+
+
+def test_a_log_file_loaded_again_replaces_its_earlier_load(spark, tmp_path):
+    log = RequestLog(spark, str(tmp_path))
+    for lines in ([(1, 0, "rotta"), (2, 0, "")], [(1, 0, awkward.ENTRY)], [(1, 0, awkward.ENTRY)]):
+        log.load(frame(spark, lines, "access_log_lines"))
+    request = ("10.0.0.5", plain(at(455)), "GET", "/à?q=$1", "HTTP/1.1", 200, 512, "", "Prova (X; Y)")
+    assert_rows(log.requests.read(), [(1, 0, *request)])
+    assert_rows(log.quarantine.read(), [(2, 0, "")])
+
+
+def test_a_large_replay_comes_in_even_batches(spark, tmp_path, model, monkeypatch):
+    monkeypatch.setattr(backfill, "SPLITS_PER_CORE", 1)
+    log = frame(spark, [record(number**9, comment_json()) for number in range(30)], "topic_records")
+    splits = 3 * spark.sparkContext.defaultParallelism
+    rebuilt = replay_since(log.repartition(splits), F.lit(at(0)), Release(model), ResultStore(spark, str(tmp_path)))
+    assert_rows(rebuilt.select("batch_id", "record_offset"), [(number // 10, number**9) for number in range(30)])

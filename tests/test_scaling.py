@@ -5,11 +5,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from plaudit.operators import scaling, shares
+from plaudit.operators import merging, offsets, scaling, shares
 from plaudit.operators.charts import shares_by_position
 from plaudit.operators.collect import collect_comments
 from plaudit.operators.lexicon import WordList
 from plaudit.plans.catalogue import PLANS, equivalent_sql
+from plaudit.sources.archive import read_table
 from tests import awkward
 from tests.comparing import assert_rows, assert_same_table, rows, run_sql
 from tests.rows import chart, frame, response, scored
@@ -114,3 +115,34 @@ def test_the_dashboard_range_and_columns_reach_the_scan(spark, archive, capsys):
     details = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines() if ": " in line)
     assert "GreaterThanOrEqual(created_at" in details["PushedFilters"]
     assert "comment" not in details["ReadSchema"]
+
+
+@pytest.mark.parametrize(("limit", "scans"), [(10**6, 1), (1000, 2)])
+def test_the_counts_are_not_computed_again_for_the_join(spark, archive, broadcast_up_to, limit, scans):
+    broadcast_up_to(limit)
+    plan = physical_plan(PLANS["comments_with_overall_shares"](spark, archive))
+    assert "HashAggregate" not in plan and plan.count("FileScan") == scans
+
+
+def test_only_the_history_that_a_load_touches_is_shuffled(spark, broadcast_up_to):
+    broadcast_up_to(10_000)
+    stored, load = (spark.range(size).withColumn("n", F.col("id")) for size in (100_000, 3))
+    touched = merging.narrowed(stored, load, ["id"])
+    assert touched.count() == 3 and "Exchange hashpartitioning" not in physical_plan(touched)
+    merged = merging.merged_rows(stored, load, ["id"], {"n": merging.add})
+    assert "LeftSemi" in physical_plan(merged)
+    assert_rows(merged, [(0, 0), (1, 2), (2, 4)])
+
+
+@pytest.mark.parametrize("keep_others", [True, False])
+def test_offsets_reach_the_scan(spark, archive, capsys, monkeypatch, keep_others):
+    log = read_table(spark, archive, "topic_records").select("topic", "partition_no", "record_offset")
+    topic, number, offset = rows(log)[100]
+    positions = frame(spark, [(topic, number, offset)], "topic string, partition_no bigint, next_offset bigint")
+    sought = offsets.seek(log, positions, keep_others)
+    sought.explain("formatted")
+    (pushed,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+    assert f"GreaterThanOrEqual(record_offset,{offset})" in pushed
+    expected = [row for row in rows(log) if (row[2] >= offset if row[:2] == (topic, number) else keep_others)]
+    monkeypatch.setattr(offsets, "LITERAL_POSITIONS", 0)
+    assert rows(sought) == rows(offsets.seek(log, positions, keep_others)) == expected

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from plaudit.jobs.export import deliver_batches
+from plaudit.jobs.export import deliver_batches, deliver_queued
 from plaudit.operators.documents import MAPPING
 from plaudit.sinks.search_index import REFUSALS, BulkFolder, HttpIndex
 from plaudit.sinks.segments import SegmentFolder
@@ -67,3 +67,32 @@ def test_bulk_files_hold_an_action_before_each_document(spark, comments, tmp_pat
     assert json.loads((tmp_path / "index/mapping.json").read_text()) == {"mappings": MAPPING}
     with pytest.raises(SchemaMismatch):
         index.create({"properties": {}})
+
+
+def test_a_label_is_delivered_once_and_an_id_keeps_its_last_document(spark, comments, tmp_path):
+    index, refusals = BulkFolder(spark, str(tmp_path / "index")), SegmentFolder(spark, str(tmp_path / "refused"))
+    for _ in range(2):
+        deliver_batches(comments, index, refusals, "first")
+    assert sum(len(file.read_text().splitlines()) for file in tmp_path.glob("index/bulk/*/*.txt")) == 4
+    deliver_batches(frame(spark, [scored(2, comment='{"index":{"_id":')], "scored_comments"), index, refusals, "second")
+    assert_rows(index.documents().select("document_id", "label"), [("0:1", "first"), ("0:2", "second")])
+
+
+def test_queued_documents_are_checked_against_the_mapping(spark, tmp_path):
+    reasons = {
+        '{"videoId": "v1",\n "comment": 7, "prediction": "1.0", "created_at": "2024-02-29T00:00:00"}': None,
+        '{"videoTitle": null}': None,
+        None: "the document is not one JSON object",
+        "[{}]": "the document is not one JSON object",
+        '{"likes": 1, "comment": {}}': "likes is not in the mapping",
+        '{"comment": {}}': "comment is not a single value",
+        '{"created_at": "2023-02-29T00:00:00"}': "created_at does not have the mapped format",
+        '{"percentuale_positivi": true}': "percentuale_positivi is not a number",
+        '{"positive_comments": 1e19}': "positive_comments is not a 64-bit number",
+        json.dumps({"videoId": "è" * 17_000}): "videoId is too long for a keyword",
+    }
+    queued = frame(spark, [(number, 0, text) for number, text in enumerate(reasons)], "queued_documents")
+    index = BulkFolder(spark, str(tmp_path / "index"))
+    refused = deliver_queued(queued, index, SegmentFolder(spark, str(tmp_path / "refused")))
+    assert_rows(refused, [(f"queued:0:{number}", reason) for number, reason in enumerate(reasons.values()) if reason])
+    assert_rows(index.documents().select("document"), [(text.replace("\n", " "),) for text in list(reasons)[:2]])

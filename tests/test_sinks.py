@@ -90,6 +90,16 @@ def test_upserts_removals_and_compaction(spark, tmp_path):
     assert len(list(tmp_path.glob("*-full-*"))) == 2
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=1)
+    table.replace(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    for change in [(0, "a", False), (1, None, True), (0, "b", False)]:
+        table.upsert(frame(spark, [change], f"{PAIRS}, removed boolean"))
+    assert len(list(tmp_path.glob("*-full-*"))) == 1
+    assert_rows(table.read().where("key < 2"), [(0, "b")])
+    assert table.read().count() == 4999
+
+
 def test_a_replayed_upsert_changes_neither_rows_nor_side_tables(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     for label, value in [("a", "old"), ("b", "new"), ("a", "old")]:

@@ -8,17 +8,19 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from plaudit import filesystem, schemas
 from plaudit.jobs.scoring import ResultStore
 from plaudit.model.registry import ModelRegistry, Release
+from plaudit.operators.scaling import Period
 from plaudit.plans import collection_sql, ingest_sql, scoring_sql, shares_sql
 from plaudit.plans.catalogue import PLANS
 from plaudit.sinks.segments import SegmentFolder
 from plaudit.sinks.tables import KeyedTable
 from plaudit.sources import landing
 from plaudit.sources.topics import FolderTopic
-from plaudit.streaming import backfill, connectors, runner
+from plaudit.streaming import backfill, connectors, matching, runner
 from plaudit.streaming.bursts import CommentBursts
 from plaudit.streaming.dashboard import Dashboard
 from plaudit.streaming.hourly import HourlyShares
@@ -29,7 +31,7 @@ from plaudit.streaming.sliding import SlidingShares
 from plaudit.streaming.totals import RunningShares
 from tests import awkward
 from tests.comparing import assert_consistent_batches, assert_rows, assert_same_table, records, rows, run_sql
-from tests.rows import at, comment_json, frame, land, plain, request, scored
+from tests.rows import at, chart, comment_json, frame, land, plain, record, request, scored, write_archive
 
 
 @pytest.fixture
@@ -272,7 +274,9 @@ def test_the_backfilled_result_store(spark, request, tables):
     assert_consistent_batches(records(stored))
 
 
-def test_a_live_subscription_gets_all_that_follows_it(spark, archive):
+@pytest.mark.parametrize("instalments", [2, 5])
+def test_a_live_subscription_gets_all_that_follows_it(spark, archive, monkeypatch, instalments):
+    monkeypatch.setattr(backfill, "instalments_for", lambda *_: instalments)
     after_first_third = """
         SELECT partition_no, record_offset FROM topic_records WHERE topic = 'comments'
         WINDOW log AS (PARTITION BY partition_no)
@@ -283,3 +287,43 @@ def test_a_live_subscription_gets_all_that_follows_it(spark, archive):
     assert_same_table(stored.select(expected.column_names), expected)
     assert_consistent_batches(records(stored))
     assert not spark.streams.active
+
+
+def test_the_model_is_refreshed_whatever_gaps_the_offsets_have(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(backfill, "instalments_for", lambda *_: 5)
+    log = [record(offset, comment_json()) for offset in (0, 1, 2**33)]
+    archive = write_archive(tmp_path, **awkward.tables() | {"topic_records": log})
+    stored = PLANS["stream_model_refresh"](spark, archive)
+    assert_rows(stored.select("record_offset", "model_version"), [(0, 1), (1, 2), (2**33, 2)])
+
+
+def test_instalments_stay_even_when_one_row_is_dated_1970(spark):
+    times = spark.range(1000).select(F.timestamp_seconds(F.col("id") + F.sign("id") * 1_711_324_800).alias("time"))
+    sizes = rows(backfill.with_instalment(times, "time").groupBy("instalment").count())
+    assert [size for _, size in sizes] == pytest.approx([500, 500], abs=5)
+
+
+def test_a_batch_opens_only_the_history_near_it_in_time(spark, tmp_path, checkpoint):
+    """Old files are overwritten with rubbish, so reading any of them would fail."""
+    inbox, output = tmp_path / "inbox", SegmentFolder(spark, str(tmp_path / "output"))
+    matches, no_responses = ChartMatches(spark, str(tmp_path / "matches")), frame(spark, [], "thread_responses")
+    for day in range(2):
+        for file in [*tmp_path.glob("output/0*/*.parquet"), *tmp_path.glob("matches/0*/[er][ne]*/*.parquet")]:
+            file.write_bytes(b"rubbish")
+        land(inbox, day, [request(day, comment_json(), time=at(days=day))], "http_requests")
+        start_ingest_once(landing.read_requests(spark, str(inbox)), output, checkpoint).awaitTermination()
+        charts = frame(spark, [chart(day, ["a"], time=at(days=day))], "chart_responses")
+        matches.add(matching.arrivals(charts, no_responses))
+    assert output.read(FORWARDED_REQUESTS, Period.between(at(days=1), None)).count() == 1
+    assert matches.table.read().count() == 2
+
+
+def test_the_dashboard_reads_only_recent_batches(spark, tmp_path, model):
+    store = ResultStore(spark, str(tmp_path))
+    assert store.recent_comments(15).count() == 0
+    for batch, minutes in enumerate([[0, 5], [10, 45], [60], [1]]):
+        log = [record(minute, comment_json(created_at=at(minute).isoformat())) for minute in minutes]
+        store.score_batch(frame(spark, log, "topic_records"), Release(model), ("stream", batch))
+    recent = store.recent_comments(15)
+    assert_rows(recent.select("record_offset"), [(45,), (60,)])
+    assert {file.split("/")[-2] for file in recent.inputFiles()} == {"batch_id=1", "batch_id=2"}

@@ -153,6 +153,13 @@ def held_out_verdicts(problem):
     return {text: margin > 0 for text, margin, digit in zip(problem.texts, margins, problem.digits) if digit < 4}
 
 
+def test_training_accuracy_is_that_of_the_fit_on_its_own_rows(spark, archive, problem):
+    ((size, accuracy),) = rows(PLANS["training_accuracy"](spark, archive))
+    _, margins = problem.optimum(1e-6)
+    assert size == len(problem.labels)
+    assert accuracy == pytest.approx(((margins > 0) == problem.labels).mean(), abs=0.005)
+
+
 def test_held_out_predictions(result_of, problem, held_out_verdicts):
     result = records(result_of("holdout_predictions"))
     held_out = [text for text in problem.texts if text in held_out_verdicts]
