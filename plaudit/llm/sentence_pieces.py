@@ -218,12 +218,15 @@ class SentencePieceCodec:
         def spelling(each) -> str:
             if each.type == each.BYTE:
                 return each.piece[3:5]
-            surfaces = {each.CONTROL: "", each.UNKNOWN: proto.trainer_spec.unk_surface}
-            return surfaces.get(each.type, each.piece).encode().hex(" ").replace("e2 96 81", "_").replace(" ", "")
+            surface = {each.CONTROL: "", each.UNKNOWN: proto.trainer_spec.unk_surface}.get(each.type, each.piece)
+            return "-_" if surface == MARK else "_".join(part.encode().hex() for part in surface.split(MARK))
 
-        # Pieces are spelt in hexadecimal, since a byte piece alone is no text. An underscore is a mark.
+        # Pieces are spelt in hexadecimal, since a byte piece alone is no text. "_" is a mark and "-_" a lone one.
         spellings = F.split(F.lit(",".join(map(spelling, proto.pieces))), ",")
         spelt = F.array_join(F.transform(column(ids), lambda each: F.get(spellings, each)), "")
-        if proto.normalizer_spec.add_dummy_prefix:
-            spelt = F.regexp_replace(spelt, "^_", "")
-        return F.make_valid_utf8(F.unhex(F.replace(spelt, F.lit("_"), F.lit("20"))).cast("string"))
+        if proto.normalizer_spec.remove_extra_whitespaces:
+            spelt = F.regexp_replace(spelt, "^(?:-_)*+_?", "")
+        elif proto.normalizer_spec.add_dummy_prefix:
+            spelt = F.regexp_replace(spelt, "^-?_", "")
+        spelt = F.replace(F.replace(spelt, F.lit("-")), F.lit("_"), F.lit("20"))
+        return F.make_valid_utf8(F.unhex(spelt).cast("string"))
