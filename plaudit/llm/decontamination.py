@@ -7,7 +7,8 @@
    consistent: a value that the item uses twice has the same replacement both times, and different
    people stay different.
 
-Documents are not shuffled as long as the benchmark and the hits are small enough to broadcast.
+Documents are not shuffled as long as the hits are few enough to broadcast. If the benchmark is too
+large for that, only the windows that pass a filter of fixed size are.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ UNITS = """
     mph kph dollar dollars cent cents euro euros yen usd eur gbp percent degree degrees
 """.split()
 
+# The most 64-bit words in the filter of the items' windows, which bounds its broadcast for any benchmark.
+_FILTER_WORDS = 2**20
+
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 
 # A name of up to three capitalised words, another word, or a number with its separators.
@@ -88,19 +92,29 @@ def _item_forms(benchmark: DataFrame, min_item_tokens: int) -> DataFrame:
     return items.select(F.inline(F.array(*forms)))
 
 
+def _sifted(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``windows`` that a Bloom filter of the ``index`` lets through: all that match, and few others."""
+    word = F.pmod("hash", F.lit(_FILTER_WORDS)).alias("word")
+    first, second, third = (F.expr(f"shiftleft(1L, int(hash >> {shift} & 63))") for shift in (40, 46, 52))
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    words = F.broadcast(index.groupBy(word).agg(F.bit_or(mask).alias("bits")))
+    return windows.select("*", word).join(words, "word").where(F.col("bits").bitwiseAND(mask) == mask)
+
+
 def _alignments(texts: DataFrame, forms: DataFrame, window: int) -> DataFrame:
     """``doc``, ``form``, the item's ``offset`` in the document, and the ``starts`` of its equal windows."""
     template, width = F.col("item_template"), F.col("width")
     sized = forms.withColumn("width", F.least(F.size(template), F.lit(window)))
     widths = sorted({window, *(row.width for row in sized.select("width").distinct().collect())})
     hashes = F.transform(indexes(F.size(template) - width + 1), lambda at: F.xxhash64(F.slice(template, at + 1, width)))
-    index = as_lookup(sized.select("form", F.posexplode(hashes).alias("item_at", "hash")))
+    index = materialize(sized.select("form", F.posexplode(hashes).alias("item_at", "hash")))
 
     templates = with_costly_column(texts, "tokens", _tokens(F.col("text")))
     templates = with_costly_column(templates, "template", _template(F.col("tokens")))
     by_width = F.array(*(window_hashes(F.col("template"), each) for each in widths))
     windows = templates.select("doc", F.explode(by_width).alias("hashes"))
-    hits = windows.select("doc", F.posexplode("hashes").alias("at", "hash")).join(index, "hash")
+    windows = windows.select("doc", F.posexplode("hashes").alias("at", "hash"))
+    hits = _sifted(windows, index).join(broadcast_if_small(index), "hash")
     offset = (F.col("at") - F.col("item_at")).alias("offset")
     return hits.groupBy("doc", "form", offset).agg(F.collect_set("item_at").alias("starts"))
 
