@@ -30,21 +30,22 @@ def _defused(text: Column) -> Column:
 
 def _perspectives(turns: DataFrame, max_turns: int) -> DataFrame:
     """``conversation``, ``part``, its sorted ``turns``, and one row for each ``perspective`` of the conversation."""
-    sorted_turns = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "speaker", "text", "narrates"))).alias("turns")
+    order = ["unnumbered", "turn", "speaker", "text"]
+    sorted_turns = F.sort_array(F.collect_list(F.struct(*order, "narrates"))).alias("turns")
     participant = F.when(~F.col("narrates"), F.col("speaker"))
     long_ones = as_lookup(turns.groupBy("conversation").count().where(F.col("count") > max_turns).drop("count"))
 
     whole = turns.join(long_ones, "conversation", "left_anti").groupBy("conversation")
     whole = whole.agg(sorted_turns, F.collect_set(participant).alias("participants"))
-    views = whole.select("conversation", F.lit(0).cast("long").alias("part"), "turns", F.explode("participants").alias("perspective"))
+    only_part = F.lit(0).cast("long").alias("part")
+    views = whole.select("conversation", only_part, "turns", F.explode("participants").alias("perspective"))
     if not long_ones.count():
         return views
 
     # Equal rows are counted before the scan and unfolded after it, so that it meets no ties.
-    distinct = turns.join(long_ones, "conversation", "left_semi").groupBy(turns.columns).agg(F.count("*").alias("copies"))
-    order = ["unnumbered", "turn", "speaker", "text"]
-    numbered = with_preceding(distinct, ["conversation"], order, sums={"before": F.col("copies")})
-    positions = F.explode(F.sequence("before", F.col("before") + F.col("copies") - 1)).alias("position")
+    distinct = turns.join(long_ones, "conversation", "left_semi").groupBy(turns.columns).count()
+    numbered = with_preceding(distinct, ["conversation"], order, sums={"before": F.col("count")})
+    positions = F.explode(F.sequence("before", F.col("before") + F.col("count") - 1)).alias("position")
     part = F.floor(F.col("position") / max_turns).alias("part")
     parts = numbered.select("*", positions).groupBy("conversation", part).agg(sorted_turns)
     cast = numbered.select("conversation", participant.alias("perspective")).dropna(subset="perspective").distinct()
@@ -68,10 +69,10 @@ def rotate_perspectives(
     parts of that many; a perspective's parts, from 0, add up to the whole dialogue.
 
     Turns are ordered by ``turn``, with null last and ties by speaker and then text. Repeated rows are
-    repeated turns. A null text is an empty message. A null speaker is a user without a name, and no
-    participant. Null is a ``conv_id`` of its own. Markers inside messages and names are defused, and
-    white space in a name becomes ``_``. Other columns are ignored. A conversation without
-    participants, like an empty table, gives no rows.
+    repeated turns. A null text is an empty message, and no text is cut. A null speaker is a user
+    without a name, and no participant. Null is a ``conv_id`` of its own. Markers inside messages and
+    names are defused, and white space in a name becomes ``_``. Other columns are ignored. A
+    conversation without participants, like an empty table, gives no rows.
     """
     speaker = column(speaker).cast("string")
     turns = conversations.select(

@@ -133,7 +133,8 @@ def _compare(texts: DataFrame, forms: DataFrame, alignments: DataFrame) -> DataF
 
     places = alignments.groupBy("doc").agg(F.collect_list(F.struct("form", "offset", "starts")).alias("places"))
     suspects = with_costly_column(texts.join(as_lookup(places), "doc"), "tokens", _tokens(F.col("text")))
-    facing = suspects.select("doc", F.inline(F.transform("places", with_passage))).join(broadcast_if_small(forms), "form")
+    passages = suspects.select("doc", F.inline(F.transform("places", with_passage)))
+    facing = passages.join(broadcast_if_small(forms), "form")
     facing = with_costly_column(facing, "passage_kinds", _template(F.col("passage")))
     pairs = F.transform(F.arrays_zip("item_kinds", "item_values", "passage_kinds", "passage"), pair)
     return with_costly_column(facing, "pairs", pairs)
@@ -168,7 +169,8 @@ def find_contamination(
     Null and empty texts are clean. Items of fewer than ``min_item_tokens`` tokens, null and empty
     ones included, cannot be told from ordinary prose and match nothing. Rows and items with null
     ids are searched like any other. Repeated rows get equal results, and an item id is listed once.
-    An empty benchmark leaves every document clean, and no documents give no rows.
+    A figure equal to its threshold reaches it. Texts of any length are read whole, and other columns
+    are ignored. An empty benchmark leaves every document clean, and no documents give no rows.
     """
     texts = docs.select(document_key().alias("doc"), "text")
     forms = materialize(_item_forms(benchmark, max(min_item_tokens, 1)))

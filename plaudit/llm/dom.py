@@ -11,16 +11,22 @@ from html import unescape
 TEXT = "#text"
 
 # Elements that shape the page. Each is a node.
-_CONTAINERS = frozenset("article aside center dialog div dl fieldset figure footer form h1 header main menu nav ol section table ul".split())
+_CONTAINERS = frozenset(
+    "article aside center dialog div dl fieldset figure footer form h1 header main menu nav ol section table ul".split()
+)
 
 # Elements of running text. They end a block, but are nodes only if a class or id sets them apart.
-_PROSE = frozenset("address blockquote caption dd details dt figcaption h2 h3 h4 h5 h6 li p pre summary td th tr".split())
+_PROSE = frozenset(
+    "address blockquote caption dd details dt figcaption h2 h3 h4 h5 h6 li p pre summary td th tr".split()
+)
 
 _BREAKS = frozenset({"br", "hr"})
 _IGNORED = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 
 # Elements, and words in classes, ids and roles, by which a page itself says that something is not its article.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav object select svg template video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+)
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination
@@ -104,7 +110,8 @@ class _TreeBuilder:
         self.pieces, self.linked = [], 0
 
     def _is_furniture(self, tag: str, names: list[str], attributes: str) -> bool:
-        words = {word for name in names if not re.match("(?:has|with|no|tag|category)[-_]", name) for word in re.split("[-_]", name)}
+        telling = (name for name in names if not re.match("(?:has|with|no|tag|category)[-_]", name))
+        words = {word for name in telling for word in re.split("[-_]", name)}
         signs = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
         if "header" in signs and any(name == "article" for name, _, _ in self.open):
             signs.remove("header")

@@ -53,7 +53,8 @@ KINDS = {
         r"[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,}+", tail=r"\.\p{L}+"
     ),
     "secret": Kind(
-        rf"{_SECRET_LABEL}(?=[A-Za-z_/+-]*+\d)[\w/+-]{{8,}}+|{_KEY_PREFIX}[\w-]{{16,}}+", f"{_SECRET_LABEL}|{_KEY_PREFIX}"
+        rf"{_SECRET_LABEL}(?=[A-Za-z_/+-]*+\d)[\w/+-]{{8,}}+|{_KEY_PREFIX}[\w-]{{16,}}+",
+        lead=f"{_SECRET_LABEL}|{_KEY_PREFIX}",
     ),
     "iban": Kind(r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?", "[A-Z]{2}"),
     "card": Kind(r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}", numeric=True),
@@ -84,7 +85,7 @@ class Detector:
 
     def pattern(self, surnames: Column | None = None) -> Column:
         """A regular expression for every mention, and for the array of ``surnames`` where they stand alone."""
-        alternatives = F.lit(self._alternatives) if surnames is None else F.concat_ws("|", F.lit(self._alternatives), surnames)
+        alternatives = F.concat_ws("|", F.lit(self._alternatives), F.lit(surnames))
         return F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), alternatives, F.lit(r")(?![\p{L}\p{N}])"))
 
     def parts(self, mention: Column) -> Column:
@@ -97,7 +98,10 @@ class Detector:
             is_title = F.btrim(word, F.lit(".")).isin(TITLES)
             return part(F.when(word.isin(self._given), GIVEN_NAME).when(~is_title, SURNAME), word)
 
-        whole = (F.when(mention.rlike(f"^(?:{kind.pattern})$"), F.array(part(F.lit(name), mention))) for name, kind in KINDS.items())
+        whole = (
+            F.when(mention.rlike(f"^(?:{kind.pattern})$"), F.array(part(F.lit(name), mention)))
+            for name, kind in KINDS.items()
+        )
         return F.coalesce(*whole, F.transform(F.split(mention, " "), name_part))
 
 
@@ -105,10 +109,12 @@ def dissect(kind: Column, surface: Column) -> dict[str, Column]:
     """The ``lead``, ``core`` and ``tail`` of a part. A title, whose kind is null, is all lead."""
     shapes = {name: f"^({each.lead}|)(.+?)({each.tail})$" for name, each in KINDS.items()}
     shapes |= {GIVEN_NAME: "^()(.+)()$", SURNAME: f"^()(.{{2,}}?)({_GENDER_ENDINGS}|)$"}
-    return {
-        piece: F.coalesce(*(F.when(kind == name, F.regexp_extract(surface, shape, group)) for name, shape in shapes.items()), rest)
-        for piece, group, rest in (("lead", 1, surface), ("core", 2, F.lit("")), ("tail", 3, F.lit("")))
-    }
+
+    def group(number: int, default: Column) -> Column:
+        by_kind = (F.when(kind == name, F.regexp_extract(surface, shape, number)) for name, shape in shapes.items())
+        return F.coalesce(*by_kind, default)
+
+    return {"lead": group(1, surface), "core": group(2, F.lit("")), "tail": group(3, F.lit(""))}
 
 
 def identity(kind: Column, core: Column) -> Column:

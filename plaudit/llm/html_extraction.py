@@ -106,9 +106,9 @@ def _main_text(page: Node, pivot: str | None, template: list[int] | None, slot_n
     titles = [node for node in (slot if _has_title(slot) else page).walk() if node.tag == "h1"]
     inside = set(slot.walk())
     certain = {*slot.children, *(leaf for title in titles if title in inside for leaf in title.children)}
-    possible = inside.union(*(title.children for title in titles)) - constant
-    content = (node for node in page.walk() if node in certain or (node in possible and (node.mass or slot.tag == "article")))
-    return "\n".join(block for node in content for block in node.blocks)
+    varying = inside.union(*(title.children for title in titles)) - constant
+    content = certain | {node for node in varying if node.mass or slot.tag == "article"}
+    return "\n".join(block for node in page.walk() if node in content for block in node.blocks)
 
 
 def _apply_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +119,8 @@ def _apply_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _with_host(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
-    return pages.select(F.col("page_id").cast("long"), "url", F.make_valid_utf8("html").alias("html"), host.alias("host"))
+    html = F.make_valid_utf8("html").alias("html")
+    return pages.select(F.col("page_id").cast("long"), "url", html, host.alias("host"))
 
 
 def induce_wrappers(pages: DataFrame, min_constancy: float = 0.6) -> DataFrame:
@@ -128,7 +129,8 @@ def induce_wrappers(pages: DataFrame, min_constancy: float = 0.6) -> DataFrame:
     A node is template if ``min_constancy`` of the host's other pages have the pivot's text in it.
     Equal pages count once, and a host without two different pages has no template or slot.
     """
-    outlines = _with_host(pages).select("host", "html").mapInArrow(_outline_pages, "host string, layout long, outline string")
+    sources = _with_host(pages).select("host", "html")
+    outlines = sources.mapInArrow(_outline_pages, "host string, layout long, outline string")
     outlines = materialize(outlines.groupBy("host", "layout", "outline").agg(F.count("*").alias("n_pages")))
     layouts = outlines.groupBy("host", "layout").agg(
         F.sum("n_pages").alias("n_pages"),
@@ -139,11 +141,13 @@ def induce_wrappers(pages: DataFrame, min_constancy: float = 0.6) -> DataFrame:
     pivots = materialize(layouts.groupBy("host").agg(F.sum("n_pages").alias("n_pages"), commonest))
 
     facing = attach_group_figures(outlines.select("host", "outline"), pivots, ["host"], F.col("n_pages"), stored=True)
-    votes = facing.where(F.col("outline") != F.col("pivot")).mapInArrow(_vote, "host string, node long, constant long, slot long")
+    others = facing.where(F.col("outline") != F.col("pivot"))
+    votes = others.mapInArrow(_vote, "host string, node long, constant long, slot long")
     totals = votes.groupBy("host", "node").agg(F.sum("constant").alias("constant"), F.sum("slot").alias("slot"))
     nodes = F.collect_list(F.struct("node", "constant"))
+    template = F.filter(nodes, lambda node: node["constant"] >= min_constancy * F.max("constant"))
     roles = totals.groupBy("host").agg(
-        F.sort_array(F.filter(nodes, lambda node: node["constant"] >= min_constancy * F.max("constant"))["node"]).alias("template"),
+        F.sort_array(template["node"]).alias("template"),
         F.max_by("node", F.when(F.col("slot") > 0, F.struct("slot", -F.col("node")))).alias("slot"),
     )
     return pivots.join(roles.hint("merge"), "host", "left")
@@ -159,7 +163,8 @@ def extract_main_text(pages: DataFrame, min_constancy: float = 0.6) -> DataFrame
 
     Null, empty and textless HTML gives an empty text. Pages with a null or empty address count as one
     host. Ids may be null or repeated; repeated rows get equal results. Ties between layouts go to the
-    larger hash, and ties between slots to the outer one. Other columns are ignored. No rows give no rows.
+    larger hash, and ties between slots to the outer one. Pages of any length or depth are read whole,
+    other columns are ignored, and no rows give no rows.
     """
     wrapped = attach_group_figures(_with_host(pages), induce_wrappers(pages, min_constancy), ["host"], F.col("n_pages"))
     return wrapped.mapInArrow(_apply_wrappers, "page_id long, url string, text string")

@@ -17,7 +17,7 @@ Shingles are compared by 64-bit hashes. Postings use shorter ones, which can onl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby
@@ -54,6 +54,11 @@ _DOCUMENT_WEIGHT = 100
 
 _CELL = ("leader", "left", "right")
 
+_DESCRIBED = """
+    doc_id long, n_shingles long, digest binary, crowded array<struct<shingle long, frequency long, leader long>>"""
+_POSTINGS = "bucket long, keys binary, owners binary"
+_SHARED = "doc_id long, frequency long, leader long, shared long"
+
 
 def _locate(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the values that a sorted table holds, and their positions in the table."""
@@ -202,7 +207,8 @@ class JaccardJoin:
 
     A null text or one without words has an empty set and links with nothing. A similarity exactly at
     the threshold is a link. A row with a null id is measured but links with nothing. Rows that share
-    an id are one node, linked wherever any of their texts is. No rows give no rows.
+    an id are one node, linked wherever any of their texts is. Texts of any length are read whole,
+    other columns are ignored, and no rows give no rows.
     """
 
     def __init__(self, docs: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = 500_000) -> None:
@@ -210,8 +216,7 @@ class JaccardJoin:
             raise ValueError("width must be positive and percent from 1 to 100")
         self._width, self._percent, self._block_shingles = width, percent, block_shingles
         self._texts = docs.select(F.col("doc_id").cast("long"), "text")
-        schema = "doc_id long, n_shingles long, digest binary, crowded array<struct<shingle long, frequency long, leader long>>"
-        self._described = materialize(self._texts.mapInArrow(partial(_describe, width=width), schema))
+        self._described = materialize(self._texts.mapInArrow(partial(_describe, width=width), _DESCRIBED))
         sets = self._described.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).drop("crowded")
         classes = sets.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("rows"))
         copies = attach_group_figures(sets, classes.where(F.col("rows") > 1), ["digest"], F.col("rows"))
@@ -232,8 +237,8 @@ class JaccardJoin:
         Two sets whose first common shingle belongs to a leader overlap by no more than either's reach.
         """
         signed = sets.withColumn("sign", F.lit(1)).unionByName(self._copies.withColumn("sign", F.lit(-1)), True)
-        ids = signed.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"), (F.sum("sign") == 0).alias("is_copy"))
-        ids = materialize(ids)
+        only_copies = (F.sum("sign") == 0).alias("is_copy")
+        ids = materialize(signed.groupBy("doc_id").agg(F.min("n_shingles").alias("n_shingles"), only_copies))
         (total,) = ids.where(~F.col("is_copy")).agg(F.zeroifnull(F.sum("n_shingles"))).first()
         copies = broadcast_if_small(ids.where("is_copy").select("doc_id"))
         originals = self._texts.where(F.col("doc_id").isNotNull()).join(copies, "doc_id", "left_anti")
@@ -241,11 +246,12 @@ class JaccardJoin:
         hot, buckets = self._hot_shingles(), max(_LEAST_BUCKETS, total // _BUCKET_POSTINGS)
         post = partial(_post, width=self._width, buckets=buckets, hot=hot)
         counts = (
-            originals.mapInArrow(post, "bucket long, keys binary, owners binary")
+            originals.mapInArrow(post, _POSTINGS)
             .groupBy("bucket")
-            .applyInArrow(lambda rows: _count_shared(rows, hot.value), "doc_id long, frequency long, leader long, shared long")
+            .applyInArrow(lambda rows: _count_shared(rows, hot.value), _SHARED)
         )
-        groups = counts.repartition("doc_id").groupBy("doc_id", "frequency", "leader").agg(F.sum("shared").alias("shared"))
+        by_document = counts.repartition("doc_id")
+        groups = by_document.groupBy("doc_id", "frequency", "leader").agg(F.sum("shared").alias("shared"))
         from_commonest = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("leader"))
         reach = F.sum("shared").over(from_commonest.rowsBetween(Window.unboundedPreceding, 0))
         sized = groups.withColumn("reach", reach).join(ids.hint("merge"), "doc_id")
@@ -269,7 +275,7 @@ class JaccardJoin:
         weight = F.sum(F.when(counted, F.col("n_shingles") + _DOCUMENT_WEIGHT).otherwise(0))
         return F.least(F.ceil(weight / self._block_shingles), F.ceil(F.count_if(counted) / 4))
 
-    def _search(self, placed: DataFrame, links, names: tuple[str, ...]) -> DataFrame:
+    def _search(self, placed: DataFrame, links: Callable[[_Cell], Iterator], names: tuple[str, ...]) -> DataFrame:
         """Bring each placed document's text to its cell, and return the ``links`` of every cell."""
         width, percent = self._width, self._percent
 
@@ -301,7 +307,9 @@ class JaccardJoin:
         labelled = attach_group_figures(labelled, largest, ["leader"], F.col("rows")).drop("rows")
         inner, outer = F.col("inner"), F.col("outer")
         shapes = labelled.groupBy("leader").agg(
-            self._blocks_for(inside).alias("inner"), self._blocks_for(~inside).alias("outer"), F.count("*").alias("rows")
+            self._blocks_for(inside).alias("inner"),
+            self._blocks_for(~inside).alias("outer"),
+            F.count("*").alias("rows"),
         )
         block = F.when(inside, _block_among(inner)).otherwise(inner + _block_among(outer))
         partners = F.sequence(F.when(inside, inner).otherwise(0), inner + outer - 1)
@@ -319,7 +327,7 @@ class JaccardJoin:
         return labelled.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
     def classes(self) -> DataFrame:
-        """One row per input row: ``doc_id`` and ``class_id``, the smallest id with the same set, unless that is empty."""
+        """One row per input row: ``doc_id`` and ``class_id``, the smallest id with the same non-empty set."""
         copies = self._copies.select("doc_id", "digest", "class_id").distinct().hint("merge")
         classed = self._described.join(copies, ["doc_id", "digest"], "left")
         return classed.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -81,11 +81,12 @@ def _winnow(hashed: DataFrame, run: RunLength) -> DataFrame:
 def _extend(matches: DataFrame, run: RunLength) -> DataFrame:
     """Every run of up to ``run.extension`` lines that reaches left and right from a matched line."""
     around, centre = F.col("around"), F.col("centre")
-    stretches = [
-        F.when((centre >= left) & (centre + right < F.size(around)), F.slice(around, centre - left + 1, left + right + 1))
-        for left in range(run.extension)
-        for right in range(run.extension - left)
-    ]
+
+    def reaching(left: int, right: int) -> Column:
+        fits = (centre >= left) & (centre + right < F.size(around))
+        return F.when(fits, F.slice(around, centre - left + 1, left + right + 1))
+
+    stretches = [reaching(left, right) for left in range(run.extension) for right in range(run.extension - left)]
     stretch = F.col("stretch")
     extended = matches.select("doc", F.explode(F.array(*stretches)).alias("stretch")).where(run.reached_by(stretch))
     span = F.struct(F.array_min(stretch["number"]).alias("first"), F.array_max(stretch["number"]).alias("last"))
@@ -118,7 +119,7 @@ def delete_repeated_runs(docs: DataFrame, run: RunLength = RunLength(), removed:
 
     Null and empty texts and rows with a null id stay as they are. A text that is all repetition
     becomes empty. Repeated rows are one document and get equal results, and different texts under
-    one id are ordered by their hash. No rows give no rows.
+    one id are ordered by their hash. Texts of any length are read whole, and no rows give no rows.
     """
     name = unused_name(docs, "deletion")
     deletions = as_lookup(repeated_lines(docs, run).select(F.struct("doc", "numbers").alias(name)))

@@ -122,7 +122,8 @@ def classify_quality(
     A text that is null or has no words gets a ``quality`` of 0. A null host or path is a site of its
     own. A row with a null id is judged but has no label. Repeated rows each count and get equal
     results. Labels that are null, out of range or contradictory are ignored. Without labels of both
-    classes the texts give no evidence, and with none at all ``quality`` is 0.5. No rows give no rows.
+    classes the texts give no evidence, and with none at all ``quality`` is 0.5, a tie, which is kept.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     placed = docs.select(
         "doc_id", text_hash(), F.xxhash64(column(host)).alias("host"), F.xxhash64(column(path)).alias("path"), "text"

@@ -61,9 +61,9 @@ def binomial_tail(most: Column, trials: Column, chance: float) -> Column:
 
 def _propose_cutoffs(labelled: DataFrame) -> dict[str, float]:
     """For each rule, the median of the cutoffs that separate best; 1, which rejects nothing, if none gains."""
-    steps = [F.struct(F.lit(name).alias("rule"), F.ceil(value * _GRID).alias("step")) for name, value in _rules().items()]
+    graded = labelled.select("good", *(F.ceil(value * _GRID).alias(name) for name, value in _rules().items()))
     gain = F.when(F.col("good"), -_GOOD_WEIGHT).otherwise(1)
-    histogram = labelled.select("good", F.inline(F.array(*steps))).groupBy("rule", "step").agg(F.sum(gain).alias("gain"))
+    histogram = graded.unpivot("good", None, "rule", "step").groupBy("rule", "step").agg(F.sum(gain).alias("gain"))
     rejecting = histogram.select("rule", "gain", F.explode(indexes(F.col("step").cast("int"))).alias("cutoff"))
     gains = rejecting.groupBy("rule", "cutoff").agg(F.sum("gain").alias("gain")).where(F.col("gain") > 0)
     best = gains.withColumn("rank", F.rank().over(Window.partitionBy("rule").orderBy(F.desc("gain")))).where("rank = 1")
@@ -117,7 +117,8 @@ def apply_quality_rules(
     A null or empty text has counts of 0 and fails the base rules. A value equal to its cutoff passes.
     Null is a stratum of its own. A row with a null id is judged but has no label. Repeated rows get
     equal verdicts, and copies of a text count once per stratum in calibration. Labels that are
-    null, out of range or contradictory are ignored. No rows give no rows.
+    null, out of range or contradictory are ignored. Texts of any length are read whole, other
+    columns are ignored, and no rows give no rows.
     """
     if not (0 < max_false_rejection < 1 and 0.5 < confidence < 1):
         raise ValueError("max_false_rejection must lie between 0 and 1, and confidence between 0.5 and 1")

@@ -183,7 +183,8 @@ class SentencePieceCodec:
         training = proto.trainer_spec
         if training.model_type not in (training.UNIGRAM, training.BPE):
             raise ValueError("only unigram and BPE models are supported")
-        if any(each.type in (each.USER_DEFINED, each.UNUSED) or MARK in each.piece.lstrip(MARK) for each in proto.pieces):
+        spans_words = any(MARK in each.piece.lstrip(MARK) for each in proto.pieces)
+        if spans_words or any(each.type in (each.USER_DEFINED, each.UNUSED) for each in proto.pieces):
             raise ValueError("user-defined pieces, unused pieces and pieces that span words are not supported")
         self._proto = proto
         self._model = spark.sparkContext.broadcast(model)

@@ -56,7 +56,8 @@ def text_counts(rows: DataFrame, repeats: bool = True) -> DataFrame:
     }
     if repeats:
         rows = _with_repeated_windows(rows)
-        newly_covered = F.transform(starts, lambda at, rank: F.least(at - F.get(starts, rank - 1), F.lit(REPEAT_WINDOW)))
+        width = F.lit(REPEAT_WINDOW)
+        newly_covered = F.transform(starts, lambda at, rank: F.least(at - F.get(starts, rank - 1), width))
         counts["n_repeat_words"] = F.zeroifnull(total(newly_covered))
     return rows.select(*kept, *(count.cast("long").alias(name) for name, count in counts.items()))
 

@@ -93,7 +93,7 @@ def _draw(pending: DataFrame, key: bytes, attempt: int) -> DataFrame:
     def octet(old: Column, at: Column) -> Column:
         if growth:
             return number(at, 256 * 2 ** (growth // 8))
-        return F.when(F.length(old) == 1, 1 + number(at, 9)).when(F.length(old) == 2, 10 + number(at, 90)).otherwise(100 + number(at, 155))
+        return F.element_at(F.array(1 + number(at, 9), 10 + number(at, 90), 100 + number(at, 155)), F.length(old))
 
     shape = F.concat(F.repeat(F.regexp_extract(value, r"[\p{L}0-9]", 0), growth), value)
     shape = F.when(value.rlike(r"[\p{L}0-9]"), shape).otherwise(F.concat(value, F.lit("0" * (growth + 1))))
@@ -157,7 +157,7 @@ def _written_like(kind: Column, core: Column, surrogate: Column) -> Column:
 
 
 def _mention_parts(docs: DataFrame, detector: Detector) -> DataFrame:
-    """One row per part of each mention: ``doc``, ``mention`` and ``part`` numbers, ``kind``, its pieces and ``value``."""
+    """One row per ``part`` of each ``mention`` of each ``doc``, with its ``kind``, its pieces and its ``value``."""
     texts = docs.select(document_key().alias("doc"), "text")
 
     def mentions(surnames: Column | None = None) -> Column:
@@ -165,7 +165,8 @@ def _mention_parts(docs: DataFrame, detector: Detector) -> DataFrame:
 
     found = with_costly_column(texts, "mentions", mentions()).where(F.size("mentions") > 0)
     surnames = F.array_distinct(F.filter(F.flatten("mentions"), lambda part: part["kind"] == SURNAME)["surface"])
-    with_bare_surnames = F.when(F.size(surnames) > 0, mentions(F.sort_array(surnames, asc=False))).otherwise(F.col("mentions"))
+    again = mentions(F.sort_array(surnames, asc=False))
+    with_bare_surnames = F.when(F.size(surnames) > 0, again).otherwise(F.col("mentions"))
     numbered = found.select("doc", F.posexplode(with_bare_surnames).alias("mention", "parts"))
     parts = numbered.select("doc", "mention", F.posexplode("parts").alias("part", "found"))
     kind = F.col("found.kind")
@@ -173,6 +174,31 @@ def _mention_parts(docs: DataFrame, detector: Detector) -> DataFrame:
     return parts.withColumn("value", identity(F.col("kind"), F.col("core")))
 
 
+def _replacements(parts: DataFrame, key: bytes, given_names: Mapping[tuple[str, str], Sequence[str]]) -> DataFrame:
+    """Per ``doc`` its ``parts`` in text order, each as it is to be ``written`` and with the old ``surname`` if any."""
+    kind, core = F.col("kind"), F.col("core")
+    entities = materialize(parts.where(kind.isNotNull()).groupBy("kind", "value").count())
+    next_name = _name_permutation(key, given_names)[F.col("value")]
+    names = entities.where(kind == GIVEN_NAME).withColumn("surrogate", next_name)
+    surrogates = assign_surrogates(entities.where(kind != GIVEN_NAME), key).unionByName(names)
+    resolved = attach_group_figures(parts.where(kind.isNotNull()), surrogates, ["kind", "value"], F.col("count"))
+    with_titles = resolved.unionByName(parts.where(kind.isNull()), allowMissingColumns=True)
+
+    written = F.concat_ws("", "lead", _written_like(kind, core, F.col("surrogate")), "tail").alias("written")
+    surname = F.when(kind == SURNAME, F.concat(core, "tail")).alias("surname")
+    in_order = F.sort_array(F.collect_set(F.struct("mention", "part", "kind", written, surname)))
+    return with_titles.groupBy("doc").agg(in_order.alias("parts"))
+
+
+def _rewritten(text: Column, parts: Column, detector: Detector) -> Column:
+    """The text with its mentions replaced. None holds a line break, so one can part them while they are joined."""
+    joined = F.transform(parts, lambda part: F.concat(F.when(part["part"] == 0, "\n").otherwise(" "), part["written"]))
+    mentions = F.split(F.array_join(joined, ""), "\n")
+    surnames = F.sort_array(F.array_distinct(F.array_compact(parts["surname"])), asc=False)
+    gaps = F.split(text, detector.pattern(surnames))
+    return F.array_join(F.zip_with(mentions, gaps, lambda mention, gap: F.concat(mention, gap)), "")
+
+
 def replace_personal_data(
     docs: DataFrame,
     key: bytes,
@@ -189,32 +215,20 @@ def replace_personal_data(
 
     The column named by ``replaced`` lists the ``kind`` and ``surrogate`` of each replacement in text
     order, and replaces any column of that name; all others pass through. Null, empty and clean texts
-    stay as they are. Ids may be null or repeated; repeated rows get equal results. No rows give no rows.
+    stay as they are. Ids may be null or repeated; repeated rows get equal results. Texts of any length
+    are read whole, and no rows give no rows.
     """
     detector = Detector(given_names)
-    parts = materialize(_mention_parts(docs, detector))
-    kind, core = F.col("kind"), F.col("core")
-    entities = materialize(parts.where(kind.isNotNull()).groupBy("kind", "value").count())
-    names = entities.where(kind == GIVEN_NAME).withColumn("surrogate", _name_permutation(key, given_names)[F.col("value")])
-    surrogates = assign_surrogates(entities.where(kind != GIVEN_NAME), key).unionByName(names)
-    resolved = attach_group_figures(parts.where(kind.isNotNull()), surrogates, ["kind", "value"], F.col("count"))
-    resolved = resolved.unionByName(parts.where(kind.isNull()), allowMissingColumns=True)
-
-    written = F.concat_ws("", "lead", _written_like(kind, core, F.col("surrogate")), "tail").alias("written")
-    surname = F.when(kind == SURNAME, F.concat(core, "tail")).alias("surname")
+    replacements = _replacements(materialize(_mention_parts(docs, detector)), key, given_names)
     name = unused_name(docs, "rewrite")
-    by_document = resolved.groupBy("doc").agg(F.collect_set(F.struct("mention", "part", "kind", written, surname)).alias("parts"))
-    rewrites = as_lookup(by_document.select(F.struct("doc", F.sort_array("parts").alias("parts")).alias(name)))
-
-    # No mention holds a line break, so one can stand between mentions while their parts are joined.
-    new_parts = F.col(name)["parts"]
-    joined = F.transform(new_parts, lambda part: F.concat(F.when(part["part"] == 0, "\n").otherwise(" "), part["written"]))
-    surnames = F.sort_array(F.array_distinct(F.array_compact(new_parts["surname"])), asc=False)
-    gaps = F.split("text", detector.pattern(surnames))
-    rewritten = F.array_join(F.zip_with(F.split(F.array_join(joined, ""), "\n"), gaps, lambda new, gap: F.concat(new, gap)), "")
+    rewrites = as_lookup(replacements.select(F.struct("doc", "parts").alias(name)))
+    text, parts = F.col("text"), F.col(name)["parts"]
     listed = F.transform(
-        F.filter(new_parts, lambda part: part["kind"].isNotNull()),
+        F.filter(parts, lambda part: part["kind"].isNotNull()),
         lambda part: F.struct(part["kind"].alias("kind"), part["written"].alias("surrogate")),
     )
-    changes = {"text": F.when(new_parts.isNull(), F.col("text")).otherwise(rewritten), replaced: F.coalesce(listed, F.array())}
+    changes = {
+        "text": F.when(parts.isNull(), text).otherwise(_rewritten(text, parts, detector)),
+        replaced: F.coalesce(listed, F.array()),
+    }
     return docs.join(rewrites, document_key() == F.col(name)["doc"], "left").withColumns(changes).drop(name)

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from plaudit.operators.scaling import with_preceding
 from plaudit.session import materialize
 
+_SEARCHED = "file string, file_tokens long, offset long, length long, separators array<long>"
+
 _TOKENS_PER_TASK = 64 * 2**20
 
 # The prefix scan has two levels: runs of this many blocks, and then the runs of a file.
@@ -39,8 +41,8 @@ def _find_separators(batches: Iterator[pa.RecordBatch], separator: int, dtype: n
 def _blocks(spark: SparkSession, path: str, dtype: np.dtype, block_tokens: int) -> DataFrame:
     """``file``, ``file_tokens``, and the ``offset`` and ``length`` of each block. Only the listing is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    size = F.floor(F.col("length") / dtype.itemsize)
-    files = listing.select(F.col("_metadata.file_path").alias("file"), size.alias("file_tokens")).where("file_tokens > 0")
+    size = F.floor(F.col("length") / dtype.itemsize).alias("file_tokens")
+    files = listing.select(F.col("_metadata.file_path").alias("file"), size).where("file_tokens > 0")
     (tokens,) = files.agg(F.zeroifnull(F.sum("file_tokens"))).first()
     starts = F.sequence(F.lit(0).cast("long"), F.col("file_tokens") - 1, F.lit(block_tokens).cast("long"))
     blocks = files.select("*", F.explode(starts).alias("offset"))
@@ -66,11 +68,11 @@ def count_document_tokens(
     dtype = np.dtype(f"<u{token_bytes}")
     blocks = _blocks(spark, path, dtype, block_tokens)
     search = partial(_find_separators, separator=separator, dtype=dtype)
-    searched = materialize(blocks.mapInArrow(search, "file string, file_tokens long, offset long, length long, separators array<long>"))
+    searched = materialize(blocks.mapInArrow(search, _SEARCHED))
 
-    summaries = searched.select("file", "offset", F.size("separators").alias("found"), F.array_max("separators").alias("last"))
+    found, last = F.size("separators").alias("found"), F.array_max("separators").alias("last")
     carried = with_preceding(
-        summaries,
+        searched.select("file", "offset", found, last),
         ["file"],
         ["offset"],
         block=F.floor(F.col("offset") / (block_tokens * _BLOCKS_PER_RUN)),

@@ -23,7 +23,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     stays = [(100, f"{prose(100)}\n{passage}")]
     goes = [(102, stays[0][1]), (103, f"{prose(0)} more"), (104, f"{prose(104)} {ITEM}"), CLEAN[1]]
     folder = write_corpus(tmp_path, [*CLEAN, *JUNK, *stays, (101, f"{passage}\n{prose(101)}"), *goes])
-    decoded = corpus_pipeline.run(spark, folder).select("doc_id", production_codec(spark).decode("token_ids").alias("text"))
+    encoded = corpus_pipeline.run(spark, folder)
+    decoded = encoded.select("doc_id", production_codec(spark).decode("token_ids").alias("text"))
     assert_rows(decoded, [*CLEAN, *stays, (101, prose(101))])
 
 

@@ -44,7 +44,8 @@ def test_the_corpus_matches_a_plain_search(spark, archive):
         return {row[0]: " ".join(re.findall(r"\w+", row.text.casefold())) for row in rows}
 
     items = normalised("benchmark")
-    expected = {at: sorted(item for item in items if items[item] in text) for at, text in normalised("documents").items()}
+    texts = normalised("documents")
+    expected = {at: sorted(item for item in items if items[item] in text) for at, text in texts.items()}
     assert any(expected.values())
     assert {row.doc_id: row.item_ids for row in benchmark_leaks(spark, archive).collect()} == expected
 

@@ -24,10 +24,10 @@ PAGES = "page_id long, url string, html string"
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c</p> -->a', ["a"]),
         ('<p title="a>b" class=x>one<p>two</div></span>', ["one", "two"]),
         ("<nav>n</nav><header>h</header><aside>s</aside><form>f</form><footer>f</footer>a", ["a"]),
-        ('<div id="comments"><article>c</article></div><div class="cookie-bar">c</div><div class="lead">a</div>', ["a"]),
+        ('<div id="comments"><article>c</article></div><div class="cookie-bar">c</div><p class="lead">a</p>', ["a"]),
         ('<p>a <span class="ad">b <span>c</span> d</span>e <button>f</button></p><p hidden>g</p>', ["a e"]),
         ('<form><div class="has-sidebar"><article><header><h1>t</h1></header>a</article></div></form>', ["t", "a"]),
-        ("<ul><li class=a>one<li class=a>two</ul><table><tr><td>three<td>four</table>", ["one", "two", "three", "four"]),
+        ("<ul><li class=a>one<li class=a>two</ul><table><tr><td>3<td>4</table>", ["one", "two", "3", "4"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         ("<p>cut off <a href='x", ["cut off"]),
     ],
@@ -52,8 +52,10 @@ def test_a_template_without_telling_names_is_learned_from_the_host(spark):
         title, paragraphs = prose(at, 3), [prose(f"{at}-{part}", 5 if at == 3 else 30) for part in range(1 + at % 3)]
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
         page = (
-            f"{'<div>Breaking news</div>' * (at % 2)}<div>Welcome to the site</div><div>{prose(f'offer {at}', 12)}</div>"
-            f"<div><div><h1>{title}</h1>{body}<div>Tell your friends</div></div><div>{prose('about us', 300)}</div></div>"
+            f"{'<div>Breaking news</div>' * (at % 2)}<div>Welcome to the site</div>"
+            f"<div>{prose(f'offer {at}', 12)}</div>"
+            f"<div><div><h1>{title}</h1>{body}<div>Tell your friends</div></div>"
+            f"<div>{prose('about us', 300)}</div></div>"
         )
         pages.append((at, f"https://{'SITE' if at % 2 else 'site'}.example/{at}", page))
         expected.append((at, "\n".join([title, *paragraphs])))
@@ -80,7 +82,7 @@ def test_odd_rows(spark, broadcast_up_to):
         (None, None, "plain text", "plain text"),
         (3, "not an address", "<p>" + "<p>".join(lines), "\n".join(lines)),
         *[(4, "http://copies.example/", "<div><h1>Same</h1><p>story</p></div>", "Same\nstory")] * 3,
-        *[(at, "http://b.example/", f"<div>offer {at}</div><article>Same story</article>", "Same story") for at in (5, 6, 7)],
+        *[(at, "http://b.example/", f"<div>offer {at}</div><article>Same</article>", "Same") for at in (5, 6, 7)],
     ]
     pages = with_clashing_columns(frame(spark, [case[:3] for case in cases], PAGES))
     assert_rows(extract_main_text(pages), [(*case[:2], case[3]) for case in cases])

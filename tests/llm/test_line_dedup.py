@@ -53,7 +53,8 @@ def test_odd_rows_and_a_run_that_is_everywhere(spark, broadcast_up_to):
     broadcast_up_to(1)
     run, long_text = "a\nb\nc", "\n".join(f"line {at}" for at in range(30_000))
     rows = [(0, None), (1, ""), (None, run), (2, run), (2, run), (3, f"{long_text}\n{long_text}\nend")]
-    docs = with_clashing_columns(documents(spark, rows + [(at, f"{at}\n{run}") for at in range(10, 500)] + [(500, run)] * 2))
+    repeating = [(at, f"{at}\n{run}") for at in range(10, 500)] + [(500, run)] * 2
+    docs = with_clashing_columns(documents(spark, rows + repeating))
     result = delete_repeated_runs(docs)
     expected = rows[:-1] + [(3, f"{long_text}\nend")] + [(at, str(at)) for at in range(10, 500)] + [(500, "")] * 2
     assert result.columns == [*docs.columns, "removed_lines"]

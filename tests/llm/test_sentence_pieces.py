@@ -32,7 +32,8 @@ def unigram(bpe):
 
 def awkward_texts():
     draw = random.Random(1)
-    parts = [*"aeinrst ", " ", "   ", " " * 17, "\n", "\r\n", "\t", "▁", "é", "ß", "梦", "🦩", "ла", "...", "==", "the", "<s>", "\0", "1"]
+    parts = [*"aeinrst ", " ", "   ", " " * 17, "\n", "\r\n", "\t", "▁"]
+    parts += ["é", "ß", "梦", "🦩", "ла", "...", "==", "the", "<s>", "\0", "1"]
     return ["", " ", "a" * 3000, "=" * 500, *("".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(1500))]
 
 
