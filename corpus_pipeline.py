@@ -2,11 +2,16 @@
 
 The folder holds ``documents``, the ``labels`` that the quality classifier learns from, and the
 ``benchmark`` that must not leak. Every stage works on all that the stage before it kept. All but the
-last return the columns that they were given, and each leaves odd rows to its operator's rules.
+last return the columns that they were given, whatever their names. Every stage reads texts of any
+length whole, and gives no rows for no rows.
+
+    python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +23,23 @@ from plaudit.llm.line_dedup import delete_repeated_runs
 from plaudit.llm.quality_classifier import classify_quality
 from plaudit.llm.queries import production_codec
 from plaudit.operators.scaling import broadcast_if_small, spread
-from plaudit.session import materialize, scratch_folder
+from plaudit.session import build_session, materialize, scratch_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. The source stands for the host, and the language for the path."""
+    """Drop what the classifier rejects. The source stands for the host, and the language for the path.
+
+    Null and wordless texts go. A tie stays, nulls in other columns do no harm, and repeated rows share their fate.
+    """
     verdicts = classify_quality(spread(docs), read_corpus_table(spark, sf_dir, "labels"), host="source", path="lang")
     return without(docs, verdicts.where(~F.col("kept")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, recount ``n_chars`` where they went, and drop texts that lost every word."""
+    """Delete repeated runs of lines, recount ``n_chars`` where they went, and drop texts that lost every word.
+
+    Null and empty texts and rows with a null id stay as they are. Repeated rows are one document and share its fate.
+    """
     removed = unused_name(docs, "removed_lines")
     changed = F.size(removed) > 0
     shortened = delete_repeated_runs(spread(docs), removed=removed).where(~changed | F.col("text").rlike(WORD))
@@ -37,7 +48,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and one of its rows if they are repeated."""
+    """Keep the smallest id of each group of near duplicates, and one of its rows if they are repeated.
+
+    A similarity exactly at the threshold links. Null and wordless texts and rows with a null id all stay.
+    """
     components = JaccardJoin(spread(docs)).components().dropna(subset="doc_id")
     stays = (F.col("doc_id") == F.col("component_id")).alias("stays")
     exceptions = materialize(components.groupBy("doc_id", stays).count().where(~F.col("stays") | (F.col("count") > 1)))
@@ -51,13 +65,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay. Rows with a null id are judged by their text, and repeated rows share their fate.
+    """
     verdicts = find_contamination(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return without(docs, verdicts.where("contaminated"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, its SentencePiece ``token_ids`` and ``n_tokens``."""
+    """``doc_id``, its SentencePiece ``token_ids`` and ``n_tokens``, for every row.
+
+    An empty text has no ids and a null text null ids; both count 0. Null and repeated ids pass through.
+    """
     encoded = spread(docs).select("doc_id", production_codec(spark).encode("text").alias("token_ids"))
     return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("long"))
 
@@ -79,3 +99,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write the token ids to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
