@@ -443,7 +443,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Send the result documents of archived batches to a search index."""
     index, refusals = open_index(spark, args.index), SegmentFolder(spark, args.refusals)
-    export.deliver_batches(_scored(spark, args), index, refusals, args.label).groupBy().sum("delivered", "refused").show()
+    report = export.deliver_batches(_scored(spark, args), index, refusals, args.label)
+    report.groupBy().sum("delivered", "refused").show()
 
 
 @_command("deliver-queued", _required("--queued", "folder of documents that another writer left"), *_DELIVERY)

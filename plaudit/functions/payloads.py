@@ -126,7 +126,8 @@ def json_type(value: Column) -> Column:
 
 def string_value(value: Column) -> Column:
     """A JSON value's text decoded if it is a string, else null."""
-    return F.when(value.startswith('"'), F.get(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>"), 0))
+    decoded = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")
+    return F.when(value.startswith('"'), F.get(decoded, 0))
 
 
 def _member_value(text: Column, name: str) -> Column:

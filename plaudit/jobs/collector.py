@@ -60,9 +60,11 @@ def run_raw_collector(
     calls = materialize(api_responses.parse_calls(saved))
     charts = collect.succeeded(api_responses.as_charts(calls))
     videos = collect.flatten_videos(collect.in_regions(charts, regions) if regions else charts, videos_per_chart)
-    comments = collect.flatten_comments(collect.attach_videos(api_responses.as_threads(calls), videos), threads_per_video)
+    pages = collect.attach_videos(api_responses.as_threads(calls), videos)
+    comments = collect.flatten_comments(pages, threads_per_video)
     failed = collect.classify_errors(calls)
-    report = failed.select("call_kind", F.col("response_id").alias("call_id"), "region_code", "video_id", "message", "reason")
+    call_id = F.col("response_id").alias("call_id")
+    report = failed.select("call_kind", call_id, "region_code", "video_id", "message", "reason")
     published = _publish(comments, report, requests, failures, label).withColumn("outcome", F.lit("comment"))
     unanswered = failed.select("chart_id", "response_id", "video_id", "message", F.col("reason").alias("outcome"))
     return published.unionByName(unanswered, allowMissingColumns=True)

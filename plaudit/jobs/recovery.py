@@ -28,7 +28,9 @@ def repair(rejects: DataFrame, known: DataFrame) -> DataFrame:
     unwrapped = F.regexp_replace(decode_utf8(F.col("record_value")), r"(?s)\A[ \t\r\n]*+\[(.*)\][ \t\r\n]*+\z", "$1")
     title = F.col("video_title")
     parsed = parse_records(rejects.withColumnRenamed("status", "old_status"), unwrapped)
-    parsed = materialize(parsed.withColumn("_wanted", F.struct(F.when(F.col("video_id").isNull(), title).alias("title"))))
+    # As a struct the key is never null, so the records that need no lookup stay in the join.
+    lookup_key = F.struct(F.when(F.col("video_id").isNull(), title).alias("title"))
+    parsed = materialize(parsed.withColumn("_wanted", lookup_key))
 
     wanted = parsed.groupBy("_wanted").count()
     titled = narrowed(known.select(F.struct(title.alias("title")).alias("_wanted"), "video_id"), parsed, ["_wanted"])
@@ -36,7 +38,8 @@ def repair(rejects: DataFrame, known: DataFrame) -> DataFrame:
     videos = titled.where(F.col("_wanted.title").isNotNull()).groupBy("_wanted").agg(agreed)
     looked_up = attach_group_figures(parsed, wanted.join(videos, "_wanted", "left"), ["_wanted"], F.col("count"))
     completed = (F.col("status") == "no_video") & F.col("_agreed").isNotNull()
-    mended = {"video_id": F.coalesce("video_id", "_agreed"), "status": F.when(completed, ACCEPTED).otherwise(F.col("status"))}
+    status = F.when(completed, ACCEPTED).otherwise(F.col("status"))
+    mended = {"video_id": F.coalesce("video_id", "_agreed"), "status": status}
     return looked_up.withColumns(mended).drop("_wanted", "_agreed", "count")
 
 

@@ -41,7 +41,7 @@ class ResultArchive:
         counts, lacks_video = batch_counts(scored), F.col("video_id").isNull()
         results = batch_results(scored, counts).withColumn("original_prediction", F.col("prediction"))
         rejects = scored.where(lacks_video).withColumn("reason", F.lit("no_video"))
-        batches = counts.groupBy("batch_no").agg(F.bool_and(lacks_video).alias("all"), F.bool_or(lacks_video).alias("some"))
+        batches = counts.groupBy("batch_no").agg(F.every(lacks_video).alias("all"), F.some(lacks_video).alias("some"))
         writes = [
             partial(self.results.write, results, emptied=batches.where(F.col("all"))),
             partial(self.rejects.write, rejects, emptied=batches.where(~F.col("some"))),

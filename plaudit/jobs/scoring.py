@@ -71,7 +71,8 @@ class ResultStore:
             stored = self.results.read()
         else:
             batches = [batch for period, batch in self._periods() if period.overlaps(during)]
-            stored = self.results.read_batch(*filter(self.results.holds_batch, batches)).where(during.holds("event_time"))
+            finished = filter(self.results.holds_batch, batches)
+            stored = self.results.read_batch(*finished).where(during.holds("event_time"))
         verdict = F.struct(F.col("batch_id").alias("batch_no"), "video_id", "video_title", "comment", "prediction")
         newest = stored.groupBy(*POSITION, F.col("event_time").alias("created_at"))
         newest = newest.agg(F.max_by(verdict, "model_version").alias("newest"))

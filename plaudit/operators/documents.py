@@ -57,7 +57,8 @@ def mapping_violation() -> Column:
 
 def with_result_columns(documents: DataFrame) -> DataFrame:
     """The inverse of :func:`document`: add the result columns that ``document`` holds, and its ``field_names``."""
-    fields = {name: kind["type"] if kind["type"] in ("long", "double") else "string" for name, kind in MAPPING["properties"].items()}
+    mapped = {name: settings["type"] for name, settings in MAPPING["properties"].items()}
+    fields = {name: kind if kind in ("long", "double") else "string" for name, kind in mapped.items()}
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     return with_costly_column(documents, "_read", F.from_json("document", schema)).select(
         *documents.columns,

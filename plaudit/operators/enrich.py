@@ -35,9 +35,11 @@ def with_model_verdict(messages: DataFrame, weights: DataFrame) -> DataFrame:
     # Rows with one id are copies, and each brings the empty feature once.
     copies = F.count_if(F.col("feature") == "")
     sums = (F.zeroifnull(F.sum(F.col(f"{name}_weight").cast(exact))).alias(name) for name in CLASSES)
-    totals = features.join(broadcast_if_small(weights), "feature", "left").groupBy("message_id").agg(copies.alias("_copies"), *sums)
+    weighted = features.join(broadcast_if_small(weights), "feature", "left")
+    totals = weighted.groupBy("message_id").agg(copies.alias("_copies"), *sums)
     negative, neutral, positive = map(F.col, CLASSES)
-    verdict = F.when(positive > F.greatest(negative, neutral), "positive").when(negative > F.greatest(neutral, positive), "negative")
+    verdict = F.when(positive > F.greatest(negative, neutral), "positive")
+    verdict = verdict.when(negative > F.greatest(neutral, positive), "negative")
     return attach_group_figures(messages, totals, ["message_id"], F.col("_copies")).select(
         *messages.columns,
         *((F.col(name).cast("double") / F.col("_copies")).alias(f"{name}_score") for name in CLASSES),

@@ -30,12 +30,10 @@ def seek(records: DataFrame, positions: DataFrame, keep_others: bool = False) ->
     if len(listed) > LITERAL_POSITIONS:
         positioned = records.join(broadcast_if_small(known), PARTITION, "left")
         return positioned.where(F.coalesce(offset >= F.col("next_offset"), F.lit(keep_others))).select(*records.columns)
-    sides = (
-        (F.col("topic") == topic) & (F.col("partition_no") == number) & (offset < first if keep_others else offset >= first)
-        for topic, number, first in listed
-    )
-    named = reduce(or_, sides, F.lit(False))
-    return records.where(~named if keep_others else named)
+    firsts = [((F.col("topic") == topic) & (F.col("partition_no") == number), first) for topic, number, first in listed]
+    if keep_others:
+        return records.where(~reduce(or_, (partition & (offset < first) for partition, first in firsts), F.lit(False)))
+    return records.where(reduce(or_, (partition & (offset >= first) for partition, first in firsts), F.lit(False)))
 
 
 def from_time(records: DataFrame, start: Column) -> DataFrame:

@@ -53,16 +53,15 @@ def answer_searches(comments: DataFrame, searches: DataFrame) -> DataFrame:
     a comment meets only those that share a term with it, and a phrase only through its longest term.
     """
     wanted, held, is_phrase = F.col("_wanted"), F.col("_terms"), F.col("_phrase")
-    asked = searches.select(
-        "search_id", "from_time", "to_time", F.col("phrase").eqNullSafe(True).alias("_phrase"), terms(F.col("search_text")).alias("_wanted")
-    )
+    asked = searches.withColumns({"_phrase": F.col("phrase").eqNullSafe(True), "_wanted": terms(F.col("search_text"))})
     longest = F.array_max(F.transform(wanted, lambda term: F.struct(F.length(term), term.alias("term"))))["term"]
-    anchors = asked.withColumn("_term", F.explode(F.when(is_phrase, F.array(longest)).otherwise(F.array_distinct(wanted))))
+    anchor = F.explode(F.when(is_phrase, F.array(longest)).otherwise(F.array_distinct(wanted))).alias("_term")
+    anchors = asked.select("search_id", "from_time", "to_time", is_phrase, wanted, anchor)
 
-    second = F.timestamp_seconds(F.unix_seconds("created_at"))
-    in_range = (F.col("from_time").isNull() | (second >= F.col("from_time"))) & (F.col("to_time").isNull() | (second <= F.col("to_time")))
-    by_term = with_costly_column(comments, "_terms", terms(F.col("comment"))).withColumn("_term", F.explode(F.array_distinct(held)))
-    met = by_term.join(as_lookup(anchors), "_term").where(in_range)
+    second, since, until = F.timestamp_seconds(F.unix_seconds("created_at")), F.col("from_time"), F.col("to_time")
+    in_range = (since.isNull() | (second >= since)) & (until.isNull() | (second <= until))
+    cut = with_costly_column(comments, "_terms", terms(F.col("comment")))
+    met = cut.withColumn("_term", F.explode(F.array_distinct(held))).join(as_lookup(anchors), "_term").where(in_range)
 
     # A comment with several of a search's terms meets it several times, and counts under the first.
     hits = F.filter(held, lambda term: F.array_contains(wanted, term))

@@ -12,7 +12,8 @@ CHART, THREAD = "chart", "thread"
 
 # The parts of each answer that are read, under the API's own names.
 _VIDEOS = "items array<struct<id string, snippet struct<title string>>>"
-_THREADS = "items array<struct<snippet struct<topLevelComment struct<snippet struct<publishedAt string, textDisplay string>>>>>"
+_THREADS = """items array<struct<snippet struct<topLevelComment struct<
+    snippet struct<publishedAt string, textDisplay string>>>>>"""
 
 # The same threads under the names that the collector's operators use.
 _OUR_THREADS = """array<struct<snippet struct<top_level_comment struct<

@@ -99,7 +99,8 @@ def read_training_csv(spark: SparkSession, path: str, separator: str = ",", mult
     """
     reader, file = spark.read.option("recursiveFileLookup", "true"), F.col("_metadata.file_path").alias("file")
     if multi_line:
-        lines = reader.text(path, lineSep="\n").select(file, F.col("_metadata.file_block_start").alias("split"), "value")
+        split = F.col("_metadata.file_block_start").alias("split")
+        lines = reader.text(path, lineSep="\n").select(file, split, "value")
         return _parse_pieces(_whole_record_pieces(lines, separator), F.col("piece") == 0, ["file"], separator)
     records = reader.csv(path, _TEXT_FIELDS, sep=separator, header=True, escape='"')
     return records.select(file, *(_typed(name, F.col(name)) for name in FIELDS))

@@ -88,16 +88,24 @@ LEXICON = [("non", True, -1), ("mi", True, None), ("bello", False, 2), ("brutto"
 WEIGHTS = [(-1, 1.0, -0.5), (BUCKET[""], 1.0, 0.25), (BUCKET["a"], 0.5, 1.0), (BUCKET["bello"], 2.0, 1.0)]
 WEIGHTS += [(BUCKET["brutto"], 2.0, -1.0), (BUCKET["ciao"], 0.0, 3.0), (BUCKET["perché"], 1.0, 2.0)]
 
-GENERAL_WEIGHTS = [("", 0.0, 0.3, 0.0), ("bello", -0.1, 0.0, 0.5), ("mi piace", 0.0, 0.0, 0.1), ("brutto", 1.1, 0.0, 0.0)]
+GENERAL_WEIGHTS = [("", 0.0, 0.3, 0.0), ("bello", -0.1, 0.0, 0.5), ("brutto", 1.1, 0.0, 0.0)]
+GENERAL_WEIGHTS += [("mi piace", 0.0, 0.0, 0.1)]
 
 ENTRY = '10.0.0.5 - ada [25/Mar/2024:09:05:00 +0130] "GET /à?q=$1 HTTP/1.1" 200 0512 "" "Prova (X; Y)"'
 ENTRY_EDITS = [("+0130", "-1800"), ("+0130", "+1801"), ("+0130", "+0160"), ("25/Mar", "30/Feb"), ("Mar", "MAR")]
 ENTRY_EDITS += [("09:05:00", "24:00:00"), (":00 ", ":60 "), ("0512", "-"), ("0512", "9" * 19), (" ada", "  ada")]
 LOG_ENTRIES = [ENTRY, f"  {ENTRY} ", f"{ENTRY}\t", ENTRY[:-1], *(ENTRY.replace(*edit) for edit in ENTRY_EDITS)]
 
-SEARCHES = [("BELLO, brutto bello", None, None, None), ("non mi piace", True, None, None), ("bello bello", True, None, None)]
-SEARCHES += [("bello", False, at(0), at(30)), ("bello", False, at(0, microseconds=1), None), ("bello", None, at(9), at(0))]
-SEARCHES += [(None, True, None, None), ("?!", False, None, None)]
+SEARCHES = [
+    ("BELLO, brutto bello", None, None, None),
+    ("non mi piace", True, None, None),
+    ("bello bello", True, None, None),
+    ("bello", False, at(0), at(30)),
+    ("bello", False, at(0, microseconds=1), None),
+    ("bello", None, at(9), at(0)),
+    (None, True, None, None),
+    ("?!", False, None, None),
+]
 
 
 def _raw_responses():

@@ -96,7 +96,8 @@ def test_record_times(spark):
         1711368000: noon,
         -1: datetime(1969, 12, 31, 23, 59, 59),
     }
-    unreadable = ["1711368000", 1711368000.5, 10**15, 10**30, True, "2024", "2024-0325", "12:00", "2024-13-01T00:00:00Z", "", None]
+    unreadable = ["1711368000", 1711368000.5, 10**15, 10**30, True, "2024", "2024-0325", "12:00"]
+    unreadable += ["2024-13-01T00:00:00Z", "", None]
     cases |= dict.fromkeys(unreadable)
     bodies = frame(spark, [(comment_json(created_at=time),) for time in cases], "body string")
     parsed = records(parse_records(bodies, F.col("body")))

@@ -188,7 +188,8 @@ def test_raw_responses_give_the_same_requests_and_failures_as_the_tables(spark,
     pages = [response(2, 1, "a", ["bello"]), response(3, 1, "b", None, error=awkward.ERRORS[2])]
     raw, tabled = ([SegmentFolder(spark, f"{tmp_path}/{shape}/{name}") for name in "rf"] for shape in ("raw", "tables"))
     run_raw_collector(frame(spark, saved, "raw_responses"), *raw)
-    run_collector(frame(spark, [chart(1, ["a", "b"])], "chart_responses"), frame(spark, pages, "thread_responses"), *tabled)
+    charts = frame(spark, [chart(1, ["a", "b"])], "chart_responses")
+    run_collector(charts, frame(spark, pages, "thread_responses"), *tabled)
     published, expected = (records(read_requests(spark, outputs[0].path, stream=False)) for outputs in (raw, tabled))
     assert published == expected and len(expected) == 1
     assert_rows(raw[1].read(FAILED_CALLS).drop("region_code"), rows(tabled[1].read(FAILED_CALLS).drop("region_code")))
