@@ -180,7 +180,7 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
 )
 def _collect_raw(spark: SparkSession, args: Namespace) -> None:
     """Publish the comments in responses saved as the API returned them."""
-    saved = landing.read_folder(spark, args.responses, schemas.RAW_RESPONSES, args.format)
+    saved = landing.read_raw_responses(spark, args.responses, args.format)
     requests, failures = SegmentFolder(spark, args.requests), SegmentFolder(spark, args.failures)
     outcomes = run_raw_collector(saved, requests, failures, args.regions, args.videos, args.comments, args.label)
     outcomes.groupBy("outcome").count().show()

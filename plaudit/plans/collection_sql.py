@@ -7,22 +7,12 @@ COLLECT_TRENDING_COMMENTS = f"""
     FROM {sql.COLLECTED_IN_ITALY}"""
 
 COLLECT_FROM_RAW_RESPONSES = f"""
-    WITH calls AS (
-        SELECT *, body AS error_body, CASE WHEN http_status = 200 THEN {sql.json_object("body")} END AS answer
-        FROM raw_responses WHERE call_kind IN ('chart', 'thread')),
-    items AS (
-        SELECT call_kind, response_id, chart_id, video_id, unnest(listed) AS item,
-            CAST(generate_subscripts(listed, 1) - 1 AS INTEGER) AS position
-        FROM (SELECT *, json_extract(answer, '$.items[*]') AS listed FROM calls))
-    SELECT t.chart_id, c.position AS chart_pos, t.response_id, t.position AS thread_pos, 'comment' AS outcome,
-        t.video_id, c.item ->> '$.snippet.title' AS video_title,
-        t.item ->> '$.snippet.topLevelComment.snippet.publishedAt' AS created_at,
-        t.item ->> '$.snippet.topLevelComment.snippet.textDisplay' AS comment, NULL AS message
-    FROM items c JOIN items t ON t.chart_id = c.response_id AND t.video_id = (c.item ->> '$.id')
-    WHERE c.call_kind = 'chart' AND t.call_kind = 'thread'
+    SELECT chart_id, chart_pos, response_id, thread_pos, 'comment' AS outcome, video_id, video_title,
+        published_at AS created_at, comment, NULL AS message
+    FROM {sql.RAW_ENTRIES} JOIN {sql.RAW_THREADS} USING (chart_id, video_id)
     UNION ALL
     SELECT chart_id, NULL, response_id, NULL, {sql.ERROR_REASON}, video_id, NULL, NULL, NULL, {sql.ERROR_MESSAGE}
-    FROM calls WHERE answer IS NULL"""
+    FROM {sql.RAW_CALLS} WHERE answer IS NULL"""
 
 COLLECT_ALL_REGIONS = f"""
     SELECT run_id, video_id, count(DISTINCT region_code) AS regions, count(*) AS records,

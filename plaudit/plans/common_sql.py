@@ -159,6 +159,23 @@ ALL_THREADS = """(
         FROM thread_responses))"""
 FIRST_THREADS = f"(SELECT * FROM {ALL_THREADS} WHERE thread_pos < 100 AND error_body IS NULL)"
 
+RAW_CALLS = f"""(
+    SELECT *, body AS error_body, CASE WHEN http_status = 200 THEN {json_object("body")} END AS answer
+    FROM raw_responses WHERE call_kind IN ('chart', 'thread'))"""
+_RAW_ITEMS = f"""(
+    SELECT *, unnest(listed) AS item, CAST(generate_subscripts(listed, 1) - 1 AS INTEGER) AS position
+    FROM (SELECT call_kind, response_id, chart_id, region_code, video_id, fetched_at,
+        json_extract(answer, '$.items[*]') AS listed FROM {RAW_CALLS}))"""
+RAW_ENTRIES = f"""(
+    SELECT response_id AS chart_id, region_code, fetched_at AS charted_at, position AS chart_pos,
+        item ->> '$.id' AS video_id, item ->> '$.snippet.title' AS video_title
+    FROM {_RAW_ITEMS} WHERE call_kind = 'chart')"""
+RAW_THREADS = f"""(
+    SELECT response_id, chart_id, video_id, fetched_at, position AS thread_pos,
+        item ->> '$.snippet.topLevelComment.snippet.publishedAt' AS published_at,
+        item ->> '$.snippet.topLevelComment.snippet.textDisplay' AS comment
+    FROM {_RAW_ITEMS} WHERE call_kind = 'thread')"""
+
 COLLECTED = f"""(
     SELECT * FROM {TOP_ENTRIES} JOIN {FIRST_THREADS} USING (chart_id, video_id) WHERE region_code IS NOT NULL)"""
 COLLECTED_IN_ITALY = f"(SELECT * FROM {COLLECTED} WHERE region_code = 'IT')"

@@ -41,6 +41,13 @@ def read_threads(
     return read_folder(spark, path, schemas.THREAD_RESPONSES, file_format, stream, **options)
 
 
+def read_raw_responses(
+    spark: SparkSession, path: str, file_format: str = "parquet", stream: bool = False, **options: str
+) -> DataFrame:
+    """Saved chart and comment-thread calls whose ``body`` is the API's own JSON."""
+    return read_folder(spark, path, schemas.RAW_RESPONSES, file_format, stream, **options)
+
+
 def read_requests(
     spark: SparkSession, path: str, file_format: str = "parquet", stream: bool = True, **options: str
 ) -> DataFrame:
