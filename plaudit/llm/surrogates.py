@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from plaudit.llm.arrays import total
 from plaudit.llm.corpus import document_key, unused_name
 from plaudit.llm.entities import GIVEN_NAME, GIVEN_NAMES, GROUPED, SURNAME, Detector, dissect, identity
+from plaudit.operators.merging import narrowed
 from plaudit.operators.scaling import as_lookup, attach_group_figures, with_costly_column
 from plaudit.session import materialize
 
@@ -92,6 +93,7 @@ def _draw(pending: DataFrame, key: bytes, attempt: int) -> DataFrame:
 
     def octet(old: Column, at: Column) -> Column:
         if growth:
+            # An address first gives up its widths, and only as a last resort its valid range.
             return number(at, 256 * 2 ** (growth // 8))
         return F.element_at(F.array(1 + number(at, 9), 10 + number(at, 90), 100 + number(at, 155)), F.length(old))
 
@@ -127,16 +129,18 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     Within a kind it differs from every value and every other surrogate. Of several entities that draw
     the same one, the least value keeps it and the others draw again.
     """
+    claim = ["kind", "surrogate"]
     assigned, pending = entities.withColumn("surrogate", F.col("value")).limit(0), entities
     for attempt in count():
-        if not pending.count():
+        drawn = materialize(_draw(pending, key, attempt))
+        if not drawn.count():
             return assigned
-        taken = entities.select("kind", "value").union(assigned.select("kind", "surrogate")).toDF("kind", "surrogate")
-        free = _draw(pending, key, attempt).join(taken.hint("merge"), ["kind", "surrogate"], "left_anti")
+        taken = entities.select("kind", "value").union(assigned.select(claim)).toDF(*claim)
+        free = drawn.join(narrowed(taken, drawn, claim).hint("merge"), claim, "left_anti")
         least = F.min_by(F.struct(*entities.columns), "value").alias("entity")
-        winners = materialize(free.groupBy("kind", "surrogate").agg(least).select("entity.*", "surrogate"))
+        winners = materialize(free.groupBy(claim).agg(least).select("entity.*", "surrogate"))
         assigned = assigned.unionByName(winners)
-        pending = materialize(pending.join(winners.hint("merge"), ["kind", "value"], "left_anti"))
+        pending = drawn.select(entities.columns).join(winners.hint("merge"), ["kind", "value"], "left_anti")
 
 
 def _written_like(kind: Column, core: Column, surrogate: Column) -> Column:
