@@ -30,6 +30,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plaudit.llm.arrays import indexes
 from plaudit.llm.batches import offsets, run_starts
 from plaudit.llm.components import smallest_reachable
 from plaudit.llm.divide_skip import UNREACHABLE, InvertedLists
@@ -258,18 +259,20 @@ class JaccardJoin:
         early = sized.where(100 * F.col("reach") >= self._percent * F.col("n_shingles"))
         members = materialize(early.groupBy("doc_id", "leader", "n_shingles").agg(F.max("reach").alias("reach")))
 
-        # The smaller set of a link must overlap by more than the threshold alone asks.
-        can_be_smaller = (100 + self._percent) * F.col("reach") >= 2 * self._percent * F.col("n_shingles")
         most_central = F.max_by("doc_id", F.struct(F.col("reach") / F.col("n_shingles"), F.bitwise_not("doc_id")))
         figures = members.groupBy("leader").agg(
             F.count("*").alias("size"),
-            F.bool_or(can_be_smaller).alias("can_link"),
+            F.bool_or(self._can_be_smaller()).alias("can_link"),
             self._blocks_for(F.lit(True)).alias("blocks"),
             F.array(most_central, F.min_by("doc_id", F.xxhash64("doc_id"))).alias("pivots"),
         )
         promising = figures.where((F.col("size") > 1) & F.col("can_link")).drop("can_link")
         return attach_group_figures(members, promising, ["leader"], F.col("size"))
 
+    def _can_be_smaller(self) -> Column:
+        """Whether a member can be the smaller set of a link, which must overlap by more than the threshold asks."""
+        return (100 + self._percent) * F.col("reach") >= 2 * self._percent * F.col("n_shingles")
+
     def _blocks_for(self, counted: Column) -> Column:
         """An aggregate for the number of blocks that some members fill; a block has room for four at least."""
         weight = F.sum(F.when(counted, F.col("n_shingles") + _DOCUMENT_WEIGHT).otherwise(0))
@@ -283,7 +286,7 @@ class JaccardJoin:
             for rows in batched((link for cell in _cells(batches, width, percent) for link in links(cell)), 10_000):
                 yield pa.record_batch(list(np.array(rows, np.int64).T), names)
 
-        places = as_lookup(placed.select("doc_id", "leader", "label", "reach", "cells"))
+        places = as_lookup(placed.select("doc_id", "leader", "label", "reach", "cells").where(F.size("cells") > 0))
         rows = self._texts.join(places, "doc_id").select("*", F.inline("cells")).drop("cells")
         ordered = rows.repartition(*_CELL).sortWithinPartitions(*_CELL)
         return ordered.mapInArrow(search_cells, ", ".join(f"{name} long" for name in names))
@@ -297,24 +300,31 @@ class JaccardJoin:
         return self._search(placed, _Cell.spanning_links, ("node", "root"))
 
     def _connect_across_blocks(self, members: DataFrame, roots: DataFrame) -> DataFrame:
-        """Search the documents outside each neighbourhood's largest component against all its members."""
+        """Search those pairs of blocks that can still hold a link between two components.
+
+        Such a link has an end outside the neighbourhood's largest component, and an end that can be the
+        smaller set. Members are blocked by these two traits, so neither near copies that are connected
+        already nor documents that merely share a long passage are searched against their like.
+        """
         labelled = members.join(roots.hint("merge"), F.col("doc_id") == F.col("node"), "left")
         labelled = materialize(labelled.withColumn("label", F.coalesce("root", "doc_id")))
         largest = labelled.groupBy("leader", "label").count().groupBy("leader").agg(
             F.max_by("label", F.struct("count", "label")).alias("largest"), F.sum("count").alias("rows")
         )
-        inside = F.col("label") == F.col("largest")
         labelled = attach_group_figures(labelled, largest, ["leader"], F.col("rows")).drop("rows")
-        inner, outer = F.col("inner"), F.col("outer")
-        shapes = labelled.groupBy("leader").agg(
-            self._blocks_for(inside).alias("inner"),
-            self._blocks_for(~inside).alias("outer"),
-            F.count("*").alias("rows"),
-        )
-        block = F.when(inside, _block_among(inner)).otherwise(inner + _block_among(outer))
-        partners = F.sequence(F.when(inside, inner).otherwise(0), inner + outer - 1)
-        placed = attach_group_figures(labelled, shapes.where(outer > 0), ["leader"], F.col("rows"))
-        placed = placed.withColumn("cells", F.transform(partners, lambda partner: _cell(block, partner)))
+        is_outside = F.col("label") != F.col("largest")
+        labelled = labelled.withColumn("traits", 2 * is_outside.cast("int") + self._can_be_smaller().cast("int"))
+        traits, counts = F.col("traits"), F.col("counts")
+        by_traits = F.array(*(self._blocks_for(traits == each) for each in range(4))).alias("counts")
+        shapes = labelled.groupBy("leader").agg(by_traits, F.count("*").alias("rows"))
+
+        def partners(theirs: int) -> Column:
+            needed = F.when(traits.bitwiseOR(theirs) == 3, counts[theirs]).cast("int")
+            return F.transform(indexes(needed), lambda number: 4 * number.cast("long") + theirs)
+
+        block = 4 * _block_among(counts[traits]) + traits
+        cells = F.transform(F.concat(*map(partners, range(4))), lambda partner: _cell(block, partner))
+        placed = attach_group_figures(labelled, shapes, ["leader"], F.col("rows")).withColumn("cells", cells)
         return self._search(placed, _Cell.spanning_links, ("node", "root"))
 
     def components(self) -> DataFrame:

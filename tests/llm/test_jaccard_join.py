@@ -78,6 +78,23 @@ def test_links_and_components_match_brute_force(spark, width, percent, block_shi
     assert_rows(join.pairs(), [link for link in links if (classes[link[0]], classes[link[1]]) == link[:2]])
 
 
+def test_large_groups_are_not_searched_block_against_block(spark, monkeypatch):
+    """Near copies all link, while texts that share a passage just miss the threshold."""
+    copies = [f"{prose('copied', 40)} {at}" for at in range(600)]
+    sharers = [f"{prose('passage', 84)} {prose(at, 20)}" for at in range(600)]
+    sharers.append(f"{prose('passage', 84)} {prose('short', 9)}")
+    search, visits = JaccardJoin._search, []
+
+    def counting(self, placed, *others):
+        visits.append(placed.selectExpr("explode(cells)").count())
+        return search(self, placed, *others)
+
+    monkeypatch.setattr(JaccardJoin, "_search", counting)
+    components = JaccardJoin(documents(spark, copies + sharers), block_shingles=4000).components()
+    assert_rows(components.drop("n_shingles"), [(at, 0 if at < 600 else at) for at in range(1201)])
+    assert sum(visits) < 2 * 1201
+
+
 def test_the_corpus_matches_sql(spark, archive):
     assert_same_table(near_duplicate_components(spark, archive), corpus_sql(archive, NEAR_DUPLICATE_COMPONENTS))
 
