@@ -12,7 +12,8 @@ REPEAT_WINDOW = 5
 
 
 def _count_characters(characters: str) -> Column:
-    return F.length("text") - F.length(F.regexp_replace("text", f"[{characters}]+", ""))
+    """Counts within ``marks``, the little that is left of a text without its lower-case letters and spaces."""
+    return F.length(F.regexp_replace("marks", f"[^{characters}]+", ""))
 
 
 def _with_repeated_windows(rows: DataFrame) -> DataFrame:
@@ -42,6 +43,7 @@ def text_counts(rows: DataFrame, repeats: bool = True) -> DataFrame:
     words, lines, starts = F.col("words"), F.col("lines"), F.col("repeats")
     rows = with_costly_column(rows.fillna({"text": ""}), "words", words_of(F.col("text")))
     rows = with_costly_column(rows, "lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
+    rows = with_costly_column(rows, "marks", F.regexp_replace("text", r"[\p{Ll} ]+", ""))
     counts = {
         "n_words": F.size(words),
         "n_distinct_words": F.size(F.array_distinct(words)),
