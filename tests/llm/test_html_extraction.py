@@ -75,12 +75,14 @@ def test_the_table_gives_exactly_its_articles(spark, archive):
 def test_odd_rows(spark, broadcast_up_to):
     broadcast_up_to(1)
     lines = [f"line {at}" for at in range(50_000)]
+    halves = lines[:20_000], lines[20_000:]
     cases = [
         (0, "http://a.example/", None, ""),
         (1, "", "", ""),
         (2, None, "<script>only()</script>", ""),
         (None, None, "plain text", "plain text"),
         (3, "not an address", "<p>" + "<p>".join(lines), "\n".join(lines)),
+        *[(8, "//wide.example", "".join(map("<div>{}</div>".format, part)), "\n".join(part)) for part in halves],
         *[(4, "http://copies.example/", "<div><h1>Same</h1><p>story</p></div>", "Same\nstory")] * 3,
         *[(at, "http://b.example/", f"<div>offer {at}</div><article>Same</article>", "Same") for at in (5, 6, 7)],
     ]
