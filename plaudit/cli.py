@@ -32,7 +32,6 @@ from plaudit.operators.lexicon import WordList
 from plaudit.operators.lines import LOG_TYPE
 from plaudit.operators.scaling import Period
 from plaudit.operators.shares import DASHBOARD_MINUTES
-from plaudit.operators.terms import answer_searches
 from plaudit.plans import inputs
 from plaudit.plans.catalogue import PLANS, describe
 from plaudit.session import build_session
@@ -303,7 +302,7 @@ def _search(spark: SparkSession, args: Namespace) -> None:
         search = F.struct(*map(F.lit, (0, args.text, args.phrase, args.since, args.until)))
         searches = spark.range(1).select(search.cast(f"struct<{schemas.SEARCH_REQUESTS}>").alias("it")).select("it.*")
     during = Period.between(args.since, args.until).widened(1) if args.since or args.until else None
-    _hand_over(answer_searches(ResultStore(spark, args.store).as_scored_comments(during), searches), args.output)
+    _hand_over(ResultStore(spark, args.store).search(searches, during), args.output)
 
 
 @_command("consume", _TOPIC, _required("--group", "name of the consumer group"), _OUTPUT)

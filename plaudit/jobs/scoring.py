@@ -15,6 +15,7 @@ from plaudit.operators import offsets
 from plaudit.operators.records import ACCEPTED, accepted, parse_topic, rejected
 from plaudit.operators.scaling import Period, spread
 from plaudit.operators.shares import with_shares
+from plaudit.operators.terms import answer_searches
 from plaudit.session import cached, in_parallel, materialize
 from plaudit.sinks.segments import new_label
 from plaudit.sinks.tables import BatchTable
@@ -41,6 +42,16 @@ def score_parsed(parsed: DataFrame, release: Release) -> DataFrame:
     return release.model.score(parsed).withColumns(stored).drop("margin", "probability", "record_key", "timestamp_type")
 
 
+def _newest(stored: DataFrame, *keys: str) -> DataFrame:
+    """A record that a replay or a second stream stored again counts once, under its newest model.
+
+    The time is part of the grouping so that a filter on it still reaches the scan.
+    """
+    verdict = F.max_by(F.struct("batch_no", "video_id", "video_title", "comment", "prediction"), "model_version")
+    group = [*keys, *POSITION, "created_at"]
+    return stored.groupBy(group).agg(verdict.alias("newest")).select(*group, "newest.*")
+
+
 class ResultStore:
     """Scored and rejected records, partitioned by stream and micro-batch.
 
@@ -61,22 +72,22 @@ class ResultStore:
         names = (name.split("~", 3) for name in filesystem.list_names(self._spark, self._periods_folder))
         return [(Period(int(first), int(last)), (stream_id, batch_id)) for first, last, batch_id, stream_id in names]
 
-    def as_scored_comments(self, during: Period | None = None) -> DataFrame:
-        """The stored comments, or those ``during`` a period, in the form that the share and term operators take.
-
-        A record that a replay or a second stream stored again counts once, under its newest model.
-        The time is part of the grouping so that a filter on it still reaches the scan.
-        """
+    def _stored(self, during: Period | None) -> DataFrame:
         if during is None:
             stored = self.results.read()
         else:
             batches = [batch for period, batch in self._periods() if period.overlaps(during)]
             finished = filter(self.results.holds_batch, batches)
             stored = self.results.read_batch(*finished).where(during.holds("event_time"))
-        verdict = F.struct(F.col("batch_id").alias("batch_no"), "video_id", "video_title", "comment", "prediction")
-        newest = stored.groupBy(*POSITION, F.col("event_time").alias("created_at"))
-        newest = newest.agg(F.max_by(verdict, "model_version").alias("newest"))
-        return newest.select(F.xxhash64(*POSITION).alias("result_id"), *POSITION, "created_at", "newest.*")
+        return stored.drop("created_at").withColumnsRenamed({"event_time": "created_at", "batch_id": "batch_no"})
+
+    def as_scored_comments(self, during: Period | None = None) -> DataFrame:
+        """Each stored comment once, or those ``during`` a period, as the share and term operators take them."""
+        return _newest(self._stored(during)).withColumn("result_id", F.xxhash64(*POSITION))
+
+    def search(self, searches: DataFrame, during: Period | None = None) -> DataFrame:
+        """Each stored comment once per search that finds it. Only the hits are shuffled."""
+        return _newest(answer_searches(self._stored(during), searches), "search_id", "occurrences")
 
     def recent_comments(self, minutes: int) -> DataFrame:
         """:meth:`as_scored_comments` for the ``minutes`` up to the latest stored comment."""

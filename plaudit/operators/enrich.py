@@ -2,47 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.addresses import ipv4_number
 from plaudit.functions.text import terms
 from plaudit.functions.times import utc_date
 from plaudit.operators.geo import Locator, country_or_unknown
-from plaudit.operators.lexicon import WordList
-from plaudit.operators.scaling import attach_group_figures, broadcast_if_small, with_costly_column
+from plaudit.operators.lexicon import WeightTable, WordList
 
 CLASSES = ("negative", "neutral", "positive")
 
+# Weights are summed as whole billionths, so that a tie does not depend on the order of additions.
+_UNITS = 10**9
+
 
 def enrich(messages: DataFrame, words: WordList, locator: Locator) -> DataFrame:
     """Add the word-list sentiment of ``message`` and the place of ``ip``. Every row is kept."""
     return locator.locate(words.score(messages, "message"), ipv4_number(F.col("ip")))
 
 
+def _features(text: Column) -> Column:
+    def with_pairs(words: Column) -> Column:
+        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        return F.concat(F.array(F.lit("")), words, F.array_compact(pairs))
+
+    return F.flatten(F.transform(F.array(terms(text)), with_pairs))
+
+
 def with_model_verdict(messages: DataFrame, weights: DataFrame) -> DataFrame:
     """Add a ready-made three-class model's ``<class>_score`` columns and ``polarity`` for ``message``.
 
     ``weights`` has a ``<class>_weight`` per ``feature``: a term, two joined by a space, or the empty
     text for the base score. Every occurrence counts. A message is neutral unless another class has
-    the sole highest score. Sums are decimal, so a tie does not depend on the order of additions.
+    the sole highest score.
     """
-    words, exact = F.col("_terms"), "decimal(28, 9)"
-    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-    features = with_costly_column(messages, "_terms", terms(F.col("message"))).select(
-        "message_id", F.explode(F.concat(F.array(F.lit("")), words, F.array_compact(pairs))).alias("feature")
-    )
-    # Rows with one id are copies, and each brings the empty feature once.
-    copies = F.count_if(F.col("feature") == "")
-    sums = (F.zeroifnull(F.sum(F.col(f"{name}_weight").cast(exact))).alias(name) for name in CLASSES)
-    weighted = features.join(broadcast_if_small(weights), "feature", "left")
-    totals = weighted.groupBy("message_id").agg(copies.alias("_copies"), *sums)
+    whole = (F.round(F.col(f"{name}_weight") * _UNITS).cast("long").alias(name) for name in CLASSES)
+    table = WeightTable(weights.select(F.col("feature").alias("word"), *whole), _features)
     negative, neutral, positive = map(F.col, CLASSES)
     verdict = F.when(positive > F.greatest(negative, neutral), "positive")
     verdict = verdict.when(negative > F.greatest(neutral, positive), "negative")
-    return attach_group_figures(messages, totals, ["message_id"], F.col("_copies")).select(
+    return table.with_totals(messages, "message").select(
         *messages.columns,
-        *((F.col(name).cast("double") / F.col("_copies")).alias(f"{name}_score") for name in CLASSES),
+        *((F.col(name) / _UNITS).alias(f"{name}_score") for name in CLASSES),
         verdict.otherwise("neutral").alias("polarity"),
     )
 

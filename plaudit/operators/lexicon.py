@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,44 +20,61 @@ def polarity(score: Column) -> Column:
     return F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
 
 
-class WordList:
-    """The weighted words of a lexicon table.
+class WeightTable:
+    """Integer weights by ``word``, one column per kind, to be summed over the words that ``cut`` finds in a text.
 
-    A list of up to ``broadcast_words`` words goes to every task, which then scores without a
+    A table of up to ``broadcast_words`` words goes to every task, which then sums without a
     shuffle. A longer one is joined to the distinct texts instead, with the same result.
     """
 
-    def __init__(self, lexicon: DataFrame, broadcast_words: int = MAX_BROADCAST_WORDS) -> None:
-        self._weights = lexicon.where(F.col("weight") != 0).select("word", "weight")
-        head = self._weights.head(broadcast_words + 1)
-        self._small = dict(head) if len(head) <= broadcast_words else None
+    def __init__(
+        self, weights: DataFrame, cut: Callable[[Column], Column], broadcast_words: int = MAX_BROADCAST_WORDS
+    ) -> None:
+        self._weights, self._cut = weights, cut
+        self._kinds = [name for name in weights.columns if name != "word"]
+        head = weights.head(broadcast_words + 1)
+        self._small = head if len(head) <= broadcast_words else None
 
-    def score(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``sentiment_score``, the summed weight of every term occurrence, and its ``polarity``."""
+    def with_totals(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add each kind's sum over every occurrence, under the kind's name."""
         totalled = self._by_join(rows, text) if self._small is None else self._by_lookup(rows, text)
-        score = F.zeroifnull("_total").cast("long")
-        return totalled.select(*rows.columns, score.alias("sentiment_score"), polarity(score).alias("polarity"))
+        return totalled.select(*rows.columns, *(F.zeroifnull(kind).cast("long").alias(kind) for kind in self._kinds))
 
     def _by_lookup(self, rows: DataFrame, text: str) -> DataFrame:
         if not self._small:
-            return rows.withColumn("_total", F.lit(0))
-        counter = CountVectorizerModel.from_vocabulary(list(self._small), inputCol="_terms", outputCol="_counts")
-        counted = counter.transform(rows.withColumn("_terms", terms(F.col(text))))
-        return with_weighted_sum(counted, "_counts", list(self._small.values()), "_total")
+            return rows.withColumns(dict.fromkeys(self._kinds, F.lit(0)))
+        vocabulary = [row.word for row in self._small]
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_words", outputCol="_counts")
+        counted = counter.transform(rows.withColumn("_words", self._cut(F.col(text))))
+        for kind in self._kinds:
+            counted = with_weighted_sum(counted, "_counts", [row[kind] for row in self._small], kind)
+        return counted
 
     def _by_join(self, rows: DataFrame, text: str) -> DataFrame:
         keyed = rows.withColumn("_digest", F.sha2(F.coalesce(text, F.lit("")), 256))
         totals = (
             keyed.groupBy("_digest")
             .agg(F.count("*").alias("_copies"), F.first(text).alias("_text"))
-            .select("_digest", "_copies", F.explode_outer(terms(F.col("_text"))).alias("word"))
+            .select("_digest", "_copies", F.explode_outer(self._cut(F.col("_text"))).alias("word"))
             .join(self._weights, "word", "left")
             .groupBy("_digest", "_copies")
-            .agg(F.sum("weight").alias("_total"))
+            .agg(*(F.sum(kind).alias(kind) for kind in self._kinds))
         )
         return attach_group_figures(keyed, totals, ["_digest"], F.col("_copies"))
 
 
+class WordList:
+    """The weighted words of a lexicon table."""
+
+    def __init__(self, lexicon: DataFrame, broadcast_words: int = MAX_BROADCAST_WORDS) -> None:
+        weights = lexicon.where(F.col("weight") != 0).select("word", F.col("weight").alias("sentiment_score"))
+        self._table = WeightTable(weights, terms, broadcast_words)
+
+    def score(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add ``sentiment_score``, the summed weight of every term occurrence, and its ``polarity``."""
+        return self._table.with_totals(rows, text).withColumn("polarity", polarity(F.col("sentiment_score")))
+
+
 def agreement_with_predictions(scored: DataFrame, words: WordList) -> DataFrame:
     """Per video, the word list's verdicts and how often its clear ones match the prediction."""
     score, prediction = F.col("sentiment_score"), F.col("prediction")

@@ -25,8 +25,7 @@ def search_phrase(spark: SparkSession, archive: str, phrase: str = "non mi piace
 
 def search_live_results(spark: SparkSession, archive: str) -> DataFrame:
     """Answer every saved search, with its words or phrase and its time range, from what the stream has stored."""
-    stored = inputs.streamed_store(spark, archive).as_scored_comments()
-    found = terms.answer_searches(stored, read_table(spark, archive, "search_requests"))
+    found = inputs.streamed_store(spark, archive).search(read_table(spark, archive, "search_requests"))
     return found.withColumn("created_at", iso_seconds("created_at")).select(
         "search_id", "partition_no", "record_offset", "video_id", "created_at", "comment", "prediction", "occurrences"
     )
