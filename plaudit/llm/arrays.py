@@ -22,11 +22,13 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def window_hashes(items: Column, width: int) -> Column:
-    """The ``xxhash64`` of every ``width`` consecutive items, in order.
+def stretch_of(items: Column, start: Column, length: Column | int) -> Column:
+    """Up to ``length`` items from index ``start``. Inside a lambda, ``slice`` would copy the whole array each time."""
+    return F.transform(indexes(F.least(F.lit(length), F.size(items) - start)), lambda step: items[start + step])
+
 
-    Zipping shifted copies gives the same hashes as slicing out each window, at half the cost.
-    """
+def window_hashes(items: Column, width: int) -> Column:
+    """The ``xxhash64`` of every ``width`` consecutive items, in order; the same as that of their array."""
     count = F.greatest(F.size(items) - width + 1, F.lit(0))
     windows = F.arrays_zip(*(F.slice(items, shift + 1, count) for shift in range(width)))
     return F.transform(windows, lambda window: F.xxhash64(window))

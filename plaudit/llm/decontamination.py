@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.arrays import indexes, window_hashes
+from plaudit.llm.arrays import indexes, stretch_of, window_hashes
 from plaudit.llm.corpus import document_key
 from plaudit.operators.scaling import as_lookup, broadcast_if_small, with_costly_column
 from plaudit.session import materialize
@@ -106,7 +106,7 @@ def _alignments(texts: DataFrame, forms: DataFrame, window: int) -> DataFrame:
     template, width = F.col("item_template"), F.col("width")
     sized = forms.withColumn("width", F.least(F.size(template), F.lit(window)))
     widths = sorted({window, *(row.width for row in sized.select("width").distinct().collect())})
-    hashes = F.transform(indexes(F.size(template) - width + 1), lambda at: F.xxhash64(F.slice(template, at + 1, width)))
+    hashes = F.transform(indexes(F.size(template) - width + 1), lambda at: F.xxhash64(stretch_of(template, at, width)))
     index = materialize(sized.select("form", F.posexplode(hashes).alias("item_at", "hash")))
 
     templates = with_costly_column(texts, "tokens", _tokens(F.col("text")))

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.arrays import WORD, indexes, total
+from plaudit.llm.arrays import WORD, indexes, stretch_of, total
 from plaudit.llm.corpus import document_key, unused_name
 from plaudit.operators.scaling import as_lookup, attach_group_figures
 from plaudit.session import materialize
@@ -64,22 +64,28 @@ def _winnow(hashed: DataFrame, run: RunLength) -> DataFrame:
     """One row per window minimum, with the lines ``around`` it, among which it is number ``centre``."""
     lines = F.col("lines")
 
-    def minimum_from(start: Column) -> Column:
-        stretches = (F.slice(lines, start + 1, length) for length in range(1, run.lines + 1))
-        window = F.coalesce(*(F.when(run.reached_by(stretch), stretch["hash"]) for stretch in stretches))
+    def shortest_run(ahead: Column) -> Column:
+        stretches = (F.slice(ahead, 1, length) for length in range(1, run.lines + 1))
+        return F.coalesce(*(F.when(run.reached_by(stretch), stretch["hash"]) for stretch in stretches))
+
+    def minimum(window: Column, start: Column) -> Column:
         return (start + F.array_position(window, F.array_min(window)) - 1).cast("int")
 
     def position(at: Column) -> Column:
         centre = F.least(at, F.lit(run.extension - 1))
-        around = F.slice(lines, at - centre + 1, centre + run.extension)
+        around = stretch_of(lines, at - centre, centre + run.extension)
         return F.struct(lines[at]["hash"].alias("fingerprint"), around.alias("around"), centre.alias("centre"))
 
-    minima = F.array_distinct(F.array_compact(F.transform(indexes(F.size(lines)), minimum_from)))
+    windows = F.transform(F.transform(lines, lambda _, start: stretch_of(lines, start, run.lines)), shortest_run)
+    minima = F.array_distinct(F.array_compact(F.transform(windows, minimum)))
     return hashed.select("doc", F.inline(F.transform(minima, position)))
 
 
 def _extend(matches: DataFrame, run: RunLength) -> DataFrame:
-    """Every run of up to ``run.extension`` lines that reaches left and right from a matched line."""
+    """Every run of up to ``run.extension`` lines that reaches left and right from a matched line.
+
+    Its ``span`` packs its extent and its first line number into one long, as sets of structs take quadratic time.
+    """
     around, centre = F.col("around"), F.col("centre")
 
     def reaching(left: int, right: int) -> Column:
@@ -89,7 +95,8 @@ def _extend(matches: DataFrame, run: RunLength) -> DataFrame:
     stretches = [reaching(left, right) for left in range(run.extension) for right in range(run.extension - left)]
     stretch = F.col("stretch")
     extended = matches.select("doc", F.explode(F.array(*stretches)).alias("stretch")).where(run.reached_by(stretch))
-    span = F.struct(F.array_min(stretch["number"]).alias("first"), F.array_max(stretch["number"]).alias("last"))
+    first, last = F.array_min(stretch["number"]), F.array_max(stretch["number"])
+    span = F.shiftleft((last - first).cast("long"), 32) + first
     return extended.select(F.xxhash64(stretch["hash"]).alias("content"), "doc", span.alias("span"))
 
 
@@ -105,7 +112,8 @@ def repeated_lines(docs: DataFrame, run: RunLength = RunLength()) -> DataFrame:
         firsts.select("place.doc", F.col("place.span").alias("original")), allowMissingColumns=True
     )
     later = both.groupBy("doc").agg(F.array_except(F.collect_set("span"), F.collect_set("original")).alias("spans"))
-    numbers = F.flatten(F.transform("spans", lambda span: F.sequence(span["first"], span["last"])))
+    spanned = F.transform("spans", lambda span: F.sequence(span % 2**32, span % 2**32 + F.shiftright(span, 32)))
+    numbers = F.flatten(spanned).cast("array<int>")
     return later.where(F.size("spans") > 0).select("doc", F.sort_array(F.array_distinct(numbers)).alias("numbers"))
 
 
