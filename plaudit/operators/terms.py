@@ -65,7 +65,7 @@ def answer_searches(comments: DataFrame, searches: DataFrame) -> DataFrame:
 
     # A comment with several of a search's terms meets it several times, and counts under the first.
     hits = F.filter(held, lambda term: F.array_contains(wanted, term))
-    starts = F.filter(held, lambda _, at: F.slice(held, at + 1, F.size(wanted)) == wanted)
+    starts = F.filter(held, lambda term, at: (term == wanted[0]) & (F.slice(held, at + 1, F.size(wanted)) == wanted))
     occurrences = F.when(is_phrase, F.size(starts)).when(F.get(hits, 0) == F.col("_term"), F.size(hits))
     found = with_costly_column(met, "occurrences", occurrences).where(F.col("occurrences") > 0)
     return found.select("search_id", *comments.columns, "occurrences")
