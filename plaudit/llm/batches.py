@@ -8,9 +8,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Bytes of text that a task expands into words at a time. A longer text is taken whole.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size of its own.
+
+    Spark's default lets a batch of documents grow to tens of megabytes, and both sides hold several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
 
 
 def text_chunks(texts: pa.Array) -> Iterator[slice]:

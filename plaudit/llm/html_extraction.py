@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.batches import text_chunks
+from plaudit.llm.batches import keep_batches_small, text_chunks
 from plaudit.llm.dom import TEXT, Node, match_trees, parse_page
 from plaudit.operators.scaling import attach_group_figures
 from plaudit.session import materialize
@@ -129,6 +129,7 @@ def induce_wrappers(pages: DataFrame, min_constancy: float = 0.6) -> DataFrame:
     A node is template if ``min_constancy`` of the host's other pages have the pivot's text in it.
     Equal pages count once, and a host without two different pages has no template or slot.
     """
+    keep_batches_small(pages.sparkSession)
     sources = _with_host(pages).select("host", "html")
     outlines = sources.mapInArrow(_outline_pages, "host string, layout long, outline string")
     outlines = materialize(outlines.groupBy("host", "layout", "outline").agg(F.count("*").alias("n_pages")))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import accumulate, batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.llm.arrays import indexes
-from plaudit.llm.batches import offsets, run_starts
+from plaudit.llm.batches import keep_batches_small, offsets, run_starts
 from plaudit.llm.components import smallest_reachable
 from plaudit.llm.divide_skip import UNREACHABLE, InvertedLists
 from plaudit.llm.shingles import shingled
@@ -40,14 +40,14 @@ from plaudit.session import materialize
 
 # A shingle that this many different sets of one chunk hold may be hot. At most _HOT_SHINGLES of those
 # are broadcast, and their postings are dealt by document. All other postings are dealt by shingle.
-_CROWD = 8
-_HOT_SHINGLES = 1_000_000
+_CROWD = 4
+_HOT_SHINGLES = 500_000
 
 # Posting keys from here on number the hot shingles; those below are the top bits of a shingle's hash.
 _FIRST_HOT_KEY = 2**31
 
 # A bucket of postings is sorted in memory. Many buckets keep tasks even.
-_BUCKET_POSTINGS = 2_000_000
+_BUCKET_POSTINGS = 1_000_000
 _LEAST_BUCKETS = 512
 
 # What a document weighs in a block besides its shingles.
@@ -212,9 +212,10 @@ class JaccardJoin:
     other columns are ignored, and no rows give no rows.
     """
 
-    def __init__(self, docs: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = 500_000) -> None:
+    def __init__(self, docs: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = 100_000) -> None:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive and percent from 1 to 100")
+        keep_batches_small(docs.sparkSession)
         self._width, self._percent, self._block_shingles = width, percent, block_shingles
         self._texts = docs.select(F.col("doc_id").cast("long"), "text")
         self._described = materialize(self._texts.mapInArrow(partial(_describe, width=width), _DESCRIBED))
@@ -225,11 +226,14 @@ class JaccardJoin:
         self._members = self._neighbourhoods(sets)
 
     def _hot_shingles(self) -> Broadcast:
-        """The crowded shingles with at least one in ``_HOT_SHINGLES`` of all crowded postings."""
+        """The most crowded shingles: as many whole powers of two of the frequency as fit ``_HOT_SHINGLES``."""
         crowded = self._described.select(F.inline("crowded"))
-        (postings,) = crowded.agg(F.zeroifnull(F.sum("frequency"))).first()
         merged = crowded.groupBy("shingle").agg(F.sum("frequency").alias("frequency"), F.min("leader").alias("leader"))
-        hot = merged.where(F.col("frequency") >= postings / _HOT_SHINGLES).toArrow().sort_by("shingle")
+        merged, power = materialize(merged), F.floor(F.log2("frequency"))
+        histogram = sorted(merged.groupBy(power).count().collect(), reverse=True)
+        totals = accumulate(count for _, count in histogram)
+        too_many = next((row[0] for row, total in zip(histogram, totals) if total > _HOT_SHINGLES), 0)
+        hot = merged.where(power > too_many).toArrow().sort_by("shingle")
         return crowded.sparkSession.sparkContext.broadcast({name: hot[name].to_numpy() for name in hot.column_names})
 
     def _neighbourhoods(self, sets: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from plaudit.llm.batches import offsets, text_chunks
+from plaudit.llm.batches import keep_batches_small, offsets, text_chunks
 from plaudit.llm.corpus import column
 
 # SentencePiece's sign for a space. Here words and pieces are marked with the space itself, which is one byte.
@@ -36,8 +36,9 @@ MARK = "▁"
 # What SentencePiece takes off the least score for a character that has no piece.
 _UNKNOWN_PENALTY = 10.0
 
-# The most words, and the most pairs of pieces, that a task remembers between chunks.
-_REMEMBERED = 400_000
+# Roughly the bytes of words and pairs of pieces that a task remembers between chunks, and the overhead of each.
+_MEMORY_BYTES = 96 * 2**20
+_ENTRY_BYTES = 130
 
 
 def _parse(model: bytes):
@@ -64,6 +65,7 @@ class _Segmenter:
         self.normalizer = SentencePieceProcessor(model_proto=model) if rewrites else None
         self.lead = " " if rules.add_dummy_prefix else ""
         self.known: dict[str, bytes] = {}
+        self.known_characters = 0
         self.neighbours: dict[tuple[str, str], bool] = {}
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -158,13 +160,16 @@ class _Segmenter:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, null for a null text."""
-        for memory in (self.known, self.neighbours):
-            if len(memory) > _REMEMBERED:
-                memory.clear()
+        if _ENTRY_BYTES * (len(self.known) + len(self.neighbours)) + 4 * self.known_characters > _MEMORY_BYTES:
+            self.known, self.known_characters = {}, 0
+        if _ENTRY_BYTES * len(self.neighbours) > _MEMORY_BYTES / 2:
+            self.neighbours.clear()
         words, first_words = self._marked_words(texts)
         words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self.known.update(self.walk([word for word in distinct if word not in self.known]))
+        new = [word for word in distinct if word not in self.known]
+        self.known.update(self.walk(new))
+        self.known_characters += sum(map(len, new))
         packed = [self.known[word] for word in distinct]
         ends = offsets(np.fromiter(map(len, packed), np.int64, len(packed)) // 4).astype(np.int32)
         by_word = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32)).take(words.indices)
@@ -186,6 +191,7 @@ class SentencePieceCodec:
         spans_words = any(MARK in each.piece.lstrip(MARK) for each in proto.pieces)
         if spans_words or any(each.type in (each.USER_DEFINED, each.UNUSED) for each in proto.pieces):
             raise ValueError("user-defined pieces, unused pieces and pieces that span words are not supported")
+        keep_batches_small(spark)
         self._proto = proto
         self._model = spark.sparkContext.broadcast(model)
 
