@@ -36,9 +36,12 @@ MARK = "▁"
 # What SentencePiece takes off the least score for a character that has no piece.
 _UNKNOWN_PENALTY = 10.0
 
-# Roughly the bytes of words and pairs of pieces that a task remembers between chunks, and the overhead of each.
-_MEMORY_BYTES = 96 * 2**20
-_ENTRY_BYTES = 130
+# The bytes of words and their ids, and the pairs of pieces, that a task remembers between chunks.
+_REMEMBERED_BYTES = 8 * 2**20
+_REMEMBERED_PAIRS = 300_000
+
+# Numbers a pair of ids. It is a prime above any vocabulary's size, so the numbers spread well in a dict.
+_PAIR_BASE = 16_777_259
 
 
 def _parse(model: bytes):
@@ -64,9 +67,8 @@ class _Segmenter:
         rewrites = rules.precompiled_charsmap or rules.remove_extra_whitespaces
         self.normalizer = SentencePieceProcessor(model_proto=model) if rewrites else None
         self.lead = " " if rules.add_dummy_prefix else ""
-        self.known: dict[str, bytes] = {}
-        self.known_characters = 0
-        self.neighbours: dict[tuple[str, str], bool] = {}
+        self.words, self.word_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self.neighbours: dict[int, bool] = {}
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether BPE's merges turn the two pieces' characters into those pieces. ``left`` may be empty."""
@@ -82,13 +84,14 @@ class _Segmenter:
 
     def _bpe_step(self, tail: str, branch: list) -> tuple[float, str, str]:
         """The one piece that ends here and may follow the last piece before it."""
-        piece = tail
+        piece, ids = tail, self.ids
         while len(piece) > 1:
-            if piece in self.ids:
-                pair = branch[-len(piece)][1], piece
+            if piece in ids:
+                before = branch[-len(piece)][1]
+                pair = ids.get(before, -1) * _PAIR_BASE + ids[piece]
                 allowed = self.neighbours.get(pair)
                 if allowed is None:
-                    allowed = self.neighbours[pair] = self._stay_apart(*pair)
+                    allowed = self.neighbours[pair] = self._stay_apart(before if before in ids else "", piece)
                 if allowed:
                     break
             piece = piece[1:]
@@ -160,19 +163,18 @@ class _Segmenter:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, null for a null text."""
-        if _ENTRY_BYTES * (len(self.known) + len(self.neighbours)) + 4 * self.known_characters > _MEMORY_BYTES:
-            self.known, self.known_characters = {}, 0
-        if _ENTRY_BYTES * len(self.neighbours) > _MEMORY_BYTES / 2:
+        if len(self.neighbours) > _REMEMBERED_PAIRS:
             self.neighbours.clear()
+        # When memory is full its later half goes: the common words came first.
+        known = len(self.words) // (2 if self.words.nbytes + self.word_ids.nbytes > _REMEMBERED_BYTES else 1)
         words, first_words = self._marked_words(texts)
-        words = words.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self.known]
-        self.known.update(self.walk(new))
-        self.known_characters += sum(map(len, new))
-        packed = [self.known[word] for word in distinct]
+        numbered = pa.concat_arrays([self.words[:known], words]).dictionary_encode()
+        new = numbered.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(dict(self.walk(new)).get, new))
         ends = offsets(np.fromiter(map(len, packed), np.int64, len(packed)) // 4).astype(np.int32)
-        by_word = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32)).take(words.indices)
+        new_ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
+        self.words, self.word_ids = numbered.dictionary, pa.concat_arrays([self.word_ids[:known], new_ids])
+        by_word = self.word_ids.take(numbered.indices[known:])
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values, mask=pc.is_null(texts))
 
 
@@ -210,6 +212,7 @@ class SentencePieceCodec:
                 segmenter = segmenter or _Segmenter(model.value)
                 for rows in text_chunks(texts):
                     yield segmenter.encode(texts[rows])
+                    pa.default_memory_pool().release_unused()
 
         return F.arrow_udf(encode_pieces, "array<int>")(column(text))
 
