@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.text import terms
 from plaudit.model.features import with_weighted_sum
-from plaudit.operators.scaling import attach_group_figures
+from plaudit.operators.scaling import attach_group_figures, salted_join
 
 MAX_BROADCAST_WORDS = 50_000
 
@@ -52,14 +52,13 @@ class WeightTable:
 
     def _by_join(self, rows: DataFrame, text: str) -> DataFrame:
         keyed = rows.withColumn("_digest", F.sha2(F.coalesce(text, F.lit("")), 256))
-        totals = (
+        words = (
             keyed.groupBy("_digest")
             .agg(F.count("*").alias("_copies"), F.first(text).alias("_text"))
             .select("_digest", "_copies", F.explode_outer(self._cut(F.col("_text"))).alias("word"))
-            .join(self._weights, "word", "left")
-            .groupBy("_digest", "_copies")
-            .agg(*(F.sum(kind).alias(kind) for kind in self._kinds))
         )
+        weighted = salted_join(words, self._weights, ["word"], "left")
+        totals = weighted.groupBy("_digest", "_copies").agg(*(F.sum(kind).alias(kind) for kind in self._kinds))
         return attach_group_figures(keyed, totals, ["_digest"], F.col("_copies"))
 
 

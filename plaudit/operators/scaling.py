@@ -19,6 +19,9 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # A group is hot if it holds at least one in this many rows, so there are at most this many.
 HOT_GROUPS = 100_000
 
+# A key with no more rows than this is never split.
+ROWS_PER_SALT = 100_000
+
 
 def spread(rows: DataFrame, mix: bool = False) -> DataFrame:
     """Let every core share the text work on a small input. A large input is never shuffled.
@@ -103,6 +106,32 @@ def attach_group_figures(
     return rows.join(hot, keys).unionByName(others)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join with a stored ``lookup``, which may have several rows per key.
+
+    A small lookup is broadcast. Otherwise the rows of each hot key, null included, are dealt over as
+    many salts as they fill, and only that key's lookup rows are copied. The rows are saved first, so
+    a retried task deals them the same way. Only the hashes of the hot keys are broadcast then.
+    """
+    keys = list(keys)
+    (fits,) = lookup.agg(_fits_broadcast(lookup)).first()
+    if fits:
+        return rows.join(F.broadcast(lookup), keys, how)
+    key = F.xxhash64(*(F.col(name).try_cast(dict(rows.dtypes)[name]) for name in keys))
+    numbered = materialize(rows.withColumn("_salt", F.monotonically_increasing_id()))
+    per_salt = max(ROWS_PER_SALT, numbered.count() / HOT_GROUPS)
+    sizes = numbered.groupBy(key.alias("_key")).agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
+    hot = F.broadcast(materialize(sizes.where(F.col("_salts") > 1)))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key == F.col("_key"), "left").withColumn("_salt", salt).drop("_key", "_salts")
+
+    dealt = salted(numbered, F.pmod(F.xxhash64("_salt"), salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -86,7 +86,22 @@ def test_a_call_with_a_third_of_all_responses_is_split(spark, broadcast_up_to, c
     assert "skew=true" in physical_plan(report)
 
 
-def test_a_word_list_too_long_to_broadcast_scores_the_same(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_splits_hot_and_null_keys(spark, broadcast_up_to, change_setting, monkeypatch, how):
+    broadcast_up_to(0)
+    change_setting("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(scaling, "ROWS_PER_SALT", 20)
+    uses = frame(spark, [([7, None, at][at % 3], "same") for at in range(3000)], "key bigint, note string")
+    lookup = frame(spark, [(key, copy) for key in range(500) for copy in range(2)], "key int, copy int")
+    joined = scaling.salted_join(uses, lookup, ["key"], how)
+    assert rows(joined) == rows(uses.join(lookup, "key", how))
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_a_word_list_too_long_to_broadcast_scores_the_same(spark, broadcast_up_to, limit):
+    broadcast_up_to(limit)
     lexicon, messages = frame(spark, awkward.LEXICON, "lexicon"), frame(spark, zip(awkward.TEXTS * 2), "message string")
     joined = WordList(lexicon, broadcast_words=1).score(messages, "message")
     assert rows(joined) == rows(WordList(lexicon).score(messages, "message"))
