@@ -2,13 +2,14 @@
 
 1. Texts are cut into tokens. Numbers, names and units are slots, and become typed placeholders;
    the other tokens are folded to lower case. Punctuation is ignored.
-2. Every window of a document's template is hash-joined with the windows of the items.
+2. Every window of a document's template is hash-joined with the windows of the items. A window of
+   nothing but slots would match every table of numbers, so it is joined by its values instead.
 3. A hit aligns an item with a place in a document. The alignment counts if its slots are
    consistent: a value that the item uses twice has the same replacement both times, and different
    people stay different.
 
 Documents are not shuffled as long as the hits are few enough to broadcast. If the benchmark is too
-large for that, only the windows that pass a filter of fixed size are.
+large for that, only the windows that pass a filter of fixed size are, and common ones are salted.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plaudit.llm.arrays import indexes, stretch_of, window_hashes
 from plaudit.llm.corpus import document_key
-from plaudit.operators.scaling import as_lookup, broadcast_if_small, with_costly_column
+from plaudit.operators.scaling import as_lookup, salted_join, with_costly_column
 from plaudit.session import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -98,23 +99,40 @@ def _sifted(windows: DataFrame, index: DataFrame) -> DataFrame:
     first, second, third = (F.expr(f"shiftleft(1L, int(hash >> {shift} & 63))") for shift in (40, 46, 52))
     mask = first.bitwiseOR(second).bitwiseOR(third)
     words = F.broadcast(index.groupBy(word).agg(F.bit_or(mask).alias("bits")))
-    return windows.select("*", word).join(words, "word").where(F.col("bits").bitwiseAND(mask) == mask)
+    passing = windows.select("*", word).join(words, "word").where(F.col("bits").bitwiseAND(mask) == mask)
+    return passing.select(windows.columns)
 
 
-def _alignments(texts: DataFrame, forms: DataFrame, window: int) -> DataFrame:
-    """``doc``, ``form``, the item's ``offset`` in the document, and the ``starts`` of its equal windows."""
+def _item_windows(forms: DataFrame, window: int) -> DataFrame:
+    """``form`` and each window's ``width``, place ``item_at``, ``hash``, and the sequence that was ``hashed``."""
     template, width = F.col("item_template"), F.col("width")
+
+    def describe(at: Column) -> Column:
+        kinds, values = stretch_of(template, at, width), stretch_of(F.col("item_values"), at, width)
+        only_slots = F.forall(kinds, lambda kind: kind.isin(NUMBER, NAME, UNIT))
+        return F.struct(
+            at.alias("item_at"),
+            F.xxhash64(F.when(only_slots, values).otherwise(kinds)).alias("hash"),
+            F.when(only_slots, "values").otherwise("template").alias("hashed"),
+        )
+
     sized = forms.withColumn("width", F.least(F.size(template), F.lit(window)))
-    widths = sorted({window, *(row.width for row in sized.select("width").distinct().collect())})
-    hashes = F.transform(indexes(F.size(template) - width + 1), lambda at: F.xxhash64(stretch_of(template, at, width)))
-    index = materialize(sized.select("form", F.posexplode(hashes).alias("item_at", "hash")))
+    return sized.select("form", "width", F.inline(F.transform(indexes(F.size(template) - width + 1), describe)))
+
+
+def _alignments(texts: DataFrame, forms: DataFrame, window: int) -> DataFrame:
+    """``doc``, ``form``, the item's ``offset`` in the document, and the ``starts`` of its equal windows."""
+    index = materialize(_item_windows(forms, window))
+    shapes = sorted({("template", window), *map(tuple, index.select("hashed", "width").distinct().collect())})
+    sequences = {"template": _template(F.col("tokens")), "values": F.transform("tokens", _value)}
 
     templates = with_costly_column(texts, "tokens", _tokens(F.col("text")))
-    templates = with_costly_column(templates, "template", _template(F.col("tokens")))
-    by_width = F.array(*(window_hashes(F.col("template"), each) for each in widths))
+    for name in dict(shapes):
+        templates = with_costly_column(templates, name, sequences[name])
+    by_width = F.array(*(window_hashes(F.col(name), width) for name, width in shapes))
     windows = templates.select("doc", F.explode(by_width).alias("hashes"))
     windows = windows.select("doc", F.posexplode("hashes").alias("at", "hash"))
-    hits = _sifted(windows, index).join(broadcast_if_small(index), "hash")
+    hits = salted_join(_sifted(windows, index), index.select("hash", "form", "item_at"), ["hash"])
     offset = (F.col("at") - F.col("item_at")).alias("offset")
     return hits.groupBy("doc", "form", offset).agg(F.collect_set("item_at").alias("starts"))
 
@@ -134,7 +152,7 @@ def _compare(texts: DataFrame, forms: DataFrame, alignments: DataFrame) -> DataF
     places = alignments.groupBy("doc").agg(F.collect_list(F.struct("form", "offset", "starts")).alias("places"))
     suspects = with_costly_column(texts.join(as_lookup(places), "doc"), "tokens", _tokens(F.col("text")))
     passages = suspects.select("doc", F.inline(F.transform("places", with_passage)))
-    facing = passages.join(broadcast_if_small(forms), "form")
+    facing = salted_join(passages, forms, ["form"])
     facing = with_costly_column(facing, "passage_kinds", _template(F.col("passage")))
     pairs = F.transform(F.arrays_zip("item_kinds", "item_values", "passage_kinds", "passage"), pair)
     return with_costly_column(facing, "pairs", pairs)

@@ -2,9 +2,11 @@
 
 import re
 
+from plaudit.llm import decontamination
 from plaudit.llm.corpus import read_corpus_table
 from plaudit.llm.decontamination import find_contamination
 from plaudit.llm.queries import benchmark_leaks
+from plaudit.operators import scaling
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
 from tests.rows import frame
 
@@ -38,6 +40,33 @@ def test_changed_parameters_are_caught_if_their_slots_are_consistent(spark):
     assert found[0].item_ids == [7]
 
 
+def test_a_table_of_numbers_is_not_aligned_with_every_list_in_the_benchmark(spark, monkeypatch):
+    def numbers(first, count):
+        return ", ".join(map(str, range(first, first + count)))
+
+    question = "Sort the values {} and then say which of them lies closest to the mean of all the other ones."
+    items = [(0, question.format(numbers(1, 10))), (1, numbers(100, 15))]
+    texts = [numbers(1000, 50_000), question.format(numbers(41, 10)), f"{prose(1)} {numbers(90, 40)}"]
+    compare, aligned = decontamination._compare, []
+
+    def counting(texts, forms, alignments):
+        aligned.append(alignments.count())
+        return compare(texts, forms, alignments)
+
+    monkeypatch.setattr(decontamination, "_compare", counting)
+    found = by_id(find_contamination(documents(spark, texts), frame(spark, items, ITEMS)))
+    assert [found[at][2:4] for at in range(3)] == [([], False), ([0], True), ([1], False)]
+    assert sum(aligned) < 10
+
+
+def test_an_item_in_a_third_of_all_documents_is_found_without_broadcasts(spark, broadcast_up_to, monkeypatch):
+    broadcast_up_to(1)
+    monkeypatch.setattr(scaling, "ROWS_PER_SALT", 10)
+    docs = documents(spark, [prose(at) if at % 3 else f"{prose(at)} {ORIGINAL}" for at in range(300)])
+    found = find_contamination(docs, frame(spark, [(7, ORIGINAL)], ITEMS)).collect()
+    assert sorted((row.doc_id, row.item_ids) for row in found) == [(at, [] if at % 3 else [7]) for at in range(300)]
+
+
 def test_the_corpus_matches_a_plain_search(spark, archive):
     def normalised(table):
         rows = read_corpus_table(spark, archive, table).collect()
