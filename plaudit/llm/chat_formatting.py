@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from plaudit.llm.arrays import total
 from plaudit.llm.corpus import column
-from plaudit.operators.scaling import as_lookup, with_costly_column, with_preceding
+from plaudit.operators.scaling import salted_join, with_costly_column, with_preceding
+from plaudit.session import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -33,9 +34,11 @@ def _perspectives(turns: DataFrame, max_turns: int) -> DataFrame:
     order = ["unnumbered", "turn", "speaker", "text"]
     sorted_turns = F.sort_array(F.collect_list(F.struct(*order, "narrates"))).alias("turns")
     participant = F.when(~F.col("narrates"), F.col("speaker"))
-    long_ones = as_lookup(turns.groupBy("conversation").count().where(F.col("count") > max_turns).drop("count"))
+    sizes = turns.groupBy("conversation").agg((F.count("*") > max_turns).alias("is_long"))
+    long_ones = materialize(sizes.where("is_long"))
+    marked = salted_join(turns, long_ones, ["conversation"], "left")
 
-    whole = turns.join(long_ones, "conversation", "left_anti").groupBy("conversation")
+    whole = marked.where(F.col("is_long").isNull()).groupBy("conversation")
     whole = whole.agg(sorted_turns, F.collect_set(participant).alias("participants"))
     only_part = F.lit(0).cast("long").alias("part")
     views = whole.select("conversation", only_part, "turns", F.explode("participants").alias("perspective"))
@@ -43,13 +46,13 @@ def _perspectives(turns: DataFrame, max_turns: int) -> DataFrame:
         return views
 
     # Equal rows are counted before the scan and unfolded after it, so that it meets no ties.
-    distinct = turns.join(long_ones, "conversation", "left_semi").groupBy(turns.columns).count()
+    distinct = marked.where("is_long").groupBy(turns.columns).count()
     numbered = with_preceding(distinct, ["conversation"], order, sums={"before": F.col("count")})
     positions = F.explode(F.sequence("before", F.col("before") + F.col("count") - 1)).alias("position")
     part = F.floor(F.col("position") / max_turns).alias("part")
     parts = numbered.select("*", positions).groupBy("conversation", part).agg(sorted_turns)
     cast = numbered.select("conversation", participant.alias("perspective")).dropna(subset="perspective").distinct()
-    return views.unionByName(parts.join(as_lookup(cast), "conversation"))
+    return views.unionByName(salted_join(parts, materialize(cast), ["conversation"]))
 
 
 def rotate_perspectives(

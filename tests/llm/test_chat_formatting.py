@@ -2,9 +2,12 @@
 
 from collections import defaultdict
 
+import pytest
+
 from plaudit.llm.chat_formatting import rotate_perspectives
 from plaudit.llm.corpus import read_corpus_table
 from plaudit.llm.queries import rotated_conversations
+from plaudit.operators import scaling
 from tests.llm.corpora import by_id, with_clashing_columns
 from tests.rows import frame
 
@@ -40,8 +43,10 @@ def test_every_spoken_turn_of_the_table_is_trained_once(spark, archive):
     assert {(view.conv_id, view.perspective): trained(view) for view in views} == spoken
 
 
-def test_the_parts_of_a_long_conversation_add_up_to_it(spark, broadcast_up_to):
-    broadcast_up_to(1)
+@pytest.mark.parametrize("limit", [1, 10**6])
+def test_the_parts_of_a_long_conversation_add_up_to_it(spark, broadcast_up_to, monkeypatch, limit):
+    broadcast_up_to(limit)
+    monkeypatch.setattr(scaling, "ROWS_PER_SALT", 4)
     turns = [(None, at // 3, "ab"[at % 2], f"turn {at}") for at in range(100)] + [(None, None, "c", "late")] * 20
     table = frame(spark, [*turns, (2, 0, "a", "short")], TURNS)
     parts = rotate_perspectives(table, max_turns=7).orderBy("part").collect()
