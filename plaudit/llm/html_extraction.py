@@ -81,7 +81,10 @@ def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and pivot node, the pages on which it is ``constant`` or the ``slot``. The root is constant on all."""
+    """Per host and pivot node, the pages on which it is ``constant``, as the root always is, and its ``slot`` votes.
+
+    A vote weighs the logarithm of its varying text: a stub says little, yet no long page outvotes a host.
+    """
     for batch in batches:
         constant, slot = Counter(), Counter()
         for host, outline, pivot in zip(*(batch[name].to_pylist() for name in ("host", "outline", "pivot"))):
@@ -89,7 +92,8 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers, same = _align(page, pivot)
             constant.update((host, numbers[node]) for node in (page, *same))
             if (chosen := _likeliest_slot(page, same)) in numbers:
-                slot[host, numbers[chosen]] += 1
+                varying = sum(node.mass for node in chosen.walk() if node not in same)
+                slot[host, numbers[chosen]] += max(varying.bit_length(), 1)
         if votes := [(*key, constant[key], slot[key]) for key in constant | slot]:
             yield pa.record_batch([list(values) for values in zip(*votes)], ["host", "node", "constant", "slot"])
 

@@ -4,6 +4,7 @@ import html
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from plaudit.llm.corpus import read_corpus_table
 from plaudit.llm.dom import match_trees, parse_page
@@ -72,6 +73,13 @@ def test_the_table_gives_exactly_its_articles(spark, archive):
     assert_rows(page_texts(spark, archive), expected)
 
 
+def test_the_wrappers_find_the_same_articles_when_no_tag_or_class_tells(spark, archive):
+    plain = F.regexp_replace("html", r"<(/?)(?:article|aside|div|footer|form|header|main|nav)\b[^>]*>", "<$1div>")
+    pages = read_corpus_table(spark, archive, "pages")
+    expected = [tuple(row) for row in extract_main_text(pages).collect()]
+    assert_rows(extract_main_text(pages.withColumn("html", plain)), expected)
+
+
 def test_odd_rows(spark, broadcast_up_to):
     broadcast_up_to(1)
     lines = [f"line {at}" for at in range(50_000)]
