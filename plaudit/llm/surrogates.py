@@ -72,6 +72,20 @@ def _luhn_sum(digits: Column) -> Column:
     return total(F.transform(_characters(F.reverse(digits)), weighted))
 
 
+def _with_iban_check(drawn: Column, original: Column) -> Column:
+    """An IBAN without its country, with check digits that are valid just if those of ``original`` are."""
+
+    def append(so_far: Column, character: Column) -> Column:
+        digits = F.conv(character, 36, 10)
+        return F.concat(so_far.cast("string"), digits).cast("int") % 97
+
+    old, new = (F.substr(number, F.lit(3)) for number in (original, drawn))
+    old_remainder, new_remainder = (F.aggregate(_characters(account), F.lit(0), append) for account in (old, new))
+    # The country and the check digits take six places after the account, and the check runs from 02 to 98.
+    check = F.pmod(F.left(original, F.lit(2)).cast("int") + (old_remainder - new_remainder) * 10**6 - 2, F.lit(97)) + 2
+    return F.concat(F.lpad(check.cast("string"), 2, "0"), new)
+
+
 def _draw(pending: DataFrame, key: bytes, attempt: int) -> DataFrame:
     """Add a ``surrogate`` in the format of each ``value``."""
     kind, value, drawn = F.col("kind"), F.col("value"), F.col("drawn")
@@ -106,6 +120,7 @@ def _draw(pending: DataFrame, key: bytes, attempt: int) -> DataFrame:
     check_digit = F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(stem, F.lit("0"))), F.lit(10))
     surrogate = (
         F.when(kind == "card", F.concat(stem, check_digit.cast("string")))
+        .when(kind == "iban", _with_iban_check(drawn, value))
         .when(kind == "ip", F.array_join(F.transform(F.split(value, r"\."), octet).cast("array<string>"), "."))
         .otherwise(drawn)
     )
@@ -213,9 +228,9 @@ def replace_personal_data(
 
     It finds e-mail addresses, telephone, card, account and social security numbers, IPv4 addresses,
     access keys, and people: a listed given name or a title, the surname after it, and that surname
-    anywhere else in the document. Country codes, top-level domains, titles, gendered endings and a
-    card's first digit and Luhn validity are kept. Whoever has ``key`` can test guesses, and it can be
-    worked out from Spark's query plans, so guard event logs as well.
+    anywhere else in the document. Country codes, top-level domains, titles, gendered endings, a card's
+    first digit and the validity of card and IBAN check digits are kept. Whoever has ``key`` can test
+    guesses, and it can be worked out from Spark's query plans, so guard event logs as well.
 
     The column named by ``replaced`` lists the ``kind`` and ``surrogate`` of each replacement in text
     order, and replaces any column of that name; all others pass through. Null, empty and clean texts

@@ -54,6 +54,17 @@ def test_surrogates_keep_type_gender_script_and_format(spark):
     assert not set(rewritten(spark, list(formats), b"another key")) & set(results)
 
 
+def test_an_account_number_stays_as_valid_as_it_was(spark):
+    def remainder(iban):
+        compact = iban.replace(" ", "")
+        return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97
+
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NL91 ABNA 0417 1643 00", "NL93ABNA0417164300"]
+    results = rewritten(spark, accounts)
+    assert [remainder(account) for account in results] == [1, 1, 1, 3]
+    assert all(len(new) == len(old) and new[4:] != old[4:] for old, new in zip(accounts, results))
+
+
 def test_mentions_of_one_entity_get_one_surrogate(spark):
     texts = ["Mary Quill wrote. Ms. Quill left, but Quill's dog and Mary stayed.", "Peter Quill"]
     texts += ["ab@cd.example", "AB@CD.EXAMPLE", "+1 (415) 555-0132", "415.555.0132"]
