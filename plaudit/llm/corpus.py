@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.operators.scaling import as_lookup, spread
+from plaudit.operators.scaling import as_lookup
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,9 +13,20 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def spread_texts(table: DataFrame) -> DataFrame:
+    """Deal a stored table out to all cores if its rows lie in a few uneven splits. A large one never moves.
+
+    The splits are measured in SQL, by counting their rows, which reads only Parquet footers.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    sizes = table.groupBy(F.spark_partition_id()).count()
+    (uneven,) = sizes.agg((F.count("*") <= 2 * cores) & (F.max("count") > 1.5 * F.sum("count") / cores)).first()
+    return table.repartition(cores) if uneven else table
+
+
 def read_corpus_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """A table whose texts are about to be worked on, spread over all cores."""
-    return spread(read_corpus_table(spark, folder, name))
+    return spread_texts(read_corpus_table(spark, folder, name))
 
 
 def column(source: Column | str) -> Column:

@@ -1,8 +1,10 @@
 """How the operators run: without Python workers where they promise that, and through the loss of executors."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from plaudit.llm import queries
+from plaudit.llm.corpus import spread_texts
 from tests.comparing import assert_same_table
 from tests.llm.corpora import DOCUMENTS, LABELS, junk, prose
 from tests.rows import land
@@ -25,9 +27,18 @@ def corpus(spark, tmp_path_factory):
 )
 def test_no_python_runs_on_executors(spark, corpus, monkeypatch, query):
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/such/python")
+    monkeypatch.setattr(type(spark.range(0)), "rdd", property(lambda _: pytest.fail("the query left SQL")))
     assert len(query(spark, corpus).collect()) == 40
 
 
+def test_only_a_small_uneven_table_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    single, even, many = (spark.range(1000, numPartitions=splits) for splits in (1, cores, 4 * cores))
+    assert spread_texts(single).select(F.spark_partition_id()).distinct().count() == cores
+    for table in (even, many.union(single), spark.range(0)):
+        assert spread_texts(table) is table
+
+
 @pytest.mark.parametrize("query", [queries.deduplicated_lines, queries.near_duplicate_components])
 def test_results_survive_the_loss_of_everything_executors_held(spark, corpus, monkeypatch, query):
     expected = query(spark, corpus).toArrow()
