@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.llm.arrays import WORD
-from plaudit.llm.corpus import read_corpus_table, unused_name, without
+from plaudit.llm.corpus import read_corpus_table, spread_texts, unused_name, without
 from plaudit.llm.decontamination import find_contamination
 from plaudit.llm.jaccard_join import JaccardJoin
 from plaudit.llm.line_dedup import delete_repeated_runs
 from plaudit.llm.quality_classifier import classify_quality
 from plaudit.llm.queries import production_codec
-from plaudit.operators.scaling import broadcast_if_small, spread
+from plaudit.operators.scaling import broadcast_if_small
 from plaudit.session import build_session, materialize, scratch_folder
 
 
@@ -31,7 +31,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and wordless texts go. A tie stays, nulls in other columns do no harm, and repeated rows share their fate.
     """
-    verdicts = classify_quality(spread(docs), read_corpus_table(spark, sf_dir, "labels"), host="source", path="lang")
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    verdicts = classify_quality(spread_texts(docs), labels, host="source", path="lang")
     return without(docs, verdicts.where(~F.col("kept")))
 
 
@@ -42,7 +43,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     removed = unused_name(docs, "removed_lines")
     changed = F.size(removed) > 0
-    shortened = delete_repeated_runs(spread(docs), removed=removed).where(~changed | F.col("text").rlike(WORD))
+    shortened = delete_repeated_runs(spread_texts(docs), removed=removed).where(~changed | F.col("text").rlike(WORD))
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return shortened.withColumn("n_chars", n_chars).drop(removed)
 
@@ -52,7 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A similarity exactly at the threshold links. Null and wordless texts and rows with a null id all stay.
     """
-    components = JaccardJoin(spread(docs)).components().dropna(subset="doc_id")
+    components = JaccardJoin(spread_texts(docs)).components().dropna(subset="doc_id")
     stays = (F.col("doc_id") == F.col("component_id")).alias("stays")
     exceptions = materialize(components.groupBy("doc_id", stays).count().where(~F.col("stays") | (F.col("count") > 1)))
     name = unused_name(docs, "listed_id")
@@ -69,7 +70,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay. Rows with a null id are judged by their text, and repeated rows share their fate.
     """
-    verdicts = find_contamination(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    verdicts = find_contamination(spread_texts(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return without(docs, verdicts.where("contaminated"))
 
 
@@ -78,7 +79,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     An empty text has no ids and a null text null ids; both count 0. Null and repeated ids pass through.
     """
-    encoded = spread(docs).select("doc_id", production_codec(spark).encode("text").alias("token_ids"))
+    encoded = spread_texts(docs).select("doc_id", production_codec(spark).encode("text").alias("token_ids"))
     return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("long"))
 
 
