@@ -46,17 +46,23 @@ def _rules() -> dict[str, Column]:
 
 
 def binomial_tail(most: Column, trials: Column, chance: float) -> Column:
-    """The exact probability of at most ``most`` successes, summed in logarithms so that nothing underflows."""
+    """The exact probability of at most ``most`` successes.
 
-    def state(term: Column, summed: Column) -> Column:
-        return F.struct(term.alias("term"), summed.alias("summed"))
+    Both sides are summed by Horner's scheme as multiples of the term at ``most``, which needs no factorials.
+    By Chernoff's bounds, the terms outside ``first`` to ``last`` cannot change a double. So time and
+    memory grow with the square root of ``trials``, and a holdout may have billions of rows.
+    """
+    mean = trials * chance
+    first = F.greatest(F.floor(mean - 40 * F.sqrt(mean)), F.lit(0))
+    last = F.least(F.ceil(mean + 10 * F.sqrt(mean) + 40), trials)
 
-    def add_term(so_far: Column, before: Column) -> Column:
-        term = so_far["term"] + F.log((trials - before) / (before + 1) * (chance / (1 - chance)))
-        return state(term, F.greatest(term, so_far["summed"]) + F.log1p(F.exp(-F.abs(term - so_far["summed"]))))
+    def to_next(successes: Column) -> Column:
+        return (trials - successes) / (successes + 1) * (chance / (1 - chance))
 
-    none = trials * F.log1p(F.lit(-chance))
-    return F.aggregate(indexes(most.cast("int")), state(none, none), add_term, lambda end: F.exp(end["summed"]))
+    below = F.aggregate(F.sequence(first, most - 1), F.lit(1.0), lambda summed, at: 1 + summed / to_next(at))
+    above = F.aggregate(F.sequence(last - 1, most), F.lit(0.0), lambda summed, at: (1 + summed) * to_next(at))
+    odds_against = above / F.when(most > first, below).otherwise(1.0)
+    return F.when(most < first, 0.0).when(most >= last, 1.0).otherwise(1 / (1 + odds_against))
 
 
 def _propose_cutoffs(labelled: DataFrame) -> dict[str, float]:

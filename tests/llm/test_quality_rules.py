@@ -1,5 +1,6 @@
 import math
 from fractions import Fraction
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,11 +20,19 @@ def test_counts_match_sql(spark, archive):
 
 
 def test_the_binomial_tail_is_exact(spark):
-    cases = [(0, 1), (0, 59), (3, 200), (40, 1000), (950, 20_000)]
+    cases = [(0, 1), (1, 1), (0, 59), (3, 200), (40, 1000), (900, 1000), (0, 5000), (950, 20_000), (1900, 40_000)]
     tails = frame(spark, cases, "k long, n long").select("*", binomial_tail(F.col("k"), F.col("n"), 0.05))
     for most, trials, tail in tails.collect():
         exact = Fraction(sum(math.comb(trials, k) * 19 ** (trials - k) for k in range(most + 1)), 20**trials)
-        assert tail == pytest.approx(float(exact), rel=1e-9)
+        assert tail == pytest.approx(float(exact), rel=1e-9, abs=0)
+
+
+def test_the_binomial_tail_of_a_hundred_billion_trials(spark):
+    trials, mean = 10**11, 5 * 10**9
+    normal = NormalDist(mean, math.sqrt(mean * 0.95))
+    cases = frame(spark, [(most, trials) for most in (mean // 2, mean - 150_000, mean)], "k long, n long")
+    for most, tail in cases.select("k", binomial_tail(F.col("k"), F.col("n"), 0.05)).collect():
+        assert tail == pytest.approx(normal.cdf(most + 0.5), rel=1e-4)
 
 
 def test_each_stratum_gets_only_the_cutoffs_that_its_holdout_supports(spark):
