@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.arrays import indexes, stretch_of, window_hashes
+from plaudit.llm.arrays import indexes, stretch_of
 from plaudit.llm.corpus import document_key
 from plaudit.operators.scaling import as_lookup, salted_join, with_costly_column
 from plaudit.session import materialize
@@ -66,8 +66,9 @@ def _template(tokens: Column, names: bool = True) -> Column:
     """The tokens with placeholders for their slots. Without ``names``, those are ordinary words."""
 
     def canonical(token: Column, folded: Column) -> Column:
-        typed = F.when(F.ascii(token).between(ord("0"), ord("9")) | folded.isin(NUMBER_WORDS), NUMBER)
-        typed = typed.when(folded.isin(UNITS), UNIT)
+        starts_with_digit = (token < ":") & (token >= "0")
+        listed = F.when(folded.isin(UNITS), UNIT).otherwise(NUMBER)
+        typed = F.when(starts_with_digit, NUMBER).when(folded.isin(NUMBER_WORDS + UNITS), listed)
         if names:
             typed = typed.when((token != folded) & token.rlike(f"^{_CAPITALISED}"), NAME)
         return typed.otherwise(folded)
@@ -120,18 +121,29 @@ def _item_windows(forms: DataFrame, window: int) -> DataFrame:
     return sized.select("form", "width", F.inline(F.transform(indexes(F.size(template) - width + 1), describe)))
 
 
+def _document_windows(texts: DataFrame, shapes: list[tuple[str, int]]) -> DataFrame:
+    """``doc``, ``at`` and ``hash`` of every window of these shapes, each a sequence's name and a width.
+
+    Windows are hashed after the explosion, in generated code, which is much faster than inside a lambda.
+    """
+    sequences = {"template": _template(F.col("tokens")), "values": F.transform("tokens", _value)}
+    rows = with_costly_column(texts, "tokens", _tokens(F.col("text")))
+    for name in dict(shapes):
+        rows = with_costly_column(rows, name, sequences[name])
+    at = F.col("at")
+    hashes = (
+        F.when(at + width <= F.size(name), F.xxhash64(*(F.col(name)[at + step] for step in range(width))))
+        for name, width in shapes
+    )
+    places = rows.select("doc", *dict(shapes), F.posexplode("template").alias("at", "token"))
+    return places.select("doc", "at", F.explode(F.array(*hashes)).alias("hash"))
+
+
 def _alignments(texts: DataFrame, forms: DataFrame, window: int) -> DataFrame:
     """``doc``, ``form``, the item's ``offset`` in the document, and the ``starts`` of its equal windows."""
     index = materialize(_item_windows(forms, window))
-    shapes = sorted({("template", window), *map(tuple, index.select("hashed", "width").distinct().collect())})
-    sequences = {"template": _template(F.col("tokens")), "values": F.transform("tokens", _value)}
-
-    templates = with_costly_column(texts, "tokens", _tokens(F.col("text")))
-    for name in dict(shapes):
-        templates = with_costly_column(templates, name, sequences[name])
-    by_width = F.array(*(window_hashes(F.col(name), width) for name, width in shapes))
-    windows = templates.select("doc", F.explode(by_width).alias("hashes"))
-    windows = windows.select("doc", F.posexplode("hashes").alias("at", "hash"))
+    shapes = {("template", window), *map(tuple, index.select("hashed", "width").distinct().collect())}
+    windows = _document_windows(texts, sorted(shapes))
     hits = salted_join(_sifted(windows, index), index.select("hash", "form", "item_at"), ["hash"])
     offset = (F.col("at") - F.col("item_at")).alias("offset")
     return hits.groupBy("doc", "form", offset).agg(F.collect_set("item_at").alias("starts"))
