@@ -28,10 +28,13 @@ from plaudit.session import materialize
 
 @dataclass(frozen=True)
 class RunLength:
-    """A stretch counts as a run if it has this many lines, or this many words in fewer lines."""
+    """A stretch counts as a run if it has this many lines, or this many words in fewer lines.
+
+    By default a single line of boilerplate is a run, while a short heading or reply may recur by chance.
+    """
 
     lines: int = 3
-    words: int = 50
+    words: int = 5
 
     def __post_init__(self) -> None:
         if self.lines < 1 or self.words < 1:

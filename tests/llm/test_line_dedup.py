@@ -49,6 +49,14 @@ def test_a_run_is_found_though_each_of_its_lines_first_stood_elsewhere(spark):
     assert result[2].removed_lines == [1, 2, 3]
 
 
+def test_boilerplate_of_one_or_two_lines_goes_and_a_short_heading_stays(spark):
+    # The notices are made up for the test.
+    notice, licence = "Subscribe to our weekly letter", "Copyright Example Press\nAll rights reserved."
+    texts = [f"Summary\n{prose(at)}\n{notice}\n{prose(at + 10)}\n{licence}" for at in range(3)]
+    expected = [texts[0], *(f"Summary\n{prose(at)}\n{prose(at + 10)}" for at in (1, 2))]
+    assert_rows(delete_repeated_runs(documents(spark, texts)).select("doc_id", "text"), list(enumerate(expected)))
+
+
 def test_odd_rows_and_a_run_that_is_everywhere(spark, broadcast_up_to):
     broadcast_up_to(1)
     run, long_text = "a\nb\nc", "\n".join(f"line {at}" for at in range(30_000))
