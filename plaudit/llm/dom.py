@@ -1,4 +1,4 @@
-"""The block structure of a web page as a small tree, and the alignment of two such trees."""
+"""The block structure of a web page as a tree."""
 
 from __future__ import annotations
 
@@ -46,9 +46,6 @@ _HIDDEN = re.compile(r"""display\s*:\s*none|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden
 # Deeper elements are merged into their parent, as browsers do, which keeps recursion shallow.
 _MAX_DEPTH = 100
 
-# Matching is quadratic, so a larger tree has some subtrees merged into runs of text. No text is lost.
-_MAX_NODES = 600
-
 
 @dataclass(eq=False, slots=True)
 class Node:
@@ -73,10 +70,6 @@ class Node:
             yield node
             waiting += node.children[::-1]
 
-    def size(self) -> int:
-        """The number of nodes in this tree."""
-        return sum(1 for _ in self.walk())
-
     def outline(self) -> list:
         """The tree without its texts, as nested lists."""
         return [self.label, self.digest, self.mass, *(child.outline() for child in self.children)]
@@ -167,25 +160,6 @@ class _TreeBuilder:
         return tag
 
 
-def _merged(nodes: list[Node]) -> Node:
-    leaves = [leaf for node in nodes for leaf in node.walk() if leaf.blocks]
-    blocks = [block for leaf in leaves for block in leaf.blocks]
-    return Node(TEXT, [], zlib.crc32("".join(blocks).encode()), sum(leaf.mass for leaf in leaves), blocks)
-
-
-def _coarsen(node: Node, budget: int) -> int:
-    """Shrink a tree to about ``budget`` nodes and return its size. Templates sit at the ends of long lists."""
-    if (size := node.size()) <= budget:
-        return size
-    if len(children := node.children) >= budget // 2:
-        first, last = budget // 8, len(children) - budget // 8
-        node.children = [*children[:first], _merged(children[first:last]), *children[last:]]
-    used = 1
-    for done, child in enumerate(sorted(node.children, key=Node.size)):
-        used += _coarsen(child, max((budget - used) // (len(node.children) - done), 2))
-    return used
-
-
 def parse_page(html: str | None) -> Node:
     """The tree of a page, without scripts, styles, empty elements and what the page marks as furniture."""
     builder = _TreeBuilder()
@@ -203,33 +177,4 @@ def parse_page(html: str | None) -> Node:
     while len(builder.open) > 1:
         builder.close()
     _, root, _ = builder.open[0]
-    _coarsen(root, _MAX_NODES)
     return root
-
-
-def match_trees(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """The largest top-down, order-preserving matching of equally labelled nodes, and its score.
-
-    This is simple tree matching (Yang, 1991). Leaves with the same text count double, which settles ties.
-    """
-    if one.label != other.label:
-        return 0, []
-    if one.label == TEXT:
-        return 1 + (one.digest == other.digest), [(one, other)]
-
-    # A cell holds the best score so far and, as a linked list, the matchings of children that give it.
-    above = [(0, None)] * (len(other.children) + 1)
-    for ours in one.children:
-        row = above[:1]
-        for at, theirs in enumerate(other.children):
-            best = row[at] if row[at][0] > above[at + 1][0] else above[at + 1]
-            score, pairs = match_trees(ours, theirs)
-            if above[at][0] + score > best[0]:
-                best = above[at][0] + score, (pairs, above[at][1])
-            row.append(best)
-        above = row
-    (score, chain), matched = above[-1], [(one, other)]
-    while chain:
-        pairs, chain = chain
-        matched += pairs
-    return score + 1, matched

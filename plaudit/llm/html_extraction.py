@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.batches import keep_batches_small, text_chunks
-from plaudit.llm.dom import TEXT, Node, match_trees, parse_page
+from plaudit.llm.dom import TEXT, Node, parse_page
+from plaudit.llm.tree_matching import match_trees
 from plaudit.operators.scaling import attach_group_figures
 from plaudit.session import materialize
 
@@ -100,7 +101,8 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _main_text(page: Node, pivot: str | None, template: list[int] | None, slot_number: int | None) -> str:
     numbers, same = _align(page, pivot) if pivot else ({}, set())
-    constant = {node for node in same if numbers[node] in (template or ())}
+    template_numbers = set(template or ())
+    constant = {node for node in same if numbers[node] in template_numbers}
     slot = next((node for node, number in numbers.items() if number == slot_number), None)
     if slot is None or slot.tag != "article":
         own = _likeliest_slot(page, constant)

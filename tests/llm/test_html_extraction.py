@@ -1,15 +1,17 @@
 """All pages and addresses here are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from plaudit.llm.corpus import read_corpus_table
-from plaudit.llm.dom import match_trees, parse_page
+from plaudit.llm.dom import TEXT, parse_page
 from plaudit.llm.html_extraction import extract_main_text
 from plaudit.llm.queries import page_texts
+from plaudit.llm.tree_matching import match_trees
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.rows import frame
@@ -46,6 +48,47 @@ def test_matching_keeps_order_and_steps_over_an_inserted_node():
     assert texts == {"menu": "menu", "a": "c", "b": "d", "end": "end"}
 
 
+def full_table_score(one, other):
+    """Simple tree matching that compares every pair of children."""
+    if one.label != other.label:
+        return 0
+    row = [0] * (len(other.children) + 1)
+    for ours in one.children:
+        above, row = row, [0]
+        for at, theirs in enumerate(other.children):
+            row.append(max(row[at], above[at + 1], above[at] + full_table_score(ours, theirs)))
+    return 1 + row[-1] + (one.label == TEXT and one.digest == other.digest)
+
+
+def test_matching_reaches_the_best_score_on_random_pages():
+    draw = random.Random(0)
+
+    def markup(width):
+        tags = draw.choices(["div", "div", "section"], k=draw.randint(0, width))
+        text = draw.choice(["common", str(draw.randrange(60))])
+        return "".join(f"<{tag}>{markup(min(width - 1, 2))}</{tag}>" for tag in tags) or text
+
+    for width in [3, 50] * 100:
+        one, other = parse_page(markup(width)), parse_page(markup(width))
+        score, pairs = match_trees(one, other)
+        assert score == full_table_score(one, other)
+        partners = dict(pairs)
+        matched = [partners[node] for node in one.walk() if node in partners]
+        assert matched == [node for node in other.walk() if node in matched]
+
+
+def test_small_and_large_pages_give_the_same_article(spark):
+    pages, expected = [], []
+    for tag in ("article", "div"):
+        for count in (140, 148, 149, 200, 3000):
+            above, below = ("".join(f"<div>{side} {at}</div>" for at in range(count)) for side in ("top", "end"))
+            for at in range(len(pages), len(pages) + 3):
+                page = f"{above}<{tag}><h1>Title {at}</h1><p>{prose(at)}</p></{tag}>{below}"
+                pages.append((at, f"https://{tag}{count}.example/{at}", page))
+                expected.append((at, f"Title {at}\n{prose(at)}"))
+    assert_rows(extract_main_text(frame(spark, pages, PAGES)).drop("url"), expected)
+
+
 def test_a_template_without_telling_names_is_learned_from_the_host(spark):
     """On its own, a page with a short article would give the long constant text instead."""
     pages, expected = [], []
