@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -43,9 +44,6 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDDEN = re.compile(r"""display\s*:\s*none|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])""")
 
-# Deeper elements are merged into their parent, as browsers do, which keeps recursion shallow.
-_MAX_DEPTH = 100
-
 
 @dataclass(eq=False, slots=True)
 class Node:
@@ -71,22 +69,26 @@ class Node:
             waiting += node.children[::-1]
 
     def outline(self) -> list:
-        """The tree without its texts, as nested lists."""
-        return [self.label, self.digest, self.mass, *(child.outline() for child in self.children)]
+        """The tree without its texts, in page order. It is flat, since JSON cannot nest as deeply as a page."""
+        return [[node.label, node.digest, node.mass, len(node.children)] for node in self.walk()]
 
     @classmethod
     def from_outline(cls, outline: list) -> Node:
         """The inverse of :meth:`outline`."""
-        label, digest, mass, *children = outline
-        return cls(label, [cls.from_outline(child) for child in children], digest, mass)
+        built: list[Node] = []
+        for label, digest, mass, n_children in reversed(outline):
+            built.append(cls(label, [built.pop() for _ in range(n_children)], digest, mass))
+        return built[0]
 
 
 class _TreeBuilder:
     """Builds the tree from tags and texts, forgiving unclosed and stray tags."""
 
     def __init__(self) -> None:
-        self.open: list[tuple[str, Node, bool]] = [("", Node("body"), False)]
+        # Each open element's tag, its node, whether it is furniture, and the tags that its tree holds so far.
+        self.open: list[tuple[str, Node, bool, set[str]]] = [("", Node("body"), False, set())]
         self.muted_by: list[str] = []
+        self.n_open, self.n_muting = Counter(), Counter()
         self.pieces: list[str] = []
         self.in_link, self.linked = False, 0
 
@@ -113,37 +115,43 @@ class _TreeBuilder:
         telling = (name for name in names if not re.match("(?:has|with|no|tag|category)[-_]", name))
         words = {word for name in telling for word in re.split("[-_]", name)}
         signs = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-        if "header" in signs and any(name == "article" for name, _, _ in self.open):
+        if "header" in signs and self.n_open["article"]:
             signs.remove("header")
         return bool(signs) or (("hidden" in attributes or "none" in attributes) and bool(_HIDDEN.search(attributes)))
 
+    def mute(self, tag: str) -> None:
+        self.muted_by.append(tag)
+        self.n_muting[tag] += 1
+
     def start(self, tag: str, attributes: str) -> None:
         names = [name for value in _NAMING.findall(attributes) for name in re.findall("[a-z][a-z_-]*", value)]
         furniture = (names or tag in _FURNITURE_TAGS or attributes) and self._is_furniture(tag, names, attributes)
         if tag in _CONTAINERS or tag in _PROSE:
             if self.muted_by:
-                self.muted_by.append(tag)
+                self.mute(tag)
                 return
             self.end_block()
             if self.open[-1][0] == "p" or (self.open[-1][0] == tag and tag in _PROSE):
                 self.close()
-            if (tag in _CONTAINERS or names or furniture) and len(self.open) < _MAX_DEPTH:
-                self.open.append((tag, Node(" ".join([tag, *sorted(names)])), bool(furniture)))
+            if tag in _CONTAINERS or names or furniture:
+                self.open.append((tag, Node(" ".join([tag, *sorted(names)])), bool(furniture), {tag}))
+                self.n_open[tag] += 1
         elif tag in _BREAKS:
             self.end_block()
         elif (furniture or tag in self.muted_by[:1]) and not attributes.endswith("/"):
-            self.muted_by.append(tag)
+            self.mute(tag)
         elif tag == "a":
             self.in_link = "href" in attributes
 
     def end(self, tag: str) -> None:
-        if tag in self.muted_by[-_MAX_DEPTH:]:
-            while self.muted_by.pop() != tag:
-                pass
+        if count := self.n_muting[tag]:
+            while self.n_muting[tag] == count:
+                self.n_muting[self.muted_by.pop()] -= 1
         elif tag in _CONTAINERS or tag in _PROSE:
             self.end_block()
             self.muted_by, self.in_link = [], False
-            if self.open[-1][0] == tag or (tag in _CONTAINERS and any(name == tag for name, _, _ in self.open)):
+            self.n_muting.clear()
+            if self.open[-1][0] == tag or (tag in _CONTAINERS and self.n_open[tag]):
                 while self.close() != tag:
                     pass
         elif tag == "a":
@@ -151,12 +159,12 @@ class _TreeBuilder:
 
     def close(self) -> str:
         """Close the innermost element. Furniture is left out, unless it wraps the page's main part."""
-        tag, node, furniture = self.open.pop()
-        if furniture:
-            inside = {each.tag for each in node.walk()}
-            furniture = "main" not in inside and not {"article", "h1"} <= inside
-        if node.children and not furniture:
-            self.open[-1][1].children.append(node)
+        tag, node, furniture, inside = self.open.pop()
+        self.n_open[tag] -= 1
+        if node.children and (not furniture or "main" in inside or {"article", "h1"} <= inside):
+            _, parent, _, held = self.open[-1]
+            parent.children.append(node)
+            held.update(inside)
         return tag
 
 
@@ -176,5 +184,5 @@ def parse_page(html: str | None) -> Node:
     builder.end_block()
     while len(builder.open) > 1:
         builder.close()
-    _, root, _ = builder.open[0]
+    _, root, _, _ = builder.open[0]
     return root

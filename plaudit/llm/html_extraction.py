@@ -52,14 +52,16 @@ def _has_title(node: Node) -> bool:
 def _likeliest_slot(page: Node, constant: Collection[Node]) -> Node:
     """The page's ``article`` element, or else the deepest node that holds the bulk of its varying text."""
     varying: dict[Node, int] = {}
+    titled: dict[Node, bool] = {}
     for node in reversed(list(page.walk())):
         varying[node] = 0 if node in constant else node.mass + sum(varying[child] for child in node.children)
+        titled[node] = node.tag == "h1" or any(titled[child] for child in node.children)
     articles = [node for node in varying if node.tag == "article"]
-    article = max(articles, key=lambda node: (_has_title(node), varying[node]), default=None)
+    article = max(articles, key=lambda node: (titled[node], varying[node]), default=None)
     if article:
         # Several small articles without a title are teasers. A sole one counts even if other pages copy it.
         weight = sum(node.mass for node in article.walk()) if len(articles) == 1 else varying[article]
-        if _has_title(article) or 5 * weight >= varying[page]:
+        if titled[article] or 5 * weight >= varying[page]:
             return article
     node = page
     while parts := [child for child in node.children if varying[child]]:

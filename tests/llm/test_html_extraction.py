@@ -89,6 +89,25 @@ def test_small_and_large_pages_give_the_same_article(spark):
     assert_rows(extract_main_text(frame(spark, pages, PAGES)).drop("url"), expected)
 
 
+@pytest.mark.parametrize("depth", [10, 99, 5000])
+def test_furniture_is_left_out_at_any_depth(depth):
+    page = (
+        f'{"<div>" * depth}<nav>menu</nav><div class="ad"><div>buy</div>now</div>'
+        f'<span class="promo">{"<p>offer" * depth}</span>lead'
+        "<form><article><header><h1>title</h1></header>story</article></form><footer>end</footer>"
+    )
+    assert [block for node in parse_page(page).walk() for block in node.blocks] == ["lead", "title", "story"]
+
+
+def test_a_template_is_learned_at_any_depth(spark):
+    pages = []
+    for at in range(4):
+        body = f"<div>Welcome</div><div><h1>Title {at}</h1>{prose(at)}</div>{'<div>Goodbye</div>' * (1 + at % 2)}"
+        pages.append((at, f"https://deep.example/{at}", "<div>" * 5000 + body))
+    expected = [(at, f"Title {at}\n{prose(at)}") for at in range(4)]
+    assert_rows(extract_main_text(frame(spark, pages, PAGES)).drop("url"), expected)
+
+
 def test_a_template_without_telling_names_is_learned_from_the_host(spark):
     """On its own, a page with a short article would give the long constant text instead."""
     pages, expected = [], []
