@@ -178,6 +178,16 @@ def _slots_consistent(agreeing: Column) -> Column:
     return one_replacement & (F.size(F.array_distinct(names["found"])) == F.size(names))
 
 
+def _wording_kept(pairs: Column, min_words: int) -> Column:
+    """Whether ``min_words`` words are unchanged, or all of a terser item's, provided that it has several.
+
+    Unchanged names count, since a sentence's first word looks like one.
+    """
+    words = F.filter(pairs, lambda pair: ~pair["kind"].isin(NUMBER, UNIT))
+    kept = F.size(F.filter(words, lambda pair: pair["found"] == pair["value"]))
+    return kept >= F.least(F.lit(min_words), F.greatest(F.size(words), F.lit(2)))
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -185,13 +195,16 @@ def find_contamination(
     min_tokens: int = 13,
     min_agreement: float = 0.8,
     min_item_tokens: int = 4,
+    min_words: int = 3,
 ) -> DataFrame:
     """Search every row of ``docs`` for the items of ``benchmark`` (``item_id``, ``text``).
 
     An alignment needs an equal ``window`` of template tokens, or all of a shorter item. It counts if
-    its slots are consistent and most of what agrees is unchanged, or if ``min_tokens`` tokens in a row
-    are verbatim. An item has leaked if such alignments' windows cover ``min_tokens`` of its tokens,
-    or if one of them agrees on ``min_agreement`` of the whole item.
+    ``min_tokens`` tokens in a row are verbatim, or if its slots are consistent and it keeps ``min_words``
+    of the item's words (or all, of at least two), however many slots changed. Without such wording any
+    list of numbers would fit, so then most of what agrees must be unchanged. An item has leaked if such
+    alignments' windows cover ``min_tokens`` of its tokens, or if one of them agrees on
+    ``min_agreement`` of the whole item.
 
     Returns one row per input row: ``doc_id``, ``contaminated``, the sorted ``item_ids``,
     ``reparameterised`` (some leaked item has changed slots) and ``text_hash``.
@@ -210,7 +223,8 @@ def find_contamination(
     changed = F.size(F.filter("pairs", lambda pair: pair["found"] != pair["value"]))
     marks = F.transform("pairs", lambda pair: F.when(pair["found"] == pair["value"], "=").otherwise(" "))
     verbatim = F.array_join(marks, "").contains("=" * min_tokens)
-    counting = compared.where(verbatim | (_slots_consistent(agreeing) & (2 * changed <= F.size(agreeing))))
+    recognisable = _wording_kept(F.col("pairs"), min_words) | (2 * changed <= F.size(agreeing))
+    counting = compared.where(verbatim | (_slots_consistent(agreeing) & recognisable))
     covered = F.transform(
         F.array_distinct(F.flatten(F.collect_set("starts"))),
         lambda start: F.sequence(start, F.least(start + window, F.col("form.length")) - 1),

@@ -40,6 +40,24 @@ def test_changed_parameters_are_caught_if_their_slots_are_consistent(spark):
     assert found[0].item_ids == [7]
 
 
+def test_an_item_that_is_mostly_numbers_is_known_by_its_wording(spark):
+    items = [
+        (0, "What is the mean of 12, 15, 18, 21, 24, 27 and 30?"),
+        (1, "Add 11, 13, 17, 19 and 23."),
+        (2, "101 102 103 104 105 106 107 108 109 110"),
+    ]
+    cases = {
+        "What is the mean of 2, 4, 6, 8, 10, 14 and 16?": ([0], True),
+        "Add 41, 43, 47, 53 and 59.": ([1], True),
+        "101 102 103 104 105 106 107 108 109 999": ([2], True),
+        "the winters of 1961, 1964, 1970, 1972, 1979, 1985 and 1991": ([], False),
+        "Rooms 41, 43, 47, 53 and 59.": ([], False),
+    }
+    docs = documents(spark, [f"{prose(at)} {text} {prose(at)}" for at, text in enumerate(cases)])
+    found = by_id(find_contamination(docs, frame(spark, items, ITEMS)))
+    assert {text: found[at][2:4] for at, text in enumerate(cases)} == cases
+
+
 def test_a_table_of_numbers_is_not_aligned_with_every_list_in_the_benchmark(spark, monkeypatch):
     def numbers(first, count):
         return ", ".join(map(str, range(first, first + count)))
