@@ -11,11 +11,12 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.model.classifier import SentimentModel
-from plaudit.model.features import MIN_DOC_FREQ, with_term_counts
+from plaudit.model.features import BUCKETS, MIN_DOC_FREQ, with_term_counts
 from plaudit.session import in_parallel, materialize
 
 MAX_ITERATIONS = 100
@@ -28,6 +29,12 @@ MAX_PENALISED_ITERATIONS = 1000
 _ROWS_PER_TASK = 100_000
 _MIN_TASKS = 4
 
+# A typical second derivative of the log loss, which lies between 0 and 1/4. It only affects the speed of a fit.
+_LOSS_CURVATURE = 1 / 8
+
+# Large enough for the scaling row to weigh next to nothing, small enough not to round the features' means away.
+_SCALING_VALUE = 1e10
+
 
 class UntrainableError(ValueError):
     """The examples do not hold both classes."""
@@ -68,6 +75,25 @@ def _base_rate_model(stop_words: tuple[str, ...], ones: int, zeros: int) -> Sent
     return SentimentModel(stop_words, nothing, nothing, nothing, intercept=math.log((ones + 1) / (zeros + 1)))
 
 
+def _with_scaling_row(features: DataFrame, label: str, total: int, penalty: float) -> DataFrame:
+    """Add a row that keeps the number of iterations from growing with the number of texts.
+
+    MLlib's solver divides each feature by its standard deviation, whatever ``standardization`` says.
+    The penalty on a rare bucket then curves far more sharply than the loss, the more so the more
+    texts there are, and the solver needs ever more iterations, each of which returns a dense gradient.
+
+    This row has a huge value in every bucket and a vanishing weight. Variances go by the square of
+    the value, so each rises by the amount that evens out the curvatures. The loss goes by the value
+    itself, so the optimum moves by only about 1e-9 a weight, far less than ``TOLERANCE``.
+    """
+    row = features.sparkSession.range(1, numPartitions=1).select(
+        F.lit(0).alias(label),
+        array_to_vector(F.array_repeat(F.lit(_SCALING_VALUE), BUCKETS)).alias("features"),
+        F.lit(total * penalty / _LOSS_CURVATURE / _SCALING_VALUE**2).alias("_weight"),
+    )
+    return features.unionByName(row)
+
+
 def fit(examples: Examples, label: str = "positive", penalty: float = 0.0, allow_one_class: bool = False) -> Fit:
     """Fit idf and weights on the examples that are usable for ``label``.
 
@@ -91,20 +117,24 @@ def fit_each(
 
     rows = rows.coalesce(max(_MIN_TASKS, total // _ROWS_PER_TASK))
     idf = IDF(minDocFreq=MIN_DOC_FREQ, inputCol="term_counts", outputCol="features").fit(rows)
-    frequent = np.flatnonzero(idf.docFreq)
+    shares = np.array(idf.docFreq) / total
+    frequent = np.flatnonzero(shares)
     factors = idf.idf.toArray()[frequent]
+    # An estimate from the document frequencies. A penalty below it slows the solver down only a little.
+    least_variance = np.min(shares[frequent] * factors**2, initial=np.inf)
     # Cutting the lineage here keeps the idf model, a megabyte, out of every iteration's tasks.
-    features = materialize(idf.transform(rows).select(label, "features"))
+    features = materialize(idf.transform(rows).select(label, "features")).withColumn("_weight", F.lit(1.0))
 
     def regress(penalty: float) -> Fit:
         regression = LogisticRegression(
             labelCol=label,
+            weightCol="_weight",
             family="binomial",
             regParam=penalty,
             standardization=False,
             maxIter=MAX_PENALISED_ITERATIONS if penalty else MAX_ITERATIONS,
             tol=TOLERANCE,
-        ).fit(features)
+        ).fit(_with_scaling_row(features, label, total, penalty) if penalty > least_variance else features)
         weights = regression.coefficients.toArray()[frequent]
         model = SentimentModel(examples.stop_words, frequent, factors, weights, regression.intercept)
         return Fit(model, PipelineModel([idf, regression]))

@@ -147,6 +147,25 @@ def test_published_weights_reach_the_optimum(result_of, problem, name, penalty):
     assert reached <= (best * 1.001 if penalty else best + 0.02)
 
 
+@pytest.mark.parametrize("size", [3_000, 30_000])
+def test_rare_words_do_not_prolong_a_penalised_fit(spark, tmp_path, size):
+    # Texts made up for the test: a few common words and a long tail of rare ones.
+    draw = np.random.default_rng(1)
+    commonness = np.arange(1, 401) ** -1.8
+    words = draw.choice(400, (size, 5), p=commonness / commonness.sum())
+    labels = draw.logistic(size=size) < draw.normal(size=400)[words].sum(axis=1)
+    texts = [dict(comment=" ".join(map("w{}".format, own)), positive=int(label)) for own, label in zip(words, labels)]
+
+    fitted = training.fit(training.Examples.prepare(frame(spark, texts, EXAMPLES), []), penalty=0.1)
+    assert fitted.stages.stages[-1].summary.totalIterations <= 20
+
+    exact = Problem(write_archive(tmp_path, labelled_comments=texts))
+    buckets, _, matrix = exact.features(slice(None))
+    _, margins = exact.optimum(0.1)
+    assert list(fitted.model.buckets) == list(buckets)
+    assert np.abs(matrix @ [fitted.model.intercept, *fitted.model.weights] - margins).max() < 1e-4
+
+
 @pytest.fixture(scope="module")
 def held_out_verdicts(problem):
     _, margins = problem.optimum(0, problem.digits >= 4)
