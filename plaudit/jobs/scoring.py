@@ -99,10 +99,12 @@ class ResultStore:
         """Store scored comments, which must be cheap to read again, with their videos' shares in this batch."""
         extremes = F.array(F.min("event_time"), F.max("event_time")).alias("extremes")
         counts = materialize(comments.groupBy("video_id").agg(*ratios.count_predictions(), extremes))
-        first, last = Period.of(counts.select(F.explode("extremes").alias("time")), "time")
+        find_period = partial(Period.of, counts.select(F.explode("extremes").alias("time")), "time")
+        plan_shares = partial(with_shares, comments, counts=counts.drop("extremes"))
+        (first, last), results = in_parallel(comments.sparkSession, [find_period, plan_shares])
         if first <= last:
             filesystem.remember(self._spark, f"{self._periods_folder}/{first}~{last}~{batch[1]}~{batch[0]}", "")
-        self.results.write_batch(with_shares(comments, counts=counts.drop("extremes")), batch)
+        self.results.write_batch(results, batch)
 
     def score_batch(self, records: DataFrame, release: Release, batch: tuple[str, int]) -> None:
         """Parse and score one batch, and store each comment with its video's shares in that batch.
@@ -113,11 +115,11 @@ class ResultStore:
         if not lacking:
             return
         with cached(score_parsed(parse_topic(records), release)) as scored:
-            writes = {
-                self.results: partial(self.store_results, accepted(scored), batch),
-                self.rejects: partial(self.rejects.write_batch, rejected(scored), batch),
-            }
-            in_parallel(scored.sparkSession, [writes[table] for table in lacking])
+            # The first write fills the cache. Side by side, two executors could parse and score the same records.
+            if self.rejects in lacking:
+                self.rejects.write_batch(rejected(scored), batch)
+            if self.results in lacking:
+                self.store_results(accepted(scored), batch)
 
 
 def replay_since(records: DataFrame, start: Column, release: Release, store: ResultStore) -> DataFrame:

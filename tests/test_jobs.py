@@ -120,6 +120,40 @@ def test_a_batch_survives_the_loss_of_everything_executors_held(spark, tmp_path,
     assert_rows(store.comments().select("record_offset", "positive_comments"), [(offset, 50) for offset in range(100)])
 
 
+def test_a_batch_is_cached_before_a_second_job_reads_it(spark, tmp_path, model, monkeypatch):
+    store, cache_filled = ResultStore(spark, str(tmp_path)), []
+
+    def look_at_cache(comments, _batch):
+        cache = comments._jdf.queryExecution().withCachedData().collectLeaves().head().cacheBuilder()
+        cache_filled.append(cache.isCachedColumnBuffersLoaded())
+
+    monkeypatch.setattr(store, "store_results", look_at_cache)
+    log = frame(spark, [record(offset, comment_json()) for offset in range(30)], "topic_records")
+    store.score_batch(log, Release(model), ("stream", 0))
+    assert cache_filled == [True]
+
+
+@pytest.mark.parametrize("failing", ["results", "rejects"])
+def test_a_half_stored_batch_of_odd_records_is_completed(spark, tmp_path, model, monkeypatch, failing):
+    def fail(*_):
+        raise OSError("the disk is full")
+
+    # The broken records are made up for the test.
+    values = [comment_json(), comment_json("", "", None), comment_json(None), comment_json(comment=None), None]
+    log = frame(spark, [*map(record, range(5), values), record(0, values[0])], "topic_records")
+    store = ResultStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="the disk is full"):
+        patch.setattr(getattr(store, failing), "write_batch", fail)
+        store.score_batch(log, Release(model), ("stream", 0))
+    store.score_batch(log, Release(model), ("stream", 0))
+    store.score_batch(log.limit(0), Release(model), ("stream", 1))
+    stored = store.comments().select("record_offset", "video_id", "positive_comments", "negative_comments")
+    assert_rows(stored, [(0, "v1", 2, 0), (0, "v1", 2, 0), (1, "", 0, 1)])
+    reasons = store.rejects.read().select("record_offset", "status")
+    assert_rows(reasons, [(2, "no_video"), (3, "no_comment"), (4, "malformed")])
+    assert store.results.holds_batch(("stream", 1)) and store.rejects.holds_batch(("stream", 1))
+
+
 def test_replays_seek_by_time_and_leave_each_other_alone(spark, tmp_path, model):
     log = [record(offset, comment_json(), time=at(minute)) for offset, minute in enumerate([0, 20, 5])]
     topic = frame(spark, [*log, record(0, comment_json(), partition=1)], "topic_records")
