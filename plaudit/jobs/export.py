@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plaudit import schemas
@@ -49,11 +49,23 @@ def _deliver(checked: DataFrame, index: SearchIndex, refusals: SegmentFolder, la
     """Send each ``document`` without a ``reason`` against it, creating the index if necessary.
 
     The others, and those that the index itself refuses, are appended to ``refusals`` and returned.
+    Sending counts the reasons on its way, so ``checked`` is read again only if there may be some.
     """
     index.create(documents.MAPPING)
-    sendable = checked.where(F.col("reason").isNull()).select("document_id", "document")
+    tally = Observation()
+    counted = checked.observe(tally, F.count("reason").alias("reasons"))
+    sendable = counted.where(F.col("reason").isNull()).select("document_id", "document")
     held_back = checked.where(F.col("reason").isNotNull()).select("document_id", "reason")
-    refused = refusals.append(held_back.union(index.deliver(sendable, label)), label)
+    # An index that has this delivery already reads none of it, and then there is no count to wait for.
+    uncounted = index.holds(label)
+    sent_back = index.deliver(sendable, label)
+
+    def write(path: str, _number: int) -> None:
+        sent_back.write.save(path, refusals.file_format)
+        if uncounted or tally.get["reasons"]:
+            held_back.write.save(path, refusals.file_format, mode="append")
+
+    refused = refusals.publish(label or new_label(), write)
     return read_paths(checked.sparkSession, [refused.path], REFUSALS)
 
 

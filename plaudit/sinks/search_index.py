@@ -31,11 +31,14 @@ Transport = Callable[[str, str, str, bytes], tuple[int, bytes]]
 
 
 class SearchIndex(Protocol):
-    """What the delivery job needs from an index."""
+    """What the delivery job needs from an index. It must read each new delivery whole, in a single action."""
 
     def create(self, mapping: Mapping) -> None:
         """Create the index unless it exists."""
 
+    def holds(self, label: str | None) -> bool:
+        """Whether the index has taken the delivery ``label``, so that :meth:`deliver` would not read it again."""
+
     def deliver(self, documents: DataFrame, label: str | None = None) -> DataFrame:
         """Send ``(document_id, document)`` rows as the delivery ``label``. Evaluating the result gives the refused."""
 
@@ -58,6 +61,9 @@ class BulkFolder:
         if filesystem.remember(self.spark, f"{self.path}/mapping.json", wanted) != wanted:
             raise SchemaMismatch(f"{self.path} was created with another mapping")
 
+    def holds(self, label: str | None) -> bool:
+        return any(request.label == label for request in self.requests.segments())
+
     def deliver(self, documents: DataFrame, label: str | None = None) -> DataFrame:
         self.requests.append(_bulk_entries(documents), label)
         return read_paths(self.spark, [], REFUSALS)
@@ -105,6 +111,9 @@ class HttpIndex:
         if status >= 300 and b"resource_already_exists_exception" not in body:
             raise OSError(f"could not create {self.url}: {status} {body!r}")
 
+    def holds(self, label: str | None) -> bool:
+        return False
+
     def deliver(self, documents: DataFrame, label: str | None = None) -> DataFrame:
         return _bulk_entries(documents).mapInArrow(self._send_partition, REFUSALS)
 
