top_terms_per_video: shuffle small videos' comments once

Symptom: The query shuffled about three times the bytes of its input.
Evidence: On 800,000 comments it shuffled 3,352,142 term rows (70 MB) to count them and 1,580,648 (31 MB) to rank them. Terms hardly repeat within a small video, so counting before the shuffle saved little.
Fix: Send each small video's comments to one task, which counts and ranks their terms; the number of tasks follows the input's splits. Large videos are still counted before their shuffle, and only their hashes, at most 100,000, are broadcast.
Effect: at 1 GB of input CPU 482 -> 444 s, shuffle 1.17 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.87 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 503 -> 185 MB; at 6 GB of input CPU 2020 -> 1468 s, shuffle 8.67 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 5.23 GB, longest task 45 -> 14 s, peak JVM execution memory of a task 906 -> 369 MB; with hot keys, at 1 GB of input CPU 429 -> 436 s, shuffle 1.03 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.87 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 503 -> 185 MB.

@@ -132,6 +132,25 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def gather_small_groups(
+    rows: DataFrame, keys: Sequence[str], small: int, tasks_per_split: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the small groups, shuffled so that each group is in one task, and the other rows, unmoved.
+
+    A group, null included, is small up to ``small`` rows, or while it is not hot. Only the hashes of
+    the other groups are broadcast, so never more than :data:`HOT_GROUPS`. ``rows`` is read once to
+    measure the groups and once for each result, so it must be cheap to read again.
+    """
+    key = F.xxhash64(*keys)
+    groups = rows.select(key.alias("_key"), F.spark_partition_id().alias("_split")).groupBy("_key")
+    sizes = materialize(groups.agg(F.count("*").alias("_rows"), F.max("_split").alias("_split")))
+    total, last_split = sizes.agg(F.zeroifnull(F.sum("_rows")), F.zeroifnull(F.max("_split"))).first()
+    large = F.broadcast(sizes.where(F.col("_rows") > max(small, total // HOT_GROUPS)).select("_key"))
+    gathered = rows.join(large, key == F.col("_key"), "left_anti")
+    unmoved = rows.join(large, key == F.col("_key"), "left_semi")
+    return gathered.repartition(tasks_per_split * (last_split + 1), *keys), unmoved
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions import ratios
 from plaudit.functions.ratios import NEGATIVE, POSITIVE
-from plaudit.functions.text import terms
-from plaudit.operators.scaling import as_lookup, top_overall, top_per_group, with_costly_column
+from plaudit.functions.text import is_unlisted, terms
+from plaudit.model.features import stop_list
+from plaudit.operators.scaling import as_lookup, gather_small_groups, top_overall, top_per_group, with_costly_column
+
+# In a few hundred comments, terms repeat so little that a video's counts are larger than its text.
+SMALL_VIDEO = 500
+
+# A task that counts and ranks sorts its terms twice, so it gets only a part of a split's comments.
+_TASKS_PER_SPLIT = 4
 
 
 def _search_terms(comments: DataFrame, text: str) -> list[str]:
@@ -88,14 +95,34 @@ def most_used(scored: DataFrame, count: int = 100) -> DataFrame:
     return leading.select("term_rank", "term", "comments", POSITIVE, NEGATIVE, ratios.positive_share())
 
 
+def _count_gathered(held: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``comments``, for rows whose copies are already in one task.
+
+    This sorts, because grouping would hold nearly all rows in two hash tables at once.
+    """
+    copies = Window.partitionBy(*held.columns).orderBy("term")
+    comments = F.count("*").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = held.withColumns({"comments": comments, "_copy": F.row_number().over(copies)})
+    return numbered.where(F.col("_copy") == 1).drop("_copy")
+
+
 def most_used_per_video(scored: DataFrame, lexicon: DataFrame, count: int = 10) -> DataFrame:
-    """The leading terms of each video's positive and of its negative comments, stop words aside."""
-    group = ["video_id", "prediction"]
-    stop_words = lexicon.where("stop_word").select(F.col("word").alias("term"))
-    counts = held_terms(scored).groupBy(*group, "term").agg(F.count("*").alias("comments"))
-    meaningful = counts.join(stop_words, "term", "left_anti")
-    leading = top_per_group(meaningful, group, [F.desc("comments"), "term"], count, "term_rank")
-    return leading.select(*group, "term_rank", "term", "comments")
+    """The leading terms of each video's positive and of its negative comments, stop words aside.
+
+    A small video's comments are shuffled once, and one task counts and ranks their terms. A large
+    video's comments stay where they are, and only their counts are shuffled. ``scored`` is read
+    three times: save it first if it is costly to compute.
+    """
+    group, order = ["video_id", "prediction"], [F.desc("comments"), "term"]
+    meaningful = is_unlisted("term", stop_list(lexicon.dropna(subset="word")))
+    # Adding 0 turns -0.0 into 0.0, as grouping does and sorting does not.
+    prediction = (F.col("prediction") + 0).alias("prediction")
+    parts = gather_small_groups(scored, ["video_id"], SMALL_VIDEO, _TASKS_PER_SPLIT)
+    small, large = (held_terms(part).where(meaningful).select("video_id", prediction, "term") for part in parts)
+    large_counts = large.groupBy(*group, "term").agg(F.count("*").alias("comments"))
+    of_small = top_per_group(_count_gathered(small), group, order, count, "term_rank")
+    of_large = top_per_group(large_counts, group, order, count, "term_rank")
+    return of_small.unionByName(of_large).select(*group, "term_rank", "term", "comments")
 
 
 def most_polarising(scored: DataFrame, count: int = 25, min_comments: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from plaudit.operators import merging, offsets, scaling, shares
+from plaudit.operators import merging, offsets, scaling, shares, terms
 from plaudit.operators.charts import shares_by_position
 from plaudit.operators.collect import collect_comments
 from plaudit.operators.lexicon import WordList
@@ -20,6 +20,17 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(plan):
+    """The rows that the shuffles of a finished physical plan have written."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return written + sum(shuffled_rows(plan.children().apply(number)) for number in range(plan.children().size()))
+
+
 @pytest.fixture
 def skewed(spark):
     videos = ["hot" if number % 3 == 0 else f"v{number % 100}" for number in range(900)] + [None]
@@ -161,3 +172,43 @@ def test_offsets_reach_the_scan(spark, archive, capsys, monkeypatch, keep_others
     expected = [row for row in rows(log) if (row[2] >= offset if row[:2] == (topic, number) else keep_others)]
     monkeypatch.setattr(offsets, "LITERAL_POSITIONS", 0)
     assert rows(sought) == rows(offsets.seek(log, positions, keep_others)) == expected
+
+
+def test_comments_of_small_videos_are_shuffled_instead_of_their_terms(spark):
+    texts = [" ".join(f"parola{number}n{place}" for place in range(12)) for number in range(200)]
+    comments = [scored(number, f"v{number % 50}", comment=text) for number, text in enumerate(texts)]
+    leading = terms.most_used_per_video(frame(spark, comments, "scored_comments"), frame(spark, [], "lexicon"))
+    assert len(leading.collect()) == 500
+    assert shuffled_rows(leading._jdf.queryExecution().executedPlan()) == len(comments)
+
+
+@pytest.mark.parametrize(("small", "hot_groups", "splits"), [(50, 1000, 2), (0, 10, 5)])
+def test_only_small_groups_are_gathered_and_tasks_follow_the_splits(spark, monkeypatch, small, hot_groups, splits):
+    monkeypatch.setattr(scaling, "HOT_GROUPS", hot_groups)
+    key = F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id % 100 END")
+    keyed = spark.range(900, numPartitions=splits).select(key.alias("key"))
+    gathered, unmoved = scaling.gather_small_groups(keyed, ["key"], small, tasks_per_split=3)
+    assert_rows(unmoved.groupBy("key").count(), [(-1, 300), (None, 300)])
+    placed = gathered.select("key", F.spark_partition_id()).collect()
+    assert (len(placed), len(set(placed)), gathered.rdd.getNumPartitions()) == (300, 100, 3 * splits)
+
+
+@pytest.mark.parametrize("copies", [1, 200, 1001])
+def test_leading_terms_of_odd_comments_do_not_depend_on_the_size_of_the_video(spark, copies):
+    odd = [
+        scored(1, comment="Bello, il BELLO è z"),
+        scored(1, comment="bello a"),
+        scored(2, prediction=-0.0, comment="il brutto"),
+        scored(3, None, comment="ciao"),
+        scored(4, "", comment="ciao"),
+        scored(5, "mute", comment=None),
+        scored(6, "mute", comment=""),
+        (7, 0, None, "V1", None, "ciao", None),
+    ]
+    words = [("il", True), ("il", True), (None, True), ("l'", True), ("ciao", None), ("bello", False)]
+    lexicon = frame(spark, words, "word string, stop_word boolean")
+    leading = terms.most_used_per_video(frame(spark, odd * copies, "scored_comments"), lexicon, count=3)
+    once = [("v1", 1.0, 2, "a"), ("v1", 1.0, 3, "z"), ("v1", 0.0, 1, "brutto")]
+    once += [(None, 1.0, 1, "ciao"), ("", 1.0, 1, "ciao"), ("V1", None, 1, "ciao")]
+    assert_rows(leading, [("v1", 1.0, 1, "bello", 2 * copies), *((*row, copies) for row in once)])
+    assert {str(row["prediction"]) for row in leading.collect()} == {"0.0", "1.0", "None"}
